@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The dollar sign is escaped because Spark substitutes ${...} in SQL text.
@@ -28,6 +28,12 @@ def column(name: str) -> Column:
     return F.col(quote(name))
 
 
+def pick(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The columns with exactly these names, in this order."""
+    names = list(names)
+    return rows if names == rows.columns else rows.selectExpr(*map(quote, names))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
     return reduce(and_, conditions, F.lit(True))

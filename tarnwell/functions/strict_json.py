@@ -6,7 +6,9 @@ or the start of a line as the whole of it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import secrets
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +16,7 @@ from tarnwell.errors import InvalidSetting
 from tarnwell.functions.sql import all_of
 from tarnwell.functions.strict_text import ISO_TIME, strict_cast
 
+_END_MARK = secrets.randbits(59)
 _TIMES = (T.DateType, T.TimestampNTZType)
 # The kinds of variant value that each family of declared types accepts.
 _ACCEPTED_KINDS = {
@@ -24,14 +27,15 @@ _ACCEPTED_KINDS = {
 }
 
 
-def json_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object, else null."""
+def with_json_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add the text as a variant if it is exactly one JSON object, else null."""
     # The parser stops after the first value. Making the text the first element of a list forces
-    # it to read on to the second, a digest that the text cannot have supplied itself.
-    digest = F.md5(text)
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-    is_whole = F.try_variant_get(framed, "$[1]", "string") == digest
-    return F.when(is_whole & text.rlike(r"\A\s*\{"), F.try_variant_get(framed, "$[0]", "variant"))
+    # it to read on to the second, a random mark that the text cannot have supplied itself.
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")))
+    # The optimizer would copy a projection into every filter that uses it, but not a generator.
+    parsed = rows.withColumn(name, F.explode(F.array(F.when(text.rlike(r"\A\s*\{"), framed))))
+    is_whole = F.try_variant_get(name, "$[1]", "bigint") == _END_MARK
+    return parsed.withColumn(name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant")))
 
 
 def json_field(document: Column, name: str) -> Column:
@@ -51,8 +55,11 @@ def json_value(value: Column, data_type: T.DataType) -> Column:
     raise InvalidSetting(f"JSON fields cannot be declared as {data_type.simpleString()}")
 
 
-def json_fits(value: Column, data_type: T.DataType) -> Column:
-    """Whether the variant is absent, null or of the type at every level. Never null itself."""
+def json_fits(value: Column, data_type: T.DataType, converted: Column | None = None) -> Column:
+    """Whether the variant is absent, null or of the type at every level. Never null itself.
+
+    ``converted`` is the result of ``json_value``, if the caller already has it in a column.
+    """
     if isinstance(data_type, T.StructType):
         fields = (json_fits(json_field(value, field.name), field.dataType) for field in data_type)
         fits = _is_kind(value, "OBJECT") & all_of(fields)
@@ -62,7 +69,7 @@ def json_fits(value: Column, data_type: T.DataType) -> Column:
             elements, lambda element: json_fits(element, data_type.elementType)
         )
     else:
-        fits = json_value(value, data_type).isNotNull()
+        fits = (json_value(value, data_type) if converted is None else converted).isNotNull()
     return value.isNull() | F.is_variant_null(value) | fits
 
 

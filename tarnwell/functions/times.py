@@ -42,8 +42,10 @@ class TimeWindow:
     def interval(self) -> Column:
         return F.lit(self.length)
 
-    def start_sql(self, as_of: str) -> str:
-        return f"({as_of} - INTERVAL {self.days} DAYS)"
+    @property
+    def flag(self) -> str:
+        """The name of the column that says whether an event lies in this window."""
+        return f"in_{self.label}"
 
 
 Windows = Sequence[str | TimeWindow]
@@ -87,7 +89,15 @@ def shifted(value: Instant, shift: str) -> datetime:
 
 
 def time_literal(value: Instant) -> Column:
-    return F.expr(f"TIMESTAMP_NTZ '{parse_instant(value).isoformat()}'")
+    return F.expr(_time_sql(value))
+
+
+def time_array(values: Sequence[Instant]) -> Column:
+    return F.expr(f"array({', '.join(map(_time_sql, values))})")
+
+
+def _time_sql(value: Instant) -> str:
+    return f"TIMESTAMP_NTZ '{parse_instant(value).isoformat()}'"
 
 
 def in_range(moment: Column, start: Instant, end: Instant) -> Column:

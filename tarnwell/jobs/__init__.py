@@ -7,8 +7,21 @@ tried safely anywhere. Where SQL can state a job's result, a DuckDB query lies b
 
 from __future__ import annotations
 
+import inspect
+import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from importlib import import_module, resources
+
+
+def all_jobs() -> dict[str, Callable]:
+    """Every job by name: the public functions of the modules in this package's subpackages."""
+    found = {}
+    for module in pkgutil.walk_packages(__path__, f"{__name__}."):
+        if module.name.rpartition(".")[0] != __name__:
+            for name, job in inspect.getmembers(import_module(module.name), inspect.isfunction):
+                if job.__module__ == module.name and not name.startswith("_"):
+                    found[name] = job
+    return dict(sorted(found.items()))
 
 
 def expected_sql(job: Callable) -> str | None:

@@ -25,6 +25,7 @@ SESSION_GAP_MINUTES = 30
 ACCOUNT = Entity("account", "account_id")
 MERCHANT = Entity("merchant", "merchant_id")
 VISITOR = Entity("visitor", "visitor_id", "string")
+ENTITIES = {entity.name: entity for entity in (ACCOUNT, MERCHANT, VISITOR)}
 
 PAYMENTS = Feature(
     "payments_{time_window}",

@@ -20,7 +20,7 @@ from tarnwell.jobs.bank import (
     dataset,
 )
 from tarnwell.operators.reshape import unfold_templates
-from tarnwell.operators.windows import with_as_of, with_window_flags
+from tarnwell.operators.windows import with_windows
 from tarnwell.plans.as_of import Snapshot
 from tarnwell.plans.build import FeatureGroup, Run, build_features
 from tarnwell.sources.lake import Lake
@@ -186,12 +186,11 @@ def merchant_exposure_features(
     group = FeatureGroup.windowed(payments, "event_time", [DECLINE_RATE, PAYERS])
     build_features(merchants, {"merchants": [group]}, Snapshot(as_of), [span])
 
-    stamped = with_as_of(payments, ACCOUNT, "event_time", as_of)
     profiles = merchants.at(as_of).selectExpr(
         "merchant_id", f"{DECLINE_RATE.name(span)} AS decline_rate", f"{PAYERS.name(span)} AS payers"
     )
     relationships = (
-        with_window_flags(stamped, ACCOUNT, "event_time", [span])
+        with_windows(payments, ACCOUNT, "event_time", as_of, [span])
         .groupBy("account_id", "merchant_id")
         .agg(F.max("event_time").alias("last_paid"))
         .join(profiles, "merchant_id")

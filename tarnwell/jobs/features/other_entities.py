@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tarnwell.definitions import Aggregate, Entity, Feature
-from tarnwell.functions.strict_json import json_field, json_object, json_value
+from tarnwell.functions.strict_json import json_field, json_value, with_json_object
 from tarnwell.functions.times import DEFAULT_WINDOWS, Windows
 from tarnwell.functions.values import finite
 from tarnwell.jobs.bank import dataset
@@ -62,6 +62,9 @@ def user_event_features(
     windows: Windows = ("1d", "7d", "14d"),
 ) -> DataFrame:
     """Activity, purchases and a property held in JSON text, per user over short windows."""
-    k = json_value(json_field(json_object(F.col("props")), "k"), LongType())
-    events = dataset(spark, data_dir, "events").withColumns({"value": finite(F.col("value")), "k": k})
+    events = (
+        with_json_object(dataset(spark, data_dir, "events"), F.col("props"), "properties")
+        .withColumn("k", json_field(F.col("properties"), "k"))
+        .withColumns({"k": json_value(F.col("k"), LongType()), "value": finite(F.col("value"))})
+    )
     return snapshot_features(events, USER, "ts", as_of, USER_FEATURES, windows)

@@ -10,10 +10,9 @@ from tarnwell.functions.times import DEFAULT_WINDOWS, Instant, Windows, shifted
 from tarnwell.functions.values import tidy
 from tarnwell.jobs.bank import ACCOUNT, AS_OF, DECLINED, PAYMENTS, SPEND, dataset
 from tarnwell.operators.activity import most_frequent
-from tarnwell.operators.point_in_time import spine_features
+from tarnwell.operators.point_in_time import per_event_features
 from tarnwell.operators.ranks import window_quantiles
-from tarnwell.operators.skew import find_hot_keys
-from tarnwell.operators.windows import snapshot_features, with_as_of, with_window_flags
+from tarnwell.operators.windows import snapshot_features, with_windows
 
 PAYMENT_SHAPE = [
     Feature("avg_amount_{time_window}", "Mean payment", Aggregate("avg", "amount")),
@@ -71,13 +70,11 @@ def per_payment_features(
 ) -> DataFrame:
     """Payment counts and spend as they stood just before every payment, for fraud scoring."""
     payments = dataset(spark, data_dir, "card_payments")
-    instants = payments.selectExpr("account_id", "event_time AS timestamp").dropna().distinct()
-    hot = find_hot_keys("account_id", payments)
-    return spine_features(instants, payments, ACCOUNT, "event_time", [PAYMENTS, SPEND], windows, hot)
+    return per_event_features(payments, ACCOUNT, "event_time", [PAYMENTS, SPEND], windows)
 
 
 def _flagged_payments(
     spark: SparkSession, data_dir: str, as_of: Instant, windows: Windows
 ) -> DataFrame:
-    stamped = with_as_of(dataset(spark, data_dir, "card_payments"), ACCOUNT, "event_time", as_of)
-    return with_window_flags(stamped, ACCOUNT, "event_time", windows)
+    payments = dataset(spark, data_dir, "card_payments")
+    return with_windows(payments, ACCOUNT, "event_time", as_of, windows)

@@ -37,10 +37,12 @@ class _Extract:
         return self.read()
 
     def write_once(self, later_rows: str) -> DataFrame:
+        """Archive all rows. Later ones are turned away, and go to a folder of their own instead."""
         self.write("errorifexists")
         self.write("ignore", later_rows)
         with must_raise(AlreadyExists):
             self.write("errorifexists", later_rows)
+        write_files(self.rows.where(later_rows), self.file_format, f"{self.path}.later", "ignore")
         return self.read()
 
 

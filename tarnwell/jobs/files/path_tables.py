@@ -23,12 +23,17 @@ def lake_overwrite(spark: SparkSession, data_dir: str, *, lake: Lake | None = No
 def lake_ignore_errorifexists(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None
 ) -> DataFrame:
-    """Archive the feature history, and confirm that neither guarded mode can alter the archive."""
-    table = (lake or Lake.sandbox(spark)).path_table("archive.features")
+    """Archive the feature history, and confirm that neither guarded mode can alter the archive.
+
+    The rows that were turned away go to a table of their own instead.
+    """
+    lake = lake or Lake.sandbox(spark)
+    table = lake.path_table("archive.features")
     history = dataset(spark, data_dir, "stored_features")
     newest = history.where(F.col("timestamp") == time_literal(AS_OF))
     table.write(history, "errorifexists")
     table.write(newest, "ignore")
     with must_raise(AlreadyExists):
         table.write(newest, "errorifexists")
+    lake.path_table("archive.later_features").write(newest, "ignore")
     return table.read()

@@ -49,7 +49,7 @@ def churn_propensity(
     store = adopted_store(lake, data_dir)
     scored = with_probabilities(model, store.at(as_of))
     scores = scored.selectExpr(*ACCOUNT.key, "probabilities[1] AS churn_score")
-    store.publish(scores, [CHURN_SCORE])
+    store.publish(scores, [CHURN_SCORE], times=[as_of])
     return store.at(as_of).select(*scores.columns)
 
 
@@ -97,7 +97,7 @@ def next_product_model(
     predictions = with_probabilities(model, store.at(as_of)).select(
         *ACCOUNT.key, product.alias("product"), best.alias("probability")
     )
-    store.publish(predictions, NEXT_PRODUCT)
+    store.publish(predictions, NEXT_PRODUCT, times=[as_of])
     return store.at(as_of).select(*predictions.columns)
 
 
@@ -123,7 +123,7 @@ def future_spend_model(
         model = train_amount_model(examples, features, "outcome", PREDICTED_SPEND.template)
         current = snapshots.where(F.col("timestamp") == time_literal(as_of))
         forecast = model.transform(current).select(*ACCOUNT.key, PREDICTED_SPEND.template)
-        store.publish(forecast, [PREDICTED_SPEND])
+        store.publish(forecast, [PREDICTED_SPEND], times=[as_of])
     return store.at(as_of).select(*forecast.columns)
 
 

@@ -38,7 +38,7 @@ def account_clusters(
         return rows.selectExpr(*ACCOUNT.key, "0 AS cluster_id", "0D AS squared_distance")
     model = save_and_reload(train_clusters(rows, features, clusters), lake.path("models", "clusters"))
     assigned = with_clusters(model, rows).drop(*features)
-    store.publish(assigned, CLUSTER)
+    store.publish(assigned, CLUSTER, times=[as_of])
     return complete_rows(store.at(as_of), features).select(*assigned.columns)
 
 

@@ -51,7 +51,7 @@ def feature_merge(
     """Merge current segments and a new birth-year feature into the store, leaving all else."""
     store = adopted_store(lake or Lake.sandbox(spark), data_dir)
     profiles = dataset(spark, data_dir, "accounts").select("account_id", "segment", "birth_year")
-    store.merge(Snapshot(as_of).stamp(profiles, ACCOUNT))
+    store.merge(Snapshot(as_of).stamp(profiles, ACCOUNT), times=[as_of])
     return store.read().select(*ACCOUNT.key, "segment", "birth_year", "risk_score", "login_count_30d")
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnwell.errors import SchemaViolation
 from tarnwell.functions.times import time_literal
 from tarnwell.jobs.bank import SCHEMAS, dataset
 from tarnwell.operators.latest import latest_rows
@@ -17,6 +19,8 @@ from tarnwell.sources.partitions import by_month
 from tarnwell.sources.schema import TableSchema, count_violations
 from tarnwell.sources.scratch import checkpoint_root
 
+logger = logging.getLogger(__name__)
+
 ACCOUNT_TERMS = TableSchema(
     "account_id bigint, segment string, credit_limit decimal(12, 2), consent boolean",
     key=["account_id"],
@@ -57,12 +61,18 @@ def table_overwrite(
     return table.read()
 
 
-def table_conform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every way in which raw payments break the schema of settled ones.
+def table_conform(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
+    """Offer raw payments to the table of settled ones, and count every way in which they misfit.
 
-    A table with that schema refuses any write for which one of these counts is not zero.
+    With any violation the write is refused and stores nothing.
     """
-    return count_violations(dataset(spark, data_dir, "card_payments"), SETTLED_PAYMENTS)
+    payments = dataset(spark, data_dir, "card_payments")
+    table = (lake or Lake.sandbox(spark)).table("silver.settled_payments", SETTLED_PAYMENTS)
+    try:
+        table.overwrite(payments)
+    except SchemaViolation as refusal:
+        logger.warning("%s was not written: %s", table.name, refusal)
+    return count_violations(payments, SETTLED_PAYMENTS)
 
 
 def incremental_payment_load(

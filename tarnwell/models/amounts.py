@@ -5,19 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnwell.definitions import Entity
 from tarnwell.functions.sql import column, quote
 from tarnwell.functions.times import Calendar, time_literal
-from tarnwell.models.inputs import VECTOR, Scaling, encode
+from tarnwell.models.inputs import VECTOR, Scaling, is_known_sql
 from tarnwell.sources.literals import literal_rows
-from tarnwell.sources.scratch import cached
 
-# Between Poisson and gamma: many exact zeros, and errors that grow with the amount.
-_VARIANCE_POWER = 1.7
 _RIDGE = 0.01
 
 
@@ -36,22 +34,20 @@ def with_next_value(snapshots: DataFrame, entity: Entity, calendar: Calendar, na
 def train_amount_model(
     examples: DataFrame, features: Sequence[str], label: str, output: str
 ) -> PipelineModel:
-    """Fit a Tweedie regression that predicts the expected amount. Negative labels count as 0."""
-    regression = GeneralizedLinearRegression(
-        featuresCol=VECTOR,
-        labelCol="_label",
-        predictionCol=output,
-        family="tweedie",
-        variancePower=_VARIANCE_POWER,
-        linkPower=0.0,
-        regParam=_RIDGE,
-        tol=1e-3,
-    )
-    # Two small featureless examples keep the fit defined when there is no history to learn from.
-    prior = literal_rows(examples.sparkSession, [(1.0,), (2.0,)], "_label double")
-    labelled = examples.selectExpr(
-        *map(quote, features), f"greatest(double({quote(label)}), 0D) AS _label"
+    """Fit a ridge regression between the cube roots of the features and of the amount.
+
+    Cube roots make long-tailed amounts nearly normal and, unlike logarithms, cope with the many
+    exact zeros. The fit is one pass over the examples. Unknown features count as 0, and
+    predictions are never negative.
+    """
+    regression = LinearRegression(
+        featuresCol=VECTOR, labelCol="_label", predictionCol="_root", regParam=_RIDGE, solver="normal"
     )
-    with cached(labelled):
-        scaling = Scaling.fit(labelled, list(encode(labelled, features)))
-        return scaling.train(regression, labelled.unionByName(prior, True))
+    inputs = (f"if({is_known_sql(name)}, cbrt({quote(name)}), 0D)" for name in features)
+    roots = Scaling({f"_z{index}": sql for index, sql in enumerate(inputs)})
+    labelled = examples.selectExpr(*map(quote, features), f"cbrt({quote(label)}) AS _label")
+    # Two tiny featureless examples keep the fit defined when there is no history to learn from.
+    prior = literal_rows(examples.sparkSession, [(0.0,), (1.0,)], "_label double")
+    model = roots.train(regression, labelled.unionByName(prior, allowMissingColumns=True))
+    cubed = f"SELECT *, pow(greatest(_root, 0), 3) AS {quote(output)} FROM __THIS__"
+    return PipelineModel([*model.stages, SQLTransformer(statement=cubed)])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tarnwell.functions.sql import quote, text_sql
 from tarnwell.models.inputs import VECTOR, Scaling, encode
 from tarnwell.sources.literals import literal_rows
-from tarnwell.sources.scratch import cached
+from tarnwell.sources.scratch import materialize
 
 _RIDGE = 0.01
 # Every class gets one faint, featureless example, so a class that never occurs is merely unlikely.
@@ -83,14 +83,15 @@ def _train(
         rawPredictionCol="",
         predictionCol="",
         regParam=_RIDGE,
+        tol=1e-3,
     )
     prior = [(float(index), _PRIOR_WEIGHT) for index in range(classes)]
-    prior_rows = literal_rows(examples.sparkSession, prior, "_label double, _weight double")
+    prior_rows = literal_rows(examples.sparkSession, prior, "_label double, _weight double").coalesce(1)
     labelled = examples.selectExpr(
         *map(quote, features), f"double({quote(label)}) AS _label", "1D AS _weight"
     )
-    with cached(labelled):
-        inputs = encode(labelled, features)
-        scaling = Scaling.fit(labelled, list(inputs))
-        model = scaling.train(regression, labelled.unionByName(prior_rows, True))
+    labelled = materialize(labelled, "training-examples")
+    inputs = encode(labelled, features)
+    scaling = Scaling.fit(labelled, list(inputs))
+    model = scaling.train(regression, labelled.unionByName(prior_rows, allowMissingColumns=True))
     return model, scaling, list(inputs.values())

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from tarnwell.functions.sql import all_of, column, quote, text_sql
-from tarnwell.functions.values import is_finite
+from tarnwell.functions.sql import quote, text_sql
 
 VECTOR = "_inputs"
 
@@ -61,9 +60,14 @@ class Scaling:
         return ["*", *(f"{sql} AS {name}" for name, sql in self.expressions.items())]
 
 
+def is_known_sql(name: str) -> str:
+    """Whether a number is finite. Spark orders NaN above infinity."""
+    return f"abs(double({quote(name)})) < double('inf')"
+
+
 def complete_rows(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The rows in which all these features are finite."""
-    return rows.where(all_of(is_finite(column(name)) for name in names))
+    return rows.where(" AND ".join(map(is_known_sql, names)))
 
 
 def encode(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
@@ -76,9 +80,8 @@ def encode(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
     for name in names:
         value, data_type = quote(name), rows.schema[name].dataType
         if isinstance(data_type, NumericType):
-            size = f"abs(double({value}))"
-            known = f"{size} < double('inf')"
-            encoded = [f"if({known}, sign({value}) * log1p({size}), NULL)", f"if({known}, 0D, 1D)"]
+            known, logarithm = is_known_sql(name), f"sign({value}) * log1p(abs(double({value})))"
+            encoded = [f"if({known}, {logarithm}, NULL)", f"if({known}, 0D, 1D)"]
         elif isinstance(data_type, BooleanType):
             encoded = [f"double({value})"]
         elif isinstance(data_type, StringType):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tarnwell.monitoring.distributions import finite_cells
 from tarnwell.operators.labels import select_targets
 from tarnwell.operators.ranks import cumulative_counts
 from tarnwell.operators.reshape import numeric_features, unfold
+from tarnwell.sources.literals import literal_rows
 
 
 def pairwise_correlation(history: DataFrame, entity: Entity) -> DataFrame:
@@ -34,8 +37,12 @@ def pairwise_correlation(history: DataFrame, entity: Entity) -> DataFrame:
     coefficient = """
         if(min(x) < max(x) AND min(y) < max(y),
            try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), NULL)"""
-    moments = pairs.groupBy("a", "b").agg(
-        F.count("*").alias("pair_count"), F.expr(coefficient).alias("correlation")
+    # A null row per pair keeps those that are never finite together in the report.
+    every_pair = literal_rows(history.sparkSession, combinations(range(len(names)), 2), "a int, b int")
+    moments = (
+        pairs.unionByName(every_pair, allowMissingColumns=True)
+        .groupBy("a", "b")
+        .agg(F.count("x").alias("pair_count"), F.expr(coefficient).alias("correlation"))
     )
     labels = (F.get(F.lit(names), side).alias(f"feature_{side}") for side in "ab")
     return moments.select(*labels, "pair_count", "correlation")

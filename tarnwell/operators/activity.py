@@ -21,10 +21,10 @@ def most_frequent(
 ) -> DataFrame:
     """Each window's most frequent non-null value, and its share of the rows that have a value.
 
-    ``flagged`` comes from ``with_window_flags``. Ties go to the smallest value.
+    ``flagged`` comes from ``with_windows``. Ties go to the smallest value.
     """
     spans = parse_windows(windows)
-    counts = (F.expr(f"count(_value) FILTER (WHERE in_{s.label}) AS n_{s.label}") for s in spans)
+    counts = (F.expr(f"count(_value) FILTER (WHERE {s.flag}) AS n_{s.label}") for s in spans)
     histogram = flagged.withColumn("_value", value).groupBy(*entity.key, "_value").agg(*counts)
     results = []
     for span in spans:

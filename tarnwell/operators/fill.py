@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tarnwell.definitions import Entity, FeatureColumn, FillValue
-from tarnwell.functions.sql import quote, text_sql
+from tarnwell.functions.sql import pick, quote, text_sql
 
 
 def fill_text(value: FillValue) -> str | None:
@@ -35,5 +35,5 @@ def fill_missing(rows: DataFrame, defaults: Mapping[str, FillValue]) -> DataFram
 
 def fill_features(rows: DataFrame, entity: Entity, columns: Sequence[FeatureColumn]) -> DataFrame:
     """Select the key and these feature columns in order, filled with their declared defaults."""
-    ordered = rows.selectExpr(*map(quote, entity.key + [column.name for column in columns]))
+    ordered = pick(rows, entity.key + [column.name for column in columns])
     return fill_missing(ordered, {column.name: column.feature.fill for column in columns})

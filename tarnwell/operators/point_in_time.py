@@ -6,7 +6,7 @@ no history, and sees only the events that came before it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +26,12 @@ from tarnwell.functions.values import INTEGER_TYPES
 from tarnwell.operators.fill import fill_features
 from tarnwell.operators.skew import HotKeys, find_hot_keys
 from tarnwell.operators.timeline import Fold, fold_events
-from tarnwell.operators.windows import aggregate_windows, require_separate_times, windowed_columns
+from tarnwell.operators.windows import (
+    aggregate_windows,
+    require_separate_times,
+    window_flags,
+    windowed_columns,
+)
 
 
 def point_in_time_join(
@@ -93,15 +98,58 @@ def spine_features(
 
     parts = []
     if additive:
-        parts.append(_from_running_totals(spine, events, entity, time_column, additive, spans, hot))
+        terms = _Terms(additive, events)
+        folds = {slot: Fold(F.sum, value) for slot, value in terms.values.items()}
+        probed = _probe_totals(spine, events, entity, time_column, folds, spans, hot)
+        parts.append(_differences(probed, entity, terms, windowed_columns(additive, spans)))
     if others:
         pairs = point_in_time_join(spine, events, entity, time_column, max(spans))
-        parts.append(aggregate_windows(pairs, entity, time_column, others, spans))
+        flagged = pairs.withColumns(window_flags(entity, time_column, spans))
+        parts.append(aggregate_windows(flagged, entity, others, spans))
     if len(parts) == 1:
         return parts[0]
     return fill_features(parts[0].join(parts[1], entity.key), entity, outputs)
 
 
+def per_event_features(
+    events: DataFrame,
+    entity: Entity,
+    time_column: str,
+    features: Sequence[Feature],
+    windows: Windows = DEFAULT_WINDOWS,
+) -> DataFrame:
+    """Additive features as of every instant at which an entity has an event.
+
+    An ordinary entity's instants are sorted once, and each window is the difference of two frames
+    that only ever grow, so the work is linear. Hot entities go through the sliced timeline.
+    """
+    spans, (key, as_of) = parse_windows(windows), entity.key
+    outputs, terms = windowed_columns(features, spans), _Terms(features, events)
+    events = events.where(F.col(key).isNotNull() & column(time_column).isNotNull())
+    instants = events.groupBy(key, column(time_column).cast("timestamp_ntz").alias(as_of)).agg(
+        *(F.sum(value).alias(slot) for slot, value in terms.values.items())
+    )
+
+    def before(slot: str, days: int) -> str:
+        end = f"INTERVAL '{days} 00:00:00.000001' DAY TO SECOND PRECEDING"
+        frame = f"ORDER BY {quote(as_of)} RANGE BETWEEN UNBOUNDED PRECEDING AND {end}"
+        return f"sum({slot}) OVER (PARTITION BY {quote(key)} {frame}) AS {slot}_{days}"
+
+    hot = find_hot_keys(key, events)
+    offsets = [0, *(span.days for span in spans)]
+    totals = instants.where(~hot.matches).selectExpr(
+        "*", *(before(slot, days) for slot in terms.values for days in offsets)
+    )
+    values = terms.assemble(outputs, lambda slot, span: f"{slot}_0 - nvl({slot}_{span.days}, 0)")
+    rows = fill_features(totals.select(*entity.key, *values), entity, outputs)
+    if not hot:
+        return rows
+    busy = instants.where(hot.matches)
+    folds = {slot: Fold(F.sum, F.col(slot)) for slot in terms.values}
+    probed = _probe_totals(busy.select(*entity.key), busy, entity, as_of, folds, spans, hot)
+    return rows.unionByName(_differences(probed, entity, terms, outputs))
+
+
 def features_as_known(
     spine: DataFrame,
     versions: DataFrame,
@@ -120,10 +168,7 @@ def features_as_known(
     window when it ages out or its successor arrives. Only additive aggregates are supported.
     """
     spans, key = parse_windows(windows), entity.id_column
-    outputs = windowed_columns(features, spans)
-    if not all(_is_additive(feature.aggregate, versions) for feature in features):
-        raise InvalidSetting("as-known features must be counts, or sums or means of integers")
-    terms = _Terms(features)
+    outputs, terms = windowed_columns(features, spans), _Terms(features, versions)
 
     # Copies are dropped first, so the window sees only the distinct versions of one record.
     successor = F.lead("_arrived").over(Window.partitionBy("_record").orderBy("_arrived"))
@@ -145,43 +190,50 @@ def features_as_known(
         for span in spans
     }
     steps = (F.struct(F.lit(days).alias("_days"), at.alias("_at")) for days, at in moves.items())
-    changes = lives.select("*", F.inline(F.array(*steps)))
+    # Only versions that count at some time within their entity's as-of times are worth unfolding.
+    periods = spine.groupBy(F.col(key).alias("_id")).agg(
+        F.min(entity.time_column).alias("_from"), F.max(entity.time_column).alias("_to")
+    )
+    counts_once = (enters < F.col("_to")) & (moves[max(spans).days] >= F.col("_from"))
+    relevant = lives.join(periods, (F.col(key) == F.col("_id")) & counts_once, "left_semi")
+    changes = relevant.select("*", F.inline(F.array(*steps)))
     folds = {
-        f"{slot}_{days}": Fold(F.sum, F.expr(f"if(_days = {days}, {slot}, NULL)"))
+        f"{slot}_{span.days}": Fold(F.sum, F.expr(_signed(slot, span)))
         for slot in terms.values
-        for days in moves
+        for span in spans
     }
     spine = spine.select(*entity.key)
     hot = find_hot_keys(key, versions, spine)
     totals = fold_events(spine, changes, key, F.col(entity.time_column), F.col("_at"), folds, hot=hot)
-    values = terms.assemble(outputs, lambda slot, span: f"{slot}_0 - nvl({slot}_{span.days}, 0)")
+    values = terms.assemble(outputs, lambda slot, span: f"{slot}_{span.days}")
     return fill_features(totals.select(*entity.key, *values), entity, outputs)
 
 
-def _from_running_totals(
+def _probe_totals(
     spine: DataFrame,
     events: DataFrame,
     entity: Entity,
     time_column: str,
-    features: Sequence[Feature],
+    folds: Mapping[str, Fold],
     spans: Sequence[TimeWindow],
     hot: HotKeys | None,
 ) -> DataFrame:
-    """Probe the totals at each as-of time and at the start of each window, then subtract."""
-    terms = _Terms(features)
-    outputs = windowed_columns(features, spans)
+    """The running totals at each as-of time and, ``_days`` earlier, at each window's start."""
     probes = spine.withColumn("_days", F.explode(F.lit([0, *(span.days for span in spans)])))
-    probe_time = F.col(entity.time_column) - F.make_dt_interval(F.col("_days"))
-    folds = {slot: Fold(F.sum, value) for slot, value in terms.values.items()}
-    totals = fold_events(
-        probes, events, entity.id_column, probe_time, column(time_column), folds, hot=hot
-    )
+    probe_time = F.col(entity.time_column) - F.col("_days") * TimeWindow(1).interval
+    key, event_time = entity.id_column, column(time_column)
+    return fold_events(probes, events, key, probe_time, event_time, folds, hot=hot)
+
+
+def _differences(
+    probed: DataFrame, entity: Entity, terms: _Terms, outputs: Sequence[FeatureColumn]
+) -> DataFrame:
+    values = terms.assemble(outputs, lambda slot, span: f"sum({_signed(slot, span)})")
+    return fill_features(probed.groupBy(*entity.key).agg(*values), entity, outputs)
 
-    def difference(slot: str, span: TimeWindow) -> str:
-        return f"sum(CASE _days WHEN 0 THEN {slot} WHEN {span.days} THEN -{slot} END)"
 
-    wide = totals.groupBy(*entity.key).agg(*terms.assemble(outputs, difference))
-    return fill_features(wide, entity, outputs)
+def _signed(slot: str, span: TimeWindow) -> str:
+    return f"CASE _days WHEN 0 THEN {slot} WHEN {span.days} THEN -{slot} END"
 
 
 def _is_additive(aggregate: Aggregate, events: DataFrame) -> bool:
@@ -194,8 +246,10 @@ def _is_additive(aggregate: Aggregate, events: DataFrame) -> bool:
 class _Terms:
     """The per-event numbers whose totals over a window determine some additive features."""
 
-    def __init__(self, features: Sequence[Feature]):
-        terms = dict.fromkeys(term for item in features for term in self._of(item.aggregate))
+    def __init__(self, features: Sequence[Feature], events: DataFrame):
+        if not all(_is_additive(feature.aggregate, events) for feature in features):
+            raise InvalidSetting("these features must be counts, or sums or means of integers")
+        terms = dict.fromkeys(term for feature in features for term in self._of(feature))
         self._slots = {term: f"_term{index}" for index, term in enumerate(terms)}
         self.values = {slot: F.expr(term) for term, slot in self._slots.items()}
 
@@ -206,18 +260,24 @@ class _Terms:
         columns = []
         for output in outputs:
             aggregate = output.feature.aggregate
-            count, *rest = (total(self._slots[term], output.window) for term in self._of(aggregate))
-            if aggregate.function == "count":
-                value = f"nvl({count}, 0)"
+            slots = (self._slots[term] for term in self._of(output.feature))
+            totals = [total(slot, output.window) for slot in slots]
+            if len(totals) == 1:
+                value = f"nvl({totals[0]}, 0)"
             elif aggregate.function == "sum":
-                value = f"if({count} > 0, {rest[0]}, NULL)"
+                value = f"if({totals[1]} > 0, {totals[0]}, NULL)"
             else:
-                value = f"try_divide({rest[0]}, {count})"
+                value = f"try_divide({totals[0]}, {totals[1]})"
             columns.append(F.expr(aggregate.finished(value)).alias(output.name))
         return columns
 
     @staticmethod
-    def _of(aggregate: Aggregate) -> list[str]:
+    def _of(feature: Feature) -> list[str]:
+        aggregate = feature.aggregate
         counts = f"if(({aggregate.where}) AND ({aggregate.value}) IS NOT NULL, 1L, NULL)"
         amounts = f"if({aggregate.where}, CAST({aggregate.value} AS BIGINT), NULL)"
-        return [counts] if aggregate.function == "count" else [counts, amounts]
+        if aggregate.function == "count":
+            return [counts]
+        # A sum needs its count only to tell an empty window from one that adds up to 0.
+        is_zero_when_empty = (aggregate.function, aggregate.finish, feature.fill) == ("sum", "{}", 0)
+        return [amounts] if is_zero_when_empty else [amounts, counts]

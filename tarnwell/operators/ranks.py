@@ -68,9 +68,9 @@ def with_share_below(
     """
     ranked, known = rows, rows.where(F.col(value).isNotNull())
     for name, group in populations.items():
-        histogram = known.groupBy(*group, value).agg(F.count("*").alias("n"))
-        counted = cumulative_counts(histogram, group, value, ["n"])
-        shares = counted.select(*group, value, F.expr("n_below / n_total").alias(name))
+        histogram = known.groupBy(*group, value).agg(F.count("*").alias("_n"))
+        counted = cumulative_counts(histogram, group, value, ["_n"])
+        shares = counted.select(*group, value, F.expr("_n_below / _n_total").alias(name))
         ranked = ranked.join(shares, [*group, value], "left")
     return ranked.select(*map(quote, [*rows.columns, *populations]))
 
@@ -84,11 +84,11 @@ def window_quantiles(
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of the non-null values in each window.
 
-    ``flagged`` comes from ``with_window_flags``, and ``quantiles`` maps name templates to levels.
+    ``flagged`` comes from ``with_windows``, and ``quantiles`` maps name templates to levels.
     Spark's ``percentile`` would hold all of an entity's distinct values in one task's memory.
     """
     spans = parse_windows(windows)
-    counts = {f"n_{span.label}": f"in_{span.label} AND _value IS NOT NULL" for span in spans}
+    counts = {f"n_{span.label}": f"{span.flag} AND _value IS NOT NULL" for span in spans}
     histogram = (
         flagged.withColumn("_value", F.col(value))
         .groupBy(*entity.key, "_value")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnwell.definitions import Aggregate, Entity, Feature, FeatureColumn, expand
@@ -25,9 +25,11 @@ from tarnwell.functions.times import (
     Windows,
     in_range,
     parse_windows,
+    time_array,
     time_literal,
 )
 from tarnwell.operators.fill import fill_features
+from tarnwell.session import shuffle_width
 
 # How the daily results of an aggregate add up to the result over many days.
 _MERGED_BY = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
@@ -40,53 +42,68 @@ def with_as_of(events: DataFrame, entity: Entity, time_column: str, as_of: Insta
     return events.where(known).withColumn(entity.time_column, time_literal(as_of))
 
 
-def with_window_flags(
-    stamped: DataFrame, entity: Entity, time_column: str, windows: Windows = DEFAULT_WINDOWS
+def window_flags(
+    entity: Entity, time_column: str, windows: Windows = DEFAULT_WINDOWS
+) -> dict[str, Column]:
+    """For events that precede their stamp, a boolean ``in_<window>`` per window."""
+    as_of, moment = quote(entity.time_column), quote(time_column)
+    return {
+        span.flag: F.expr(f"{moment} >= {as_of} - INTERVAL {span.days} DAYS")
+        for span in parse_windows(windows)
+    }
+
+
+def with_windows(
+    events: DataFrame,
+    entity: Entity,
+    time_column: str,
+    as_of: Instant,
+    windows: Windows = DEFAULT_WINDOWS,
 ) -> DataFrame:
-    """Keep the stamped events in the widest window and add a boolean ``in_<window>`` for each."""
-    spans = parse_windows(windows)
-    flags = {f"in_{span.label}": F.expr(_since_start(entity, time_column, span)) for span in spans}
-    return stamped.where(_since_start(entity, time_column, max(spans))).withColumns(flags)
+    """The events in the widest window, stamped with the as-of time and flagged by window.
+
+    Both bounds of that window are pushed down to the scan.
+    """
+    stamped = with_as_of(events, entity, time_column, as_of)
+    flagged = stamped.withColumns(window_flags(entity, time_column, windows))
+    return flagged.where(max(parse_windows(windows)).flag)
 
 
-def with_calendar(
-    events: DataFrame, entity: Entity, time_column: str, calendar: Calendar, window: TimeWindow
+def with_calendar_windows(
+    events: DataFrame,
+    entity: Entity,
+    time_column: str,
+    calendar: Calendar,
+    windows: Windows = DEFAULT_WINDOWS,
 ) -> DataFrame:
-    """Stamp each event with every time of the calendar whose window holds it."""
+    """Like ``with_windows``, with a copy of each event for every calendar time that sees it."""
     require_separate_times(entity, time_column)
-    moment = column(time_column).cast("timestamp_ntz")
+    spans, moment = parse_windows(windows), column(time_column).cast("timestamp_ntz")
+    # Date arithmetic is done once per event; its copies only compare positions in the calendar.
     first = F.greatest(calendar.index_at(moment) + 1, F.lit(0))
-    last = F.least(calendar.index_at(moment + window.interval), F.lit(len(calendar.times) - 1))
+    lasts = {f"_last_{span.label}": calendar.index_at(moment + span.interval) for span in spans}
+    seen_by = F.expr(f"greatest(_last_{max(spans).label} - _first + 1, 0)")
+    times = F.slice(time_array(calendar.times), F.col("_first") + 1, seen_by)
+    flags = (f"_first + _offset <= _last_{span.label} AS {span.flag}" for span in spans)
     return (
-        _within_reach(events, entity, time_column, calendar, window)
-        .withColumn("_step", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .withColumn(entity.time_column, calendar.time_at(F.col("_step")))
-        .drop("_step")
+        _within_reach(events, entity, time_column, calendar, max(spans))
+        .drop(entity.time_column)
+        .withColumns({"_first": first, **lasts})
+        .select("*", F.posexplode(times).alias("_offset", entity.time_column))
+        .selectExpr("*", *flags)
+        .drop("_first", "_offset", *lasts)
     )
 
 
 def aggregate_windows(
-    stamped: DataFrame,
+    flagged: DataFrame,
     entity: Entity,
-    time_column: str,
     features: Sequence[Feature],
     windows: Windows = DEFAULT_WINDOWS,
 ) -> DataFrame:
-    """One filled row of features per id and as-of time of events that precede their stamp."""
+    """One filled row of features per id and as-of time of stamped and flagged events."""
     outputs = windowed_columns(features, windows)
-    plain, distinct = [], defaultdict(list)
-    for output in outputs:
-        aggregate = output.feature.aggregate
-        if aggregate.function == "count_distinct":
-            distinct[aggregate.value].append(output)
-        else:
-            call = aggregate.call(_since_start(entity, time_column, output.window))
-            plain.append(F.expr(f"{aggregate.finished(call)} AS {quote(output.name)}"))
-
-    parts = [stamped.groupBy(*entity.key).agg(*plain)] if plain else []
-    parts += [_count_distinct(stamped, entity, time_column, *item) for item in distinct.items()]
-    wide = reduce(lambda left, right: left.join(right, entity.key), parts)
-    return fill_features(wide, entity, outputs)
+    return fill_features(_aggregate(flagged, entity.key, outputs), entity, outputs)
 
 
 def snapshot_features(
@@ -97,13 +114,12 @@ def snapshot_features(
     features: Sequence[Feature],
     windows: Windows = DEFAULT_WINDOWS,
 ) -> DataFrame:
-    """Features at one time for the entities with an event in the widest window.
-
-    Both bounds of that window are pushed down to the scan.
-    """
-    stamped = with_as_of(events, entity, time_column, as_of)
-    recent = with_window_flags(stamped, entity, time_column, windows)
-    return aggregate_windows(recent, entity, time_column, features, windows)
+    """Features at one time for the entities with an event in the widest window."""
+    outputs = windowed_columns(features, windows)
+    flagged = with_windows(events, entity, time_column, as_of, windows)
+    # Grouping by the id alone lets later joins and checks on the id reuse this shuffle.
+    wide = _aggregate(flagged, [entity.id_column], outputs)
+    return fill_features(wide.withColumn(entity.time_column, time_literal(as_of)), entity, outputs)
 
 
 def calendar_features(
@@ -124,8 +140,8 @@ def calendar_features(
     if all(aggregate.function in _MERGED_BY for aggregate in aggregates):
         reachable = _within_reach(events, entity, time_column, calendar, widest)
         events, features = _daily_rollup(reachable, entity, time_column, features)
-    stamped = with_calendar(events, entity, time_column, calendar, widest)
-    return aggregate_windows(stamped, entity, time_column, features, windows)
+    flagged = with_calendar_windows(events, entity, time_column, calendar, windows)
+    return aggregate_windows(flagged, entity, features, windows)
 
 
 def windowed_columns(features: Sequence[Feature], windows: Windows) -> list[FeatureColumn]:
@@ -143,10 +159,6 @@ def require_separate_times(entity: Entity, time_column: str) -> None:
         raise InvalidSetting(f"rename the event time: {time_column} is the as-of time's column")
 
 
-def _since_start(entity: Entity, time_column: str, window: TimeWindow) -> str:
-    return f"{quote(time_column)} >= {window.start_sql(quote(entity.time_column))}"
-
-
 def _within_reach(
     events: DataFrame, entity: Entity, time_column: str, calendar: Calendar, window: TimeWindow
 ) -> DataFrame:
@@ -154,28 +166,42 @@ def _within_reach(
     return events.where(F.col(entity.id_column).isNotNull() & reach)
 
 
+def _aggregate(flagged: DataFrame, key: list[str], outputs: list[FeatureColumn]) -> DataFrame:
+    plain, distinct = [], defaultdict(list)
+    for output in outputs:
+        aggregate = output.feature.aggregate
+        if aggregate.function == "count_distinct":
+            distinct[aggregate.value].append(output)
+        else:
+            value = aggregate.finished(aggregate.call(output.window.flag))
+            plain.append(F.expr(f"{value} AS {quote(output.name)}"))
+    parts = [flagged.groupBy(*key).agg(*plain)] if plain else []
+    parts += [_count_distinct(flagged, key, *item) for item in distinct.items()]
+    return reduce(lambda left, right: left.join(right, key), parts)
+
+
 def _count_distinct(
-    stamped: DataFrame, entity: Entity, time_column: str, value: str, outputs: list[FeatureColumn]
+    flagged: DataFrame, key: list[str], value: str, outputs: list[FeatureColumn]
 ) -> DataFrame:
     """Exact distinct counts of one value under several windows and conditions.
 
-    Spark would copy every event once per count. All windows end at the same time, so it is enough
-    to know when each value was last seen.
+    Spark would copy every event once per count. The windows are nested, so it is enough to know
+    the narrowest one in which each value was seen.
     """
+    spans = sorted({output.window for output in outputs})
+    narrowest = f"CASE {' '.join(f'WHEN {span.flag} THEN {span.days}' for span in spans)} END"
     conditions = dict.fromkeys(output.feature.aggregate.where for output in outputs)
     slots = {where: f"_seen_{index}" for index, where in enumerate(conditions)}
     sightings = (
-        F.expr(Aggregate("max", quote(time_column), where).call()).alias(slot)
-        for where, slot in slots.items()
+        F.expr(Aggregate("min", narrowest, where).call()).alias(slot) for where, slot in slots.items()
     )
     counts = []
     for output in outputs:
         aggregate = output.feature.aggregate
-        is_recent = _since_start(entity, slots[aggregate.where], output.window)
-        count = Aggregate("count", "_value").call(is_recent)
+        count = Aggregate("count", "_value").call(f"{slots[aggregate.where]} <= {output.window.days}")
         counts.append(F.expr(aggregate.finished(count)).alias(output.name))
-    last_seen = stamped.groupBy(*entity.key, F.expr(value).alias("_value")).agg(*sightings)
-    return last_seen.groupBy(*entity.key).agg(*counts)
+    seen = flagged.groupBy(*key, F.expr(value).alias("_value")).agg(*sightings)
+    return seen.groupBy(*key).agg(*counts)
 
 
 def _daily_rollup(
@@ -191,4 +217,6 @@ def _daily_rollup(
         restated.append(replace(feature, aggregate=merge))
     midnight = column(time_column).cast("date").cast("timestamp_ntz")
     days = events.groupBy(entity.id_column, midnight.alias("_day")).agg(*partials)
-    return days.withColumnRenamed("_day", time_column).repartition(entity.id_column), restated
+    # A stated width keeps adaptive execution from merging tasks whose rows are about to multiply.
+    days = days.repartition(shuffle_width(events.sparkSession), entity.id_column)
+    return days.withColumnRenamed("_day", time_column), restated

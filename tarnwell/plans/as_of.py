@@ -18,6 +18,7 @@ from tarnwell.functions.times import (
     in_range,
     parse_windows,
     shifted,
+    time_array,
     time_literal,
 )
 from tarnwell.operators.labels import select_targets, target_spine
@@ -27,6 +28,11 @@ from tarnwell.store.features import FeatureStore
 
 
 class AsOf(ABC):
+    @property
+    def times(self) -> Sequence[Instant] | None:
+        """The times themselves, if they are known without reading data."""
+        return None
+
     @abstractmethod
     def features(
         self,
@@ -53,6 +59,10 @@ class Snapshot(AsOf):
 
     moment: Instant
 
+    @property
+    def times(self):
+        return [self.moment]
+
     def features(self, events, entity, time_column, features, windows):
         return snapshot_features(events, entity, time_column, self.moment, features, windows)
 
@@ -69,15 +79,18 @@ class Backfill(AsOf):
 
     calendar: Calendar
 
+    @property
+    def times(self):
+        return self.calendar.times
+
     def features(self, events, entity, time_column, features, windows):
         return calendar_features(events, entity, time_column, self.calendar, features, windows)
 
     def stamp(self, attributes, entity):
-        times = F.array(*map(time_literal, self.calendar.times))
-        return attributes.withColumn(entity.time_column, F.explode(times))
+        return attributes.withColumn(entity.time_column, F.explode(time_array(self.times)))
 
     def stored(self, store):
-        return store.at(*self.calendar.times)
+        return store.at(*self.times)
 
 
 @dataclass(frozen=True, eq=False)

@@ -45,7 +45,8 @@ class MonthlyLoad:
         for month in months:
             following = (month + timedelta(days=31)).replace(day=1)
             batch = feed.where(in_range(arrival, month, following))
-            self.table.upsert(latest_rows(batch, self.table.schema.key, [self.arrival_column]))
+            versions = latest_rows(batch, self.table.schema.key, [self.arrival_column])
+            self.table.upsert(versions, unique=True)
             progress.mark(month.isoformat())
             yield month
 
@@ -74,4 +75,5 @@ class DecayingScore:
             previous = previous.dropna()
         rest = replace(calendar, first=start)
         rows = decayed_scores(events, entity, time_column, value, rest, self.retention, previous)
-        self.store.publish(rows.withColumnsRenamed(names), [self.total, self.score], [period])
+        features = [self.total, self.score]
+        self.store.publish(rows.withColumnsRenamed(names), features, [period], rest.times)

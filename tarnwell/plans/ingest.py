@@ -29,7 +29,7 @@ def load_csv_lines(lake: Lake, identifier: str, lines: DataFrame, schema: TableS
     table = lake.table(identifier, schema)
     with cached(parse_csv_lines(lines, schema)) as parsed:
         set_aside(quarantine_of(lake, identifier), parsed)
-        table.append_missing(accepted(parsed).drop("file_name"), on=schema.fields.names)
+        table.append_missing(accepted(parsed).drop("file_name"))
     return table
 
 

@@ -28,6 +28,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one setting for the duration of a block."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tarnwell.errors import AlreadyExists, InvalidSetting
-from tarnwell.functions.sql import quote
+from tarnwell.functions.sql import pick
 from tarnwell.session import session_setting
 from tarnwell.sources.folders import Folder
 
@@ -67,7 +67,7 @@ def read_files(
         with session_setting(spark, "spark.sql.timestampType", "TIMESTAMP_NTZ"):
             return reader.load(path)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return reader.schema(fields).load(path).select(*map(quote, fields.names))
+    return pick(reader.schema(fields).load(path), fields.names)
 
 
 def write_files(

@@ -46,6 +46,11 @@ class Folder:
         """Create an empty file, which is atomic and so can record that a step is done."""
         self._files.create((self / name)._handle, True).close()
 
+    def move_to(self, destination: Folder) -> None:
+        """Rename the folder to a path that is not taken."""
+        if destination.exists() or not self._files.rename(self._handle, destination._handle):
+            raise OSError(f"could not rename {self.path} to {destination.path}")
+
     def replace(self, write: Callable[[str], None]) -> None:
         """Replace the folder by what ``write`` puts at the path that it is given.
 
@@ -57,9 +62,9 @@ class Folder:
         staged = self._versions / (stamp + _STAGED)
         write(staged.path)
         if self.exists():
-            self._move_to(self._versions / (stamp + _REPLACED))
+            self.move_to(self._versions / (stamp + _REPLACED))
         try:
-            staged._move_to(self)
+            staged.move_to(self)
         finally:
             self.recover()
             self.spark.catalog.refreshByPath(self.path)
@@ -71,7 +76,7 @@ class Folder:
         versions = set(self._versions.names())
         newest = max((name for name in versions if name.endswith(_REPLACED)), default="")
         if newest.replace(_REPLACED, _STAGED) in versions:
-            (self._versions / newest)._move_to(self)
+            (self._versions / newest).move_to(self)
 
     def new_temporary(self, purpose: str) -> Folder:
         """Create a uniquely named subfolder that is removed when the application ends."""
@@ -83,7 +88,3 @@ class Folder:
     @property
     def _versions(self) -> Folder:
         return Folder(self.spark, f"{self.path}.versions")
-
-    def _move_to(self, destination: Folder) -> None:
-        if destination.exists() or not self._files.rename(self._handle, destination._handle):
-            raise OSError(f"could not rename {self.path} to {destination.path}")

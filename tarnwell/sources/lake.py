@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from tarnwell.errors import InvalidSetting
+from tarnwell.sources.catalog_tables import CatalogTable, create_database
 from tarnwell.sources.files import require_choice
 from tarnwell.sources.schema import TableSchema
 from tarnwell.sources.scratch import checkpoint_root
-from tarnwell.sources.tables import LAKE_FORMATS, CatalogTable, Table, create_database
+from tarnwell.sources.tables import LAKE_FORMATS, Table
 
 ENVIRONMENTS = ("dev", "test", "rc", "prod")
 

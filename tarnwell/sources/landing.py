@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnwell.functions.sql import all_of, quote
-from tarnwell.functions.strict_json import json_field, json_fits, json_object, json_value
+from tarnwell.functions.strict_json import json_field, json_fits, json_value, with_json_object
 from tarnwell.functions.strict_text import has_csv_fields, strict_cast
 from tarnwell.sources.partitions import by_column
 from tarnwell.sources.schema import TableSchema
@@ -47,9 +47,10 @@ def parse_csv_lines(lines: DataFrame, schema: TableSchema) -> DataFrame:
     names = schema.fields.names
     line = F.col("line")
     as_text = ", ".join(f"{quote(name)} string" for name in names)
-    split = _evaluate_once(
-        lines.where(~line.isin("", ",".join(names))),
-        F.from_csv(line, as_text, {"escape": '"', "lineSep": "\n"}),
+    fields = F.from_csv(line, as_text, {"escape": '"', "lineSep": "\n"})
+    # The optimizer would copy a projection into every filter that uses it, but not a generator.
+    split = lines.where(~line.isin("", ",".join(names))).withColumn(
+        "_parsed", F.explode(F.array(fields))
     )
     texts = {name: F.nullif(F.col("_parsed")[name], F.lit("")) for name in names}
     values = [strict_cast(texts[field.name], field.dataType) for field in schema.fields]
@@ -63,12 +64,12 @@ def parse_json_lines(lines: DataFrame, schema: TableSchema) -> DataFrame:
     Empty lines are dropped, absent fields are null and undeclared ones are ignored. The reason is
     the first that applies of ``not_an_object``, ``bad_value`` and ``missing_required``.
     """
-    documents = _evaluate_once(lines.where("line != ''"), json_object(F.col("line")))
-    document = F.col("_parsed")
-    fields = [(json_field(document, field.name), field.dataType) for field in schema.fields]
-    values = [json_value(*field) for field in fields]
-    fits = [json_fits(*field) for field in fields]
-    return _judge(documents, schema, values, fits, "not_an_object", document.isNotNull())
+    documents = with_json_object(lines.where("line != ''"), F.col("line"), "_parsed")
+    document, slots = F.col("_parsed"), {f"_{field.name}_json": field for field in schema.fields}
+    split = documents.withColumns({slot: json_field(document, f.name) for slot, f in slots.items()})
+    values = [json_value(F.col(slot), field.dataType) for slot, field in slots.items()]
+    fits = [json_fits(F.col(slot), f.dataType, F.col("record")[f.name]) for slot, f in slots.items()]
+    return _judge(split, schema, values, fits, "not_an_object", document.isNotNull())
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def count_json_fields(lines: DataFrame) -> DataFrame:
 
     No schema is built, so any number of field names works, as do names that differ only in case.
     """
-    documents = _evaluate_once(lines, json_object(F.col("line")))
+    documents = with_json_object(lines, F.col("line"), "_parsed")
     fields = lines.sparkSession.tvf.variant_explode(F.col("_parsed").outer())
     return (
         documents.lateralJoin(fields)
@@ -96,11 +97,6 @@ def count_json_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def _evaluate_once(lines: DataFrame, parser: Column) -> DataFrame:
-    # The optimizer copies a plain projection into every filter that uses it, but not a generator.
-    return lines.withColumn("_parsed", F.explode(F.array(parser)))
-
-
 def _judge(
     lines: DataFrame,
     schema: TableSchema,

@@ -5,20 +5,25 @@ Parquet does not enforce required columns or keys, so they are checked on the va
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tarnwell.errors import SchemaViolation
-from tarnwell.functions.sql import column, quote, text_sql
+from tarnwell.functions.sql import pick, quote, text_sql
 from tarnwell.sources.literals import literal_rows
 from tarnwell.sources.partitions import Partition
 
 _REPORT = "rule string, column_name string, violations bigint"
+_FAILED_CHECK = re.compile(r"failed check <(.*?)>")
 
 
 @dataclass(frozen=True)
@@ -51,35 +56,71 @@ def count_violations(rows: DataFrame, schema: TableSchema) -> DataFrame:
     The rules are ``missing_column``, ``extra_column``, ``null_required``, ``failed_cast`` for
     columns that are not yet of their declared type, and ``duplicate_key`` (rows minus keys).
     """
-    counts = {finding: F.lit(1) for finding in _column_findings(rows, schema)}
-    counts.update(_value_checks(rows, schema))
+    counts = dict.fromkeys(_column_findings(rows, schema), "1L")
+    counts |= {check: f"count_if({sql})" for check, sql in _row_checks(rows, schema).items()}
+    if schema.key and set(schema.key) <= set(rows.columns):
+        key = ", ".join(_cast(schema.fields[name]) for name in schema.key)
+        counts["duplicate_key", ", ".join(schema.key)] = f"count(*) - count(DISTINCT struct({key}))"
     if not counts:
         return literal_rows(rows.sparkSession, [], _REPORT)
-    totals = rows.agg(*(n.cast("bigint").alias(f"n{i}") for i, n in enumerate(counts.values())))
+    totals = rows.selectExpr("count(*)", *(f"{sql} AS n{i}" for i, sql in enumerate(counts.values())))
     cells = (f"'{rule}', {text_sql(name)}, n{i}" for i, (rule, name) in enumerate(counts))
     return totals.selectExpr(
         f"stack({len(counts)}, {', '.join(cells)}) AS (rule, column_name, violations)"
     )
 
 
-def conform(rows: DataFrame, schema: TableSchema) -> DataFrame:
-    """Return the rows in the declared order and types, or raise ``SchemaViolation``.
+def conform(rows: DataFrame, schema: TableSchema, unique: bool = False) -> DataFrame:
+    """The rows in the declared order and types, with columns matched by name.
 
-    Columns are matched by name. Values are read only if some rule needs them.
+    Missing and extra columns are refused at once. Values are checked on their way through, which
+    saves a pass over the data: the first bad row fails the job, so its write never commits.
+    ``unique`` vouches that no key is repeated.
     """
     problems = [f"{rule} {name}" for rule, name in _column_findings(rows, schema)]
-    if not problems and _value_checks(rows, schema):
-        report = count_violations(rows, schema).collect()
-        problems = [f"{rule} {name} ({count} rows)" for rule, name, count in report if count]
     if problems:
         raise SchemaViolation("rows do not fit the declared schema: " + ", ".join(problems))
-    retyped = _retyped(rows, schema)
-    declared = [
-        _cast(field).alias(field.name) if field in retyped else quote(field.name)
-        for field in schema.fields
-    ]
-    extra = [quote(name) for name in rows.columns if name not in schema.fields.names]
-    return rows.select(*declared, *extra)
+    checks = {" ".join(check): sql for check, sql in _row_checks(rows, schema).items()}
+    names = dict.fromkeys(schema.fields.names + rows.columns)
+    typed = pick(with_declared_types(guard(rows, checks), schema), names)
+    if unique or not schema.key:
+        return typed
+    # Rows that are already grouped by their key need no shuffle for this. Otherwise the limit
+    # applies before the shuffle too, so a much-repeated key fails without flooding one task.
+    copy = f"row_number() OVER (PARTITION BY {', '.join(map(quote, schema.key))} ORDER BY true)"
+    numbered = typed.selectExpr("*", f"{copy} AS _copy").where("_copy <= 2")
+    return guard(numbered, {f"duplicate_key {', '.join(schema.key)}": "_copy > 1"}).drop("_copy")
+
+
+def with_declared_types(rows: DataFrame, schema: TableSchema) -> DataFrame:
+    """Cast those declared columns that are present, unchecked: a value that does not fit is null."""
+    casts = {field.name: F.expr(_cast(field)) for field in _retyped(rows, schema)}
+    return rows.withColumns(casts) if casts else rows
+
+
+def guard(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
+    """Fail any job that reads a row for which one of the named SQL conditions holds."""
+    if not checks:
+        return rows
+    failures = " ".join(
+        f"WHEN {condition} THEN raise_error({text_sql(f'failed check <{name}>')})"
+        for name, condition in checks.items()
+    )
+    # The last term is always true but nondeterministic, which pins the check to this place in the
+    # plan. Pushed towards the scan, it would see rows that earlier steps remove.
+    return rows.where(f"CASE {failures} ELSE spark_partition_id() >= 0 END")
+
+
+@contextmanager
+def reporting_violations() -> Iterator[None]:
+    """Turn a job that a ``guard`` failed into a ``SchemaViolation``."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        failed = _FAILED_CHECK.search(str(error))
+        if failed and "USER_RAISED_EXCEPTION" in str(error):
+            raise SchemaViolation(f"rows do not fit the declared schema: {failed[1]}") from None
+        raise
 
 
 def require_same_types(rows: DataFrame, stored: DataFrame, extensible: bool) -> None:
@@ -110,18 +151,16 @@ def _column_findings(rows: DataFrame, schema: TableSchema) -> list[tuple[str, st
     return findings
 
 
-def _value_checks(rows: DataFrame, schema: TableSchema) -> dict[tuple[str, str], Column]:
+def _row_checks(rows: DataFrame, schema: TableSchema) -> dict[tuple[str, str], str]:
+    """For each rule and column, the SQL condition under which a row breaks it."""
     checks = {
-        ("null_required", field.name): F.expr(f"count_if({quote(field.name)} IS NULL)")
+        ("null_required", field.name): f"{quote(field.name)} IS NULL"
         for field in schema.fields
         if field.name in rows.columns and schema.is_required(field)
     }
     for field in _retyped(rows, schema):
-        lost = column(field.name).isNotNull() & _cast(field).isNull()
-        checks["failed_cast", field.name] = F.count_if(lost)
-    if schema.key and set(schema.key) <= set(rows.columns):
-        key = F.struct(*(_cast(schema.fields[name]) for name in schema.key))
-        checks["duplicate_key", ", ".join(schema.key)] = F.count("*") - F.count_distinct(key)
+        is_lost = f"{quote(field.name)} IS NOT NULL AND {_cast(field)} IS NULL"
+        checks["failed_cast", field.name] = is_lost
     return checks
 
 
@@ -134,5 +173,5 @@ def _retyped(rows: DataFrame, schema: TableSchema) -> list[StructField]:
     ]
 
 
-def _cast(field: StructField) -> Column:
-    return column(field.name).try_cast(field.dataType)
+def _cast(field: StructField) -> str:
+    return f"try_cast({quote(field.name)} AS {field.dataType.simpleString()})"

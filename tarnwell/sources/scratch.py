@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tarnwell.errors import InvalidSetting
+from tarnwell.session import is_single_process
 from tarnwell.sources.folders import Folder
 
 
@@ -22,7 +22,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_process(spark):
         raise InvalidSetting("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tarnwell-"))
     return context.getCheckpointDir()

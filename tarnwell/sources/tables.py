@@ -1,21 +1,20 @@
-"""Lake tables, addressed by path or by catalog name.
+"""Lake tables addressed by path.
 
-Every write is checked first and leaves the stored rows readable if its Spark job fails. Keyed
-writes rewrite only the partitions that they touch. On Parquet there is no transaction across
-partitions, so a table has one writer at a time and every keyed write is safe to repeat.
+A write commits only if every row passes the table's checks, and leaves the stored rows readable if
+it fails. Keyed writes rewrite only the partitions that they touch. Parquet has no transaction
+across partitions, so a table has one writer at a time and every keyed write is safe to repeat.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tarnwell.errors import AlreadyExists, InvalidSetting
-from tarnwell.functions.sql import all_of, quote, text_sql
+from tarnwell.errors import AlreadyExists, InvalidSetting, SchemaViolation
+from tarnwell.functions.sql import pick, quote
 from tarnwell.sources.files import WRITE_MODES, require_choice
 from tarnwell.sources.folders import Folder
 from tarnwell.sources.literals import literal_rows
@@ -25,13 +24,28 @@ from tarnwell.sources.partitions import (
     in_partitions_sql,
     partition_id_sql,
 )
-from tarnwell.sources.schema import TableSchema, conform, require_same_types
+from tarnwell.sources.schema import (
+    TableSchema,
+    conform,
+    guard,
+    reporting_violations,
+    require_same_types,
+    with_declared_types,
+)
 from tarnwell.sources.scratch import cached
 
 LAKE_FORMATS = ("parquet", "delta")
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Writing to more partitions than this is worth a shuffle that gathers each partition's rows.
+_FILES_PER_TASK = 4
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    # Version 2 would publish the files of finished tasks even if the job then fails.
+    "mapreduce.fileoutputcommitter.algorithm.version": "1",
+}
+
 
 class Table:
     """A table addressed by its path, with no catalog entry.
@@ -50,6 +64,7 @@ class Table:
         self.schema = schema
         self._folder = Folder(spark, path)
         self._layout = list(schema.partition_by) if schema else []
+        self._partition_names = [part.name for part in self._layout]
         self._derived = [part for part in self._layout if part.sql]
 
     def exists(self) -> bool:
@@ -63,17 +78,30 @@ class Table:
         declared = self.schema.fields.names if self.schema else []
         skipped = {*declared, *(part.name for part in self._derived)}
         others = [name for name in rows.columns if name not in skipped]
-        return rows.select(*map(quote, declared + others))
+        return pick(rows, declared + others)
 
-    def read_partitions(self, ids: Collection[PartitionId]) -> DataFrame:
+    def read_partitions(self, ids: set[PartitionId]) -> DataFrame:
         return self.read(in_partitions_sql(self._layout, ids))
 
     def partitions_of(self, rows: DataFrame) -> set[PartitionId]:
         """The partitions that these rows belong in. Only their source columns are needed."""
         return {tuple(row[0]) for row in self._partition_ids(rows).distinct().collect()}
 
+    def partition_columns(self) -> list[str] | None:
+        """The columns that the stored table is partitioned by; None if nothing says so yet."""
+        columns, folder = [], self._folder
+        while child := next((name for name in folder.names() if name[0] not in "_."), None):
+            if "=" not in child:
+                return columns
+            columns.append(unquote(child.partition("=")[0]))
+            folder /= child
+        return columns or None
+
     def require_compatible(self, rows: DataFrame) -> None:
-        """Refuse rows whose columns or types the stored table cannot take."""
+        """Refuse rows whose columns, types or layout the stored table cannot take."""
+        stored = self.partition_columns()
+        if stored not in (None, self._partition_names):
+            raise SchemaViolation(f"the table is partitioned by {stored}, which must be declared")
         require_same_types(rows, self.read(), bool(self.schema and self.schema.extensible))
 
     def create(self, if_not_exists: bool = False) -> None:
@@ -97,123 +125,145 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name. The first append creates the table."""
-        rows = self._compatible(rows)
-        if self.schema is None and self.exists():
-            rows = rows.select(*map(quote, self.read().columns))
-        self._add(rows)
+        self._append(self._conformed(rows))
 
-    def append_missing(self, rows: DataFrame, on: Sequence[str]) -> None:
-        """Add one row for each combination of ``on`` that is not stored yet; null equals null.
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add one row for each key that is not stored yet, so redelivered input is harmless.
 
-        This makes redelivered input harmless without rewriting anything.
+        In a table without a key, whole rows are compared, and null equals null.
         """
-        fresh = rows.dropDuplicates(list(on))
+        rows = self._typed(rows)
+        identity, partitions = self._key or rows.columns, None
+        if self._layout and self._is_placed_by(identity):
+            partitions = self.partitions_of(rows)
+        fresh = rows.dropDuplicates(identity)
         if self.exists():
-            prunable = self._layout and self._is_placed_by(on)
-            stored = self.read_partitions(self.partitions_of(rows)) if prunable else self.read()
-            same = all_of(F.expr(f"new.{quote(name)} <=> old.{quote(name)}") for name in on)
-            fresh = fresh.alias("new").join(stored.alias("old"), same, "left_anti")
-        with cached(fresh):
-            self.append(fresh)
+            stored = self.read() if partitions is None else self.read_partitions(partitions)
+            equals = "=" if self._key else "<=>"
+            same = " AND ".join(f"new.{name} {equals} old.{name}" for name in map(quote, identity))
+            fresh = fresh.alias("new").join(stored.alias("old"), F.expr(same), "left_anti")
+        self._append(self._conformed(fresh, unique=True), partitions)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows, and the columns with them. The rows may come from this table."""
-        rows = conform(rows, self.schema) if self.schema else rows
         if self.exists():
-            self._replace_all(rows)
+            self._replace_all(self._conformed(rows))
         else:
-            self._add(rows)
+            self._add(self._conformed(rows))
 
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, *, delete: DataFrame | None = None, unique: bool = False
+    ) -> None:
         """Replace the rows with matching keys whole, insert the rest, and drop ``delete``'s keys.
 
-        A source with null or repeated keys is refused.
+        A source with null or repeated keys is refused. ``unique`` skips the search for repeats,
+        for rows that come straight from an aggregation on the key.
         """
 
         def replace_matches(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            outgoing = self._keys_of(incoming, delete)
-            kept = stored.join(outgoing, self._key, "left_anti")
+            kept = stored.join(self._keys_of(rows, delete), self._key, "left_anti")
             return kept.unionByName(incoming, allowMissingColumns=True)
 
-        self.merge(rows, replace_matches, delete)
+        self.merge(rows, replace_matches, other_keys=delete, unique=unique)
 
-    def merge(self, rows: DataFrame, combine: Combine, other_keys: DataFrame | None = None) -> None:
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Combine,
+        *,
+        other_keys: DataFrame | None = None,
+        partitions: set[PartitionId] | None = None,
+        unique: bool = False,
+    ) -> None:
         """Store ``combine(stored, rows)`` in place of the partitions that the rows touch.
 
         ``stored`` holds all rows of those partitions, and of the ones with ``other_keys``.
         ``combine`` may change or drop only the rows with these keys, and must keep every key of
-        ``rows``.
+        ``rows``. A caller that knows the ``partitions`` saves the pass that looks for them.
         """
         if not self._key:
             raise InvalidSetting("merging into a table needs a schema with a key")
+        incoming = self._conformed(rows, partitions, unique)
+        if not self.exists():
+            self._add(incoming, partitions)
+            return
+        self.require_compatible(incoming)
+        if partitions is not None:
+            merged = combine(self.read_partitions(partitions), incoming)
+            self._replace_partitions(merged, partitions, at_risk=set())
+            return
         with cached(rows):
-            incoming = self._compatible(rows)
-            if not self.exists():
-                self._add(incoming)
-            elif not self._layout:
-                self._replace_all(combine(self.read(), incoming))
+            if self._layout:
+                touched, at_risk = self._partitions_touched(rows, other_keys)
+                merged = combine(self.read_partitions(touched), incoming)
+                self._replace_partitions(merged, touched, at_risk)
             else:
-                touched, at_risk = self._partitions_touched(incoming, other_keys)
-                if touched:
-                    merged = combine(self.read_partitions(touched), incoming)
-                    self._replace_partitions(merged, touched, at_risk)
+                self._replace_all(combine(self.read(), incoming))
 
-    def overwrite_partitions(self, rows: DataFrame, ids: Collection[PartitionId]) -> None:
+    def overwrite_partitions(self, rows: DataFrame, partitions: set[PartitionId]) -> None:
         """Make these partitions hold exactly these rows, which may come from this table."""
+        incoming = self._conformed(rows, partitions)
+        if not self.exists():
+            self._add(incoming, partitions)
+            return
+        self.require_compatible(incoming)
         with cached(rows):
-            incoming = self._compatible(rows)
-            filled = self.partitions_of(incoming)
-            if not filled <= set(ids):
-                raise InvalidSetting("some rows lie outside the partitions that they replace")
-            if self.exists():
-                self._replace_partitions(incoming, ids, set(ids) - filled)
-            else:
-                self._add(incoming)
+            self._replace_partitions(incoming, partitions, at_risk=partitions)
 
     @property
     def _key(self) -> list[str]:
         return list(self.schema.key) if self.schema else []
 
     def _keys_of(self, rows: DataFrame, more: DataFrame | None) -> DataFrame:
-        keys = rows.select(*map(quote, self._key))
-        return keys if more is None else keys.union(more.select(*map(quote, self._key)))
+        keys = pick(self._typed(rows), self._key)
+        return keys if more is None else keys.union(pick(self._typed(more), self._key))
 
     def _is_placed_by(self, columns: Sequence[str]) -> bool:
         return all(part.source in columns for part in self._layout)
 
     def _partitions_touched(
-        self, incoming: DataFrame, other_keys: DataFrame | None
+        self, rows: DataFrame, other_keys: DataFrame | None
     ) -> tuple[set[PartitionId], set[PartitionId]]:
         """The partitions to rewrite, and those among them that may end up without rows."""
-        targets = self.partitions_of(incoming)
+
+        def votes(ids: DataFrame, touches: str, stays: str) -> DataFrame:
+            return ids.selectExpr("_partition", f"{touches} AS touches", f"{stays} AS stays")
+
         if self._is_placed_by(self._key):
-            others = set() if other_keys is None else self.partitions_of(other_keys)
-            return targets | others, others - targets
-        # A key may be moving between partitions, so look it up, reading key columns only.
-        wanted = self._keys_of(incoming, other_keys).withColumn("_wanted", F.lit(True))
-        holders = (
-            self._partition_ids(self.read(), *self._key)
-            .join(wanted, self._key, "left")
-            .groupBy("_partition")
-            .agg(F.count("_wanted").alias("matched"), F.count("*").alias("size"))
-            .where("matched > 0")
-            .collect()
-        )
-        at_risk = {tuple(values) for values, matched, size in holders if matched == size}
-        return targets | {tuple(row[0]) for row in holders}, at_risk
+            ballot = votes(self._partition_ids(rows), "true", "true")
+            if other_keys is not None:
+                ballot = ballot.union(votes(self._partition_ids(other_keys), "true", "false"))
+        else:
+            # A key may be moving between partitions, so look it up, reading key columns only.
+            wanted = self._keys_of(rows, other_keys).selectExpr("*", "true AS _wanted")
+            stored = self._partition_ids(self.read(), *self._key).join(wanted, self._key, "left")
+            ballot = votes(self._partition_ids(rows), "true", "false").union(
+                votes(stored, "_wanted IS NOT NULL", "_wanted IS NULL")
+            )
+        tally = ballot.groupBy("_partition").agg(F.bool_or("touches"), F.bool_or("stays")).collect()
+        survives = {tuple(values): stays for values, touches, stays in tally if touches}
+        return set(survives), {values for values, stays in survives.items() if not stays}
 
     def _partition_ids(self, rows: DataFrame, *others: str) -> DataFrame:
         label = f"{partition_id_sql(self._layout)} AS _partition"
-        return self._with_derived(rows).selectExpr(label, *map(quote, others))
+        return self._with_derived(self._typed(rows)).selectExpr(label, *map(quote, others))
 
     def _with_derived(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({part.name: F.expr(part.sql) for part in self._derived})
-
-    def _compatible(self, rows: DataFrame) -> DataFrame:
-        rows = conform(rows, self.schema) if self.schema else rows
-        if self.exists():
-            self.require_compatible(rows)
-        return rows
+        derived = [f"{part.sql} AS {quote(part.name)}" for part in self._derived]
+        return rows.selectExpr("*", *derived) if derived else rows
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return with_declared_types(rows, self.schema)
+
+    def _conformed(
+        self, rows: DataFrame, partitions: set[PartitionId] | None = None, unique: bool = False
+    ) -> DataFrame:
+        rows = conform(rows, self.schema, unique) if self.schema else rows
+        if partitions is None:
+            return rows
+        is_stray = f"NOT {in_partitions_sql(self._layout, partitions)}"
+        checked = guard(self._with_derived(rows), {"a row lies in another partition": is_stray})
+        return pick(checked, rows.columns)
 
     def _scan(self) -> DataFrame:
         reader = self.spark.read.format(self.lake_format)
@@ -225,20 +275,28 @@ class Table:
                 reader = reader.schema(", ".join([self.schema.fields.toDDL(), *hidden]))
         return reader.load(self.path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        names = [part.name for part in self._layout]
-        rows = self._with_derived(rows)
-        if names:
+    def _writer(
+        self, rows: DataFrame, partitions: set[PartitionId] | None = None
+    ) -> DataFrameWriter:
+        names, rows = self._partition_names, self._with_derived(rows)
+        if names and (partitions is None or len(partitions) > _FILES_PER_TASK):
             # Rebalancing gathers small partitions and splits large ones over many tasks, so files
             # come out evenly sized however skewed the partitions are.
             rows = rows.hint("rebalance", *map(quote, names))
-        writer = rows.write.format(self.lake_format).partitionBy(*names)
-        return writer.option("partitionOverwriteMode", "static")
+        return rows.write.format(self.lake_format).partitionBy(*names).options(**_WRITE_OPTIONS)
 
-    def _add(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").save(self.path)
+    def _append(self, rows: DataFrame, partitions: set[PartitionId] | None = None) -> None:
+        if self.exists():
+            self.require_compatible(rows)
+            rows = rows if self.schema else pick(rows, self.read().columns)
+        self._add(rows, partitions)
+
+    @reporting_violations()
+    def _add(self, rows: DataFrame, partitions: set[PartitionId] | None = None) -> None:
+        self._writer(rows, partitions).mode("append").option("mergeSchema", True).save(self.path)
         self._written(rows)
 
+    @reporting_violations()
     def _replace_all(self, rows: DataFrame) -> None:
         if self.lake_format == "delta":
             self._writer(rows).mode("overwrite").option("overwriteSchema", True).save(self.path)
@@ -246,111 +304,23 @@ class Table:
             self._folder.replace(self._writer(rows).save)
         self._written(rows, replaced=True)
 
+    @reporting_violations()
     def _replace_partitions(
-        self, rows: DataFrame, ids: Collection[PartitionId], at_risk: set[PartitionId]
+        self, rows: DataFrame, partitions: set[PartitionId], at_risk: set[PartitionId]
     ) -> None:
-        writer = self._writer(rows).mode("overwrite")
+        writer = self._writer(rows, partitions).mode("overwrite")
         if self.lake_format == "delta":
-            scope = in_partitions_sql(self._layout, ids)
+            scope = in_partitions_sql(self._layout, partitions)
             writer.options(replaceWhere=scope, mergeSchema=True).save(self.path)
         else:
             emptied = at_risk - self.partitions_of(rows) if at_risk else set()
             # A dynamic overwrite stages its files and swaps folders only when the job commits. It
             # skips partitions that get no rows, so those are overwritten with an empty file.
             writer.option("partitionOverwriteMode", "dynamic").save(self.path)
-            columns = rows.drop(*(part.name for part in self._layout)).schema
             for values in emptied:
-                nothing = literal_rows(self.spark, [], columns).write.mode("overwrite")
-                nothing.parquet(f"{self.path}/{folder_of(self._layout, values)}")
+                nothing = literal_rows(self.spark, [], rows.schema).drop(*self._partition_names)
+                nothing.write.parquet(f"{self.path}/{folder_of(self._layout, values)}", "overwrite")
         self._written(rows)
 
     def _written(self, rows: DataFrame, replaced: bool = False) -> None:
         """Called after files were written; a table without a catalog entry has nothing to do."""
-
-
-class CatalogTable(Table):
-    """An external table: files at a fixed path, and a catalog entry that follows every write."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        database: str,
-        table: str,
-        path: str,
-        lake_format: str,
-        schema: TableSchema | None = None,
-    ):
-        super().__init__(spark, path, lake_format, schema)
-        self.name = f"{database}.{table}"
-        self._database = database
-        self._sql_name = f"{quote(database)}.{quote(table)}"
-        self._verified = False
-
-    def exists(self) -> bool:
-        """Whether the table exists. Files that lost their catalog entry get it back."""
-        has_files = super().exists()
-        if self._is_registered():
-            return True
-        if has_files:
-            self._register(super()._scan().schema)
-        return has_files
-
-    def location(self) -> str:
-        """Where the catalog says that the table's files are."""
-        description = self.spark.sql(f"DESCRIBE EXTENDED {self._sql_name} AS JSON").first()[0]
-        return Folder(self.spark, json.loads(description)["location"]).qualified_path
-
-    def _is_registered(self) -> bool:
-        if not self.spark.catalog.tableExists(self._sql_name):
-            return False
-        if not self._verified and self.location() != self._folder.qualified_path:
-            raise AlreadyExists(f"{self.name} is registered at {self.location()}, not {self.path}")
-        self._verified = True
-        return True
-
-    def _scan(self) -> DataFrame:
-        if not self._verified:
-            self.exists()
-        return self.spark.table(self._sql_name)
-
-    def _written(self, rows: DataFrame, replaced: bool = False) -> None:
-        written = self._with_derived(rows)
-        if not self._is_registered():
-            self._register(written.schema)
-            return
-        if self.lake_format == "parquet":
-            known = self.spark.table(self._sql_name).dtypes
-            if replaced and set(known) != set(written.dtypes):
-                # Parquet tables cannot drop columns. Dropping an external table keeps its files.
-                self.spark.sql(f"DROP TABLE {self._sql_name}")
-                self._register(written.schema)
-                return
-            added = StructType([field for field in written.schema if field.name not in dict(known)])
-            if added.fields:
-                columns = added.toNullable().toDDL()
-                self.spark.sql(f"ALTER TABLE {self._sql_name} ADD COLUMNS ({columns})")
-            self._sync_partitions()
-        self.spark.catalog.refreshTable(self._sql_name)
-
-    def _register(self, columns: StructType) -> None:
-        create_database(self.spark, self._database, self.path.rpartition("/")[0])
-        definition = f"USING {self.lake_format}"
-        if self.lake_format == "parquet":
-            definition = f"({columns.toNullable().toDDL()}) {definition}"
-            if self._layout:
-                names = ", ".join(quote(part.name) for part in self._layout)
-                definition += f" PARTITIONED BY ({names})"
-        location = text_sql(self._folder.qualified_path)
-        self.spark.sql(f"CREATE TABLE {self._sql_name} {definition} LOCATION {location}")
-        self._verified = True
-        self._sync_partitions()
-
-    def _sync_partitions(self) -> None:
-        if self._layout and self.lake_format == "parquet":
-            self.spark.sql(f"REPAIR TABLE {self._sql_name} SYNC PARTITIONS")
-
-
-def create_database(spark: SparkSession, name: str, path: str) -> None:
-    """Create a database at a path unless one of that name exists."""
-    location = text_sql(Folder(spark, path).qualified_path)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)} LOCATION {location}")

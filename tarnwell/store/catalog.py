@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnwell.definitions import WINDOW_PLACEHOLDER, Entity, FeatureColumn
-from tarnwell.functions.sql import all_of
+from tarnwell.functions.sql import all_of, text_sql
 from tarnwell.functions.times import DEFAULT_WINDOWS, Windows, parse_windows
 from tarnwell.operators.fill import fill_missing, fill_text
 from tarnwell.sources.lake import Lake
@@ -77,7 +77,7 @@ class FeatureCatalog:
     def register(
         self, entity: Entity, columns: Sequence[FeatureColumn], types: Mapping[str, str]
     ) -> None:
-        """Record built feature columns with their declarations and stored types."""
+        """Record built columns with their declarations and types, unless they already are."""
         entries = [
             (
                 entity.name,
@@ -88,15 +88,19 @@ class FeatureCatalog:
                 column.window and column.window.label,
                 types[column.name],
                 fill_text(column.feature.fill),
-                column.feature.tags,
+                None if column.feature.tags is None else list(column.feature.tags),
             )
             for column in columns
         ]
-        self.load(literal_rows(self._spark, entries, CATALOG.fields))
+        if self.table.exists():
+            own = self.table.read().where(_is_among(entity, [column.name for column in columns]))
+            stored = collect_bounded(own, len(entries), "entries for these features")
+            if sorted(map(tuple, stored)) == sorted(entries):
+                return
+        self.load(literal_rows(self._spark, entries, CATALOG.fields).coalesce(1))
 
     def remove(self, entity: Entity, names: Sequence[str]) -> None:
-        chosen = (F.col("entity") == entity.name) & F.col("feature").isin(*names)
-        self.table.overwrite(self.read().where(~chosen))
+        self.table.overwrite(self.read().where(~_is_among(entity, names)))
 
 
 def run_searches(entries: DataFrame, searches: Mapping[str, Search]) -> DataFrame:
@@ -108,7 +112,7 @@ def run_searches(entries: DataFrame, searches: Mapping[str, Search]) -> DataFram
 def fill_from_catalog(rows: DataFrame, entries: DataFrame, entity: Entity) -> DataFrame:
     """Replace each feature's nulls by the default that its catalog entry gives."""
     names = [name for name in rows.columns if name not in entity.key]
-    relevant = entries.where((F.col("entity") == entity.name) & F.col("feature").isin(*names))
+    relevant = entries.where(_is_among(entity, names))
     defaults = collect_bounded(relevant.select("feature", "fill_value"), len(names), "defaults")
     return fill_missing(rows, {row.feature: row.fill_value for row in defaults})
 
@@ -135,3 +139,8 @@ def entries_from_specs(specs: DataFrame, windows: Windows = DEFAULT_WINDOWS) ->
     )
     winner = F.min_by(F.struct(*CATALOG.fields.names), "feature_template").alias("entry")
     return entries.groupBy(*CATALOG.key).agg(winner).select("entry.*")
+
+
+def _is_among(entity: Entity, names: Sequence[str]) -> Column:
+    listed = ", ".join(map(text_sql, names))
+    return F.expr(f"entity = {text_sql(entity.name)} AND array_contains(array({listed}), feature)")

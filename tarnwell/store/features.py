@@ -22,7 +22,6 @@ from tarnwell.functions.times import (
 from tarnwell.operators.combine import merge_cells
 from tarnwell.operators.latest import latest_rows
 from tarnwell.sources.files import require_choice
-from tarnwell.sources.folders import Folder
 from tarnwell.sources.lake import Lake
 from tarnwell.sources.partitions import PartitionId, by_day, by_month
 from tarnwell.sources.schema import TableSchema
@@ -49,11 +48,13 @@ class FeatureStore:
         self.lake = lake
         self.entity = entity
         self.catalog = FeatureCatalog(lake)
-        self.grain = self._stored_grain(Folder(lake.spark, lake.table_path(identifier))) or grain
+        layouts = {name: partition(entity.time_column) for name, partition in _GRAINS.items()}
+        stored = lake.table(identifier).partition_columns()
+        self.grain = next((name for name in layouts if stored == [layouts[name].name]), grain)
         schema = TableSchema(
             f"{entity.id_column} {entity.id_type}, {entity.time_column} timestamp_ntz",
             key=entity.key,
-            partition_by=[_GRAINS[self.grain](entity.time_column)],
+            partition_by=[layouts[self.grain]],
             extensible=True,
         )
         self.table = lake.table(identifier, schema)
@@ -87,19 +88,28 @@ class FeatureStore:
         stored = self.at(*times).where(F.col(name).isNotNull()).select(self.entity.time_column)
         return {row[0] for row in stored.distinct().collect()}
 
-    def merge(self, rows: DataFrame) -> None:
+    def merge(self, rows: DataFrame, times: Sequence[Instant] | None = None) -> None:
         """Store these cells: their values win even when null, and all other cells stay.
 
-        Null or repeated keys, and a change of a stored feature's type, are refused.
+        Null or repeated keys, and a change of a stored feature's type, are refused. Given the
+        rows' as-of ``times``, computing, checking and merging them is a single Spark query.
         """
-        self.table.merge(rows, lambda stored, new: merge_cells(stored, new, self.entity.key))
+        self.table.merge(
+            rows,
+            lambda stored, incoming: merge_cells(stored, incoming, self.entity.key),
+            partitions=None if times is None else self._partitions(times),
+        )
 
     def publish(
-        self, rows: DataFrame, features: Sequence[Feature], windows: Windows = DEFAULT_WINDOWS
+        self,
+        rows: DataFrame,
+        features: Sequence[Feature],
+        windows: Windows = DEFAULT_WINDOWS,
+        times: Sequence[Instant] | None = None,
     ) -> None:
         """Merge computed features and register them."""
         columns = expand(features, parse_windows(windows))
-        self.merge(rows)
+        self.merge(rows, times)
         self.catalog.register(self.entity, columns, dict(rows.dtypes))
 
     def replace(self, as_of: Instant, rows: DataFrame) -> None:
@@ -140,11 +150,6 @@ class FeatureStore:
                 self.table.overwrite(stored.drop(*present))
         self.catalog.remove(self.entity, names)
 
-    def _stored_grain(self, folder: Folder) -> str | None:
-        grains = {make(self.entity.time_column).name: grain for grain, make in _GRAINS.items()}
-        columns = (name.partition("=")[0] for name in folder.names())
-        return next((grains[name] for name in columns if name in grains), None)
-
     def _period(self, moment: Instant) -> str:
         day = parse_instant(moment).date()
         return (day if self.grain == "day" else day.replace(day=1)).isoformat()

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnwell.definitions import Feature, expand
 from tarnwell.functions.sql import column
 from tarnwell.functions.times import DEFAULT_WINDOWS, Calendar, Windows, parse_window, parse_windows
-from tarnwell.operators.windows import aggregate_windows, with_calendar
+from tarnwell.operators.windows import aggregate_windows, with_calendar_windows
 from tarnwell.sources.tables import Table
 from tarnwell.store.features import FeatureStore
 from tarnwell.streaming.batches import StreamRun
@@ -37,15 +37,15 @@ def maintain_window_features(
     Events count however late they are. The state is one row per entity and time of the calendar.
     """
     entity, spans = store.entity, parse_windows(windows)
-    stamped = with_calendar(stream, entity, time_column, calendar, max(spans))
-    totals = aggregate_windows(stamped, entity, time_column, features, spans)
+    flagged = with_calendar_windows(stream, entity, time_column, calendar, spans)
+    totals = aggregate_windows(flagged, entity, features, spans)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         store.merge(changed)
         if batch_id == 0:
             store.catalog.register(entity, expand(features, spans), dict(changed.dtypes))
 
-    return run.for_each_batch(totals, handle, mode="update")
+    return run.for_each_batch(totals, handle)
 
 
 def maintain_daily_totals(
@@ -83,7 +83,11 @@ def maintain_daily_totals(
         .agg(*totals)
         .drop("_clock")
     )
+
+    def handle(changed: DataFrame, _batch_id: int) -> None:
+        table.upsert(changed, unique=True)
+
     return [
-        run.child("totals").for_each_batch(daily, lambda rows, _: table.upsert(rows), mode="update"),
+        run.child("totals").for_each_batch(daily, handle),
         run.child("side").to_folder(stream.where(~is_timely), side_path),
     ]

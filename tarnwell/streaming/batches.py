@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tarnwell.session import session_setting
 from tarnwell.sources.files import write_files
 
 
@@ -32,9 +33,9 @@ class StreamRun:
         return self._writer(stream).format("parquet").start(path)
 
     def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Call ``handle`` with each micro-batch, cached, and its number.
+        """Call ``handle`` with each micro-batch's new or updated rows, cached, and its number.
 
         A stream runs in a copy of the session that has adaptive execution, and with it the
         splitting of skewed joins, turned off. A global view takes each batch back to the original.
@@ -50,7 +51,9 @@ class StreamRun:
                 # Dropping the view also releases its cache.
                 spark.catalog.dropGlobalTempView(view)
 
-        return self._writer(stream).outputMode(mode).foreachBatch(hand_over).start()
+        # A batch without data would only evict state, which the next batch does anyway.
+        with session_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            return self._writer(stream).outputMode("update").foreachBatch(hand_over).start()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -90,7 +90,6 @@ def capture_targets(
         nearby = sightings.partitions_of(batch.select(F.explode(dates).alias(time_column)))
         seen = sightings.read_partitions(nearby)
         found = matches(batch, seen).unionByName(matches(seen, batch))
-        labels = found.select(*entity.key, F.lit(target_id).alias("target_id"))
-        targets.events.append_missing(labels, on=labels.columns)
+        targets.events.append_missing(found.select(*entity.key, F.lit(target_id).alias("target_id")))
 
     return run.for_each_batch(marked(causes, True).union(marked(effects, False)), handle)

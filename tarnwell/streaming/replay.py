@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarnwell.errors import InvalidSetting
-from tarnwell.functions.sql import all_of, column
+from tarnwell.functions.sql import column
 from tarnwell.functions.times import time_literal
+from tarnwell.sources.files import write_files
 from tarnwell.sources.folders import Folder
 
 # Given one stream per feed, starts the job's query or queries.
@@ -23,25 +26,35 @@ class Feed:
     def __init__(self, rows: DataFrame, arrival_column: str, path: str):
         self._rows = rows
         self._arrival = column(arrival_column)
-        self._folder = Folder(rows.sparkSession, path)
+        self._waiting = Folder(rows.sparkSession, f"{path}/waiting")
+        self._delivered = Folder(rows.sparkSession, f"{path}/delivered")
 
-    def stream(self) -> DataFrame:
-        """The watched folder, read with the table's schema."""
-        return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self._folder.path)
+    def prepare(self, batches: int) -> None:
+        """Write, in one pass, ranges of arrival dates with about equally many rows each.
+
+        Rows without an arrival time come first. A feed can be prepared only once.
+        """
+        days = self._rows.groupBy(self._arrival.cast("date")).count().dropna().collect()
+        days = sorted(days) or [(date.max, 0)]
+        passed = list(accumulate(count for _, count in days))
+        shares = (passed[-1] * index / batches for index in range(1, batches))
+        cuts = (time_literal(days[bisect_left(passed, share)][0]) for share in shares)
+        number = sum((F.when(self._arrival >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+        numbered = self._rows.withColumn("delivery", number)
+        write_files(numbered, "parquet", self._waiting.path, "errorifexists", ["delivery"])
+        self._delivered.mark("_prepared")
 
-    def split(self, batches: int) -> list[DataFrame]:
-        """Successive ranges of arrival times with about equally many rows; unknown times first."""
-        if self._folder.exists():
-            raise InvalidSetting(f"{self._folder.path} was already used for a replay")
-        levels = [index / batches for index in range(1, batches + 1)]
-        quantiles = self._rows.agg(F.percentile_approx(self._arrival, levels, 100)).first()[0]
-        cuts = [time_literal(cut) for cut in (quantiles or ["9999-01-01"] * batches)[:-1]]
-        before = [[self._arrival.isNull() | (self._arrival < cut)] for cut in cuts] + [[]]
-        since = [[]] + [[self._arrival >= cut] for cut in cuts]
-        return [self._rows.where(all_of(lower + upper)) for lower, upper in zip(since, before)]
+    def deliver(self, number: int) -> None:
+        """Make all files of one batch appear in the watched folder at once."""
+        batch = self._waiting / f"delivery={number}"
+        if not batch.exists():
+            self._rows.limit(0).write.parquet(batch.path)
+        batch.move_to(self._delivered / str(number))
 
-    def deliver(self, batch: DataFrame) -> None:
-        batch.write.mode("append").parquet(self._folder.path)
+    def stream(self) -> DataFrame:
+        """The watched folder, read with the table's schema."""
+        reader = self._rows.sparkSession.readStream.schema(self._rows.schema)
+        return reader.parquet(self._delivered.path, recursiveFileLookup=True)
 
 
 def replay(feeds: Sequence[Feed], start: Start, batches: int = 3) -> None:
@@ -50,9 +63,11 @@ def replay(feeds: Sequence[Feed], start: Start, batches: int = 3) -> None:
     The job ends once it has caught up and is then started afresh, so every batch but the first
     relies on nothing except the progress that the stream saved.
     """
-    for delivery in zip(*(feed.split(batches) for feed in feeds)):
-        for feed, batch in zip(feeds, delivery):
-            feed.deliver(batch)
+    for feed in feeds:
+        feed.prepare(batches)
+    for number in range(batches):
+        for feed in feeds:
+            feed.deliver(number)
         started = start(*(feed.stream() for feed in feeds))
         queries = started if isinstance(started, Sequence) else [started]
         try:

@@ -47,6 +47,6 @@ def maintain_sessions(
             saved.mark(marker)
         changes = spark.read.schema(changes.schema).parquet(saved.path)
         current = changes.where("NOT superseded").drop("superseded")
-        table.upsert(current, delete=changes.where("superseded"))
+        table.upsert(current, delete=changes.where("superseded"), unique=True)
 
     return run.for_each_batch(stream.select(key, time_column), handle)

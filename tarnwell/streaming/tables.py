@@ -30,7 +30,7 @@ def append_once(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.where(~is_usable), quarantine_path, batch_id)
-        table.append_missing(batch.where(is_usable), on=schema.key)
+        table.append_missing(batch.where(is_usable))
 
     return run.for_each_batch(stream, handle)
 
@@ -45,6 +45,6 @@ def upsert_latest(
         return latest_rows(stored.unionByName(incoming), key, order)
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        table.merge(latest_rows(batch.dropna(subset=list(key)), key, order), newer)
+        table.merge(latest_rows(batch.dropna(subset=list(key)), key, order), newer, unique=True)
 
     return run.for_each_batch(stream, handle)

@@ -44,12 +44,18 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def files_in(path: str) -> dict[str, bytes]:
+    """The data files below a folder, with their contents."""
+    return {str(file.relative_to(path)): file.read_bytes() for file in Path(path).rglob("part-*")}
+
+
 def _tuples(table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def _sort_key(row) -> tuple[str, str]:
-    exact = [value for value in row if not isinstance(value, float)]
+    plain = [tuple(value) if isinstance(value, tuple) else value for value in row]
+    exact = [value for value in plain if not isinstance(value, float)]
     rounded = [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
     return repr(exact), repr(rounded)
 
