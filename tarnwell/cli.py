@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import inspect
 import logging
-import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -18,15 +17,11 @@ from tarnwell.exports.configured import export_document
 from tarnwell.jobs import all_jobs
 from tarnwell.jobs.bank import ENTITIES
 from tarnwell.session import build_session
-from tarnwell.sources.database import Database
 from tarnwell.sources.lake import ENVIRONMENTS, Lake
 from tarnwell.sources.tables import LAKE_FORMATS
 from tarnwell.store.catalog import FeatureCatalog, Search
 from tarnwell.store.features import FeatureStore
 
-# Credentials come from the environment, so that they appear in no command line or history.
-DATABASE_VARIABLES = ("TARNWELL_JDBC_URL", "TARNWELL_JDBC_USER", "TARNWELL_JDBC_PASSWORD")
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
@@ -43,12 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(lake: Lake, options: Namespace) -> DataFrame:
     settings = {name: getattr(options, name) for name in _flags(options.job)}
-    accepted = inspect.signature(options.job).parameters
-    if "lake" in accepted:
+    if "lake" in inspect.signature(options.job).parameters:
         settings["lake"] = lake
-    url, user, password = map(os.environ.get, DATABASE_VARIABLES)
-    if "database" in accepted and url:
-        settings["database"] = Database(url, user, password)
     return options.job(lake.spark, options.data, **settings)
 
 

@@ -31,6 +31,10 @@ class Entity:
     def key(self) -> list[str]:
         return [self.id_column, self.time_column]
 
+    @property
+    def key_schema(self) -> str:
+        return f"{self.id_column} {self.id_type} NOT NULL, {self.time_column} timestamp_ntz NOT NULL"
+
 
 @dataclass(frozen=True)
 class Aggregate:

@@ -17,6 +17,7 @@ from tarnwell.exports.configured import Extract
 from tarnwell.exports.serving import exportable_rows
 from tarnwell.functions.sql import column
 from tarnwell.functions.values import tidy
+from tarnwell.sources.scratch import materialize
 
 # Called with a request's id and body. The service should ignore an id that it has already seen.
 Transport = Callable[[str, str], None]
@@ -58,7 +59,9 @@ def upload_requests(members: DataFrame, members_per_request: int) -> DataFrame:
     An audience is hashed into as many groups as its size calls for, so none is sorted or gathered
     whole. A group that comes out too large by chance is cut into several requests.
     """
+    members = materialize(members, "audience-members")
     groups = F.ceil(F.count("*") / (0.8 * members_per_request))
+    # One row per export document, of which there is a bounded number.
     sizes = members.groupBy("audience").agg(groups.alias("groups"))
     member = F.to_json(F.struct("hashed_email", "attributes"))
     starts = F.sequence(F.lit(1), F.size("listed"), F.lit(members_per_request))
@@ -67,7 +70,7 @@ def upload_requests(members: DataFrame, members_per_request: int) -> DataFrame:
         '{"audience":%s,"operation":"add","members":[%s]}', quoted_name, F.array_join("chunk", ",")
     )
     return (
-        members.join(sizes, "audience")
+        members.join(F.broadcast(sizes), "audience")
         .groupBy("audience", F.expr("pmod(xxhash64(hashed_email), groups)"))
         .agg(F.sort_array(F.collect_list(member)).alias("listed"))
         .withColumn("start", F.explode(starts))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnwell.definitions import Aggregate, Entity, Feature
 from tarnwell.exports.metadata import export_catalog
-from tarnwell.functions.times import DEFAULT_WINDOWS, Windows, parse_window, parse_windows
+from tarnwell.functions.times import DEFAULT_WINDOWS, Windows, parse_window
 from tarnwell.jobs.bank import (
     ACCOUNT,
     AS_OF,
@@ -19,13 +19,11 @@ from tarnwell.jobs.bank import (
     VISITS,
     dataset,
 )
-from tarnwell.operators.reshape import unfold_templates
+from tarnwell.operators.skew import find_hot_keys, spread_join
 from tarnwell.operators.windows import with_windows
 from tarnwell.plans.as_of import Snapshot
 from tarnwell.plans.build import FeatureGroup, Run, build_features
 from tarnwell.sources.lake import Lake
-from tarnwell.sources.literals import literal_rows
-from tarnwell.store.declarations import declared_features
 from tarnwell.store.features import FeatureStore
 
 SPEND_RATIOS = [
@@ -134,26 +132,6 @@ def staged_build(
     return store.read()
 
 
-def declared_feature_build(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    lake: Lake | None = None,
-    as_of: str = AS_OF,
-    windows: Windows = DEFAULT_WINDOWS,
-) -> DataFrame:
-    """Build every declared account feature into one wide store, and list it by template."""
-    payments = dataset(spark, data_dir, "card_payments")
-    features = declared_features(dataset(spark, data_dir, "feature_specs"), ACCOUNT, payments)
-    if not features:
-        values = ", ".join(f"value_{window.label} double" for window in parse_windows(windows))
-        return literal_rows(spark, [], f"account_id bigint, feature_template string, {values}")
-    store = FeatureStore(lake or Lake.sandbox(spark), ACCOUNT)
-    group = FeatureGroup.windowed(payments, "event_time", features)
-    build_features(store, {"declared": [group]}, Snapshot(as_of), windows)
-    return unfold_templates(store.at(as_of), ["account_id"], features, windows)
-
-
 def visitor_features(
     spark: SparkSession,
     data_dir: str,
@@ -189,12 +167,9 @@ def merchant_exposure_features(
     profiles = merchants.at(as_of).selectExpr(
         "merchant_id", f"{DECLINE_RATE.name(span)} AS decline_rate", f"{PAYERS.name(span)} AS payers"
     )
-    relationships = (
-        with_windows(payments, ACCOUNT, "event_time", as_of, [span])
-        .groupBy("account_id", "merchant_id")
-        .agg(F.max("event_time").alias("last_paid"))
-        .join(profiles, "merchant_id")
-    )
+    recent = with_windows(payments, ACCOUNT, "event_time", as_of, [span])
+    paid = recent.groupBy("account_id", "merchant_id").agg(F.max("event_time").alias("last_paid"))
+    relationships = spread_join(paid, profiles, find_hot_keys("merchant_id", recent))
     accounts = FeatureStore(lake, ACCOUNT)
     group = FeatureGroup.windowed(relationships, "last_paid", EXPOSURE)
     build_features(accounts, {"exposure": [group]}, Snapshot(as_of), [span])

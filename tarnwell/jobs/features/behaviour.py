@@ -32,6 +32,7 @@ from tarnwell.operators.components import linked_groups
 from tarnwell.operators.latest import latest_sequences
 from tarnwell.operators.ranks import with_share_below
 from tarnwell.operators.sessions import sessionize
+from tarnwell.operators.skew import find_hot_keys, spread_join
 from tarnwell.operators.windows import snapshot_features, with_as_of
 from tarnwell.sources.scratch import materialize
 
@@ -123,4 +124,5 @@ def linked_account_groups(
         .groupBy("group_id")
         .agg(F.count("*").alias("group_size"), F.expr(f"nvl(sum({name}), 0) AS group_{name}"))
     )
-    return members.join(totals, "group_id").select("account_id", *totals.columns)
+    giants = find_hot_keys("group_id", groups)
+    return spread_join(members, totals, giants).select("account_id", *totals.columns)

@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tarnwell.definitions import Aggregate, Entity, Feature
+from tarnwell.definitions import Aggregate, Entity, Feature, expand
 from tarnwell.functions.strict_json import json_field, json_value, with_json_object
-from tarnwell.functions.times import DEFAULT_WINDOWS, Windows
+from tarnwell.functions.times import DEFAULT_WINDOWS, Windows, parse_windows
 from tarnwell.functions.values import finite
 from tarnwell.jobs.bank import dataset
+from tarnwell.operators.fill import fill_features
 from tarnwell.operators.windows import snapshot_features
 
 CUSTOMER = Entity("customer", "o_custkey")
-CUSTOMER_FEATURES = [
-    Feature("orders_{time_window}", "Orders placed", Aggregate("count", where="is_order")),
+ORDER = Entity("order", "l_orderkey")
+ORDERS_PLACED = [
+    Feature("orders_{time_window}", "Orders placed", Aggregate("count"), fill=0),
     Feature("spend_{time_window}", "Value of orders placed", Aggregate("sum", "price"), fill=0),
-    Feature("shipped_lines_{time_window}", "Lines shipped", Aggregate("count", where="NOT is_order")),
 ]
+LINES_SHIPPED = Feature("shipped_lines_{time_window}", "Lines shipped", Aggregate("count"), fill=0)
 
 USER = Entity("user", "user_id")
 USER_FEATURES = [
@@ -41,17 +43,23 @@ def customer_order_features(
     windows: Windows = DEFAULT_WINDOWS,
 ) -> DataFrame:
     """Orders placed and lines shipped per customer and window, each by its own date."""
-    orders = dataset(spark, data_dir, "orders")
-    placed = orders.withColumn("price", finite(F.col("o_totalprice"))).selectExpr(
-        "o_custkey", "o_orderdate AS happened", "true AS is_order", "price"
-    )
+    spans = parse_windows(windows)
+    orders = dataset(spark, data_dir, "orders").withColumn("price", finite(F.col("o_totalprice")))
+    placed = snapshot_features(orders, CUSTOMER, "o_orderdate", as_of, ORDERS_PLACED, spans)
+    # Lines are counted per order first, so an order of any size is one row in the join.
+    lines = dataset(spark, data_dir, "lineitem")
     shipped = (
-        dataset(spark, data_dir, "lineitem")
-        .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-        .selectExpr("o_custkey", "l_shipdate AS happened", "false AS is_order")
+        snapshot_features(lines, ORDER, "l_shipdate", as_of, [LINES_SHIPPED], spans)
+        .join(orders.where("o_custkey IS NOT NULL"), F.col("l_orderkey") == F.col("o_orderkey"))
+        .select(*CUSTOMER.key, *map(LINES_SHIPPED.name, spans))
+    )
+    columns = expand([*ORDERS_PLACED, LINES_SHIPPED], spans)
+    totals = (
+        placed.unionByName(shipped, allowMissingColumns=True)
+        .groupBy(*CUSTOMER.key)
+        .agg(*(F.sum(column.name).alias(column.name) for column in columns))
     )
-    activity = placed.unionByName(shipped, allowMissingColumns=True)
-    return snapshot_features(activity, CUSTOMER, "happened", as_of, CUSTOMER_FEATURES, windows)
+    return fill_features(totals, CUSTOMER, columns)
 
 
 def user_event_features(

@@ -30,6 +30,20 @@ from tarnwell.store.features import FeatureStore
 PROFILE_CHANGES = Feature("changes_{time_window}", "Changes of profile", Aggregate("count"))
 
 
+def target_as_of_times(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target_id: str | None = None,
+    date_from: str = TARGETS_FROM,
+    date_to: str = TARGETS_TO,
+    shift: str = TARGET_SHIFT,
+) -> DataFrame:
+    """List the accounts and as-of times that a build for these label events would compute."""
+    targets = dataset(spark, data_dir, "account_targets")
+    return BeforeTargets(targets, date_from, date_to, shift, target_id).spine(ACCOUNT)
+
+
 def target_feature_job(
     spark: SparkSession,
     data_dir: str,

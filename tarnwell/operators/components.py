@@ -3,7 +3,7 @@
 This is the alternating large-star and small-star algorithm of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014). The edges never grow in number, and the passes grow
 only with the logarithm of the longest chain. A neighbourhood is reduced by an aggregation and
-joined back, never gathered, so a hub is split like any skewed join key.
+joined back, never gathered, and the join is salted for hubs.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnwell.operators.skew import HotKeys, find_hot_keys, spread_join
 from tarnwell.sources.scratch import materialize
 
 
@@ -20,35 +21,40 @@ def linked_groups(links: DataFrame, member: str, shared: str) -> DataFrame:
     Members that are their group's smallest are left out. Null members and values link nothing.
     """
     pairs = links.select(F.col(shared).alias("node"), F.col(member).alias("other")).dropna()
-    pairs = pairs.distinct()
+    pairs = materialize(pairs.distinct(), "links")
     # Members sharing a value are tied to its smallest member rather than to each other.
-    edges = _with_smallest_neighbour(pairs).selectExpr("other AS high", "smallest AS low")
-    edges = materialize(edges.where("high != low").distinct(), "edges")
+    tied = _with_smallest(pairs, pairs, find_hot_keys("node", pairs)).where("other != smallest")
+    edges = materialize(tied.selectExpr("other AS node", "smallest AS other").distinct(), "edges")
+    # From here on, an edge points from a node to a smaller other.
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
-    return edges.select(F.col("high").alias(member), F.col("low").alias("group_id"))
+        hubs = find_hot_keys("node", edges, _reversed(edges))
+        edges = materialize(_small_star(_large_star(edges, hubs), hubs), "edges")
+    return edges.select(F.col("node").alias(member), F.col("other").alias("group_id"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Tie the larger neighbours of each node to the smallest node next to it."""
-    lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
-    rewired = edges.join(lowest, F.col("low") == F.col("node"), "left")
-    return rewired.selectExpr("high", "coalesce(smallest, low) AS low")
+    around = _with_smallest(_reversed(edges), edges, hubs)
+    return around.selectExpr("other AS node", "coalesce(smallest, node) AS other")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    around = _with_smallest_neighbour(edges.selectExpr("high AS node", "low AS other"))
-    rewired = around.selectExpr("if(other = smallest, node, other) AS high", "smallest AS low")
-    return rewired.distinct()
+    around = _with_smallest(edges, edges, hubs)
+    return around.selectExpr("if(other = smallest, node, other) AS node", "smallest AS other").distinct()
 
 
-def _with_smallest_neighbour(pairs: DataFrame) -> DataFrame:
-    return pairs.join(pairs.groupBy("node").agg(F.min("other").alias("smallest")), "node")
+def _with_smallest(pairs: DataFrame, edges: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Add to each pair the ``smallest`` other that its node has in ``edges``."""
+    return spread_join(pairs, edges.groupBy("node").agg(F.min("other").alias("smallest")), hubs, "left")
+
+
+def _reversed(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("other AS node", "node AS other")
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a smaller one is on that one edge only."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, points)")
+    ends = edges.selectExpr("stack(2, node, true, other, false) AS (node, points)")
     roles = ends.groupBy("node").agg(F.expr("bool_or(points) AND count(*) > 1 AS unsettled"))
     return roles.where("unsettled").isEmpty()

@@ -6,14 +6,14 @@ no history, and sees only the events that came before it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnwell.definitions import Aggregate, Entity, Feature, FeatureColumn
-from tarnwell.errors import InvalidSetting
-from tarnwell.functions.sql import column, quote
+from tarnwell.definitions import Entity, Feature
+from tarnwell.functions.sql import column
 from tarnwell.functions.times import (
     DEFAULT_WINDOWS,
     TimeWindow,
@@ -22,20 +22,23 @@ from tarnwell.functions.times import (
     parse_window,
     parse_windows,
 )
-from tarnwell.functions.values import INTEGER_TYPES
-from tarnwell.operators.fill import fill_features
+from tarnwell.operators.rolling import EXTREMES, Rolling, is_additive
 from tarnwell.operators.skew import HotKeys, find_hot_keys
-from tarnwell.operators.timeline import Fold, fold_events
 from tarnwell.operators.windows import (
     aggregate_windows,
+    require_aggregates,
     require_separate_times,
     window_flags,
-    windowed_columns,
 )
 
 
 def point_in_time_join(
-    spine: DataFrame, events: DataFrame, entity: Entity, time_column: str, window: str | TimeWindow
+    spine: DataFrame,
+    events: DataFrame,
+    entity: Entity,
+    time_column: str,
+    window: str | TimeWindow,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Pair every spine row with its entity's events in the window, or with one row of nulls.
 
@@ -54,7 +57,8 @@ def point_in_time_join(
         history = history.withColumnRenamed(key, "_id")
         return times.join(history, same_id & holds(moment), "left").drop("_id")
 
-    hot = find_hot_keys(key, events)
+    if hot is None:
+        hot = find_hot_keys(key, events)
     if not hot:
         return left_join(spine, events)
 
@@ -87,28 +91,24 @@ def spine_features(
 ) -> DataFrame:
     """One filled row of features per spine row.
 
-    Counts, and sums and means of integers, are differences of running totals, which costs one sort
-    however many as-of times an entity has. Other aggregates read a ``point_in_time_join``.
+    Counts, and sums and means of integers, cost one sort however many as-of times an entity has.
+    With other aggregates, ordinary entities read a ``point_in_time_join``, which their size keeps
+    small. Hot ones need it only for aggregates that are not additive, extremes or distinct counts.
     """
-    spans = parse_windows(windows)
-    outputs = windowed_columns(features, spans)
+    spans, key = parse_windows(windows), entity.id_column
+    require_aggregates(features)
     spine = spine.select(*entity.key)
-    additive = [feature for feature in features if _is_additive(feature.aggregate, events)]
-    others = [feature for feature in features if feature not in additive]
+    if hot is None:
+        hot = find_hot_keys(key, spine, events)
+    if all(is_additive(feature.aggregate, events) for feature in features):
+        return Rolling(events, entity, time_column, spans, hot).totals(spine, features)
 
-    parts = []
-    if additive:
-        terms = _Terms(additive, events)
-        folds = {slot: Fold(F.sum, value) for slot, value in terms.values.items()}
-        probed = _probe_totals(spine, events, entity, time_column, folds, spans, hot)
-        parts.append(_differences(probed, entity, terms, windowed_columns(additive, spans)))
-    if others:
-        pairs = point_in_time_join(spine, events, entity, time_column, max(spans))
-        flagged = pairs.withColumns(window_flags(entity, time_column, spans))
-        parts.append(aggregate_windows(flagged, entity, others, spans))
-    if len(parts) == 1:
-        return parts[0]
-    return fill_features(parts[0].join(parts[1], entity.key), entity, outputs)
+    ordinary = Rolling(events.where(~hot.matches), entity, time_column, spans, HotKeys(key))
+    rows = _from_pairs(spine.where(~hot.matches), ordinary, features)
+    if not hot:
+        return rows
+    busy = Rolling(events.where(hot.matches), entity, time_column, spans, hot)
+    return rows.unionByName(_by_kind(spine.where(hot.matches), busy, features))
 
 
 def per_event_features(
@@ -118,36 +118,9 @@ def per_event_features(
     features: Sequence[Feature],
     windows: Windows = DEFAULT_WINDOWS,
 ) -> DataFrame:
-    """Additive features as of every instant at which an entity has an event.
-
-    An ordinary entity's instants are sorted once, and each window is the difference of two frames
-    that only ever grow, so the work is linear. Hot entities go through the sliced timeline.
-    """
-    spans, (key, as_of) = parse_windows(windows), entity.key
-    outputs, terms = windowed_columns(features, spans), _Terms(features, events)
-    events = events.where(F.col(key).isNotNull() & column(time_column).isNotNull())
-    instants = events.groupBy(key, column(time_column).cast("timestamp_ntz").alias(as_of)).agg(
-        *(F.sum(value).alias(slot) for slot, value in terms.values.items())
-    )
-
-    def before(slot: str, days: int) -> str:
-        end = f"INTERVAL '{days} 00:00:00.000001' DAY TO SECOND PRECEDING"
-        frame = f"ORDER BY {quote(as_of)} RANGE BETWEEN UNBOUNDED PRECEDING AND {end}"
-        return f"sum({slot}) OVER (PARTITION BY {quote(key)} {frame}) AS {slot}_{days}"
-
-    hot = find_hot_keys(key, events)
-    offsets = [0, *(span.days for span in spans)]
-    totals = instants.where(~hot.matches).selectExpr(
-        "*", *(before(slot, days) for slot in terms.values for days in offsets)
-    )
-    values = terms.assemble(outputs, lambda slot, span: f"{slot}_0 - nvl({slot}_{span.days}, 0)")
-    rows = fill_features(totals.select(*entity.key, *values), entity, outputs)
-    if not hot:
-        return rows
-    busy = instants.where(hot.matches)
-    folds = {slot: Fold(F.sum, F.col(slot)) for slot in terms.values}
-    probed = _probe_totals(busy.select(*entity.key), busy, entity, as_of, folds, spans, hot)
-    return rows.unionByName(_differences(probed, entity, terms, outputs))
+    """Additive features as of every instant at which an entity has an event, that one excluded."""
+    hot = find_hot_keys(entity.id_column, events)
+    return Rolling(events, entity, time_column, parse_windows(windows), hot).totals_at_events(features)
 
 
 def features_as_known(
@@ -161,123 +134,34 @@ def features_as_known(
     record_key: str,
     arrival_column: str,
 ) -> DataFrame:
-    """Like ``spine_features``, but from what had *arrived* before each as-of time.
+    """Additive features per spine row, from only what had *arrived* before its as-of time.
 
-    A record is represented by its latest version to have arrived; rows equal in record key and
-    arrival are copies. A version enters the totals once it has happened and arrived, and leaves a
-    window when it ages out or its successor arrives. Only additive aggregates are supported.
+    A record is represented by its latest version to have arrived. Rows that are equal in record
+    key and arrival are copies.
     """
-    spans, key = parse_windows(windows), entity.id_column
-    outputs, terms = windowed_columns(features, spans), _Terms(features, versions)
-
-    # Copies are dropped first, so the window sees only the distinct versions of one record.
-    successor = F.lead("_arrived").over(Window.partitionBy("_record").orderBy("_arrived"))
-    lives = (
-        versions.select(
-            key,
-            column(record_key).alias("_record"),
-            column(arrival_column).cast("timestamp_ntz").alias("_arrived"),
-            column(time_column).cast("timestamp_ntz").alias("_happened"),
-            *(value.alias(slot) for slot, value in terms.values.items()),
-        )
-        .distinct()
-        .withColumn("_replaced", successor)
-        .where("_happened IS NOT NULL AND _arrived IS NOT NULL")
-    )
-    enters = F.greatest("_happened", "_arrived")
-    moves = {0: enters} | {
-        span.days: F.greatest(enters, F.least("_replaced", F.col("_happened") + span.interval))
-        for span in spans
-    }
-    steps = (F.struct(F.lit(days).alias("_days"), at.alias("_at")) for days, at in moves.items())
-    # Only versions that count at some time within their entity's as-of times are worth unfolding.
-    periods = spine.groupBy(F.col(key).alias("_id")).agg(
-        F.min(entity.time_column).alias("_from"), F.max(entity.time_column).alias("_to")
-    )
-    counts_once = (enters < F.col("_to")) & (moves[max(spans).days] >= F.col("_from"))
-    relevant = lives.join(periods, (F.col(key) == F.col("_id")) & counts_once, "left_semi")
-    changes = relevant.select("*", F.inline(F.array(*steps)))
-    folds = {
-        f"{slot}_{span.days}": Fold(F.sum, F.expr(_signed(slot, span)))
-        for slot in terms.values
-        for span in spans
-    }
-    spine = spine.select(*entity.key)
-    hot = find_hot_keys(key, versions, spine)
-    totals = fold_events(spine, changes, key, F.col(entity.time_column), F.col("_at"), folds, hot=hot)
-    values = terms.assemble(outputs, lambda slot, span: f"{slot}_{span.days}")
-    return fill_features(totals.select(*entity.key, *values), entity, outputs)
-
-
-def _probe_totals(
-    spine: DataFrame,
-    events: DataFrame,
-    entity: Entity,
-    time_column: str,
-    folds: Mapping[str, Fold],
-    spans: Sequence[TimeWindow],
-    hot: HotKeys | None,
-) -> DataFrame:
-    """The running totals at each as-of time and, ``_days`` earlier, at each window's start."""
-    probes = spine.withColumn("_days", F.explode(F.lit([0, *(span.days for span in spans)])))
-    probe_time = F.col(entity.time_column) - F.col("_days") * TimeWindow(1).interval
-    key, event_time = entity.id_column, column(time_column)
-    return fold_events(probes, events, key, probe_time, event_time, folds, hot=hot)
-
-
-def _differences(
-    probed: DataFrame, entity: Entity, terms: _Terms, outputs: Sequence[FeatureColumn]
-) -> DataFrame:
-    values = terms.assemble(outputs, lambda slot, span: f"sum({_signed(slot, span)})")
-    return fill_features(probed.groupBy(*entity.key).agg(*values), entity, outputs)
-
-
-def _signed(slot: str, span: TimeWindow) -> str:
-    return f"CASE _days WHEN 0 THEN {slot} WHEN {span.days} THEN -{slot} END"
-
-
-def _is_additive(aggregate: Aggregate, events: DataFrame) -> bool:
-    """Whether subtracting running totals is exact, which it is not for floating point."""
-    if aggregate.function in ("sum", "avg"):
-        return events.selectExpr(aggregate.value).dtypes[0][1] in INTEGER_TYPES
-    return aggregate.function == "count"
-
-
-class _Terms:
-    """The per-event numbers whose totals over a window determine some additive features."""
-
-    def __init__(self, features: Sequence[Feature], events: DataFrame):
-        if not all(_is_additive(feature.aggregate, events) for feature in features):
-            raise InvalidSetting("these features must be counts, or sums or means of integers")
-        terms = dict.fromkeys(term for feature in features for term in self._of(feature))
-        self._slots = {term: f"_term{index}" for index, term in enumerate(terms)}
-        self.values = {slot: F.expr(term) for term, slot in self._slots.items()}
+    hot = find_hot_keys(entity.id_column, spine, versions)
+    rolling = Rolling(versions, entity, time_column, parse_windows(windows), hot)
+    record, arrival = column(record_key), column(arrival_column)
+    return rolling.totals_as_known(spine.select(*entity.key), features, record, arrival)
+
+
+def _by_kind(spine: DataFrame, history: Rolling, features: Sequence[Feature]) -> DataFrame:
+    additive = [feature for feature in features if is_additive(feature.aggregate, history.events)]
+    extremes = [feature for feature in features if feature.aggregate.function in EXTREMES]
+    distinct = [feature for feature in features if feature.aggregate.function == "count_distinct"]
+    others = [feature for feature in features if feature not in additive + extremes + distinct]
+    parts = [history.distinct_count(spine, feature) for feature in distinct]
+    if additive:
+        parts.append(history.totals(spine, additive))
+    if extremes:
+        parts.append(history.extremes(spine, extremes))
+    if others:
+        parts.append(_from_pairs(spine, history, others))
+    return reduce(lambda left, right: left.join(right, history.entity.key), parts)
 
-    def assemble(
-        self, outputs: Sequence[FeatureColumn], total: Callable[[str, TimeWindow], str]
-    ) -> list[Column]:
-        """The feature columns, given SQL for a term's total over a window."""
-        columns = []
-        for output in outputs:
-            aggregate = output.feature.aggregate
-            slots = (self._slots[term] for term in self._of(output.feature))
-            totals = [total(slot, output.window) for slot in slots]
-            if len(totals) == 1:
-                value = f"nvl({totals[0]}, 0)"
-            elif aggregate.function == "sum":
-                value = f"if({totals[1]} > 0, {totals[0]}, NULL)"
-            else:
-                value = f"try_divide({totals[0]}, {totals[1]})"
-            columns.append(F.expr(aggregate.finished(value)).alias(output.name))
-        return columns
 
-    @staticmethod
-    def _of(feature: Feature) -> list[str]:
-        aggregate = feature.aggregate
-        counts = f"if(({aggregate.where}) AND ({aggregate.value}) IS NOT NULL, 1L, NULL)"
-        amounts = f"if({aggregate.where}, CAST({aggregate.value} AS BIGINT), NULL)"
-        if aggregate.function == "count":
-            return [counts]
-        # A sum needs its count only to tell an empty window from one that adds up to 0.
-        is_zero_when_empty = (aggregate.function, aggregate.finish, feature.fill) == ("sum", "{}", 0)
-        return [amounts] if is_zero_when_empty else [amounts, counts]
+def _from_pairs(spine: DataFrame, history: Rolling, features: Sequence[Feature]) -> DataFrame:
+    entity, time_column, spans = history.entity, history.time_column, history.spans
+    pairs = point_in_time_join(spine, history.events, entity, time_column, max(spans), history.hot)
+    flagged = pairs.withColumns(window_flags(entity, time_column, spans))
+    return aggregate_windows(flagged, entity, features, spans)

@@ -1,13 +1,16 @@
-"""Finding the keys that are too large for one task."""
+"""Finding the keys that are too large for one task, and joins that allow for sizes."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tarnwell.session import shuffle_width
 
 HOT_KEY_ROWS_SETTING = "spark.tarnwell.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
@@ -15,22 +18,31 @@ DEFAULT_HOT_KEY_ROWS = 10_000
 # A key outside the heaviest 2,000 cannot hold more than one 2,000th of the rows.
 _MOST_HOT_KEYS = 2_000
 _SAMPLED_ROWS_AT_THRESHOLD = 100
+_MOST_BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Keys whose rows are spread over many tasks. The choice affects speed, never results."""
+    """Keys whose rows are spread over many tasks. The choice affects speed, never results.
+
+    The keys of a ``composite`` (struct) column are given by their hashes.
+    """
 
     column: str
     values: tuple[Any, ...] = ()
+    composite: bool = False
 
     def __bool__(self) -> bool:
         return bool(self.values)
 
+    @property
+    def identity(self) -> Column:
+        return F.xxhash64(self.column) if self.composite else F.col(self.column)
+
     @property
     def matches(self) -> Column:
-        """A condition that is never null and can be pushed down to the scan."""
-        return F.col(self.column).isNotNull() & F.col(self.column).isin(*self.values)
+        """A condition that is never null and, for a plain column, is pushed down to the scan."""
+        return F.col(self.column).isNotNull() & self.identity.isin(*self.values)
 
     def slice(self, span: Column) -> Column:
         """``span`` for the rows of hot keys, and one constant for all others."""
@@ -40,15 +52,41 @@ class HotKeys:
 def find_hot_keys(key: str, *inputs: DataFrame) -> HotKeys:
     """Estimate from a sample of the key column which keys exceed ``spark.tarnwell.hotKeyRows``."""
     keys = reduce(DataFrame.union, (rows.select(key) for rows in inputs))
+    found = HotKeys(key, composite=isinstance(keys.schema[0].dataType, StructType))
     threshold = int(keys.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
     heaviest = (
         keys.where(F.col(key).isNotNull())
         .sample(fraction, seed=0)
-        .groupBy(key)
+        .groupBy(found.identity)
         .agg(F.count("*").alias("_sampled"))
         .where(F.col("_sampled") >= threshold * fraction)
         .orderBy(F.desc("_sampled"))
         .limit(_MOST_HOT_KEYS)
     )
-    return HotKeys(key, tuple(row[0] for row in heaviest.collect()))
+    return replace(found, values=tuple(row[0] for row in heaviest.collect()))
+
+
+def spread_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
+    """Join distinct rows to a table that has one row per key, salting the hot keys.
+
+    Adaptive execution cannot split a skewed join whose other side was just aggregated by the same
+    key, which is how such a table is usually made. ``how`` is ``inner`` or ``left``.
+    """
+    if not hot:
+        return rows.join(lookup, hot.column, how)
+    salts = shuffle_width(rows.sparkSession)
+    salted = rows.withColumn("_salt", hot.slice(F.expr(f"pmod(xxhash64(*), {salts})")))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.slice(F.lit(salts - 1)))))
+    return salted.join(copied, [hot.column, "_salt"], how).drop("_salt")
+
+
+def prune_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose key is not wanted, but only if that can be done without a shuffle.
+
+    It spares a later step the shuffle of irrelevant rows. If ``wanted`` is too large to broadcast,
+    the rows come back unchanged, so the later step must not rely on this.
+    """
+    if wanted.count() > _MOST_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")

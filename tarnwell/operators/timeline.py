@@ -110,6 +110,18 @@ def as_of_join(
     return found.withColumns(values).drop("_version")
 
 
+def with_next_time(rows: DataFrame, time_column: str, name: str, hot: HotKeys) -> DataFrame:
+    """Add the next later time of the row's key, ``hot.column``, whose times are all different."""
+    moment = F.col(time_column)
+    in_order = Window.partitionBy(hot.column).orderBy(moment)
+    ordinary = rows.where(~hot.matches).withColumn(name, F.lead(moment).over(in_order))
+    if not hot:
+        return ordinary
+    busy, earliest = rows.where(hot.matches), {name: Fold(F.min, moment)}
+    folded = fold_events(busy, busy, hot.column, moment, moment, earliest, forward=True, hot=hot)
+    return ordinary.unionByName(folded)
+
+
 def _sliced_timeline(
     asked: DataFrame,
     facts: DataFrame,

@@ -146,12 +146,16 @@ def calendar_features(
 
 def windowed_columns(features: Sequence[Feature], windows: Windows) -> list[FeatureColumn]:
     """Expand features that are to be aggregated, refusing any that cannot be."""
+    require_aggregates(features)
+    return expand(features, parse_windows(windows))
+
+
+def require_aggregates(features: Sequence[Feature]) -> None:
     if not features:
         raise InvalidSetting("there are no features to compute")
     for feature in features:
         if not (feature.is_windowed and feature.aggregate):
             raise InvalidSetting(f"{feature.template} needs a window placeholder and an aggregate")
-    return expand(features, parse_windows(windows))
 
 
 def require_separate_times(entity: Entity, time_column: str) -> None:

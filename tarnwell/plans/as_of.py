@@ -23,6 +23,7 @@ from tarnwell.functions.times import (
 )
 from tarnwell.operators.labels import select_targets, target_spine
 from tarnwell.operators.point_in_time import spine_features
+from tarnwell.operators.skew import find_hot_keys, prune_to_keys
 from tarnwell.operators.windows import calendar_features, snapshot_features
 from tarnwell.store.features import FeatureStore
 
@@ -104,8 +105,7 @@ class BeforeTargets(AsOf):
     target_id: str | None = None
 
     def spine(self, entity: Entity) -> DataFrame:
-        chosen = select_targets(self.targets, entity, self.date_from, self.date_to, self.target_id)
-        return target_spine(chosen, entity, self.shift)
+        return target_spine(self._chosen(entity), entity, self.shift)
 
     def reachable(self, events: DataFrame, time_column: str, windows: Windows) -> DataFrame:
         """The events that can lie in some window, chosen by a filter that reaches the scan."""
@@ -113,8 +113,10 @@ class BeforeTargets(AsOf):
         return events.where(in_range(column(time_column), start, shifted(self.date_to, self.shift)))
 
     def features(self, events, entity, time_column, features, windows):
-        history = self.reachable(events, time_column, windows)
-        return spine_features(self.spine(entity), history, entity, time_column, features, windows)
+        chosen, history = self._chosen(entity), self.reachable(events, time_column, windows)
+        hot = find_hot_keys(entity.id_column, chosen, history)
+        history = prune_to_keys(history, chosen, entity.id_column)
+        return spine_features(self.spine(entity), history, entity, time_column, features, windows, hot)
 
     def stamp(self, attributes, entity):
         return self.spine(entity).join(attributes, entity.id_column, "left")
@@ -122,3 +124,6 @@ class BeforeTargets(AsOf):
     def stored(self, store):
         span = store.between(shifted(self.date_from, self.shift), shifted(self.date_to, self.shift))
         return span.join(self.spine(store.entity), store.entity.key, "left_semi")
+
+    def _chosen(self, entity: Entity) -> DataFrame:
+        return select_targets(self.targets, entity, self.date_from, self.date_to, self.target_id)

@@ -35,7 +35,9 @@ def land_lines(lines: DataFrame, path: str) -> DataFrame:
     writer = lines.select("file_name", "line").write.mode("overwrite").partitionBy("file_name")
     writer.option("partitionOverwriteMode", "static").text(path, lineSep="\n")
     reader = lines.sparkSession.read.schema("line string, file_name string")
-    return reader.text(path, lineSep="\n").select("file_name", "line")
+    landed = reader.text(path, lineSep="\n")
+    # Without a single folder there is nothing for Spark to take ``file_name`` from.
+    return (landed if landed.inputFiles() else lines.limit(0)).select("file_name", "line")
 
 
 def parse_csv_lines(lines: DataFrame, schema: TableSchema) -> DataFrame:

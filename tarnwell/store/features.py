@@ -52,7 +52,7 @@ class FeatureStore:
         stored = lake.table(identifier).partition_columns()
         self.grain = next((name for name in layouts if stored == [layouts[name].name]), grain)
         schema = TableSchema(
-            f"{entity.id_column} {entity.id_type}, {entity.time_column} timestamp_ntz",
+            entity.key_schema,
             key=entity.key,
             partition_by=[layouts[self.grain]],
             extensible=True,

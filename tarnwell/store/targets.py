@@ -18,10 +18,7 @@ class TargetStore:
 
     def __init__(self, lake: Lake, entity: Entity, in_catalog: bool = True):
         open_table = lake.table if in_catalog else lake.path_table
-        schema = TableSchema(
-            f"{entity.id_column} {entity.id_type} NOT NULL, "
-            f"{entity.time_column} timestamp_ntz NOT NULL, target_id string NOT NULL"
-        )
+        schema = TableSchema(f"{entity.key_schema}, target_id string NOT NULL")
         self.lake = lake
         self.entity = entity
         self.in_catalog = in_catalog

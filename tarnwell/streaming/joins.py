@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnwell.definitions import Entity
 from tarnwell.functions.sql import column, quote
 from tarnwell.operators.labels import preceded_by
-from tarnwell.operators.skew import find_hot_keys
+from tarnwell.operators.skew import find_hot_keys, prune_to_keys
 from tarnwell.operators.timeline import as_of_join
 from tarnwell.sources.partitions import Partition
 from tarnwell.sources.schema import TableSchema
@@ -40,9 +40,8 @@ def enrich_with_features(
     def handle(batch: DataFrame, batch_id: int) -> None:
         hot = find_hot_keys(key, batch, history)
         instants = batch.select(*instant).dropna().distinct()
-        found = as_of_join(
-            instants, history, key, column(time_column), entity.time_column, columns, hot=hot
-        )
+        versions = prune_to_keys(history, batch, key)
+        found = as_of_join(instants, versions, key, column(time_column), entity.time_column, columns, hot=hot)
         names = map(quote, [*batch.columns, *columns.values()])
         write_batch(batch.join(found, instant, "left").select(*names), path, batch_id)
 
@@ -51,10 +50,7 @@ def enrich_with_features(
 
 def sightings_schema(entity: Entity, partition: Partition) -> TableSchema:
     """The table in which ``capture_targets`` remembers events, partitioned by their time."""
-    return TableSchema(
-        f"{entity.id_column} {entity.id_type}, {entity.time_column} timestamp_ntz, is_cause boolean",
-        partition_by=[partition],
-    )
+    return TableSchema(f"{entity.key_schema}, is_cause boolean", partition_by=[partition])
 
 
 def capture_targets(

@@ -76,8 +76,8 @@ def test_the_point_in_time_join_matches_brute_force(frame):
 @pytest.mark.usefixtures("either_route")
 def test_features_as_known_use_the_version_that_had_arrived(frame):
     chance, spine, aggregates = random.Random(7), some_spine(8), list(BRUTE_FORCE)[:4]
-    # Versions of one record may differ in id, time and amount.
-    arrivals = {(chance.randrange(80), some_time(chance)): event for event in some_events(9)}
+    # Versions of one record may differ in id, time and amount, and record 0 has very many.
+    arrivals = {(max(0, chance.randrange(-50, 80)), some_time(chance)): event for event in some_events(9)}
     versions = [(*event, *arrival) for arrival, event in arrivals.items()]
 
     def known_at(as_of):

@@ -108,7 +108,8 @@ def test_daily_totals_lose_no_timely_row(spark, lake, play):
         [("a", limit, 4, limit)],
         [("a", end_of_day, 8, limit), too_late],
     ]
-    table = lake.table("silver.totals", TableSchema("id string, event_date date, total bigint", ["id", "event_date"]))
+    schema = TableSchema("id string, event_date date, total bigint", ["id", "event_date"])
+    table = lake.table("silver.totals", schema)
 
     def start(stream, run):
         return maintain_daily_totals(
