@@ -12,7 +12,7 @@ from tarnwell.session import build_session
 from tarnwell.sources.database import Database
 from tarnwell.sources.files import read_files, write_files
 from tarnwell.sources.lake import Lake
-from tarnwell.sources.partitions import by_column, by_day, by_hash, by_month
+from tarnwell.sources.partitions import by_column, by_day, by_hash, by_month, by_year
 from tarnwell.sources.schema import TableSchema
 from tarnwell.sources.tables import Table
 from tarnwell.store.catalog import FeatureCatalog, Search
@@ -48,6 +48,7 @@ __all__ = [
     "by_day",
     "by_hash",
     "by_month",
+    "by_year",
     "read_files",
     "transformation",
     "write_files",

@@ -42,7 +42,7 @@ def declared_target_build(
     windows: Windows = DEFAULT_WINDOWS,
 ) -> DataFrame:
     """Build the declared account features as they stood before each event of one target."""
-    store = FeatureStore(lake or Lake.sandbox(spark), ACCOUNT, grain="month")
+    store = FeatureStore(lake or Lake.sandbox(spark), ACCOUNT, grain="year")
     targets = dataset(spark, data_dir, "account_targets")
     return _build(store, data_dir, BeforeTargets(targets, date_from, date_to, shift, target_id), windows)
 

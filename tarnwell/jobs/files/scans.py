@@ -42,10 +42,8 @@ def read_csv_inferred(spark: SparkSession, data_dir: str, *, lake: Lake | None =
         "o_orderkey", "o_custkey", "o_totalprice", "o_orderdate"
     )
     # A gzip file cannot be split, so there should be enough of them to occupy every core.
-    cores = max(2, spark.sparkContext.defaultParallelism)
-    if orders.rdd.getNumPartitions() < cores:
-        orders = orders.repartition(cores, "o_orderkey")
-    write_files(orders, "csv", path, "overwrite", sep=";", compression="gzip")
+    per_file = orders.count() // max(2, spark.sparkContext.defaultParallelism) + 1
+    write_files(orders, "csv", path, "overwrite", sep=";", compression="gzip", maxRecordsPerFile=per_file)
     inferred = read_files(spark, "csv", path, sep=";", inferSchema=True)
     # Inference picks the narrowest type that fits, and text for a column without any value.
     return inferred.select(*(F.col(field.name).cast(field.dataType) for field in orders.schema))

@@ -12,7 +12,7 @@ from tarnwell.functions.times import Calendar, Instant, parse_instant, parse_win
 from tarnwell.jobs.bank import ACCOUNT, AS_OF, PAYMENTS, SPEND, TARGET_SHIFT, adopted_store, dataset
 from tarnwell.models.amounts import train_amount_model, with_next_value
 from tarnwell.models.classifiers import ablation_importance, train_classifier, with_probabilities
-from tarnwell.models.inputs import save_and_reload
+from tarnwell.models.inputs import load_model, save_model
 from tarnwell.operators.labels import features_before_targets, with_labels
 from tarnwell.operators.windows import calendar_features
 from tarnwell.sources.lake import Lake
@@ -43,11 +43,10 @@ def churn_propensity(
     """Learn which accounts leave within 30 days, and store each account's chance of doing so."""
     lake = lake or Lake.sandbox(spark)
     examples, features = _churn_examples(spark, data_dir, train_until, as_of)
-    model = train_classifier(examples, features, "churned")
-    model = save_and_reload(model, lake.path("models", "churn"))
+    save_model(train_classifier(examples, features, "churned"), lake, "churn")
 
     store = adopted_store(lake, data_dir)
-    scored = with_probabilities(model, store.at(as_of))
+    scored = with_probabilities(load_model(lake, "churn"), store.at(as_of))
     scores = scored.selectExpr(*ACCOUNT.key, "probabilities[1] AS churn_score")
     store.publish(scores, [CHURN_SCORE], times=[as_of])
     return store.at(as_of).select(*scores.columns)
@@ -89,7 +88,7 @@ def next_product_model(
         .withColumn("choice", F.array_position(choices, F.col("target_id")) - 1)
     )
     model = train_classifier(examples, features, "choice", len(products))
-    model = save_and_reload(model, lake.path("models", "next_product"))
+    save_model(model, lake, "next_product")
 
     store = adopted_store(lake, data_dir)
     best = F.array_max("probabilities")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tarnwell.definitions import Feature
 from tarnwell.functions.times import time_literal
 from tarnwell.jobs.bank import ACCOUNT, AS_OF, adopted_store, dataset
-from tarnwell.models.inputs import complete_rows, save_and_reload
+from tarnwell.models.inputs import complete_rows, save_model
 from tarnwell.models.segments import lookalikes, train_clusters, with_clusters
 from tarnwell.sources.lake import Lake
 
@@ -36,7 +36,8 @@ def account_clusters(
     rows = complete_rows(store.at(as_of), features).select(*ACCOUNT.key, *features)
     if rows.isEmpty():
         return rows.selectExpr(*ACCOUNT.key, "0 AS cluster_id", "0D AS squared_distance")
-    model = save_and_reload(train_clusters(rows, features, clusters), lake.path("models", "clusters"))
+    model = train_clusters(rows, features, clusters)
+    save_model(model, lake, "clusters")
     assigned = with_clusters(model, rows).drop(*features)
     store.publish(assigned, CLUSTER, times=[as_of])
     return complete_rows(store.at(as_of), features).select(*assigned.columns)

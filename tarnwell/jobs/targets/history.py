@@ -58,7 +58,7 @@ def target_feature_job(
     """Store the standard features before each label event, with nothing from the future."""
     targets = dataset(spark, data_dir, "account_targets")
     as_of = BeforeTargets(targets, date_from, date_to, shift, target_id)
-    store = FeatureStore(lake or Lake.sandbox(spark), ACCOUNT, grain="month")
+    store = FeatureStore(lake or Lake.sandbox(spark), ACCOUNT, grain="year")
     build_features(store, payment_stages(dataset(spark, data_dir, "card_payments")), as_of, windows)
     return store.read()
 
@@ -71,7 +71,7 @@ def checkpointed_build(
         FeatureGroup.windowed(dataset(spark, data_dir, "card_payments"), "event_time", [DECLINED]),
         FeatureGroup.windowed(dataset(spark, data_dir, "web_visits"), "event_time", [VISITS]),
     ]
-    store = FeatureStore(lake or Lake.sandbox(spark), ACCOUNT, grain="month")
+    store = FeatureStore(lake or Lake.sandbox(spark), ACCOUNT, grain="year")
     checkpoints = Checkpoints(group_results=True, after_combining=True, before_merge=True)
     as_of = _before_targets(spark, data_dir, target_id)
     build_features(store, {"warning_signs": groups}, as_of, checkpoints=checkpoints)

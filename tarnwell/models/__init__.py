@@ -1 +1 @@
-"""Learned features. Models are trained by Spark ML on all rows, saved, and loaded to score."""
+"""Learned features. Models are trained by Spark ML on all rows, never on a collected sample."""

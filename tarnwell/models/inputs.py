@@ -1,4 +1,4 @@
-"""From stored features to standardised model inputs."""
+"""From stored features to standardised model inputs, and models that carry their scaling."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from tarnwell.functions.sql import quote, text_sql
+from tarnwell.sources.lake import Lake
 
 VECTOR = "_inputs"
 
@@ -33,13 +34,16 @@ class Scaling:
         """Measure numeric SQL expressions in one pass."""
         # Rounding can leave a constant with a tiny deviation, so constancy is tested on the range.
         measures = (
-            f"array(avg({sql}), if(min({sql}) < max({sql}), stddev_pop({sql}), 0D))" for sql in inputs
+            rows.selectExpr(f"posexplode(array({', '.join(inputs)})) AS (input, x)")
+            .groupBy("input")
+            .agg(F.avg("x"), F.expr("if(min(x) < max(x), stddev_pop(x), 0D)"))
         )
-        scores = [
-            f"nvl((({sql}) - ({mean!r}D)) / {spread!r}D, 0D)" if spread else "0D"
-            for sql, (mean, spread) in zip(inputs, rows.selectExpr(*measures).first())
-        ]
-        return cls({f"_z{index}": score for index, score in enumerate(scores)})
+        scores = {
+            index: f"nvl((({inputs[index]}) - ({mean!r}D)) / {spread!r}D, 0D)"
+            for index, mean, spread in measures.collect()
+            if spread
+        }
+        return cls({f"_z{index}": scores.get(index, "0D") for index in range(len(inputs))})
 
     @property
     def columns(self) -> list[str]:
@@ -93,10 +97,12 @@ def encode(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
     return inputs
 
 
-def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
-    """Store a model and return the stored copy, so that what scores is what was kept."""
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+def save_model(model: PipelineModel, lake: Lake, name: str) -> None:
+    model.write().overwrite().save(lake.path("models", name))
+
+
+def load_model(lake: Lake, name: str) -> PipelineModel:
+    return PipelineModel.load(lake.path("models", name))
 
 
 def _levels(rows: DataFrame, text: str) -> list[str]:

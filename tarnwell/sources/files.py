@@ -63,6 +63,8 @@ def read_files(
     """
     require_choice("the file format", file_format, FILE_FORMATS)
     reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format]).options(**options)
+    if schema is None and file_format == "parquet":
+        return reader.load(path)
     if schema is None:
         with session_setting(spark, "spark.sql.timestampType", "TIMESTAMP_NTZ"):
             return reader.load(path)

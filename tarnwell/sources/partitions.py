@@ -35,8 +35,11 @@ def by_day(column: str) -> Partition:
 
 
 def by_month(column: str) -> Partition:
-    month = f"trunc(CAST({quote(column)} AS DATE), 'month')"
-    return Partition(f"{column}_month", column, month, "date")
+    return _by_period(column, "month")
+
+
+def by_year(column: str) -> Partition:
+    return _by_period(column, "year")
 
 
 def by_hash(column: str, buckets: int) -> Partition:
@@ -63,3 +66,8 @@ def folder_of(layout: Sequence[Partition], values: PartitionId) -> str:
         + (value.translate(_FOLDER_ESCAPES) if value else _NULL_FOLDER)
         for part, value in zip(layout, values)
     )
+
+
+def _by_period(column: str, period: str) -> Partition:
+    start = f"trunc(CAST({quote(column)} AS DATE), '{period}')"
+    return Partition(f"{column}_{period}", column, start, "date")

@@ -7,6 +7,7 @@ across partitions, so a table has one writer at a time and every keyed write is
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
@@ -225,24 +226,19 @@ class Table:
         self, rows: DataFrame, other_keys: DataFrame | None
     ) -> tuple[set[PartitionId], set[PartitionId]]:
         """The partitions to rewrite, and those among them that may end up without rows."""
-
-        def votes(ids: DataFrame, touches: str, stays: str) -> DataFrame:
-            return ids.selectExpr("_partition", f"{touches} AS touches", f"{stays} AS stays")
-
-        if self._is_placed_by(self._key):
-            ballot = votes(self._partition_ids(rows), "true", "true")
-            if other_keys is not None:
-                ballot = ballot.union(votes(self._partition_ids(other_keys), "true", "false"))
-        else:
+        roles = self._partition_ids(rows).selectExpr("*", "'gains' AS role")
+        if not self._is_placed_by(self._key):
             # A key may be moving between partitions, so look it up, reading key columns only.
-            wanted = self._keys_of(rows, other_keys).selectExpr("*", "true AS _wanted")
+            wanted = self._keys_of(rows, other_keys).selectExpr("*", "'loses' AS _role")
             stored = self._partition_ids(self.read(), *self._key).join(wanted, self._key, "left")
-            ballot = votes(self._partition_ids(rows), "true", "false").union(
-                votes(stored, "_wanted IS NOT NULL", "_wanted IS NULL")
-            )
-        tally = ballot.groupBy("_partition").agg(F.bool_or("touches"), F.bool_or("stays")).collect()
-        survives = {tuple(values): stays for values, touches, stays in tally if touches}
-        return set(survives), {values for values, stays in survives.items() if not stays}
+            roles = roles.union(stored.selectExpr("_partition", "nvl(_role, 'keeps')"))
+        elif other_keys is not None:
+            roles = roles.union(self._partition_ids(other_keys).selectExpr("*", "'loses'"))
+        found = defaultdict(set)
+        for values, role in roles.distinct().collect():
+            found[role].add(tuple(values))
+        certain = found["gains"] if self._is_placed_by(self._key) else found["keeps"]
+        return found["gains"] | found["loses"], found["loses"] - certain
 
     def _partition_ids(self, rows: DataFrame, *others: str) -> DataFrame:
         label = f"{partition_id_sql(self._layout)} AS _partition"

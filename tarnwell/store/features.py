@@ -23,7 +23,7 @@ from tarnwell.operators.combine import merge_cells
 from tarnwell.operators.latest import latest_rows
 from tarnwell.sources.files import require_choice
 from tarnwell.sources.lake import Lake
-from tarnwell.sources.partitions import PartitionId, by_day, by_month
+from tarnwell.sources.partitions import PartitionId, by_day, by_month, by_year
 from tarnwell.sources.schema import TableSchema
 from tarnwell.sources.scratch import collect_bounded
 from tarnwell.store import FEATURE_DATABASE
@@ -31,15 +31,15 @@ from tarnwell.store.catalog import MOST_FEATURES, FeatureCatalog, Search, fill_f
 
 logger = logging.getLogger(__name__)
 
-_GRAINS = {"day": by_day, "month": by_month}
+_GRAINS = {"day": by_day, "month": by_month, "year": by_year}
 
 
 class FeatureStore:
     """An entity's feature table together with the catalog that describes it.
 
     The table is partitioned by as-of time, so a run rewrites only the periods that it computed.
-    ``grain`` applies when the table is created: ``day`` suits daily snapshots, and ``month`` suits
-    sparse or scattered as-of times, which would otherwise make many tiny folders.
+    ``grain`` applies when the table is created: ``day`` suits daily snapshots, while ``month`` and
+    ``year`` suit sparse or scattered as-of times, which would otherwise make many tiny folders.
     """
 
     def __init__(self, lake: Lake, entity: Entity, grain: str = "day"):
@@ -152,7 +152,8 @@ class FeatureStore:
 
     def _period(self, moment: Instant) -> str:
         day = parse_instant(moment).date()
-        return (day if self.grain == "day" else day.replace(day=1)).isoformat()
+        starts = {"day": day, "month": day.replace(day=1), "year": day.replace(month=1, day=1)}
+        return starts[self.grain].isoformat()
 
     def _partitions(self, times: Sequence[Instant]) -> set[PartitionId]:
         return {(self._period(moment),) for moment in times}
