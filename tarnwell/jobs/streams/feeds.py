@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from tarnwell.jobs.bank import dataset
 from tarnwell.sources.lake import Lake
-from tarnwell.streaming.batches import StreamRun
 from tarnwell.streaming.replay import Feed, Start, replay
 
 
@@ -19,4 +17,4 @@ def replay_datasets(
     feeds = [
         Feed(dataset(lake.spark, data_dir, name), "arrived_at", f"{folder}/{name}") for name in names
     ]
-    replay(feeds, partial(start, StreamRun(f"{folder}/progress")), batches)
+    replay(feeds, start, f"{folder}/progress", batches)

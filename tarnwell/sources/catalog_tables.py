@@ -42,7 +42,7 @@ class CatalogTable(Table):
         if self._is_registered():
             return True
         if has_files:
-            self._register(super()._scan().schema, self.partition_columns() or self._partition_names)
+            self._register(super()._scan().schema, self.partition_columns() or self._layout.names)
         return has_files
 
     def location(self) -> str:
@@ -71,10 +71,15 @@ class CatalogTable(Table):
             self.exists()
         return self.spark.table(self._sql_name)
 
+    def _catch_up(self) -> None:
+        # An earlier run may have stopped after writing a partition but before registering it.
+        if self._layout and self.partition_columns() == self._layout.names:
+            self._refresh(self._layout.names)
+
     def _written(self, rows: DataFrame, replaced: bool = False) -> None:
-        written = self._with_derived(rows)
+        written = self._layout.with_derived(rows)
         if not self._is_registered():
-            self._register(written.schema, self._partition_names)
+            self._register(written.schema, self._layout.names)
         elif self.lake_format == "parquet":
             self._update_entry(written, replaced)
 
@@ -82,17 +87,17 @@ class CatalogTable(Table):
         known = dict(self.spark.table(self._sql_name).dtypes)
         if replaced and (
             known != dict(written.dtypes)
-            or self._entry().get("partition_columns", []) != self._partition_names
+            or self._entry().get("partition_columns", []) != self._layout.names
         ):
             # An entry can only gain columns. Dropping an external table leaves its files alone.
             self.spark.sql(f"DROP TABLE {self._sql_name}")
-            self._register(written.schema, self._partition_names)
+            self._register(written.schema, self._layout.names)
             return
         added = StructType([field for field in written.schema if field.name not in known])
         if added.fields:
             columns = added.toNullable().toDDL()
             self.spark.sql(f"ALTER TABLE {self._sql_name} ADD COLUMNS ({columns})")
-        self._refresh(self._partition_names)
+        self._refresh(self._layout.names)
 
     def _register(self, columns: StructType, partition_names: list[str]) -> None:
         create_database(self.spark, self._database, self.path.rpartition("/")[0])

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from tarnwell.functions.sql import quote, text_sql
 
 # One partition: the text of each partition column's value, None for null.
@@ -47,25 +49,42 @@ def by_hash(column: str, buckets: int) -> Partition:
     return Partition(f"{column}_bucket_of_{buckets}", column, bucket, "bigint")
 
 
-def partition_id_sql(layout: Sequence[Partition]) -> str:
-    """SQL for a row's ``PartitionId``. Empty text shares the folder of null."""
-    values = (f"nullif(CAST({quote(part.name)} AS STRING), '')" for part in layout)
-    return f"array({', '.join(values)})"
+class Layout:
+    """A table's partition columns, outermost first. False if there are none."""
+
+    def __init__(self, parts: Sequence[Partition]):
+        self.names = [part.name for part in parts]
+        self.derived = [part for part in parts if part.sql]
+        self._sources = {part.source for part in parts}
+
+    def __bool__(self) -> bool:
+        return bool(self.names)
+
+    def follows_from(self, columns: Sequence[str]) -> bool:
+        """Whether these columns alone decide a row's partition."""
+        return self._sources <= set(columns)
 
+    def with_derived(self, rows: DataFrame) -> DataFrame:
+        derived = [f"{part.sql} AS {quote(part.name)}" for part in self.derived]
+        return rows.selectExpr("*", *derived) if derived else rows
 
-def in_partitions_sql(layout: Sequence[Partition], ids: Collection[PartitionId]) -> str:
-    """A condition on the partition columns alone, so that other folders are never opened."""
-    listed = sorted(f"array({', '.join(map(text_sql, values))})" for values in ids)
-    return f"{partition_id_sql(layout)} IN ({', '.join(listed)})" if listed else "false"
+    @property
+    def id_sql(self) -> str:
+        """SQL for a row's ``PartitionId``. Empty text shares the folder of null."""
+        values = (f"nullif(CAST({quote(name)} AS STRING), '')" for name in self.names)
+        return f"array({', '.join(values)})"
 
+    def among_sql(self, ids: Collection[PartitionId]) -> str:
+        """A condition on the partition columns alone, so that other folders are never opened."""
+        listed = sorted(f"array({', '.join(map(text_sql, values))})" for values in ids)
+        return f"{self.id_sql} IN ({', '.join(listed)})" if listed else "false"
 
-def folder_of(layout: Sequence[Partition], values: PartitionId) -> str:
-    """A partition's path below its table."""
-    return "/".join(
-        f"{part.name.translate(_FOLDER_ESCAPES)}="
-        + (value.translate(_FOLDER_ESCAPES) if value else _NULL_FOLDER)
-        for part, value in zip(layout, values)
-    )
+    def folder_of(self, values: PartitionId) -> str:
+        """A partition's path below its table."""
+        return "/".join(
+            f"{name.translate(_FOLDER_ESCAPES)}={(value or _NULL_FOLDER).translate(_FOLDER_ESCAPES)}"
+            for name, value in zip(self.names, values)
+        )
 
 
 def _by_period(column: str, period: str) -> Partition:

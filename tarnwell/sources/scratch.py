@@ -9,9 +9,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tarnwell.errors import InvalidSetting
-from tarnwell.session import is_single_process
+from tarnwell.session import is_single_process, session_setting
 from tarnwell.sources.folders import Folder
 
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -47,7 +49,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if level.useMemory or level.useDisk:
         yield rows
         return
-    rows.persist()
+    # By default a cache keeps every shuffle partition, however small, and each becomes a file.
+    with session_setting(rows.sparkSession, _MERGE_CACHED_PARTITIONS, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -8,7 +8,7 @@ across partitions, so a table has one writer at a time and every keyed write is
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -19,12 +19,7 @@ from tarnwell.functions.sql import pick, quote
 from tarnwell.sources.files import WRITE_MODES, require_choice
 from tarnwell.sources.folders import Folder
 from tarnwell.sources.literals import literal_rows
-from tarnwell.sources.partitions import (
-    PartitionId,
-    folder_of,
-    in_partitions_sql,
-    partition_id_sql,
-)
+from tarnwell.sources.partitions import Layout, PartitionId
 from tarnwell.sources.schema import (
     TableSchema,
     conform,
@@ -64,9 +59,8 @@ class Table:
         self.lake_format = lake_format
         self.schema = schema
         self._folder = Folder(spark, path)
-        self._layout = list(schema.partition_by) if schema else []
-        self._partition_names = [part.name for part in self._layout]
-        self._derived = [part for part in self._layout if part.sql]
+        self._layout = Layout(schema.partition_by if schema else ())
+        self._key = list(schema.key) if schema else []
 
     def exists(self) -> bool:
         self._folder.recover()
@@ -77,12 +71,12 @@ class Table:
         self._folder.recover()
         rows = self._scan() if where is None else self._scan().where(where)
         declared = self.schema.fields.names if self.schema else []
-        skipped = {*declared, *(part.name for part in self._derived)}
+        skipped = {*declared, *(part.name for part in self._layout.derived)}
         others = [name for name in rows.columns if name not in skipped]
         return pick(rows, declared + others)
 
     def read_partitions(self, ids: set[PartitionId]) -> DataFrame:
-        return self.read(in_partitions_sql(self._layout, ids))
+        return self.read(self._layout.among_sql(ids))
 
     def partitions_of(self, rows: DataFrame) -> set[PartitionId]:
         """The partitions that these rows belong in. Only their source columns are needed."""
@@ -101,7 +95,7 @@ class Table:
     def require_compatible(self, rows: DataFrame) -> None:
         """Refuse rows whose columns, types or layout the stored table cannot take."""
         stored = self.partition_columns()
-        if stored not in (None, self._partition_names):
+        if stored not in (None, self._layout.names):
             raise SchemaViolation(f"the table is partitioned by {stored}, which must be declared")
         require_same_types(rows, self.read(), bool(self.schema and self.schema.extensible))
 
@@ -125,7 +119,10 @@ class Table:
             raise AlreadyExists(f"the table at {self.path} already exists")
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, matching columns by name. The first append creates the table."""
+        """Add rows, matching columns by name. The first append creates the table.
+
+        Keys are compared within the new rows only; ``append_missing`` also looks at stored ones.
+        """
         self._append(self._conformed(rows))
 
     def append_missing(self, rows: DataFrame) -> None:
@@ -135,10 +132,11 @@ class Table:
         """
         rows = self._typed(rows)
         identity, partitions = self._key or rows.columns, None
-        if self._layout and self._is_placed_by(identity):
+        if self._layout and self._layout.follows_from(identity):
             partitions = self.partitions_of(rows)
         fresh = rows.dropDuplicates(identity)
         if self.exists():
+            self._catch_up()
             stored = self.read() if partitions is None else self.read_partitions(partitions)
             equals = "=" if self._key else "<=>"
             same = " AND ".join(f"new.{name} {equals} old.{name}" for name in map(quote, identity))
@@ -188,6 +186,7 @@ class Table:
         if not self.exists():
             self._add(incoming, partitions)
             return
+        self._catch_up()
         self.require_compatible(incoming)
         if partitions is not None:
             merged = combine(self.read_partitions(partitions), incoming)
@@ -211,23 +210,16 @@ class Table:
         with cached(rows):
             self._replace_partitions(incoming, partitions, at_risk=partitions)
 
-    @property
-    def _key(self) -> list[str]:
-        return list(self.schema.key) if self.schema else []
-
     def _keys_of(self, rows: DataFrame, more: DataFrame | None) -> DataFrame:
         keys = pick(self._typed(rows), self._key)
         return keys if more is None else keys.union(pick(self._typed(more), self._key))
 
-    def _is_placed_by(self, columns: Sequence[str]) -> bool:
-        return all(part.source in columns for part in self._layout)
-
     def _partitions_touched(
         self, rows: DataFrame, other_keys: DataFrame | None
     ) -> tuple[set[PartitionId], set[PartitionId]]:
         """The partitions to rewrite, and those among them that may end up without rows."""
         roles = self._partition_ids(rows).selectExpr("*", "'gains' AS role")
-        if not self._is_placed_by(self._key):
+        if not self._layout.follows_from(self._key):
             # A key may be moving between partitions, so look it up, reading key columns only.
             wanted = self._keys_of(rows, other_keys).selectExpr("*", "'loses' AS _role")
             stored = self._partition_ids(self.read(), *self._key).join(wanted, self._key, "left")
@@ -237,16 +229,12 @@ class Table:
         found = defaultdict(set)
         for values, role in roles.distinct().collect():
             found[role].add(tuple(values))
-        certain = found["gains"] if self._is_placed_by(self._key) else found["keeps"]
+        certain = found["gains"] if self._layout.follows_from(self._key) else found["keeps"]
         return found["gains"] | found["loses"], found["loses"] - certain
 
     def _partition_ids(self, rows: DataFrame, *others: str) -> DataFrame:
-        label = f"{partition_id_sql(self._layout)} AS _partition"
-        return self._with_derived(self._typed(rows)).selectExpr(label, *map(quote, others))
-
-    def _with_derived(self, rows: DataFrame) -> DataFrame:
-        derived = [f"{part.sql} AS {quote(part.name)}" for part in self._derived]
-        return rows.selectExpr("*", *derived) if derived else rows
+        label = f"{self._layout.id_sql} AS _partition"
+        return self._layout.with_derived(self._typed(rows)).selectExpr(label, *map(quote, others))
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return with_declared_types(rows, self.schema)
@@ -257,8 +245,8 @@ class Table:
         rows = conform(rows, self.schema, unique) if self.schema else rows
         if partitions is None:
             return rows
-        is_stray = f"NOT {in_partitions_sql(self._layout, partitions)}"
-        checked = guard(self._with_derived(rows), {"a row lies in another partition": is_stray})
+        is_stray = f"NOT {self._layout.among_sql(partitions)}"
+        checked = guard(self._layout.with_derived(rows), {"a row lies in another partition": is_stray})
         return pick(checked, rows.columns)
 
     def _scan(self) -> DataFrame:
@@ -267,14 +255,14 @@ class Table:
             if self.schema.extensible:
                 reader = reader.option("mergeSchema", True)
             else:
-                hidden = (f"{quote(part.name)} {part.data_type}" for part in self._derived)
+                hidden = (f"{quote(part.name)} {part.data_type}" for part in self._layout.derived)
                 reader = reader.schema(", ".join([self.schema.fields.toDDL(), *hidden]))
         return reader.load(self.path)
 
     def _writer(
         self, rows: DataFrame, partitions: set[PartitionId] | None = None
     ) -> DataFrameWriter:
-        names, rows = self._partition_names, self._with_derived(rows)
+        names, rows = self._layout.names, self._layout.with_derived(rows)
         if names and (partitions is None or len(partitions) > _FILES_PER_TASK):
             # Rebalancing gathers small partitions and splits large ones over many tasks, so files
             # come out evenly sized however skewed the partitions are.
@@ -306,7 +294,7 @@ class Table:
     ) -> None:
         writer = self._writer(rows, partitions).mode("overwrite")
         if self.lake_format == "delta":
-            scope = in_partitions_sql(self._layout, partitions)
+            scope = self._layout.among_sql(partitions)
             writer.options(replaceWhere=scope, mergeSchema=True).save(self.path)
         else:
             emptied = at_risk - self.partitions_of(rows) if at_risk else set()
@@ -314,9 +302,12 @@ class Table:
             # skips partitions that get no rows, so those are overwritten with an empty file.
             writer.option("partitionOverwriteMode", "dynamic").save(self.path)
             for values in emptied:
-                nothing = literal_rows(self.spark, [], rows.schema).drop(*self._partition_names)
-                nothing.write.parquet(f"{self.path}/{folder_of(self._layout, values)}", "overwrite")
+                nothing = literal_rows(self.spark, [], rows.schema).drop(*self._layout.names)
+                nothing.write.parquet(f"{self.path}/{self._layout.folder_of(values)}", "overwrite")
         self._written(rows)
 
+    def _catch_up(self) -> None:
+        """Called before a write that depends on seeing every stored row."""
+
     def _written(self, rows: DataFrame, replaced: bool = False) -> None:
         """Called after files were written; a table without a catalog entry has nothing to do."""

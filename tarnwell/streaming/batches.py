@@ -9,8 +9,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tarnwell.session import session_setting
+from tarnwell.session import session_setting, shuffle_width
 from tarnwell.sources.files import write_files
+from tarnwell.sources.scratch import cached
 
 
 @dataclass(frozen=True)
@@ -18,11 +19,13 @@ class StreamRun:
     """Where a stream saves its progress, and how it is paced.
 
     With an ``interval`` such as ``"5 minutes"`` the stream runs until it is stopped. Without one
-    it works off what has arrived and ends, and the next run resumes from there.
+    it works off what has arrived and ends, and the next run resumes from there. Spark fixes the
+    number of ``state_partitions`` at the first run; by default it is the session's shuffle width.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def child(self, name: str) -> StreamRun:
         """The settings for one of several queries that make up a job."""
@@ -37,8 +40,8 @@ class StreamRun:
     ) -> StreamingQuery:
         """Call ``handle`` with each micro-batch's new or updated rows, cached, and its number.
 
-        A stream runs in a copy of the session that has adaptive execution, and with it the
-        splitting of skewed joins, turned off. A global view takes each batch back to the original.
+        A stream runs in a copy of the session, which caches its own view of the tables and, if the
+        stream has state, lacks adaptive execution. A global view takes each batch to the original.
         """
         spark, view = stream.sparkSession, f"batch_{uuid.uuid4().hex}"
         shared_name = f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"
@@ -46,13 +49,17 @@ class StreamRun:
         def hand_over(batch: DataFrame, batch_id: int) -> None:
             batch.createOrReplaceGlobalTempView(view)
             try:
-                handle(spark.table(shared_name).persist(), batch_id)
+                with cached(spark.table(shared_name)) as rows:
+                    handle(rows, batch_id)
             finally:
-                # Dropping the view also releases its cache.
                 spark.catalog.dropGlobalTempView(view)
 
-        # A batch without data would only evict state, which the next batch does anyway.
-        with session_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        width = self.state_partitions or shuffle_width(spark)
+        with (
+            session_setting(spark, "spark.sql.shuffle.partitions", str(width)),
+            # A batch without data would only evict state, which the next batch does anyway.
+            session_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"),
+        ):
             return self._writer(stream).outputMode("update").foreachBatch(hand_over).start()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -13,26 +13,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarnwell.functions.sql import column
 from tarnwell.functions.times import time_literal
+from tarnwell.session import shuffle_width
 from tarnwell.sources.files import write_files
 from tarnwell.sources.folders import Folder
+from tarnwell.streaming.batches import StreamRun
 
-# Given one stream per feed, starts the job's query or queries.
+# Given the run's settings and one stream per feed, starts the job's query or queries.
 Start = Callable[..., StreamingQuery | Sequence[StreamingQuery]]
 
+_ROWS_PER_STATE_PARTITION = 100_000
+_FEWEST_STATE_PARTITIONS = 4
+
 
 class Feed:
     """A table that is delivered to a watched folder in batches, in order of arrival."""
 
     def __init__(self, rows: DataFrame, arrival_column: str, path: str):
+        self.spark = rows.sparkSession
         self._rows = rows
         self._arrival = column(arrival_column)
-        self._waiting = Folder(rows.sparkSession, f"{path}/waiting")
-        self._delivered = Folder(rows.sparkSession, f"{path}/delivered")
+        self._waiting = Folder(self.spark, f"{path}/waiting")
+        self._delivered = Folder(self.spark, f"{path}/delivered")
 
-    def prepare(self, batches: int) -> None:
+    def prepare(self, batches: int) -> int:
         """Write, in one pass, ranges of arrival dates with about equally many rows each.
 
-        Rows without an arrival time come first. A feed can be prepared only once.
+        Rows without an arrival time come first. A feed can be prepared only once. Returns how many
+        rows have an arrival time.
         """
         days = self._rows.groupBy(self._arrival.cast("date")).count().dropna().collect()
         days = sorted(days) or [(date.max, 0)]
@@ -43,6 +50,7 @@ class Feed:
         numbered = self._rows.withColumn("delivery", number)
         write_files(numbered, "parquet", self._waiting.path, "errorifexists", ["delivery"])
         self._delivered.mark("_prepared")
+        return passed[-1]
 
     def deliver(self, number: int) -> None:
         """Make all files of one batch appear in the watched folder at once."""
@@ -53,22 +61,24 @@ class Feed:
 
     def stream(self) -> DataFrame:
         """The watched folder, read with the table's schema."""
-        reader = self._rows.sparkSession.readStream.schema(self._rows.schema)
+        reader = self.spark.readStream.schema(self._rows.schema)
         return reader.parquet(self._delivered.path, recursiveFileLookup=True)
 
 
-def replay(feeds: Sequence[Feed], start: Start, batches: int = 3) -> None:
+def replay(feeds: Sequence[Feed], start: Start, checkpoint: str, batches: int = 3) -> None:
     """Deliver the feeds batch by batch, and let the job catch up after each delivery.
 
     The job ends once it has caught up and is then started afresh, so every batch but the first
     relies on nothing except the progress that the stream saved.
     """
-    for feed in feeds:
-        feed.prepare(batches)
+    rows = sum(feed.prepare(batches) for feed in feeds)
+    # Every state partition writes files for every batch, so a short history should have few.
+    needed = max(_FEWEST_STATE_PARTITIONS, rows // _ROWS_PER_STATE_PARTITION)
+    run = StreamRun(checkpoint, state_partitions=min(needed, shuffle_width(feeds[0].spark)))
     for number in range(batches):
         for feed in feeds:
             feed.deliver(number)
-        started = start(*(feed.stream() for feed in feeds))
+        started = start(run, *(feed.stream() for feed in feeds))
         queries = started if isinstance(started, Sequence) else [started]
         try:
             for query in queries:

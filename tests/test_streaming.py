@@ -179,12 +179,12 @@ def test_late_rows_on_either_side_still_make_a_target(lake, play):
 
 @pytest.mark.parametrize("events", [some_events(3), [("a", None, 1)]])
 def test_a_feed_delivers_every_row_once_in_order(frame, tmp_path, events):
-    run, delivered = StreamRun(str(tmp_path / "progress")), []
+    feed, delivered = Feed(frame(events, EVENTS), "event_time", str(tmp_path / "feed")), []
 
-    def start(stream):
+    def start(run, stream):
         return run.for_each_batch(stream, lambda batch, _: delivered.append(batch.collect()))
 
-    replay([Feed(frame(events, EVENTS), "event_time", str(tmp_path / "feed"))], start, batches=4)
+    replay([feed], start, str(tmp_path / "progress"), batches=4)
     assert_rows(sum(delivered, []), events)
     times = sum((sorted(row.event_time for row in rows if row.event_time) for rows in delivered), [])
     assert len(delivered) == 4 and times == sorted(times)

@@ -178,6 +178,18 @@ def test_a_partitioned_table_is_not_written_to_in_another_layout(spark, lake, fr
     assert_rows(undeclared.read(), STORED)
 
 
+def test_rows_written_just_before_a_stop_are_not_appended_again(lake, frame, monkeypatch):
+    schema = TableSchema(COLUMNS, ["k"], [by_column("k")])
+    table = lake.table("silver.things", schema)
+    table.append(frame(STORED[:1], COLUMNS))
+    monkeypatch.setattr(table, "_written", lambda rows: None)
+    table.append_missing(frame(STORED, COLUMNS))
+
+    restarted = lake.table("silver.things", schema)
+    restarted.append_missing(frame(STORED, COLUMNS))
+    assert_rows(restarted.read(), STORED)
+
+
 def test_a_replacement_that_dies_between_its_renames_is_rolled_back(lake, frame, monkeypatch):
     table, move = lake.table("silver.things"), Folder.move_to
     table.append(frame(STORED, COLUMNS))
