@@ -127,6 +127,22 @@ def parse_requests(
     return extracts, refusals
 
 
+def preview_requests(requests: DataFrame, history: DataFrame, entity: Entity) -> DataFrame:
+    """Per request, the ``matches`` that it would export or its ``refusal``, from one pass."""
+    extracts, refusals = parse_requests(requests, history, entity)
+    selected = F.array(*(F.when(extract.selects, name) for name, extract in extracts.items()))
+    hits = exportable_rows(history, entity).select(
+        F.explode(selected.cast("array<string>")).alias("export_name"), F.lit(1).alias("matches")
+    )
+    verdicts = [(name, 0, None) for name in extracts] + [(name, None, why) for name, why in refusals.items()]
+    return (
+        literal_rows(history.sparkSession, verdicts, "export_name string, matches int, refusal string")
+        .unionByName(hits.dropna(), allowMissingColumns=True)
+        .groupBy("export_name")
+        .agg(F.sum("matches").alias("matches"), F.max("refusal").alias("refusal"))
+    )
+
+
 def export_requests(requests: DataFrame, history: DataFrame, entity: Entity, path: str) -> DataFrame:
     """Write each valid request to its own folder, and list the others in ``<path>/refused``.
 

@@ -22,7 +22,7 @@ typed AS (
         f[6] AS note
     FROM split
 ),
-judged AS (
+classified AS (
     SELECT
         *,
         CASE
@@ -36,4 +36,4 @@ judged AS (
         END AS reason
     FROM typed
 )
-SELECT file_name, line, reason FROM judged WHERE reason IS NOT NULL
+SELECT file_name, line, reason FROM classified WHERE reason IS NOT NULL

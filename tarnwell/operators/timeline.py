@@ -48,7 +48,8 @@ def fold_events(
         hot: the keys to spread, if the caller has a cheaper way to find them than sampling both
             inputs.
 
-    Events with a null key or time are ignored, and probes with one find nothing.
+    Events with a null key or time are ignored, and probes with one find nothing. Probes with the
+    same key and time meet in one task, so reduce them first if there can be very many.
     """
     slots = {f"_fold_{index}": fold for index, fold in enumerate(folds.values())}
     asked = probes.withColumns({"_time": probe_time.cast("timestamp_ntz"), "_probe": F.lit(True)})

@@ -31,8 +31,8 @@ from tarnwell.functions.times import (
 from tarnwell.operators.fill import fill_features
 from tarnwell.session import shuffle_width
 
-# How the daily results of an aggregate add up to the result over many days.
-_MERGED_BY = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
+# The aggregates whose value over many days follows from a summary of each day.
+_ROLLED_UP = ("count", "sum", "avg", "min", "max")
 
 
 def with_as_of(events: DataFrame, entity: Entity, time_column: str, as_of: Instant) -> DataFrame:
@@ -132,12 +132,12 @@ def calendar_features(
 ) -> DataFrame:
     """The snapshots at every time of a calendar, from a single scan of the events.
 
-    Counts, sums and extremes are first reduced to one row per entity and day. Those rows are
+    Counts, sums, means and extremes are first reduced to one row per entity and day. Those rows are
     copied to their as-of times after the last shuffle, so the copies never leave their task.
     """
     widest = max(parse_windows(windows))
     aggregates = [output.feature.aggregate for output in windowed_columns(features, windows)]
-    if all(aggregate.function in _MERGED_BY for aggregate in aggregates):
+    if all(aggregate.function in _ROLLED_UP for aggregate in aggregates):
         reachable = _within_reach(events, entity, time_column, calendar, widest)
         events, features = _daily_rollup(reachable, entity, time_column, features)
     flagged = with_calendar_windows(events, entity, time_column, calendar, windows)
@@ -215,12 +215,25 @@ def _daily_rollup(
     partials, restated = [], []
     for index, feature in enumerate(features):
         daily, slot = feature.aggregate, f"_daily_{index}"
-        finish = daily.finished("coalesce({}, 0)") if daily.function == "count" else daily.finish
-        merge = Aggregate(_MERGED_BY[daily.function], slot, finish=finish)
-        partials.append(F.expr(daily.call()).alias(slot))
+        if daily.function == "avg":
+            parts = {f"{slot}_{part}": replace(daily, function=part) for part in ("sum", "count")}
+            merge = _MeanOfDays("avg", slot, finish=daily.finish)
+        elif daily.function == "count":
+            parts, merge = {slot: daily}, Aggregate("sum", slot, finish=daily.finished("nvl({}, 0)"))
+        else:
+            parts, merge = {slot: daily}, Aggregate(daily.function, slot, finish=daily.finish)
+        partials += [F.expr(part.call()).alias(name) for name, part in parts.items()]
         restated.append(replace(feature, aggregate=merge))
     midnight = column(time_column).cast("date").cast("timestamp_ntz")
     days = events.groupBy(entity.id_column, midnight.alias("_day")).agg(*partials)
     # A stated width keeps adaptive execution from merging tasks whose rows are about to multiply.
     days = days.repartition(shuffle_width(events.sparkSession), entity.id_column)
     return days.withColumnRenamed("_day", time_column), restated
+
+
+class _MeanOfDays(Aggregate):
+    """A mean over events, from the daily ``<value>_sum`` and ``<value>_count``."""
+
+    def call(self, condition: str = "true") -> str:
+        total, count = (Aggregate("sum", f"{self.value}_{part}").call(condition) for part in ("sum", "count"))
+        return f"try_divide({total}, {count})"

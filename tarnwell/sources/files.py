@@ -9,7 +9,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from typing import Any
-from urllib.parse import unquote, urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -96,7 +95,7 @@ def write_files(
     )
     folder = Folder(rows.sparkSession, path)
     try:
-        if mode == "overwrite" and _reads_from(rows, folder):
+        if mode == "overwrite" and folder.exists() and _reads_from(rows, folder):
             # A plain overwrite would delete the input before reading it.
             folder.replace(writer.save)
         else:
@@ -108,5 +107,15 @@ def write_files(
 
 
 def _reads_from(rows: DataFrame, folder: Folder) -> bool:
-    prefix = urlsplit(folder.qualified_path).path + "/"
-    return any(unquote(urlsplit(file).path).startswith(prefix) for file in rows.inputFiles())
+    """Whether the rows come from files in the folder.
+
+    ``inputFiles`` would list every file of a large source, and none of one that is cached.
+    """
+    target = folder.qualified_path + "/"
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation" and "location" in dir(leaf.relation()):
+            roots = leaf.relation().location().rootPaths().mkString("", "/\n", "/").splitlines()
+            if any(root.startswith(target) or target.startswith(root) for root in roots):
+                return True
+    return False

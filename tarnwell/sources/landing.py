@@ -57,7 +57,7 @@ def parse_csv_lines(lines: DataFrame, schema: TableSchema) -> DataFrame:
     texts = {name: F.nullif(F.col("_parsed")[name], F.lit("")) for name in names}
     values = [strict_cast(texts[field.name], field.dataType) for field in schema.fields]
     fits = [text.isNull() | F.col("record")[name].isNotNull() for name, text in texts.items()]
-    return _judge(split, schema, values, fits, "field_count", has_csv_fields(line, len(names)))
+    return _classify(split, schema, values, fits, "field_count", has_csv_fields(line, len(names)))
 
 
 def parse_json_lines(lines: DataFrame, schema: TableSchema) -> DataFrame:
@@ -71,7 +71,7 @@ def parse_json_lines(lines: DataFrame, schema: TableSchema) -> DataFrame:
     split = documents.withColumns({slot: json_field(document, f.name) for slot, f in slots.items()})
     values = [json_value(F.col(slot), field.dataType) for slot, field in slots.items()]
     fits = [json_fits(F.col(slot), f.dataType, F.col("record")[f.name]) for slot, f in slots.items()]
-    return _judge(split, schema, values, fits, "not_an_object", document.isNotNull())
+    return _classify(split, schema, values, fits, "not_an_object", document.isNotNull())
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def count_json_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def _judge(
+def _classify(
     lines: DataFrame,
     schema: TableSchema,
     values: Iterable[Column],

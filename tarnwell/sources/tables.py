@@ -8,7 +8,7 @@ across partitions, so a table has one writer at a time and every keyed write is
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -150,6 +150,16 @@ class Table:
         else:
             self._add(self._conformed(rows))
 
+    def drop_columns(self, names: Collection[str]) -> None:
+        """Rewrite every file without those of these undeclared columns that exist. No row moves."""
+        if self.schema and set(names) & set(self.schema.fields.names):
+            raise InvalidSetting("a table's declared columns, its key among them, cannot be dropped")
+        self._catch_up()
+        stored = self.read()
+        kept = [name for name in stored.columns if name not in names]
+        if kept != stored.columns:
+            self._replace_all(pick(stored, kept), gather=False)
+
     def upsert(
         self, rows: DataFrame, *, delete: DataFrame | None = None, unique: bool = False
     ) -> None:
@@ -259,11 +269,9 @@ class Table:
                 reader = reader.schema(", ".join([self.schema.fields.toDDL(), *hidden]))
         return reader.load(self.path)
 
-    def _writer(
-        self, rows: DataFrame, partitions: set[PartitionId] | None = None
-    ) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, gather: bool) -> DataFrameWriter:
         names, rows = self._layout.names, self._layout.with_derived(rows)
-        if names and (partitions is None or len(partitions) > _FILES_PER_TASK):
+        if names and gather:
             # Rebalancing gathers small partitions and splits large ones over many tasks, so files
             # come out evenly sized however skewed the partitions are.
             rows = rows.hint("rebalance", *map(quote, names))
@@ -277,22 +285,23 @@ class Table:
 
     @reporting_violations()
     def _add(self, rows: DataFrame, partitions: set[PartitionId] | None = None) -> None:
-        self._writer(rows, partitions).mode("append").option("mergeSchema", True).save(self.path)
+        self._writer(rows, _are_many(partitions)).mode("append").option("mergeSchema", True).save(self.path)
         self._written(rows)
 
     @reporting_violations()
-    def _replace_all(self, rows: DataFrame) -> None:
+    def _replace_all(self, rows: DataFrame, gather: bool = True) -> None:
+        writer = self._writer(rows, gather)
         if self.lake_format == "delta":
-            self._writer(rows).mode("overwrite").option("overwriteSchema", True).save(self.path)
+            writer.mode("overwrite").option("overwriteSchema", True).save(self.path)
         else:
-            self._folder.replace(self._writer(rows).save)
+            self._folder.replace(writer.save)
         self._written(rows, replaced=True)
 
     @reporting_violations()
     def _replace_partitions(
         self, rows: DataFrame, partitions: set[PartitionId], at_risk: set[PartitionId]
     ) -> None:
-        writer = self._writer(rows, partitions).mode("overwrite")
+        writer = self._writer(rows, _are_many(partitions)).mode("overwrite")
         if self.lake_format == "delta":
             scope = self._layout.among_sql(partitions)
             writer.options(replaceWhere=scope, mergeSchema=True).save(self.path)
@@ -311,3 +320,7 @@ class Table:
 
     def _written(self, rows: DataFrame, replaced: bool = False) -> None:
         """Called after files were written; a table without a catalog entry has nothing to do."""
+
+
+def _are_many(partitions: set[PartitionId] | None) -> bool:
+    return partitions is None or len(partitions) > _FILES_PER_TASK

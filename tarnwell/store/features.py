@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnwell.definitions import Entity, Feature, expand
-from tarnwell.errors import InvalidSetting
 from tarnwell.functions.times import (
     DEFAULT_WINDOWS,
     Instant,
@@ -140,14 +139,9 @@ class FeatureStore:
         """
         if not names:
             return
-        if set(names) & set(self.entity.key):
-            raise InvalidSetting("the key columns of a store cannot be deleted")
         logger.warning("Deleting features of %s: %s", self.entity.name, ", ".join(names))
         if self.table.exists():
-            stored = self.read()
-            present = [name for name in stored.columns if name in names]
-            if present:
-                self.table.overwrite(stored.drop(*present))
+            self.table.drop_columns(names)
         self.catalog.remove(self.entity, names)
 
     def _period(self, moment: Instant) -> str:

@@ -4,13 +4,13 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tarnwell import Feature
+from tarnwell import Aggregate, Calendar, Feature
 from tarnwell.jobs.features import estimates
 from tarnwell.jobs.monitoring.health import approx_feature_deciles
-from tarnwell.operators.sketches import approx_distinct
+from tarnwell.operators.sketches import approx_distinct, daily_sketches, rolling_distinct
 from tarnwell.operators.windows import snapshot_features
-from tests.comparison import connect
-from tests.samples import PERSON
+from tests.comparison import assert_rows, connect
+from tests.samples import EVENTS, PERSON, brute_force_snapshots, some_events
 
 MERCHANT_WINDOWS = """
     SELECT merchant_id, days, count(*), count(DISTINCT account_id),
@@ -91,3 +91,11 @@ def test_a_full_sketch_is_accurate_and_ignores_repeats_and_partitioning(spark):
         for rows in (events.coalesce(1), events.union(events).repartition(7))
     )
     assert once == repeated == pytest.approx(300_000, rel=0.03)
+
+
+def test_rolling_estimates_are_exact_while_small_and_zero_for_empty_windows(frame):
+    events, calendar = some_events(1), Calendar.between("2021-11-15", "2021-11-30")
+    sketches = daily_sketches(frame(events, EVENTS), PERSON, "event_time", "amount")
+    valued, exact = [event for event in events if event[2] is not None], Aggregate("count_distinct", "amount")
+    result = rolling_distinct(sketches, PERSON, calendar, "n_{time_window}", ["1d", "7d"])
+    assert_rows(result, brute_force_snapshots(valued, calendar.times, [exact], [1, 7]))

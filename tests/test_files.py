@@ -8,6 +8,7 @@ from tarnwell import read_files, write_files
 from tarnwell.errors import AlreadyExists, InvalidSetting
 from tarnwell.session import session_setting
 from tarnwell.sources.files import FILE_FORMATS
+from tarnwell.sources.scratch import cached
 from tests.comparison import assert_rows, at, files_in
 
 # Made up for the test: texts that CSV readers tend to damage.
@@ -66,7 +67,8 @@ def test_overwrite_removes_stale_subfolders_whatever_the_session_says(spark, fra
 def test_a_folder_can_be_overwritten_from_itself(spark, frame, tmp_path):
     path = str(tmp_path / "with space")
     write_files(frame([(1,), (2,)], "n int"), "parquet", path, "append")
-    write_files(read_files(spark, "parquet", path).where("n > 1"), "parquet", path, "overwrite")
+    with cached(read_files(spark, "parquet", path).where("n > 1")) as own_rows:
+        write_files(own_rows, "parquet", path, "overwrite")
     assert_rows(read_files(spark, "parquet", path), [(2,)])
 
 

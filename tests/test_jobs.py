@@ -6,7 +6,7 @@ import json
 import pytest
 
 from tarnwell.jobs import all_jobs, expected_sql
-from tests.comparison import assert_matches_sql, connect
+from tests.comparison import assert_matches_sql, assert_rows, connect
 
 JOBS = all_jobs()
 
@@ -31,3 +31,12 @@ def test_audiences_are_the_consenting_accounts_of_the_configured_extracts(spark,
         for member in json.loads(request.body)["members"]
     ]
     assert sent and sorted(sent) == sorted(hashed)
+
+
+def test_the_preview_counts_what_the_export_writes(spark, data_dir):
+    bank, exported = connect(data_dir(0.01)), expected_sql(JOBS["export_configured"])
+    written = f"SELECT export_name, count(DISTINCT account_id) FROM ({exported})"
+    preview = JOBS["export_preview"](spark, data_dir(0.01)).collect()
+    assert_rows([row[:2] for row in preview if row.matches], bank.sql(f"{written} GROUP BY 1").fetchall())
+    assert_rows([row[:1] for row in preview], bank.sql("SELECT export_name FROM export_requests").fetchall())
+    assert all((row.matches is None) == bool(row.refusal) for row in preview)

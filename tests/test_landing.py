@@ -81,6 +81,7 @@ def test_json_fields_are_discovered_exactly(frame):
 def test_landed_lines_come_back_unchanged(frame, tmp_path):
     lines = [("a b/c=1%.csv", " x\r "), ("007", ""), ("007", "é"), ("007", "é")]
     assert_rows(land_lines(frame(lines, LINES), str(tmp_path / "landing")), lines)
+    assert_rows(land_lines(frame([], LINES), str(tmp_path / "landing")), [])
 
 
 def test_delivered_files_load_once_however_often_they_are_read(spark, lake, tmp_path):

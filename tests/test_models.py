@@ -1,4 +1,4 @@
-"""Learned features, judged on what happened after the as-of time."""
+"""Learned features, scored on what happened after the as-of time."""
 
 import numpy as np
 import pytest
