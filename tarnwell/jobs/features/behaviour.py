@@ -110,7 +110,7 @@ def linked_account_groups(
     accounts = dataset(spark, data_dir, "accounts").select("account_id")
     visits = with_as_of(dataset(spark, data_dir, "web_visits"), ACCOUNT, "event_time", as_of)
     devices = visits.where("visitor_id != ''").select("account_id", "visitor_id").distinct()
-    links = devices.join(accounts, "account_id", "left_semi")
+    links = spread_join(devices, accounts, find_hot_keys("account_id", visits))
     groups = linked_groups(links, "account_id", "visitor_id")
 
     counted = Feature("visits_{time_window}", aggregate=Aggregate("count_distinct", "visit_id"))

@@ -15,7 +15,7 @@ from tarnwell.definitions import Entity, Feature
 from tarnwell.functions.sql import quote
 from tarnwell.functions.times import DEFAULT_WINDOWS, Windows, parse_windows
 from tarnwell.functions.values import magnitude_band
-from tarnwell.operators.skew import HotKeys, find_hot_keys
+from tarnwell.operators.skew import HotKeys, find_hot_keys, spread_join
 
 
 def cumulative_counts(
@@ -64,14 +64,17 @@ def with_share_below(
     """Add the share of comparable rows whose value is strictly smaller, in ``[0, 1)``.
 
     ``populations`` maps each new column to the columns in which comparable rows agree. Rows with a
-    null there or in the value are not ranked and get null.
+    null value are not ranked and get null.
     """
     ranked, known = rows, rows.where(F.col(value).isNotNull())
     for name, group in populations.items():
         histogram = known.groupBy(*group, value).agg(F.count("*").alias("_n"))
         counted = cumulative_counts(histogram, group, value, ["_n"])
-        shares = counted.select(*group, value, F.expr("_n_below / _n_total").alias(name))
-        ranked = ranked.join(shares, [*group, value], "left")
+        # Many rows may be tied on one value, such as a spend of zero.
+        tie = F.struct(*group, value).alias("_tie")
+        shares = counted.select(tie, F.expr("_n_below / _n_total").alias(name))
+        common = find_hot_keys("_tie", rows.select(tie))
+        ranked = spread_join(ranked.select("*", tie), shares, common, "left").drop("_tie")
     return ranked.select(*map(quote, [*rows.columns, *populations]))
 
 

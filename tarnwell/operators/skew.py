@@ -18,6 +18,9 @@ DEFAULT_HOT_KEY_ROWS = 10_000
 # A key outside the heaviest 2,000 cannot hold more than one 2,000th of the rows.
 _MOST_HOT_KEYS = 2_000
 _SAMPLED_ROWS_AT_THRESHOLD = 100
+# Salts are hashed to partitions, so it takes several each for their collisions to even out.
+_SALTS_PER_PARTITION = 16
+_MOST_SALTS = 4_096
 _MOST_BROADCAST_KEYS = 1_000_000
 
 
@@ -75,7 +78,7 @@ def spread_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "in
     """
     if not hot:
         return rows.join(lookup, hot.column, how)
-    salts = shuffle_width(rows.sparkSession)
+    salts = min(_SALTS_PER_PARTITION * shuffle_width(rows.sparkSession), _MOST_SALTS)
     salted = rows.withColumn("_salt", hot.slice(F.expr(f"pmod(xxhash64(*), {salts})")))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.slice(F.lit(salts - 1)))))
     return salted.join(copied, [hot.column, "_salt"], how).drop("_salt")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tarnwell import Calendar, FeatureStore, TableSchema
 from tarnwell.jobs import all_jobs
 from tarnwell.jobs.bank import ACCOUNT, AS_OF, PAYMENTS, SPEND, current_payments, dataset
-from tarnwell.operators.skew import find_hot_keys
+from tarnwell.operators.ranks import cumulative_counts
+from tarnwell.operators.skew import find_hot_keys, spread_join
+from tarnwell.operators.timeline import Fold, fold_events, with_next_time
 from tarnwell.operators.windows import calendar_features, snapshot_features
 from tarnwell.session import session_setting
 from tarnwell.sources.schema import conform
@@ -56,6 +58,39 @@ def test_only_keys_with_very_many_rows_are_hot(spark):
     assert find_hot_keys("k", rows).values == (-1,)
 
 
+@pytest.fixture
+def lopsided(spark):
+    """Rows of which one key holds a third, with nothing to rescue a plan that ignores that."""
+    with (
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        yield spark.range(90_000).selectExpr(
+            "if(id % 3 = 0, -1, id div 30) AS k",
+            "TIMESTAMP_NTZ '2021-01-01' + id * INTERVAL 1 MINUTE AS t",
+            "id AS value",
+            "1L AS n",
+        )
+
+
+def largest_task_share(rows):
+    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).agg(F.count(rows.columns[-1])).collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_no_task_receives_a_hot_key_whole(lopsided):
+    hot, moment = find_hot_keys("k", lopsided), F.col("t")
+    totals = lopsided.groupBy("k").agg(F.sum("n").alias("total"))
+    assert largest_task_share(lopsided.join(totals, "k")) > 1 / 3
+    results = [
+        spread_join(lopsided, totals, hot),
+        fold_events(lopsided, lopsided, "k", moment, moment, {"earlier": Fold(F.sum, F.col("n"))}),
+        with_next_time(lopsided, "t", "next", hot),
+        cumulative_counts(lopsided, ["k"], "value", ["n"], hot),
+    ]
+    assert max([largest_task_share(result) for result in results]) < 0.16
+
+
 @pytest.mark.parametrize(
     "name",
     [
