@@ -14,13 +14,12 @@ from importlib import import_module, resources
 
 
 def all_jobs() -> dict[str, Callable]:
-    """Every job by name: the public functions of the modules in this package's subpackages."""
+    """Every job by name: the public functions that need only a session and a data folder."""
     found = {}
     for module in pkgutil.walk_packages(__path__, f"{__name__}."):
-        if module.name.rpartition(".")[0] != __name__:
-            for name, job in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                if job.__module__ == module.name and not name.startswith("_"):
-                    found[name] = job
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            if not name.startswith("_") and inspect.getfullargspec(function).args == ["spark", "data_dir"]:
+                found[name] = function
     return dict(sorted(found.items()))
 
 

@@ -90,10 +90,11 @@ def next_product_model(
     model = train_classifier(examples, features, "choice", len(products))
     save_model(model, lake, "next_product")
 
-    store = adopted_store(lake, data_dir)
+    store = FeatureStore(lake, ACCOUNT)
+    current = history.where(F.col("timestamp") == time_literal(as_of))
     best = F.array_max("probabilities")
     product = F.element_at(choices, F.array_position("probabilities", best).cast("int"))
-    predictions = with_probabilities(model, store.at(as_of)).select(
+    predictions = with_probabilities(model, current).select(
         *ACCOUNT.key, product.alias("product"), best.alias("probability")
     )
     store.publish(predictions, NEXT_PRODUCT, times=[as_of])

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tarnwell.errors import AlreadyExists, InvalidSetting
-from tarnwell.functions.sql import pick
+from tarnwell.functions.sql import pick, quote
 from tarnwell.session import session_setting
 from tarnwell.sources.folders import Folder
+from tarnwell.sources.schema import guard, reporting_violations
 
 FILE_FORMATS = ("csv", "json", "parquet")
 WRITE_MODES = ("append", "overwrite", "ignore", "errorifexists")
@@ -36,7 +37,7 @@ _WRITE_OPTIONS = {"csv": _CSV_DIALECT | _MICROSECONDS, "json": _MICROSECONDS, "p
 _READ_OPTIONS = {
     # Null is written as nothing and empty text as "". The reader only tells them apart if its
     # null marker is some other text, so it gets one that no file contains.
-    "csv": _CSV_DIALECT | {"multiLine": True, "nullValue": uuid.uuid4().hex},
+    "csv": _CSV_DIALECT | {"multiLine": True, "enforceSchema": False, "nullValue": uuid.uuid4().hex},
     "json": {},
     "parquet": {"mergeSchema": True},
 }
@@ -57,8 +58,8 @@ def read_files(
     """Scan a file or folder.
 
     Without a schema, names and types are inferred from all files, and times without a zone become
-    ``timestamp_ntz``. A CSV file is read by one task because a record may span lines; pass
-    ``multiLine=False`` to split large files whose records do not.
+    ``timestamp_ntz``. With one, CSV headers must agree with it. A CSV file is read by one task
+    because a record may span lines; pass ``multiLine=False`` to split files whose records do not.
     """
     require_choice("the file format", file_format, FILE_FORMATS)
     reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format]).options(**options)
@@ -71,6 +72,7 @@ def read_files(
     return pick(reader.schema(fields).load(path), fields.names)
 
 
+@reporting_violations()
 def write_files(
     rows: DataFrame,
     file_format: str,
@@ -86,6 +88,10 @@ def write_files(
     """
     require_choice("the file format", file_format, FILE_FORMATS)
     require_choice("the write mode", mode, WRITE_MODES)
+    if file_format == "csv" and "nullValue" not in options:
+        first, *others = (name for name in rows.columns if name not in partition_by)
+        if not others:
+            rows = guard(rows, {"a lone null would be an empty line": f"{quote(first)} IS NULL"})
     writer = (
         rows.write.format(file_format)
         .mode(mode)

@@ -119,7 +119,7 @@ def reporting_violations() -> Iterator[None]:
     except (PySparkException, Py4JJavaError) as error:
         failed = _FAILED_CHECK.search(str(error))
         if failed and "USER_RAISED_EXCEPTION" in str(error):
-            raise SchemaViolation(f"rows do not fit the declared schema: {failed[1]}") from None
+            raise SchemaViolation(f"rows were refused: {failed[1]}") from None
         raise
 
 

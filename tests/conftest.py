@@ -9,6 +9,7 @@ import pytest
 from tarnwell import Lake, build_session
 from tarnwell.operators.skew import HOT_KEY_ROWS_SETTING
 from tarnwell.session import session_setting
+from tarnwell.sources.database import ENVIRONMENT_VARIABLES
 from tarnwell.sources.literals import literal_rows
 
 
@@ -25,6 +26,12 @@ def spark():
     return session
 
 
+@pytest.fixture(autouse=True)
+def no_real_database(monkeypatch):
+    for variable in ENVIRONMENT_VARIABLES:
+        monkeypatch.delenv(variable, raising=False)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder of the bank's datasets at a scale factor."""

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tarnwell import read_files, write_files
-from tarnwell.errors import AlreadyExists, InvalidSetting
+from tarnwell.errors import AlreadyExists, InvalidSetting, SchemaViolation
 from tarnwell.session import session_setting
 from tarnwell.sources.files import FILE_FORMATS
 from tarnwell.sources.scratch import cached
@@ -31,6 +31,17 @@ def test_a_round_trip_loses_nothing(spark, frame, tmp_path, file_format):
     assert_rows(read_files(spark, file_format, str(tmp_path / "out"), schema), rows)
 
 
+def test_csv_columns_in_another_order_are_not_mixed_up(spark, frame, tmp_path):
+    write_files(frame([(1, 2)], "b int, a int"), "csv", str(tmp_path / "out"), "append")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_files(spark, "csv", str(tmp_path / "out"), "a int, b int").collect()
+
+
+def test_a_lone_csv_column_cannot_lose_its_nulls_unnoticed(frame, tmp_path):
+    with pytest.raises(SchemaViolation, match="empty line"):
+        write_files(frame([(1,), (None,)], "n int"), "csv", str(tmp_path / "out"), "append")
+
+
 def test_json_keeps_nested_nulls_apart(spark, frame, tmp_path):
     schema = "s struct<k: string>, tags array<string>"
     rows = [(None, None), ((None,), []), (("",), [None, "a", "a"])]
