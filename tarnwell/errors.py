@@ -15,6 +15,10 @@ class AlreadyExists(TarnwellError):
     """A write that must not touch existing data found some."""
 
 
+class NotFound(TarnwellError):
+    """A table that was to be read has not been written yet."""
+
+
 class SchemaViolation(TarnwellError):
     """Rows do not fit the table that they were meant for; nothing was written."""
 

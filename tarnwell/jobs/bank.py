@@ -115,9 +115,9 @@ def payment_stages(payments: DataFrame) -> Stages:
     return {"payments": [FeatureGroup.windowed(payments, "event_time", [PAYMENTS, SPEND])]}
 
 
-def adopted_store(lake: Lake, data_dir: str) -> FeatureStore:
+def adopted_store(lake: Lake, data_dir: str, grain: str = "month") -> FeatureStore:
     """The account store, started from other teams' monthly snapshots if the lake has none."""
-    store = FeatureStore(lake, ACCOUNT, grain="month")
+    store = FeatureStore(lake, ACCOUNT, grain)
     store.table.write(dataset(lake.spark, data_dir, "stored_features"), "ignore")
     return store
 

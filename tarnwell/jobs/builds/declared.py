@@ -25,7 +25,11 @@ def declared_feature_build(
     as_of: str = AS_OF,
     windows: Windows = DEFAULT_WINDOWS,
 ) -> DataFrame:
-    """Build an entity's declared features into one wide store, and list them by template."""
+    """Build an entity's declared features into one wide store, and list them by template.
+
+    Authors add a feature by adding a row to ``feature_specs``; rows that cannot be computed from card
+    payments are skipped. Returns one row per id and template with a value for each window.
+    """
     store = FeatureStore(lake or Lake.sandbox(spark), entity)
     return _build(store, data_dir, Snapshot(as_of), windows).drop(entity.time_column)
 
@@ -41,7 +45,11 @@ def declared_target_build(
     shift: str = TARGET_SHIFT,
     windows: Windows = DEFAULT_WINDOWS,
 ) -> DataFrame:
-    """Build the declared account features as they stood before each event of one target."""
+    """Build the declared account features as they stood before each event of one target.
+
+    The same declarations thus give the training table for a model that the snapshots will serve.
+    Returns one row per account, as-of time and template.
+    """
     store = FeatureStore(lake or Lake.sandbox(spark), ACCOUNT, grain="year")
     targets = dataset(spark, data_dir, "account_targets")
     return _build(store, data_dir, BeforeTargets(targets, date_from, date_to, shift, target_id), windows)

@@ -99,7 +99,12 @@ def snapshot_feature_job(
     as_of: str = AS_OF,
     windows: Windows = DEFAULT_WINDOWS,
 ) -> DataFrame:
-    """Store and register the number of payments and the spend in every trailing window."""
+    """Store and register the number of payments and the spend in every trailing window.
+
+    This is the standard feature job. Every row counts, repeats and declines included; a null amount is
+    counted but adds nothing. Returns the store, with one row for each entity that has a payment in the
+    widest window.
+    """
     store = FeatureStore(lake or Lake.sandbox(spark), entity)
     payments = dataset(spark, data_dir, "card_payments")
     group = FeatureGroup.windowed(payments, time_column, [PAYMENTS, SPEND])
@@ -110,7 +115,11 @@ def snapshot_feature_job(
 def staged_build(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None, as_of: str = AS_OF
 ) -> DataFrame:
-    """Build spend and visits, then ratios from their stored values, then publish the catalog."""
+    """Build spend and visits, then ratios from their stored values, then publish the catalog.
+
+    The first stage has a row for each account seen in either source, with 0 where it is missing from
+    one. A ratio is null when its divisor is 0. Returns the store.
+    """
 
     def ratios(run: Run) -> DataFrame:
         return run.stored().selectExpr(
@@ -140,7 +149,11 @@ def visitor_features(
     as_of: str = AS_OF,
     windows: Windows = DEFAULT_WINDOWS,
 ) -> DataFrame:
-    """Build the visitors' own store from nested web events, counting each visit once."""
+    """Build the visitors' own store from nested web events, counting each visit once.
+
+    Visitors are a second entity, whose text ids are compared exactly: case matters and empty text is an
+    id. Returns visits, distinct pages, visits about loans and visits from phones per window.
+    """
     visits = dataset(spark, data_dir, "web_visits")
     once = visits.select("visit_id", "visitor_id", "event_time", "url", "device", "tags").distinct()
     store = FeatureStore(lake or Lake.sandbox(spark), VISITOR)
@@ -157,7 +170,12 @@ def merchant_exposure_features(
     as_of: str = AS_OF,
     window: str = "90d",
 ) -> DataFrame:
-    """Store features of merchants, then describe each account by the merchants that it pays."""
+    """Store features of merchants, then describe each account by the merchants that it pays.
+
+    A merchant's decline rate and number of payers hint at how risky it is. Returns one row per account
+    with the number of its merchants, their mean decline rate and the payers of the smallest. Each
+    merchant weighs the same, however often it was paid.
+    """
     lake, span = lake or Lake.sandbox(spark), parse_window(window)
     payments = dataset(spark, data_dir, "card_payments")
     merchants = FeatureStore(lake, MERCHANT)

@@ -43,7 +43,11 @@ SESSION_FEATURES = [
 
 
 def recency_features(spark: SparkSession, data_dir: str, *, as_of: str = AS_OF) -> DataFrame:
-    """Every account's last payment, active days, longest pause and tenure, over all history."""
+    """Every account's last payment, active days, longest pause and tenure, over all history.
+
+    These show dormancy that a 90-day window cannot. Gaps are counted between calendar dates with a
+    payment. An account without payments has 0 active days and nulls for the rest of its rhythm.
+    """
     earlier = with_as_of(dataset(spark, data_dir, "card_payments"), ACCOUNT, "event_time", as_of)
     rhythm = activity_rhythm(earlier, "account_id", "event_time")
     today = time_literal(as_of).cast("date")
@@ -62,7 +66,11 @@ def recency_features(spark: SparkSession, data_dir: str, *, as_of: str = AS_OF)
 def recent_sequence_features(
     spark: SparkSession, data_dir: str, *, as_of: str = AS_OF, length: int = 10
 ) -> DataFrame:
-    """The amounts and categories of each account's latest payments, newest first."""
+    """The amounts and categories of each account's latest payments, newest first.
+
+    The lists feed sequence models, so nulls keep their place and both lists have equal length. A
+    payment counts once, by its latest version; at equal times the greater payment id comes first.
+    """
     payments = current_payments(dataset(spark, data_dir, "card_payments"))
     earlier = with_as_of(payments, ACCOUNT, "event_time", as_of)
     lists = {"last_amounts": "amount", "last_categories": "category"}
@@ -72,7 +80,11 @@ def recent_sequence_features(
 def peer_rank_features(
     spark: SparkSession, data_dir: str, *, as_of: str = AS_OF, window: str = "90d"
 ) -> DataFrame:
-    """The share of all accounts, and of its own segment, that each account outspends."""
+    """The share of all accounts, and of its own segment, that each account outspends.
+
+    Ranks stay comparable over time where amounts drift. They are exact, equal for ties and lie in [0,
+    1). Accounts without payments spend 0, and those without a segment form the group ``unknown``.
+    """
     payments = dataset(spark, data_dir, "card_payments")
     spenders = snapshot_features(payments, ACCOUNT, "event_time", as_of, [SPEND], [window])
     spend = SPEND.name(parse_window(window))
@@ -90,7 +102,11 @@ def peer_rank_features(
 def session_features(
     spark: SparkSession, data_dir: str, *, as_of: str = AS_OF, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
-    """How many sessions each visitor began per window, and how many visits they had."""
+    """How many sessions each visitor began per window, and how many visits they had.
+
+    A pause of more than 30 minutes ends a session, and a session belongs to the windows that hold its
+    first visit. Redelivered visits count once.
+    """
     # One more gap of history tells whether the first visit in the widest window began a session.
     reach = max(parse_windows(windows)).length + timedelta(minutes=SESSION_GAP_MINUTES)
     visits = (
@@ -106,7 +122,12 @@ def session_features(
 def linked_account_groups(
     spark: SparkSession, data_dir: str, *, as_of: str = AS_OF, window: str = "90d"
 ) -> DataFrame:
-    """Form households of accounts that share devices, and total each household's visits."""
+    """Form households of accounts that share devices, and total each household's visits.
+
+    Accounts are linked if they were seen with the same non-empty visitor id, and links chain to any
+    length. Returns every account with its group's smallest account id, size and distinct recent visits.
+    An unlinked account is a group of one.
+    """
     accounts = dataset(spark, data_dir, "accounts").select("account_id")
     visits = with_as_of(dataset(spark, data_dir, "web_visits"), ACCOUNT, "event_time", as_of)
     devices = visits.where("visitor_id != ''").select("account_id", "visitor_id").distinct()

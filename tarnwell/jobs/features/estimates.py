@@ -40,7 +40,11 @@ CHANNEL_SKETCHES = TableSchema(
 def approx_distinct_features(
     spark: SparkSession, data_dir: str, *, as_of: str = AS_OF, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
-    """Estimated distinct payers and amounts per merchant and window, beside its payment count."""
+    """Estimated distinct payers and amounts per merchant and window, beside its payment count.
+
+    A large merchant has too many payers to count exactly in every window. Counts are exact up to 16,384
+    values, and beyond that have a standard error of 0.8%.
+    """
     payments = dataset(spark, data_dir, "card_payments")
     reach = snapshot_features(payments, MERCHANT, "event_time", as_of, MERCHANT_REACH, windows)
     narrower = sorted(parse_windows(windows))[:-1]
@@ -50,7 +54,11 @@ def approx_distinct_features(
 def approx_amount_quantiles(
     spark: SparkSession, data_dir: str, *, as_of: str = AS_OF, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
-    """Estimated typical and high payment sizes per merchant and window."""
+    """Estimated typical and high payment sizes per merchant and window.
+
+    Each estimate is an actual amount within about 0.1% of the ranks from the true median or 95th
+    percentile, and null for a window without amounts. The counts beside them are exact.
+    """
     payments = dataset(spark, data_dir, "card_payments")
     return snapshot_features(payments, MERCHANT, "event_time", as_of, MERCHANT_AMOUNTS, windows)
 
@@ -64,7 +72,11 @@ def approx_rolling_active_accounts(
     last: str = AS_OF,
     windows: Windows = DEFAULT_WINDOWS,
 ) -> DataFrame:
-    """Store a sketch of each channel's daily accounts, and estimate every window from those."""
+    """Store a sketch of each channel's daily accounts, and estimate every window from those.
+
+    Distinct counts cannot be added across days but sketches can, so other dates and windows need no
+    further scan of the payments. Returns one row per channel and date.
+    """
     calendar = Calendar.between(first, last)
     start = calendar.first - max(parse_windows(windows)).length
     payments = dataset(spark, data_dir, "card_payments")

@@ -42,7 +42,11 @@ def customer_order_features(
     as_of: str = "2001-01-01",
     windows: Windows = DEFAULT_WINDOWS,
 ) -> DataFrame:
-    """Orders placed and lines shipped per customer and window, each by its own date."""
+    """Orders placed and lines shipped per customer and window, each by its own date.
+
+    A line belongs to the customer of its order, however old that order is; lines without an order are
+    ignored. Returns the customers with an order or a line in the widest window.
+    """
     spans = parse_windows(windows)
     orders = dataset(spark, data_dir, "orders").withColumn("price", finite(F.col("o_totalprice")))
     placed = snapshot_features(orders, CUSTOMER, "o_orderdate", as_of, ORDERS_PLACED, spans)
@@ -69,7 +73,11 @@ def user_event_features(
     as_of: str = "2024-01-29",
     windows: Windows = ("1d", "7d", "14d"),
 ) -> DataFrame:
-    """Activity, purchases and a property held in JSON text, per user over short windows."""
+    """Activity, purchases and a property held in JSON text, per user over short windows.
+
+    Only finite values add to purchases. The property ``k`` counts only where ``props`` is a JSON object
+    and ``k`` an unquoted 64-bit integer.
+    """
     events = (
         with_json_object(dataset(spark, data_dir, "events"), F.col("props"), "properties")
         .withColumn("k", json_field(F.col("properties"), "k"))

@@ -30,7 +30,11 @@ AMOUNT_QUANTILES = {"median_amount_{time_window}": 0.5, "p90_amount_{time_window
 def windowed_aggregates(
     spark: SparkSession, data_dir: str, *, as_of: str = AS_OF, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
-    """Mean, extremes, spread, distinct merchants and declines per account and window."""
+    """Mean, extremes, spread, distinct merchants and declines per account and window.
+
+    Null amounts are skipped and refunds count as negative amounts. In an empty window counts are 0 and
+    the other values null.
+    """
     payments = dataset(spark, data_dir, "card_payments")
     return snapshot_features(payments, ACCOUNT, "event_time", as_of, PAYMENT_SHAPE, windows)
 
@@ -43,7 +47,11 @@ def shifted_window_membership(
     shift: str = "-1d",
     windows: Windows = DEFAULT_WINDOWS,
 ) -> DataFrame:
-    """Mark the windows that each recent payment lies in, as the base for hand-written features."""
+    """Mark the windows that each recent payment lies in, as the base for hand-written features.
+
+    The as-of time is the run date moved by ``shift``. Returns every payment row that has an account and
+    lies in the widest window, with an ``in_<window>`` flag for each window.
+    """
     flagged = _flagged_payments(spark, data_dir, shifted(run_date, shift), windows)
     flags = flagged.colRegex("`in_[0-9]+d`")
     return flagged.select("payment_id", *ACCOUNT.key, "event_time", "amount", flags)
@@ -52,7 +60,11 @@ def shifted_window_membership(
 def favourite_category_features(
     spark: SparkSession, data_dir: str, *, as_of: str = AS_OF, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
-    """Each account's most frequent spending category per window, and how dominant it is."""
+    """Each account's most frequent spending category per window, and how dominant it is.
+
+    Case and outer spaces are ignored and blank categories skipped. Ties go to the category that sorts
+    first, and a window without any has ``none``.
+    """
     flagged = _flagged_payments(spark, data_dir, as_of, windows)
     return most_frequent(flagged, ACCOUNT, tidy(F.col("category")), TOP_CATEGORY, TOP_SHARE, windows)
 
@@ -60,7 +72,11 @@ def favourite_category_features(
 def median_amount_features(
     spark: SparkSession, data_dir: str, *, as_of: str = AS_OF, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
-    """The exact median and 90th percentile of payment size per account and window."""
+    """The exact median and 90th percentile of payment size per account and window.
+
+    Unlike a mean, they are not moved by one huge payment. Values between two amounts are interpolated
+    linearly, and a window without amounts gives null.
+    """
     flagged = _flagged_payments(spark, data_dir, as_of, windows)
     return window_quantiles(flagged, ACCOUNT, "amount", AMOUNT_QUANTILES, windows)
 
@@ -68,7 +84,11 @@ def median_amount_features(
 def per_payment_features(
     spark: SparkSession, data_dir: str, *, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
-    """Payment counts and spend as they stood just before every payment, for fraud scoring."""
+    """Payment counts and spend as they stood just before every payment, for fraud scoring.
+
+    Returns one row per account and instant with a payment. Payments at that same instant do not count,
+    so an account's first row holds only zeros.
+    """
     payments = dataset(spark, data_dir, "card_payments")
     return per_event_features(payments, ACCOUNT, "event_time", [PAYMENTS, SPEND], windows)
 

@@ -49,7 +49,11 @@ class _Extract:
 def csv_append(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None, cut: str = SECOND_BATCH_FROM
 ) -> DataFrame:
-    """Append payments to a CSV folder in two batches, losing no digit, space or line break."""
+    """Append payments to a CSV folder in two batches, losing no digit, space or line break.
+
+    Rows that arrived before ``cut`` create the folder and the rest are added to it. Null, empty text
+    and texts that look like null markers all stay distinct.
+    """
     extract = _Extract(lake or Lake.sandbox(spark), data_dir, "card_payments", "csv")
     return extract.append_by_arrival(cut)
 
@@ -57,13 +61,20 @@ def csv_append(
 def json_append(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None, cut: str = SECOND_BATCH_FROM
 ) -> DataFrame:
-    """Append nested web events to a JSON folder in two batches, keeping every nested null."""
+    """Append nested web events to a JSON folder in two batches, keeping every nested null.
+
+    Rows that arrived before ``cut`` create the folder and the rest are added to it. A null struct or
+    list stays distinct from one that is empty or holds nulls.
+    """
     extract = _Extract(lake or Lake.sandbox(spark), data_dir, "web_visits", "json")
     return extract.append_by_arrival(cut)
 
 
 def csv_overwrite(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
-    """Replace a CSV extract of the English documents by one of all documents."""
+    """Replace a CSV extract of the English documents by one of all documents.
+
+    Nothing of the first extract is left, and texts of any length keep their quotes and line breaks.
+    """
     extract = _Extract(lake or Lake.sandbox(spark), data_dir, "documents", "csv")
     extract.write("overwrite", "lang = 'en'")
     extract.write("overwrite")
@@ -71,7 +82,10 @@ def csv_overwrite(spark: SparkSession, data_dir: str, *, lake: Lake | None = Non
 
 
 def json_overwrite(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
-    """Replace a JSON extract of the consenting accounts by one of all accounts."""
+    """Replace a JSON extract of the consenting accounts by one of all accounts.
+
+    Nothing of the first extract is left. Decimals keep every digit and postcodes their leading zeros.
+    """
     extract = _Extract(lake or Lake.sandbox(spark), data_dir, "accounts", "json")
     extract.write("overwrite", "consent")
     extract.write("overwrite")
@@ -79,7 +93,11 @@ def json_overwrite(spark: SparkSession, data_dir: str, *, lake: Lake | None = No
 
 
 def parquet_overwrite(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
-    """Replace payments laid out by status with the undeclined ones, leaving no stale subfolder."""
+    """Replace payments laid out by status with the undeclined ones, leaving no stale subfolder.
+
+    The subfolder of declined payments goes although the new rows have none for it. Rows without a
+    status stay, and an empty status reads back as null, since both share one subfolder.
+    """
     extract = _Extract(lake or Lake.sandbox(spark), data_dir, "card_payments", "parquet")
     extract.write("overwrite", partition_by=["status"])
     extract.write("overwrite", "NOT status <=> 'declined'", partition_by=["status"])
@@ -89,7 +107,11 @@ def parquet_overwrite(spark: SparkSession, data_dir: str, *, lake: Lake | None =
 def csv_ignore_errorifexists(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None
 ) -> DataFrame:
-    """Archive label events as CSV, and confirm that neither guarded mode can alter the archive."""
+    """Archive label events as CSV, and confirm that neither guarded mode can alter the archive.
+
+    In ``ignore`` mode a second write does nothing and succeeds; in ``errorifexists`` mode it raises.
+    Returns the archive, which holds every input row.
+    """
     extract = _Extract(lake or Lake.sandbox(spark), data_dir, "account_targets", "csv")
     return extract.write_once("target_id = 'churn'")
 
@@ -97,7 +119,11 @@ def csv_ignore_errorifexists(
 def json_ignore_errorifexists(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None
 ) -> DataFrame:
-    """Archive account changes as JSON, and confirm that neither guarded mode can alter them."""
+    """Archive account changes as JSON, and confirm that neither guarded mode can alter them.
+
+    In ``ignore`` mode a second write does nothing and succeeds; in ``errorifexists`` mode it raises.
+    Returns the archive, which holds every input row.
+    """
     extract = _Extract(lake or Lake.sandbox(spark), data_dir, "account_updates", "json")
     return extract.write_once("consent")
 
@@ -105,6 +131,10 @@ def json_ignore_errorifexists(
 def parquet_ignore_errorifexists(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None
 ) -> DataFrame:
-    """Archive web events as Parquet, and confirm that neither guarded mode can alter them."""
+    """Archive web events as Parquet, and confirm that neither guarded mode can alter them.
+
+    In ``ignore`` mode a second write does nothing and succeeds; in ``errorifexists`` mode it raises.
+    Returns the archive, which holds every input row.
+    """
     extract = _Extract(lake or Lake.sandbox(spark), data_dir, "web_visits", "parquet")
     return extract.write_once("account_id IS NOT NULL")

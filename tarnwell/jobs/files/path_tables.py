@@ -13,7 +13,11 @@ from tarnwell.sources.lake import Lake
 
 
 def lake_overwrite(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
-    """Replace a table of web events by its own rows, without copies and undated events."""
+    """Replace a table of web events by its own rows, without copies and undated events.
+
+    The cleaned rows are written in full before they take the table's place, so a failure leaves the old
+    ones readable. Returns the table, with one row per visit.
+    """
     table = (lake or Lake.sandbox(spark)).path_table("bronze.web_visits")
     table.write(dataset(spark, data_dir, "web_visits"), "ignore")
     table.overwrite(table.read("event_time IS NOT NULL").dropDuplicates(["visit_id"]))

@@ -20,7 +20,11 @@ def read_parquet_range(
     start: str = "2021-10-03",
     end: str = AS_OF,
 ) -> DataFrame:
-    """Keep payments in monthly subfolders and total a range by day, opening only its months."""
+    """Keep payments in monthly subfolders and total a range by day, opening only its months.
+
+    Returns the number of payments and the spend per date and channel in ``[start, end)``. Rows without
+    a channel form a group of their own.
+    """
     path = (lake or Lake.sandbox(spark)).path("history", "card_payments")
     moment = F.col("event_time")
     history = dataset(spark, data_dir, "card_payments").withColumn("month", month_start(moment))
@@ -36,7 +40,11 @@ def read_parquet_range(
 
 
 def read_csv_inferred(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
-    """Exchange orders as gzipped, semicolon-separated files whose reader is given no schema."""
+    """Exchange orders as gzipped, semicolon-separated files whose reader is given no schema.
+
+    This is how a partner's files are first read: names come from the headers and types from the values.
+    Returns the orders as read, with every digit and microsecond intact.
+    """
     path = (lake or Lake.sandbox(spark)).path("exchange", "orders")
     orders = dataset(spark, data_dir, "orders").select(
         "o_orderkey", "o_custkey", "o_totalprice", "o_orderdate"
@@ -50,6 +58,10 @@ def read_csv_inferred(spark: SparkSession, data_dir: str, *, lake: Lake | None =
 
 
 def read_json_inferred(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
-    """Report which fields the app's evolving JSON files hold, however rare or recent."""
+    """Report which fields the app's evolving JSON files hold, however rare or recent.
+
+    Use it to learn what a declared schema should contain. Returns each top-level field with the number
+    of lines in which it is not null. Lines that are not one whole JSON object are ignored.
+    """
     path = (lake or Lake.sandbox(spark)).path("landing", "visit_json")
     return count_json_fields(land_lines(dataset(spark, data_dir, "visit_json"), path))

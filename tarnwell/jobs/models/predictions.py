@@ -40,7 +40,11 @@ def churn_propensity(
     as_of: str = AS_OF,
     train_until: str = "2021-12-01",
 ) -> DataFrame:
-    """Learn which accounts leave within 30 days, and store each account's chance of doing so."""
+    """Learn which accounts leave within 30 days, and store each account's chance of doing so.
+
+    Stored rows up to ``train_until`` are the examples. The model is saved and its saved copy scores
+    every row at the as-of time, those with missing features included. Returns the stored scores.
+    """
     lake = lake or Lake.sandbox(spark)
     examples, features = _churn_examples(spark, data_dir, train_until, as_of)
     save_model(train_classifier(examples, features, "churned"), lake, "churn")
@@ -60,7 +64,11 @@ def feature_importance(
     train_until: str = "2021-10-01",
     test_until: str = "2021-12-01",
 ) -> DataFrame:
-    """Rank the stored features by what a churn model loses on later months without each."""
+    """Rank the stored features by what a churn model loses on later months without each.
+
+    Use it to choose features to delete. Returns each feature's ``rank``, its ``importance`` (the rise
+    in log loss without it) and ``keep``, which is true if there is a rise.
+    """
     examples, features = _churn_examples(spark, data_dir, test_until, as_of)
     is_training = F.col("timestamp") <= time_literal(train_until)
     training, held_out = examples.where(is_training), examples.where(~is_training)
@@ -75,7 +83,11 @@ def next_product_model(
     as_of: str = AS_OF,
     products: Sequence[str] = PRODUCTS,
 ) -> DataFrame:
-    """Learn which product follows which features, and store each account's likeliest next one."""
+    """Learn which product follows which features, and store each account's likeliest next one.
+
+    Every earlier product event is an example, described by the stored row that was current five days
+    before it. Returns the product and its probability among the candidates.
+    """
     lake = lake or Lake.sandbox(spark)
     history = dataset(spark, data_dir, "stored_features")
     features, choices = history.drop(*ACCOUNT.key).columns, F.lit(list(products))
@@ -109,7 +121,11 @@ def future_spend_model(
     as_of: str = AS_OF,
     training_periods: int = 3,
 ) -> DataFrame:
-    """Learn next month's spend from earlier months' window features, and store the forecast."""
+    """Learn next month's spend from earlier months' window features, and store the forecast.
+
+    Examples are snapshots 30 days apart, each with the spend that followed it. Returns a forecast in
+    cents for every account with a payment in the last 90 days.
+    """
     lake, horizon = lake or Lake.sandbox(spark), parse_window(HORIZON)
     first = parse_instant(as_of) - training_periods * horizon.length
     calendar = Calendar.between(first, as_of, every=HORIZON)

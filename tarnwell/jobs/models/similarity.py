@@ -30,7 +30,11 @@ def account_clusters(
     features: Sequence[str] = BEHAVIOUR,
     clusters: int = 5,
 ) -> DataFrame:
-    """Divide accounts into behavioural groups, and store each account's group as a feature."""
+    """Divide accounts into behavioural groups, and store each account's group as a feature.
+
+    Accounts whose features are all finite are standardised and clustered by k-means. Centres and
+    scaling are saved together. Returns each account's cluster and squared distance to its centre.
+    """
     lake = lake or Lake.sandbox(spark)
     store = adopted_store(lake, data_dir)
     rows = complete_rows(store.at(as_of), features).select(*ACCOUNT.key, *features)
@@ -51,7 +55,11 @@ def lookalike_scores(
     features: Sequence[str] = BEHAVIOUR,
     target_id: str = "loan_taken",
 ) -> DataFrame:
-    """Find for each account the most similar one that reached a target, to widen an audience."""
+    """Find for each account the most similar one that reached a target, to widen an audience.
+
+    Accounts whose features are all finite are standardised. Returns each one that has not reached the
+    target with its nearest example and the Euclidean distance to it; smaller is more alike.
+    """
     moment = F.col("timestamp")
     snapshot = dataset(spark, data_dir, "stored_features").where(moment == time_literal(as_of))
     reached = dataset(spark, data_dir, "account_targets").where(

@@ -10,31 +10,50 @@ from tarnwell.monitoring.distributions import approx_deciles, monthly_profile, p
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coverage, distinct values, range, mean and spread of each feature, month by month."""
+    """Coverage, distinct values, range, mean and spread of each feature, month by month.
+
+    A jump in nulls or a collapsed range shows that an upstream job broke. Nulls and non-finite values
+    are counted separately, and the statistics cover the remaining values.
+    """
     return monthly_profile(dataset(spark, data_dir, "stored_features"), ACCOUNT)
 
 
 def approx_feature_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated deciles of each feature, for histograms and filter ranges."""
+    """Estimated deciles of each feature, for histograms and filter ranges.
+
+    Returns nine boundaries per feature, each one of its finite values, with their exact count.
+    """
     return approx_deciles(dataset(spark, data_dir, "stored_features"), ACCOUNT)
 
 
 def feature_drift(
     spark: SparkSession, data_dir: str, *, base: str = "2021-10-01", current: str = AS_OF
 ) -> DataFrame:
-    """How far each feature's distribution has moved, as a population stability index."""
+    """How far each feature's distribution has moved, as a population stability index.
+
+    Both snapshots are binned at the exact deciles of the base. The index is 0 for equal distributions,
+    grows with the shift, and is null if either side has no finite value.
+    """
     return population_stability(dataset(spark, data_dir, "stored_features"), ACCOUNT, base, current)
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every two features, to find redundant ones."""
+    """The correlation of every two features, to find redundant ones.
+
+    Each pair uses all rows in which both of its values are finite. The coefficient is null if either
+    feature is constant over those rows.
+    """
     return pairwise_correlation(dataset(spark, data_dir, "stored_features"), ACCOUNT)
 
 
 def feature_target_relevance(
     spark: SparkSession, data_dir: str, *, as_of: str = "2021-12-01", horizon: str = "30d"
 ) -> DataFrame:
-    """How well each feature alone separates the accounts that go on to reach each target."""
+    """How well each feature alone separates the accounts that go on to reach each target.
+
+    Returns the exact area under the ROC curve per target and feature: 0.5 means no signal, and values
+    near 0 or 1 a strong one. It is null without both positive and negative accounts.
+    """
     history = dataset(spark, data_dir, "stored_features")
     targets = dataset(spark, data_dir, "account_targets")
     return target_relevance(history, targets, ACCOUNT, as_of, horizon)

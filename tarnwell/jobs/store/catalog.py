@@ -33,7 +33,11 @@ SAVED_SEARCHES = {
 def catalog_search(
     spark: SparkSession, data_dir: str, *, searches: Mapping[str, Search] = SAVED_SEARCHES
 ) -> DataFrame:
-    """Run the saved searches of the catalog by entity, template, category, window and tag."""
+    """Run the saved searches of the catalog by entity, template, category, window and tag.
+
+    An entry must pass every filter that a search gives, by matching any one of its values exactly.
+    Returns one row per search and matching entry.
+    """
     hits = run_searches(dataset(spark, data_dir, "feature_catalog"), searches)
     return hits.drop("dtype", "fill_value", "tags")
 
@@ -41,7 +45,11 @@ def catalog_search(
 def feature_register(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
-    """Enter the declared features in the catalog, one entry per template and window."""
+    """Enter the declared features in the catalog, one entry per template and window.
+
+    This makes them findable before they are built. New entries replace stored ones of the same entity
+    and name, and all others stay. Returns the whole catalog.
+    """
     catalog = adopted_catalog(lake or Lake.sandbox(spark), data_dir)
     catalog.load(entries_from_specs(dataset(spark, data_dir, "feature_specs"), windows))
     return catalog.read().drop("dtype")
@@ -54,7 +62,11 @@ def feature_delete(
     lake: Lake | None = None,
     templates: Sequence[str] = ("support_calls_{time_window}", "credit_use"),
 ) -> DataFrame:
-    """Delete account features by template from store and catalog, and list what is left."""
+    """Delete account features by template from store and catalog, and list what is left.
+
+    The names are logged as a warning first, and an empty selection deletes nothing. Returns every
+    remaining entry or store column, with whether it is in the catalog and how many cells it fills.
+    """
     lake = lake or Lake.sandbox(spark)
     store, catalog = adopted_store(lake, data_dir), adopted_catalog(lake, data_dir)
     store.delete_templates(templates)

@@ -26,7 +26,11 @@ SEGMENT = Feature("segment", "Customer segment", fill="unknown", category="profi
 def feature_group_join(
     spark: SparkSession, data_dir: str, *, as_of: str = AS_OF, window: str = "30d"
 ) -> DataFrame:
-    """Combine payments, profiles and two months of visits into one filled row per key."""
+    """Combine payments, profiles and two months of visits into one filled row per key.
+
+    The groups cover different accounts and times, and a key found in any of them gets a row. Gaps then
+    take each feature's own default; the largest payment has none and stays null.
+    """
     windows = parse_windows([window])
     month_before = (parse_instant(as_of) - timedelta(days=1)).replace(day=1)
     payments = dataset(spark, data_dir, "card_payments")
@@ -48,7 +52,11 @@ def feature_group_join(
 def feature_merge(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None, as_of: str = AS_OF
 ) -> DataFrame:
-    """Merge current segments and a new birth-year feature into the store, leaving all else."""
+    """Merge current segments and a new birth-year feature into the store, leaving all else.
+
+    At the as-of time incoming values win, even null ones, and unknown accounts are added. Cells that
+    were never computed are null. Returns the merged features beside two untouched ones.
+    """
     store = adopted_store(lake or Lake.sandbox(spark), data_dir)
     profiles = dataset(spark, data_dir, "accounts").select("account_id", "segment", "birth_year")
     store.merge(Snapshot(as_of).stamp(profiles, ACCOUNT), times=[as_of])
@@ -56,7 +64,11 @@ def feature_merge(
 
 
 def feature_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the store with each feature's nulls replaced by its own registered default."""
+    """Read the store with each feature's nulls replaced by its own registered default.
+
+    A null stays if its feature has no entry, no default, or one that is not of the column's type. NaN,
+    zero and empty text are values and are never replaced.
+    """
     history = dataset(spark, data_dir, "stored_features")
     return fill_from_catalog(history, dataset(spark, data_dir, "feature_catalog"), ACCOUNT)
 
@@ -68,7 +80,11 @@ def latest_known_values(
     as_of: str = AS_OF,
     features: Sequence[str] = ("balance_avg_30d", "credit_use", "risk_score", "segment"),
 ) -> DataFrame:
-    """Each account's last known value of several features, and when each was known."""
+    """Each account's last known value of several features, and when each was known.
+
+    Use it where an older value serves better than a gap in the newest row. Null and NaN are unknown;
+    zero and empty text are known.
+    """
     history = dataset(spark, data_dir, "stored_features")
     so_far = history.where(F.col("timestamp") <= time_literal(as_of))
     return latest_known(so_far, *ACCOUNT.key, features)

@@ -1 +1,5 @@
-"""Streaming jobs, run here by replaying stored history in order of arrival."""
+"""Streaming jobs, run here by replaying stored history in order of arrival.
+
+A replayed batch spans months, so these jobs partition their tables by month. A live stream with
+short batches passes tables partitioned ``by_day`` to the same functions.
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tarnwell.jobs.bank import ACCOUNT, SESSION_GAP_MINUTES, VISITOR, dataset
 from tarnwell.jobs.streams.feeds import replay_datasets
@@ -26,7 +27,9 @@ def stream_account_upsert(
 ) -> DataFrame:
     """Keep account profiles current from changes that may come late or twice.
 
-    A batch rewrites the hash buckets that it touches, so small batches call for many buckets.
+    The change with the greatest time, then update id, wins whole, nulls included. Returns the table,
+    with a null update id for accounts that never changed. A batch rewrites the hash buckets that it
+    touches, so small batches call for many buckets.
     """
     lake = lake or Lake.sandbox(spark)
     schema = TableSchema(
@@ -45,7 +48,7 @@ def stream_account_upsert(
     )
     table.write(unchanged, "ignore")
 
-    def start(run: StreamRun, updates: DataFrame):
+    def start(run: StreamRun, updates: DataFrame) -> StreamingQuery:
         changes = updates.select(*schema.fields.names)
         return upsert_latest(changes, table, ["changed_at", "update_id"], run)
 
@@ -56,11 +59,15 @@ def stream_account_upsert(
 def stream_visit_sessions(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None, batches: int = 3
 ) -> DataFrame:
-    """Keep a table of visitors' sessions, joining those that a late event bridges."""
+    """Keep a table of visitors' sessions, joining those that a late event bridges.
+
+    A pause of more than 30 minutes ends a session. No event is dropped for being late, and open
+    sessions are included. Returns each session's start, last event and number of rows.
+    """
     lake = lake or Lake.sandbox(spark)
     table = lake.table("silver.sessions", sessions_schema(VISITOR, by_month("session_start")))
 
-    def start(run: StreamRun, visits: DataFrame):
+    def start(run: StreamRun, visits: DataFrame) -> StreamingQuery:
         return maintain_sessions(visits, table, "event_time", SESSION_GAP_MINUTES, run)
 
     replay_datasets(lake, data_dir, "sessions", ["web_visits"], start, batches)
@@ -75,12 +82,16 @@ def stream_target_capture(
     within_hours: int = 24,
     batches: int = 3,
 ) -> DataFrame:
-    """Record a label event whenever an approved payment soon follows a click on an offer."""
+    """Record a label event whenever an approved payment soon follows a click on an offer.
+
+    The payment must come after the click, by at most ``within_hours``, and either may arrive late.
+    Returns the targets table, with one ``offer_converted`` event per account and payment time.
+    """
     lake = lake or Lake.sandbox(spark)
     targets = TargetStore(lake, ACCOUNT)
     seen = lake.path_table("silver.offer_sightings", sightings_schema(ACCOUNT, by_month("timestamp")))
 
-    def start(run: StreamRun, visits: DataFrame, payments: DataFrame):
+    def start(run: StreamRun, visits: DataFrame, payments: DataFrame) -> StreamingQuery:
         key = ["account_id", "event_time AS timestamp"]
         clicks = visits.where("event_type = 'offer_click'").selectExpr(*key)
         approved = payments.where("status = 'approved'").selectExpr(*key)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tarnwell.functions.times import Calendar
 from tarnwell.jobs.bank import ACCOUNT, AS_OF, PAYMENTS, SPEND, dataset
@@ -36,11 +37,15 @@ DAILY_TOTALS = TableSchema(
 def stream_payment_ingest(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None, batches: int = 3
 ) -> DataFrame:
-    """Append each version of a payment exactly once, and quarantine rows that cannot be used."""
+    """Append each version of a payment exactly once, and quarantine rows that cannot be used.
+
+    A row is unusable without an account or an event time. Redelivered copies are dropped however far
+    apart they come, while corrections stay as further versions. Returns the table.
+    """
     lake = lake or Lake.sandbox(spark)
     table = lake.table("bronze.payment_versions", PAYMENT_VERSIONS)
 
-    def start(run: StreamRun, payments: DataFrame):
+    def start(run: StreamRun, payments: DataFrame) -> StreamingQuery:
         return append_once(payments, table, lake.path("quarantine", "payment_versions"), run)
 
     replay_datasets(lake, data_dir, "payment_versions", ["card_payments"], start, batches)
@@ -56,11 +61,14 @@ def stream_window_features(
     last: str = AS_OF,
     batches: int = 3,
 ) -> DataFrame:
-    """Keep the standard features at weekly as-of times current as payments come in."""
+    """Keep the standard features at weekly as-of times current as payments come in.
+
+    Late rows always count, so the returned store equals that of batch runs at the same times.
+    """
     lake = lake or Lake.sandbox(spark)
     store, weeks = FeatureStore(lake, ACCOUNT), Calendar.between(first, last, every="7d")
 
-    def start(run: StreamRun, payments: DataFrame):
+    def start(run: StreamRun, payments: DataFrame) -> StreamingQuery:
         return maintain_window_features(payments, store, "event_time", weeks, [PAYMENTS, SPEND], run)
 
     replay_datasets(lake, data_dir, "window_features", ["card_payments"], start, batches)
@@ -75,11 +83,15 @@ def stream_daily_totals(
     lateness: str = "3d",
     batches: int = 3,
 ) -> DataFrame:
-    """Total timely payments per account and day, and divert the others to a side folder."""
+    """Total timely payments per account and day, and divert the others to a side folder.
+
+    A payment is timely if it has an account and arrived between its event time and ``lateness`` after
+    it. That limit lets the stream forget old days. Returns the table of totals.
+    """
     lake = lake or Lake.sandbox(spark)
     table = lake.table("silver.daily_totals", DAILY_TOTALS)
 
-    def start(run: StreamRun, payments: DataFrame):
+    def start(run: StreamRun, payments: DataFrame) -> list[StreamingQuery]:
         return maintain_daily_totals(
             payments,
             table,
@@ -104,12 +116,16 @@ def stream_feature_lookup(
     features: Sequence[str] = ("risk_score", "balance_avg_30d"),
     batches: int = 3,
 ) -> DataFrame:
-    """Enrich each payment with the stored features that were current when it was made."""
+    """Enrich each payment with the stored features that were current when it was made.
+
+    Returns one row per payment row, repeats kept. The features are null if the payment has no account
+    or time, or precedes the account's first stored row.
+    """
     lake = lake or Lake.sandbox(spark)
     history, path = dataset(spark, data_dir, "stored_features"), lake.path("enriched", "payments")
     columns = {"timestamp": "feature_time", **{name: name for name in features}}
 
-    def start(run: StreamRun, payments: DataFrame):
+    def start(run: StreamRun, payments: DataFrame) -> StreamingQuery:
         events = payments.select("payment_id", "account_id", "event_time")
         return enrich_with_features(events, history, ACCOUNT, "event_time", columns, path, run)
 

@@ -27,7 +27,11 @@ APP_VISIT = TableSchema(
 
 
 def ingest_payment_csv(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
-    """Load the processor's CSV files into a table of distinct records, setting bad lines aside."""
+    """Load the processor's CSV files into a table of distinct records, setting bad lines aside.
+
+    A line needs six well-typed fields, among them a payment id, an account and a time. Equal records
+    count once, so loading the same files again changes nothing. Returns the table.
+    """
     lake = lake or Lake.sandbox(spark)
     lines = _landed(lake, data_dir, "payment_csv")
     return load_csv_lines(lake, PROCESSOR_TABLE, lines, PROCESSOR_PAYMENT).read()
@@ -36,7 +40,11 @@ def ingest_payment_csv(spark: SparkSession, data_dir: str, *, lake: Lake | None
 def ingest_csv_quarantine(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None
 ) -> DataFrame:
-    """Keep every bad CSV line with its file and the reason, so that the sender can repair it."""
+    """Keep every bad CSV line with its file and the reason, so that the sender can repair it.
+
+    The reason is the first that applies of ``field_count``, ``bad_value`` and ``missing_required``.
+    Returns the quarantine, in which lines keep their exact text and their repeats.
+    """
     lake = lake or Lake.sandbox(spark)
     quarantine = quarantine_of(lake, PROCESSOR_TABLE)
     set_aside(quarantine, parse_csv_lines(_landed(lake, data_dir, "payment_csv"), PROCESSOR_PAYMENT))
@@ -44,7 +52,11 @@ def ingest_csv_quarantine(
 
 
 def ingest_visit_json(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
-    """Load the app's nested JSON files into a flat, typed table, setting bad lines aside."""
+    """Load the app's nested JSON files into a flat, typed table, setting bad lines aside.
+
+    A line must be one JSON object whose declared fields have their types and which names a visit, a
+    visitor and a time. Unknown fields are ignored. Returns one row per accepted line.
+    """
     lake = lake or Lake.sandbox(spark)
     lines = _landed(lake, data_dir, "visit_json")
     table = load_json_lines(lake, "silver.app_visits", lines, APP_VISIT, _flatten_device)
@@ -59,7 +71,11 @@ def raw_files_to_features(
     as_of: str = AS_OF,
     windows: Windows = DEFAULT_WINDOWS,
 ) -> DataFrame:
-    """Go from the processor's raw files to stored, registered payment features in one run."""
+    """Go from the processor's raw files to stored, registered payment features in one run.
+
+    The features are computed from the clean table, so rejected and repeated lines affect no value.
+    Returns the store.
+    """
     lake = lake or Lake.sandbox(spark)
     clean = ingest_payment_csv(spark, data_dir, lake=lake)
     store = FeatureStore(lake, ACCOUNT)

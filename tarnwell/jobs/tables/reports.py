@@ -18,7 +18,11 @@ from tarnwell.sources.lake import Lake
 def chained_transformations(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None
 ) -> DataFrame:
-    """Store a report of approved payments by month and customer segment."""
+    """Store a report of approved payments by month and customer segment.
+
+    It shows how user-written steps are chained. A payment counts once, by its latest version, and goes
+    under ``unknown`` if its account or segment is missing. Returns the stored report.
+    """
     lake = lake or Lake.sandbox(spark)
     current = transformation(source(data_dir, "card_payments"))(current_payments)
 
@@ -51,7 +55,11 @@ def chained_transformations(
 def save_to_several_sinks(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None
 ) -> DataFrame:
-    """Compute each account's daily web activity once, and deliver it in four forms."""
+    """Compute each account's daily web activity once, and deliver it in four forms.
+
+    The sinks are a CSV, a JSON and a Parquet folder and a catalog table. Returns all four as read back,
+    told apart by ``sink``; they hold the same rows.
+    """
     lake = lake or Lake.sandbox(spark)
     daily = (
         source(data_dir, "web_visits")

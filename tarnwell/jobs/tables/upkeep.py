@@ -38,7 +38,11 @@ SETTLED_PAYMENTS = TableSchema(
 
 
 def table_upsert(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
-    """Apply each account's latest change to the table of account terms, adding new accounts."""
+    """Apply each account's latest change to the table of account terms, adding new accounts.
+
+    The change with the greatest time, then update id, replaces all values of its account, also with
+    nulls. Applying the feed again changes nothing. Returns the table.
+    """
     table = (lake or Lake.sandbox(spark)).table("silver.account_terms", ACCOUNT_TERMS)
     columns = ACCOUNT_TERMS.fields.names
     table.write(dataset(spark, data_dir, "accounts").select(*columns), "ignore")
@@ -50,7 +54,11 @@ def table_upsert(spark: SparkSession, data_dir: str, *, lake: Lake | None = None
 def table_overwrite(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None, keep_from: str = "2021-10-03"
 ) -> DataFrame:
-    """Drop feature history that is past retention, but never an account's latest row."""
+    """Drop feature history that is past retention, but never an account's latest row.
+
+    The table is overwritten from its own rows and keeps its name and path; a failure leaves the old
+    rows readable. Returns the table.
+    """
     table = (lake or Lake.sandbox(spark)).table("silver.feature_history")
     table.write(dataset(spark, data_dir, "stored_features"), "ignore")
     history = table.read()
@@ -78,7 +86,11 @@ def table_conform(spark: SparkSession, data_dir: str, *, lake: Lake | None = Non
 def incremental_payment_load(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None
 ) -> DataFrame:
-    """Upsert monthly batches of payment versions, stopping after one batch and then resuming."""
+    """Upsert monthly batches of payment versions, stopping after one batch and then resuming.
+
+    The resumed load knows only the stored progress, and starts with the last finished month again.
+    Returns the table, which holds each payment's latest version.
+    """
     lake = lake or Lake.sandbox(spark)
     feed = dataset(spark, data_dir, "card_payments")
 

@@ -23,7 +23,11 @@ def target_feature_lookup(
     date_to: str = TARGETS_TO,
     shift: str = TARGET_SHIFT,
 ) -> DataFrame:
-    """Store each label event with the feature row that was current shortly before it."""
+    """Store each label event with the feature row that was current shortly before it.
+
+    This gives training examples without recomputing any feature. The latest stored row at or before the
+    shifted time is taken whole, however old; without one, the features are null.
+    """
     targets = select_targets(dataset(spark, data_dir, "account_targets"), ACCOUNT, date_from, date_to)
     history = dataset(spark, data_dir, "stored_features")
     table = (lake or Lake.sandbox(spark)).table("gold.target_features")
@@ -34,7 +38,11 @@ def target_feature_lookup(
 def labelled_snapshots(
     spark: SparkSession, data_dir: str, *, as_of: str = AS_OF, horizon: str = "30d"
 ) -> DataFrame:
-    """Label every stored row with what followed it, giving positive and negative examples."""
+    """Label every stored row with what followed it, giving positive and negative examples.
+
+    ``churned`` says whether the account left within the horizon, which includes the row's own time. The
+    next target's time and id are null if nothing happened in it.
+    """
     history = dataset(spark, data_dir, "stored_features")
     rows = history.where(F.col("timestamp") <= time_literal(as_of)).select(*ACCOUNT.key, "risk_score")
     targets = dataset(spark, data_dir, "account_targets")

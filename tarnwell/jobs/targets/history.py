@@ -39,7 +39,11 @@ def target_as_of_times(
     date_to: str = TARGETS_TO,
     shift: str = TARGET_SHIFT,
 ) -> DataFrame:
-    """List the accounts and as-of times that a build for these label events would compute."""
+    """List the accounts and as-of times that a build for these label events would compute.
+
+    Events are selected by their own time in ``[date_from, date_to)`` and then shifted. Events that
+    share an account and a time give one row.
+    """
     targets = dataset(spark, data_dir, "account_targets")
     return BeforeTargets(targets, date_from, date_to, shift, target_id).spine(ACCOUNT)
 
@@ -55,7 +59,11 @@ def target_feature_job(
     shift: str = TARGET_SHIFT,
     windows: Windows = DEFAULT_WINDOWS,
 ) -> DataFrame:
-    """Store the standard features before each label event, with nothing from the future."""
+    """Store the standard features before each label event, with nothing from the future.
+
+    Each value equals that of a snapshot taken at the event's shifted time. Returns the store, with one
+    row per distinct account and shifted time, also for accounts without payments.
+    """
     targets = dataset(spark, data_dir, "account_targets")
     as_of = BeforeTargets(targets, date_from, date_to, shift, target_id)
     store = FeatureStore(lake or Lake.sandbox(spark), ACCOUNT, grain="year")
@@ -66,7 +74,11 @@ def target_feature_job(
 def checkpointed_build(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None, target_id: str = "churn"
 ) -> DataFrame:
-    """Build declines and visits before one target's events, saving at all three checkpoints."""
+    """Build declines and visits before one target's events, saving at all three checkpoints.
+
+    Checkpoints shorten the plan of a large build and limit what a failure undoes. They never change its
+    rows. Returns the store.
+    """
     groups = [
         FeatureGroup.windowed(dataset(spark, data_dir, "card_payments"), "event_time", [DECLINED]),
         FeatureGroup.windowed(dataset(spark, data_dir, "web_visits"), "event_time", [VISITS]),
@@ -81,7 +93,11 @@ def checkpointed_build(
 def point_in_time_join(
     spark: SparkSession, data_dir: str, *, target_id: str | None = None, window: str = "90d"
 ) -> DataFrame:
-    """Pair the as-of time of each label event with the account's payments in the window."""
+    """Pair the as-of time of each label event with the account's payments in the window.
+
+    This is the base for hand-written features in target mode. A payment appears under every as-of time
+    that it precedes within the window; an as-of time without any appears once, with nulls.
+    """
     as_of = _before_targets(spark, data_dir, target_id)
     payments = dataset(spark, data_dir, "card_payments")
     history = as_of.reachable(payments, "event_time", [window]).select(
@@ -98,7 +114,11 @@ def arrival_aware_features(
     target_id: str | None = None,
     windows: Windows = DEFAULT_WINDOWS,
 ) -> DataFrame:
-    """The standard features before each label event, from only what had reached the lake."""
+    """The standard features before each label event, from only what had reached the lake.
+
+    A model trained on these sees what serving would have seen: neither payments that arrived later nor
+    later corrections. A payment counts once, by the latest version that had arrived.
+    """
     last_as_of = time_literal(shifted(TARGETS_TO, TARGET_SHIFT))
     return point_in_time.features_as_known(
         _before_targets(spark, data_dir, target_id).spine(ACCOUNT),
@@ -115,7 +135,11 @@ def arrival_aware_features(
 def profile_at_target_time(
     spark: SparkSession, data_dir: str, *, target_id: str | None = None, window: str = "90d"
 ) -> DataFrame:
-    """Each account's segment and consent before each label event, from the change feed."""
+    """Each account's segment and consent before each label event, from the change feed.
+
+    Today's profile would leak the future into training. The last change strictly before the as-of time
+    is taken whole, beside the number of changes in the window.
+    """
     as_of = _before_targets(spark, data_dir, target_id)
     feed = dataset(spark, data_dir, "account_updates")
     hot = find_hot_keys("account_id", feed, as_of.targets)

@@ -12,7 +12,11 @@ from tarnwell.store.targets import TargetStore
 
 
 def target_store_setup(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
-    """Set up and load the accounts' targets table, and confirm that a second setup is refused."""
+    """Set up and load the accounts' targets table, and confirm that a second setup is refused.
+
+    The database is created only if it is missing. The table starts empty, requires all three of its
+    columns and keeps repeated events. Returns the table.
+    """
     targets = TargetStore(lake or Lake.sandbox(spark), ACCOUNT)
     targets.set_up()
     targets.events.append(dataset(spark, data_dir, "account_targets"))
@@ -24,7 +28,11 @@ def target_store_setup(spark: SparkSession, data_dir: str, *, lake: Lake | None
 def target_dictionary_setup(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None
 ) -> DataFrame:
-    """Set up the dictionary and the targets by path, and show which targets are listed and used."""
+    """Set up the dictionary and the targets by path, and show which targets are listed and used.
+
+    Returns every target id found in either table, with its description and its numbers of events and
+    accounts. That exposes both undocumented and unused targets.
+    """
     targets = TargetStore(lake or Lake.sandbox(spark), ACCOUNT, in_catalog=False)
     targets.set_up()
     targets.describe(dataset(spark, data_dir, "target_dictionary"))

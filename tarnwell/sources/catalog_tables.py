@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tarnwell.errors import AlreadyExists
+from tarnwell.errors import AlreadyExists, NotFound
 from tarnwell.functions.sql import quote, text_sql
 from tarnwell.sources.folders import Folder
 from tarnwell.sources.schema import TableSchema
@@ -67,8 +67,8 @@ class CatalogTable(Table):
         return True
 
     def _scan(self) -> DataFrame:
-        if not self._is_ours:
-            self.exists()
+        if not (self._is_ours or self.exists()):
+            raise NotFound(f"there is no table {self.name} at {self.path}")
         return self.spark.table(self._sql_name)
 
     def _catch_up(self) -> None:

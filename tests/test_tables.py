@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tarnwell import TableSchema, by_column, by_hash, by_month
-from tarnwell.errors import AlreadyExists, InvalidSetting, SchemaViolation
+from tarnwell.errors import AlreadyExists, InvalidSetting, NotFound, SchemaViolation
 from tarnwell.sources.folders import Folder
 from tarnwell.sources.schema import count_violations
 from tests.comparison import assert_rows, files_in
@@ -148,6 +148,8 @@ def test_environments_are_kept_apart(lake, frame):
     for environment, rows in (("prod", STORED), ("dev", STORED[:1])):
         replace(lake, environment=environment).table("silver.things").overwrite(frame(rows, COLUMNS))
     assert_rows(replace(lake, environment="prod").table("silver.things").read(), STORED)
+    with pytest.raises(NotFound):
+        lake.table("silver.things").read()
     with pytest.raises(InvalidSetting):
         replace(lake, environment="staging")
     with pytest.raises(InvalidSetting):
