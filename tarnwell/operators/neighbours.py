@@ -24,7 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SCOUTS_PER_CELL = 32
 # With the scouts, this bounds the broadcast at about a million points.
 _MOST_LEVELS = 15
-_POINTS_SAMPLED = 100_000
+_POINTS_SAMPLED_PER_TASK = 20
+_MOST_POINTS_SAMPLED = 100_000
 _DISTANCES_AT_ONCE = 250_000
 
 
@@ -100,9 +101,12 @@ def nearest_examples(
 
     levels = min(_MOST_LEVELS, max(0, math.ceil(math.log2(place_count / examples_per_cell))))
     cells = _Cells.fit(_sample(places, axes, _SCOUTS_PER_CELL << levels, place_count), levels)
-    probe = _sample(points, axes, _POINTS_SAMPLED, point_count)
-    load = np.bincount(cells.candidates(probe)[1], minlength=len(cells.scouts))
-    lanes = (load * point_count / len(probe) // points_per_task + 1).astype(np.int64)
+    lanes = np.ones(len(cells.scouts), dtype=np.int64)
+    if point_count > points_per_task:
+        size = min(_MOST_POINTS_SAMPLED, _POINTS_SAMPLED_PER_TASK * point_count // points_per_task)
+        probe = _sample(points, axes, size, point_count)
+        load = np.bincount(cells.candidates(probe)[1], minlength=len(lanes))
+        lanes += load * point_count // (len(probe) * points_per_task)
     shared = points.sparkSession.sparkContext.broadcast((vars(cells), lanes))
 
     def routed(rows: DataFrame, to_candidates: bool) -> DataFrame:

@@ -63,12 +63,12 @@ class Table:
         self._key = list(schema.key) if schema else []
 
     def exists(self) -> bool:
-        self._folder.recover()
-        return self._folder.is_written() or (self._folder / "_delta_log").exists()
+        self._open()
+        return self._folder.is_written() or self._has_log()
 
     def read(self, where: str | None = None) -> DataFrame:
         """Scan the table. The SQL condition ``where`` may use hidden partition columns."""
-        self._folder.recover()
+        self._open()
         rows = self._scan() if where is None else self._scan().where(where)
         declared = self.schema.fields.names if self.schema else []
         skipped = {*declared, *(part.name for part in self._layout.derived)}
@@ -84,6 +84,9 @@ class Table:
 
     def partition_columns(self) -> list[str] | None:
         """The columns that the stored table is partitioned by; None if nothing says so yet."""
+        self._open()
+        if self.lake_format == "delta" and self._has_log():
+            return self.spark.sql(f"DESCRIBE DETAIL delta.{quote(self.path)}").first().partitionColumns
         columns, folder = [], self._folder
         while child := next((name for name in folder.names() if name[0] not in "_."), None):
             if "=" not in child:
@@ -220,6 +223,15 @@ class Table:
         with cached(rows):
             self._replace_partitions(incoming, partitions, at_risk=partitions)
 
+    def _open(self) -> None:
+        self._folder.recover()
+        # As plain Parquet, a Delta table would show its deleted rows and lose any new ones.
+        if self.lake_format == "parquet" and self._has_log():
+            raise InvalidSetting(f"{self.path} is a Delta table, but the lake format is parquet")
+
+    def _has_log(self) -> bool:
+        return (self._folder / "_delta_log").exists()
+
     def _keys_of(self, rows: DataFrame, more: DataFrame | None) -> DataFrame:
         keys = pick(self._typed(rows), self._key)
         return keys if more is None else keys.union(pick(self._typed(more), self._key))

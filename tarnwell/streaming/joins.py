@@ -71,7 +71,7 @@ def capture_targets(
     entity = targets.entity
     key, time_column = entity.key
     moment = F.col(time_column)
-    reach, day = F.lit(timedelta(hours=within_hours)), F.lit(timedelta(days=1))
+    reach = F.lit(timedelta(hours=within_hours))
 
     def marked(stream: DataFrame, is_cause: bool) -> DataFrame:
         return stream.select(*entity.key, F.lit(is_cause).alias("is_cause")).dropna()
@@ -82,7 +82,7 @@ def capture_targets(
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         sightings.append(batch)
-        dates = F.sequence((moment - reach).cast("date"), (moment + reach).cast("date"), day)
+        dates = F.sequence((moment - reach).cast("date"), (moment + reach).cast("date"))
         nearby = sightings.partitions_of(batch.select(F.explode(dates).alias(time_column)))
         seen = sightings.read_partitions(nearby)
         found = matches(batch, seen).unionByName(matches(seen, batch))

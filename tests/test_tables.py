@@ -215,3 +215,13 @@ def test_the_lake_format_is_never_switched_silently(lake, frame):
         assert "DATA_SOURCE_NOT_FOUND" in str(error) and not table.exists()
     else:
         assert Path(table.path, "_delta_log").exists()
+
+
+def test_a_delta_table_is_not_mistaken_for_plain_parquet(lake, frame):
+    table = lake.path_table("bronze.things")
+    table.append(frame(STORED, COLUMNS))
+    Path(table.path, "_delta_log").mkdir()
+    with pytest.raises(InvalidSetting):
+        table.read()
+    with pytest.raises(InvalidSetting):
+        table.append(frame(STORED, COLUMNS))
