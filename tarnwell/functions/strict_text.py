@@ -15,6 +15,9 @@ _CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 PLAIN_TIME = f"{_DATE} {_CLOCK}"
 ISO_TIME = rf"{_DATE}T{_CLOCK}(?:\.[0-9]{{1,6}})?"
 
+# Spark's options for quotes that are doubled. Without the second, it drops NUL from quoted text.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 _CSV_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 

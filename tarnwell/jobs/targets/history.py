@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnwell.definitions import Aggregate, Feature
-from tarnwell.functions.times import DEFAULT_WINDOWS, Windows, shifted, time_literal
+from tarnwell.functions.times import DEFAULT_WINDOWS, Windows, parse_window, shifted, time_literal
 from tarnwell.jobs.bank import (
     ACCOUNT,
     DECLINED,
@@ -158,7 +158,7 @@ def profile_at_target_time(
         tie_break=["update_id"],
         inclusive=False,
         hot=hot,
-    ).select(*ACCOUNT.key, *profile, counted.columns[-1])
+    ).select(*ACCOUNT.key, *profile, PROFILE_CHANGES.name(parse_window(window)))
 
 
 def _before_targets(spark: SparkSession, data_dir: str, target_id: str | None) -> BeforeTargets:

@@ -2,7 +2,7 @@
 
 This is the alternating large-star and small-star algorithm of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014). The edges never grow in number, and the passes grow
-only with the logarithm of the longest chain. A neighbourhood is reduced by an aggregation and
+about with the logarithm of the longest chain. A neighbourhood is reduced by an aggregation and
 joined back, never gathered, and the join is salted for hubs.
 """
 

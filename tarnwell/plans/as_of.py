@@ -29,6 +29,8 @@ from tarnwell.store.features import FeatureStore
 
 
 class AsOf(ABC):
+    """A set of as-of times, and the cheapest way to compute features at them."""
+
     @property
     def times(self) -> Sequence[Instant] | None:
         """The times themselves, if they are known without reading data."""
@@ -61,16 +63,23 @@ class Snapshot(AsOf):
     moment: Instant
 
     @property
-    def times(self):
+    def times(self) -> Sequence[Instant]:
         return [self.moment]
 
-    def features(self, events, entity, time_column, features, windows):
+    def features(
+        self,
+        events: DataFrame,
+        entity: Entity,
+        time_column: str,
+        features: Sequence[Feature],
+        windows: Windows,
+    ) -> DataFrame:
         return snapshot_features(events, entity, time_column, self.moment, features, windows)
 
-    def stamp(self, attributes, entity):
+    def stamp(self, attributes: DataFrame, entity: Entity) -> DataFrame:
         return attributes.withColumn(entity.time_column, time_literal(self.moment))
 
-    def stored(self, store):
+    def stored(self, store: FeatureStore) -> DataFrame:
         return store.at(self.moment)
 
 
@@ -81,16 +90,23 @@ class Backfill(AsOf):
     calendar: Calendar
 
     @property
-    def times(self):
+    def times(self) -> Sequence[Instant]:
         return self.calendar.times
 
-    def features(self, events, entity, time_column, features, windows):
+    def features(
+        self,
+        events: DataFrame,
+        entity: Entity,
+        time_column: str,
+        features: Sequence[Feature],
+        windows: Windows,
+    ) -> DataFrame:
         return calendar_features(events, entity, time_column, self.calendar, features, windows)
 
-    def stamp(self, attributes, entity):
+    def stamp(self, attributes: DataFrame, entity: Entity) -> DataFrame:
         return attributes.withColumn(entity.time_column, F.explode(time_array(self.times)))
 
-    def stored(self, store):
+    def stored(self, store: FeatureStore) -> DataFrame:
         return store.at(*self.times)
 
 
@@ -112,16 +128,23 @@ class BeforeTargets(AsOf):
         start = shifted(self.date_from, self.shift) - max(parse_windows(windows)).length
         return events.where(in_range(column(time_column), start, shifted(self.date_to, self.shift)))
 
-    def features(self, events, entity, time_column, features, windows):
+    def features(
+        self,
+        events: DataFrame,
+        entity: Entity,
+        time_column: str,
+        features: Sequence[Feature],
+        windows: Windows,
+    ) -> DataFrame:
         chosen, history = self._chosen(entity), self.reachable(events, time_column, windows)
         history = prune_to_keys(history, chosen, entity.id_column)
         hot = find_hot_keys(entity.id_column, chosen, history)
         return spine_features(self.spine(entity), history, entity, time_column, features, windows, hot)
 
-    def stamp(self, attributes, entity):
+    def stamp(self, attributes: DataFrame, entity: Entity) -> DataFrame:
         return self.spine(entity).join(attributes, entity.id_column, "left")
 
-    def stored(self, store):
+    def stored(self, store: FeatureStore) -> DataFrame:
         span = store.between(shifted(self.date_from, self.shift), shifted(self.date_to, self.shift))
         return span.join(self.spine(store.entity), store.entity.key, "left_semi")
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tarnwell.errors import AlreadyExists, InvalidSetting
 from tarnwell.functions.sql import pick, quote
+from tarnwell.functions.strict_text import CSV_QUOTING
 from tarnwell.session import session_setting
 from tarnwell.sources.folders import Folder
 from tarnwell.sources.schema import guard, reporting_violations
@@ -29,7 +30,7 @@ _MICROSECONDS = {
 }
 _CSV_DIALECT = {
     "header": True,
-    "escape": '"',
+    **CSV_QUOTING,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

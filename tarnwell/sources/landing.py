@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tarnwell.functions.sql import all_of, quote
 from tarnwell.functions.strict_json import json_field, json_fits, json_value, with_json_object
-from tarnwell.functions.strict_text import has_csv_fields, strict_cast
+from tarnwell.functions.strict_text import CSV_QUOTING, has_csv_fields, strict_cast
 from tarnwell.sources.partitions import by_column
 from tarnwell.sources.schema import TableSchema
 
@@ -49,7 +49,7 @@ def parse_csv_lines(lines: DataFrame, schema: TableSchema) -> DataFrame:
     names = schema.fields.names
     line = F.col("line")
     as_text = ", ".join(f"{quote(name)} string" for name in names)
-    fields = F.from_csv(line, as_text, {"escape": '"', "lineSep": "\n"})
+    fields = F.from_csv(line, as_text, {**CSV_QUOTING, "lineSep": "\n"})
     # The optimizer would copy a projection into every filter that uses it, but not a generator.
     split = lines.where(~line.isin("", ",".join(names))).withColumn(
         "_parsed", F.explode(F.array(fields))

@@ -1,6 +1,7 @@
 import math
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -31,6 +32,13 @@ def test_a_round_trip_loses_nothing(spark, frame, tmp_path, file_format):
     assert_rows(read_files(spark, file_format, str(tmp_path / "out"), schema), rows)
 
 
+def test_csv_keeps_every_short_combination_of_special_characters(spark, frame, tmp_path):
+    texts = ["".join(characters) for characters in product('",\\\n\r \x00a', repeat=3)]
+    rows, schema = list(zip(texts, reversed(texts))), "a string, b string"
+    write_files(frame(rows, schema), "csv", str(tmp_path / "out"), "append")
+    assert_rows(read_files(spark, "csv", str(tmp_path / "out"), schema), rows)
+
+
 def test_csv_columns_in_another_order_are_not_mixed_up(spark, frame, tmp_path):
     write_files(frame([(1, 2)], "b int, a int"), "csv", str(tmp_path / "out"), "append")
     with pytest.raises(Exception, match="header does not conform"):

@@ -37,6 +37,7 @@ def test_csv_lines_are_parsed_strictly(frame):
         '6,,,""""': (6, None, None, '"'),
         '6,,,""""""': (6, None, None, '""'),
         "7,,,a\rb\x00": (7, None, None, "a\rb\x00"),
+        '7,,,"a\x00b"': (7, None, None, "a\x00b"),
         f'8,,,"{long_note}"': (8, None, None, long_note.replace('""', '"')),
         **dict.fromkeys(["1,,", "1,,,,", '1,,,"open', '1,,,"a"b', " ", "x,y"], "field_count"),
         **dict.fromkeys(["x,,,", "1,,1.0,", "1,, 1,", "1,,2147483648,", ",,n/a,"], "bad_value"),
