@@ -82,8 +82,8 @@ def peer_rank_features(
 ) -> DataFrame:
     """The share of all accounts, and of its own segment, that each account outspends.
 
-    Ranks stay comparable over time where amounts drift. They are exact, equal for ties and lie in [0,
-    1). Accounts without payments spend 0, and those without a segment form the group ``unknown``.
+    Ranks stay comparable over time where amounts drift. They are exact, equal for ties and always below 1.
+    Accounts without payments spend 0, and those without a segment form the group ``unknown``.
     """
     payments = dataset(spark, data_dir, "card_payments")
     spenders = snapshot_features(payments, ACCOUNT, "event_time", as_of, [SPEND], [window])

@@ -19,9 +19,10 @@ def linked_groups(links: DataFrame, member: str, shared: str) -> DataFrame:
     """Map members to ``group_id``, their group's smallest member.
 
     Members that are their group's smallest are left out. Null members and values link nothing.
+    Repeated links do no harm, but only distinct ones are spread evenly over tasks.
     """
     pairs = links.select(F.col(shared).alias("node"), F.col(member).alias("other")).dropna()
-    pairs = materialize(pairs.distinct(), "links")
+    pairs = materialize(pairs, "links")
     # Members sharing a value are tied to its smallest member rather than to each other.
     tied = _with_smallest(pairs, pairs, find_hot_keys("node", pairs)).where("other != smallest")
     edges = materialize(tied.selectExpr("other AS node", "smallest AS other").distinct(), "edges")

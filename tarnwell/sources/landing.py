@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from tarnwell.functions.sql import all_of, quote
 from tarnwell.functions.strict_json import json_field, json_fits, json_value, with_json_object
 from tarnwell.functions.strict_text import CSV_QUOTING, has_csv_fields, strict_cast
+from tarnwell.sources.folders import Folder
+from tarnwell.sources.literals import literal_rows
 from tarnwell.sources.partitions import by_column
 from tarnwell.sources.schema import TableSchema
 
-QUARANTINE = TableSchema(
-    "file_name string, line string, reason string", partition_by=[by_column("file_name")]
-)
+_LINES = "file_name string, line string"
+QUARANTINE = TableSchema(f"{_LINES}, reason string", partition_by=[by_column("file_name")])
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -32,12 +33,13 @@ def land_lines(lines: DataFrame, path: str) -> DataFrame:
 
     Each name becomes a folder of parts, so no single task has to write a whole file.
     """
+    spark = lines.sparkSession
     writer = lines.select("file_name", "line").write.mode("overwrite").partitionBy("file_name")
     writer.option("partitionOverwriteMode", "static").text(path, lineSep="\n")
-    reader = lines.sparkSession.read.schema("line string, file_name string")
-    landed = reader.text(path, lineSep="\n")
-    # Without a single folder there is nothing for Spark to take ``file_name`` from.
-    return (landed if landed.inputFiles() else lines.limit(0)).select("file_name", "line")
+    if not any("=" in name for name in Folder(spark, path).names()):
+        # There were no lines, and so there is no folder for Spark to take ``file_name`` from.
+        return literal_rows(spark, [], _LINES)
+    return spark.read.schema(_LINES).text(path, lineSep="\n").select("file_name", "line")
 
 
 def parse_csv_lines(lines: DataFrame, schema: TableSchema) -> DataFrame:

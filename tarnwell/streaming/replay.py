@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -18,6 +19,8 @@ from tarnwell.sources.files import write_files
 from tarnwell.sources.folders import Folder
 from tarnwell.streaming.batches import StreamRun
 
+logger = logging.getLogger(__name__)
+
 # Given the run's settings and one stream per feed, starts the job's query or queries.
 Start = Callable[..., StreamingQuery | Sequence[StreamingQuery]]
 
@@ -38,8 +41,8 @@ class Feed:
     def prepare(self, batches: int) -> int:
         """Write, in one pass, ranges of arrival dates with about equally many rows each.
 
-        Rows without an arrival time come first. A feed can be prepared only once. Returns how many
-        rows have an arrival time.
+        Rows without an arrival time come first. A feed that was prepared before keeps its batches,
+        so a stopped replay can be resumed. Returns how many rows have an arrival time.
         """
         days = self._rows.groupBy(self._arrival.cast("date")).count().dropna().collect()
         days = sorted(days) or [(date.max, 0)]
@@ -48,16 +51,21 @@ class Feed:
         cuts = (time_literal(days[bisect_left(passed, share)][0]) for share in shares)
         number = sum((F.when(self._arrival >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
         numbered = self._rows.withColumn("delivery", number)
-        write_files(numbered, "parquet", self._waiting.path, "errorifexists", ["delivery"])
-        self._delivered.mark("_prepared")
+        if (self._delivered / "_prepared").exists():
+            logger.warning("Resuming the replay into %s with its earlier batches", self._delivered.path)
+        else:
+            write_files(numbered, "parquet", self._waiting.path, "overwrite", ["delivery"])
+            self._delivered.mark("_prepared")
         return passed[-1]
 
     def deliver(self, number: int) -> None:
         """Make all files of one batch appear in the watched folder at once."""
-        batch = self._waiting / f"delivery={number}"
+        batch, destination = self._waiting / f"delivery={number}", self._delivered / str(number)
+        if destination.exists():
+            return
         if not batch.exists():
             self._rows.limit(0).write.parquet(batch.path)
-        batch.move_to(self._delivered / str(number))
+        batch.move_to(destination)
 
     def stream(self) -> DataFrame:
         """The watched folder, read with the table's schema."""

@@ -184,7 +184,8 @@ def test_a_feed_delivers_every_row_once_in_order(frame, tmp_path, events):
     def start(run, stream):
         return run.for_each_batch(stream, lambda batch, _: delivered.append(batch.collect()))
 
-    replay([feed], start, str(tmp_path / "progress"), batches=4)
+    for _ in range(2):
+        replay([feed], start, str(tmp_path / "progress"), batches=4)
     assert_rows(sum(delivered, []), events)
     times = sum((sorted(row.event_time for row in rows if row.event_time) for rows in delivered), [])
     assert len(delivered) == 4 and times == sorted(times)
