@@ -3,6 +3,8 @@ WITH cells AS (
         SELECT account_id, timestamp,
             COLUMNS(* EXCLUDE (account_id, timestamp, segment, has_loan))::DOUBLE
         FROM stored_features
+        -- A row without values, so that an empty store still lists every feature.
+        UNION ALL BY NAME SELECT 0 AS account_id, TIMESTAMP '0001-01-01' AS timestamp
     ) UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (account_id, timestamp))))
 ),
 pairs AS (

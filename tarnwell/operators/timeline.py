@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -111,6 +112,30 @@ def as_of_join(
     return found.withColumns(values).drop("_version")
 
 
+def as_of_join_events(
+    events: DataFrame,
+    versions: DataFrame,
+    event_time: str,
+    version_time: str,
+    columns: Mapping[str, str],
+    hot: HotKeys,
+) -> DataFrame:
+    """An ``as_of_join`` on ``hot.column`` for rows of which any number may share a key and time.
+
+    A hot key's instants are looked up once each and joined back. Rows without a key bypass it all.
+    """
+    key, moment = hot.column, F.col(event_time)
+    ordinary = events.where(F.col(key).isNotNull() & ~hot.matches)
+    look_up = partial(as_of_join, key=key, row_time=moment, version_time=version_time, columns=columns)
+    rows = look_up(ordinary, versions.where(~hot.matches), hot=HotKeys(key))
+    if hot:
+        busy = events.where(hot.matches)
+        instants = busy.select(key, event_time).distinct()
+        found = look_up(instants, versions.where(hot.matches), hot=hot)
+        rows = rows.unionByName(busy.join(found, [key, event_time], "left"))
+    return rows.unionByName(events.where(F.col(key).isNull()), allowMissingColumns=True)
+
+
 def with_next_time(rows: DataFrame, time_column: str, name: str, hot: HotKeys) -> DataFrame:
     """Add the next later time of the row's key, ``hot.column``, whose times are all different."""
     moment = F.col(time_column)

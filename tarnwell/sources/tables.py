@@ -121,12 +121,13 @@ class Table:
         elif mode == "errorifexists":
             raise AlreadyExists(f"the table at {self.path} already exists")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, partitions: set[PartitionId] | None = None) -> None:
         """Add rows, matching columns by name. The first append creates the table.
 
         Keys are compared within the new rows only; ``append_missing`` also looks at stored ones.
+        Rows that are known to fall into few ``partitions`` are written without a shuffle.
         """
-        self._append(self._conformed(rows))
+        self._append(self._conformed(rows), partitions)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add one row for each key that is not stored yet, so redelivered input is harmless.

@@ -87,16 +87,18 @@ class FeatureStore:
         stored = self.at(*times).where(F.col(name).isNotNull()).select(self.entity.time_column)
         return {row[0] for row in stored.distinct().collect()}
 
-    def merge(self, rows: DataFrame, times: Sequence[Instant] | None = None) -> None:
+    def merge(self, rows: DataFrame, times: Sequence[Instant] | None = None, unique: bool = False) -> None:
         """Store these cells: their values win even when null, and all other cells stay.
 
         Null or repeated keys, and a change of a stored feature's type, are refused. Given the
         rows' as-of ``times``, computing, checking and merging them is a single Spark query.
+        ``unique`` vouches that no key is repeated.
         """
         self.table.merge(
             rows,
             lambda stored, incoming: merge_cells(stored, incoming, self.entity.key),
             partitions=None if times is None else self._partitions(times),
+            unique=unique,
         )
 
     def publish(

@@ -41,7 +41,7 @@ def maintain_window_features(
     totals = aggregate_windows(flagged, entity, features, spans)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        store.merge(changed)
+        store.merge(changed, unique=True)
         if batch_id == 0:
             store.catalog.register(entity, expand(features, spans), dict(changed.dtypes))
 

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnwell.definitions import Entity
-from tarnwell.functions.sql import column, quote
 from tarnwell.operators.labels import preceded_by
 from tarnwell.operators.skew import find_hot_keys, prune_to_keys
-from tarnwell.operators.timeline import as_of_join
+from tarnwell.operators.timeline import as_of_join_events
 from tarnwell.sources.partitions import Partition
 from tarnwell.sources.schema import TableSchema
 from tarnwell.sources.tables import Table
@@ -30,20 +29,14 @@ def enrich_with_features(
     path: str,
     run: StreamRun,
 ) -> StreamingQuery:
-    """Append every event to a folder with the feature values that were current when it happened.
-
-    Each instant is looked up once and joined back, so any number of events may share one.
-    """
+    """Append every event to a folder with the feature values that were current when it happened."""
     key = entity.id_column
-    instant = [key, time_column]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        hot = find_hot_keys(key, batch, history)
-        instants = batch.select(*instant).dropna().distinct()
         versions = prune_to_keys(history, batch, key)
-        found = as_of_join(instants, versions, key, column(time_column), entity.time_column, columns, hot=hot)
-        names = map(quote, [*batch.columns, *columns.values()])
-        write_batch(batch.join(found, instant, "left").select(*names), path, batch_id)
+        hot = find_hot_keys(key, batch, history)
+        enriched = as_of_join_events(batch, versions, time_column, entity.time_column, columns, hot)
+        write_batch(enriched, path, batch_id)
 
     return run.for_each_batch(stream, handle)
 
@@ -70,8 +63,7 @@ def capture_targets(
     """
     entity = targets.entity
     key, time_column = entity.key
-    moment = F.col(time_column)
-    reach = F.lit(timedelta(hours=within_hours))
+    reach = math.ceil(within_hours / 24)
 
     def marked(stream: DataFrame, is_cause: bool) -> DataFrame:
         return stream.select(*entity.key, F.lit(is_cause).alias("is_cause")).dropna()
@@ -81,11 +73,13 @@ def capture_targets(
         return preceded_by(later, earlier, key, time_column, within_hours)
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        sightings.append(batch)
-        dates = F.sequence((moment - reach).cast("date"), (moment + reach).cast("date"))
-        nearby = sightings.partitions_of(batch.select(F.explode(dates).alias(time_column)))
+        days = batch.select(F.col(time_column).cast("date").alias("day")).distinct()
+        dates = F.sequence(F.date_sub("day", reach), F.date_add("day", reach))
+        nearby = sightings.partitions_of(days.select(F.explode(dates).alias(time_column)))
         seen = sightings.read_partitions(nearby)
-        found = matches(batch, seen).unionByName(matches(seen, batch))
+        found = matches(batch, seen.unionByName(batch)).unionByName(matches(seen, batch))
         targets.events.append_missing(found.select(*entity.key, F.lit(target_id).alias("target_id")))
+        sightings.append(batch, nearby)
 
+    sightings.create(if_not_exists=True)
     return run.for_each_batch(marked(causes, True).union(marked(effects, False)), handle)

@@ -39,12 +39,14 @@ def upsert_latest(
     stream: DataFrame, table: Table, order: Sequence[str], run: StreamRun
 ) -> StreamingQuery:
     """Keep for each key the row with the greatest ``order`` columns, which the table stores too."""
-    key = table.schema.key
+    key = list(table.schema.key)
 
     def newer(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return latest_rows(stored.unionByName(incoming), key, order)
+        # Only the stored rows that a change contests are shuffled and sorted.
+        contested, untouched = (stored.join(incoming, key, how) for how in ("left_semi", "left_anti"))
+        return untouched.unionByName(latest_rows(contested.unionByName(incoming), key, order))
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        table.merge(latest_rows(batch.dropna(subset=list(key)), key, order), newer, unique=True)
+        table.merge(latest_rows(batch.dropna(subset=key), key, order), newer, unique=True)
 
     return run.for_each_batch(stream, handle)

@@ -139,6 +139,7 @@ def test_late_events_bridge_sessions_across_partitions(lake, play):
     assert_rows(table.read(), brute_force_sessions(sum(batches, []), timedelta(minutes=30)))
 
 
+@pytest.mark.usefixtures("either_route")
 def test_every_event_is_enriched_once(spark, lake, frame, play):
     history = frame([("a", START, 1), ("a", after(days=1), None)], f"{SPINE}, f int")
     columns, path = {"timestamp": "found", "f": "f"}, lake.path("enriched")
@@ -146,7 +147,7 @@ def test_every_event_is_enriched_once(spark, lake, frame, play):
         ("a", after(microseconds=-1), 0, None, None),
         ("a", START, 0, START, 1),
         ("a", after(days=9), 0, after(days=1), None),
-        ("a", START, 0, START, 1),
+        *[("a", START, 0, START, 1)] * 100,
         ("a", None, 0, None, None),
         (None, START, 0, None, None),
     ]
