@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnwell.jobs.bank import ACCOUNT, SESSION_GAP_MINUTES, VISITOR, dataset
-from tarnwell.jobs.streams.feeds import replay_datasets
+from tarnwell.jobs.streams.feeds import replay_history
 from tarnwell.sources.lake import Lake
 from tarnwell.sources.partitions import by_hash, by_month
 from tarnwell.sources.schema import TableSchema
@@ -52,7 +52,8 @@ def stream_account_upsert(
         changes = updates.select(*schema.fields.names)
         return upsert_latest(changes, table, ["changed_at", "update_id"], run)
 
-    replay_datasets(lake, data_dir, "account_profiles", ["account_updates"], start, batches)
+    feed = dataset(spark, data_dir, "account_updates")
+    replay_history(lake, "account_profiles", [feed], start, batches)
     return table.read().drop("changed_at")
 
 
@@ -70,7 +71,8 @@ def stream_visit_sessions(
     def start(run: StreamRun, visits: DataFrame) -> StreamingQuery:
         return maintain_sessions(visits, table, "event_time", SESSION_GAP_MINUTES, run)
 
-    replay_datasets(lake, data_dir, "sessions", ["web_visits"], start, batches)
+    feed = dataset(spark, data_dir, "web_visits").select("visitor_id", "event_time", "arrived_at")
+    replay_history(lake, "sessions", [feed], start, batches)
     return table.read().withColumnRenamed("events", "visits")
 
 
@@ -97,5 +99,10 @@ def stream_target_capture(
         approved = payments.where("status = 'approved'").selectExpr(*key)
         return capture_targets(clicks, approved, targets, "offer_converted", within_hours, seen, run)
 
-    replay_datasets(lake, data_dir, "conversions", ["web_visits", "card_payments"], start, batches)
+    shared = ["account_id", "event_time", "arrived_at"]
+    feeds = [
+        dataset(spark, data_dir, "web_visits").select(*shared, "event_type"),
+        dataset(spark, data_dir, "card_payments").select(*shared, "status"),
+    ]
+    replay_history(lake, "conversions", feeds, start, batches)
     return targets.events.read()

@@ -4,17 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from tarnwell.jobs.bank import dataset
+from pyspark.sql import DataFrame
+
 from tarnwell.sources.lake import Lake
 from tarnwell.streaming.replay import Feed, Start, replay
 
 
-def replay_datasets(
-    lake: Lake, data_dir: str, job: str, names: Sequence[str], start: Start, batches: int
-) -> None:
-    """Feed datasets to ``start(run, *streams)``, with the job's progress kept in the lake."""
+def replay_history(lake: Lake, job: str, inputs: Sequence[DataFrame], start: Start, batches: int) -> None:
+    """Feed rows to ``start(run, *streams)`` by ``arrived_at``, keeping the job's progress in the lake."""
     folder = lake.path("streams", job)
-    feeds = [
-        Feed(dataset(lake.spark, data_dir, name), "arrived_at", f"{folder}/{name}") for name in names
-    ]
+    feeds = [Feed(rows, "arrived_at", f"{folder}/feed-{index}") for index, rows in enumerate(inputs)]
     replay(feeds, start, f"{folder}/progress", batches)

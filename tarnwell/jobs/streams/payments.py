@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarnwell.functions.times import Calendar
 from tarnwell.jobs.bank import ACCOUNT, AS_OF, PAYMENTS, SPEND, dataset
-from tarnwell.jobs.streams.feeds import replay_datasets
+from tarnwell.jobs.streams.feeds import replay_history
 from tarnwell.sources.lake import Lake
 from tarnwell.sources.partitions import by_month
 from tarnwell.sources.schema import TableSchema
@@ -48,7 +48,8 @@ def stream_payment_ingest(
     def start(run: StreamRun, payments: DataFrame) -> StreamingQuery:
         return append_once(payments, table, lake.path("quarantine", "payment_versions"), run)
 
-    replay_datasets(lake, data_dir, "payment_versions", ["card_payments"], start, batches)
+    feed = dataset(spark, data_dir, "card_payments")
+    replay_history(lake, "payment_versions", [feed], start, batches)
     return table.read()
 
 
@@ -71,7 +72,10 @@ def stream_window_features(
     def start(run: StreamRun, payments: DataFrame) -> StreamingQuery:
         return maintain_window_features(payments, store, "event_time", weeks, [PAYMENTS, SPEND], run)
 
-    replay_datasets(lake, data_dir, "window_features", ["card_payments"], start, batches)
+    feed = dataset(spark, data_dir, "card_payments").select(
+        "account_id", "event_time", "amount", "arrived_at"
+    )
+    replay_history(lake, "window_features", [feed], start, batches)
     return store.read()
 
 
@@ -104,7 +108,8 @@ def stream_daily_totals(
             run=run,
         )
 
-    replay_datasets(lake, data_dir, "daily_totals", ["card_payments"], start, batches)
+    feed = dataset(spark, data_dir, "card_payments")
+    replay_history(lake, "daily_totals", [feed], start, batches)
     return table.read()
 
 
@@ -126,8 +131,11 @@ def stream_feature_lookup(
     columns = {"timestamp": "feature_time", **{name: name for name in features}}
 
     def start(run: StreamRun, payments: DataFrame) -> StreamingQuery:
-        events = payments.select("payment_id", "account_id", "event_time")
+        events = payments.drop("arrived_at")
         return enrich_with_features(events, history, ACCOUNT, "event_time", columns, path, run)
 
-    replay_datasets(lake, data_dir, "enriched_payments", ["card_payments"], start, batches)
+    feed = dataset(spark, data_dir, "card_payments").select(
+        "payment_id", "account_id", "event_time", "arrived_at"
+    )
+    replay_history(lake, "enriched_payments", [feed], start, batches)
     return spark.read.parquet(path).drop("batch_id")
