@@ -20,6 +20,7 @@ from tarnwell.functions.times import (
 )
 from tarnwell.operators.combine import merge_cells
 from tarnwell.operators.latest import latest_rows
+from tarnwell.sources.catalog_tables import CatalogTable
 from tarnwell.sources.files import require_choice
 from tarnwell.sources.lake import Lake
 from tarnwell.sources.partitions import PartitionId, by_day, by_month, by_year
@@ -42,21 +43,14 @@ class FeatureStore:
     """
 
     def __init__(self, lake: Lake, entity: Entity, grain: str = "day"):
-        require_choice("the grain", grain, tuple(_GRAINS))
-        identifier = f"{FEATURE_DATABASE}.features_{entity.name}"
         self.lake = lake
         self.entity = entity
         self.catalog = FeatureCatalog(lake)
-        layouts = {name: partition(entity.time_column) for name, partition in _GRAINS.items()}
-        stored = lake.table(identifier).partition_columns()
-        self.grain = next((name for name in layouts if stored == [layouts[name].name]), grain)
-        schema = TableSchema(
-            entity.key_schema,
-            key=entity.key,
-            partition_by=[layouts[self.grain]],
-            extensible=True,
-        )
-        self.table = lake.table(identifier, schema)
+        self._identifier = f"{FEATURE_DATABASE}.features_{entity.name}"
+        stored = lake.table(self._identifier).partition_columns()
+        existing = (name for name, by in _GRAINS.items() if stored == [by(entity.time_column).name])
+        self.grain = next(existing, grain)
+        self.table = self._table_by(self.grain)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -146,6 +140,18 @@ class FeatureStore:
             self.table.drop_columns(names)
         self.catalog.remove(self.entity, names)
 
+    def change_grain(self, grain: str) -> None:
+        """Rewrite the table with other partitions, for example when monthly runs become daily."""
+        table = self._table_by(grain)
+        table.overwrite(self.read())
+        self.table, self.grain = table, grain
+
+    def _table_by(self, grain: str) -> CatalogTable:
+        require_choice("the grain", grain, tuple(_GRAINS))
+        partition = _GRAINS[grain](self.entity.time_column)
+        schema = TableSchema(self.entity.key_schema, self.entity.key, [partition], extensible=True)
+        return self.lake.table(self._identifier, schema)
+
     def _period(self, moment: Instant) -> str:
         day = parse_instant(moment).date()
         starts = {"day": day, "month": day.replace(day=1), "year": day.replace(month=1, day=1)}

@@ -78,6 +78,13 @@ def test_a_store_keeps_the_grain_that_it_was_created_with(lake, frame):
     assert_rows(reopened.at(NOON), HISTORY[3:])
 
 
+def test_changing_the_grain_keeps_every_row(store):
+    store.change_grain("year")
+    reopened = FeatureStore(store.lake, PERSON)
+    assert reopened.grain == "year"
+    assert_rows(reopened.between(OLD, NOON), HISTORY)
+
+
 def test_an_empty_store_keeps_its_grain_too(lake, frame):
     FeatureStore(lake, PERSON, "month").merge(frame([], f"{SPINE}, f int, g int"))
     reopened = FeatureStore(lake, PERSON, "day")
