@@ -220,6 +220,7 @@ class Table:
         if not self.exists():
             self._add(incoming, partitions)
             return
+        self._catch_up()
         self.require_compatible(incoming)
         with cached(rows):
             self._replace_partitions(incoming, partitions, at_risk=partitions)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnwell.definitions import Entity, Feature, expand
+from tarnwell.functions.sql import pick, quote
 from tarnwell.functions.times import (
     DEFAULT_WINDOWS,
     Instant,
@@ -108,12 +109,20 @@ class FeatureStore:
         self.catalog.register(self.entity, columns, dict(rows.dtypes))
 
     def replace(self, as_of: Instant, rows: DataFrame) -> None:
-        """Make these the only rows at one as-of time, dropping keys that no longer occur."""
-        partitions = self._partitions([as_of])
+        """Make these the only values of their features at one as-of time.
+
+        Unlike in a merge, a key that no longer occurs loses its values, and also its row unless
+        that holds other features.
+        """
+        partitions, key = self._partitions([as_of]), self.entity.key
         if self.table.exists():
-            others = self.table.read_partitions(partitions).where(~self._is_at([as_of]))
             self.table.require_compatible(rows)
-            rows = others.unionByName(rows, allowMissingColumns=True)
+            stored, is_replaced = self.table.read_partitions(partitions), self._is_at([as_of])
+            others = [name for name in stored.columns if name not in rows.columns]
+            if others:
+                has_others = " OR ".join(f"{quote(name)} IS NOT NULL" for name in others)
+                rows = merge_cells(pick(stored.where(is_replaced).where(has_others), key + others), rows, key)
+            rows = stored.where(~is_replaced).unionByName(rows, allowMissingColumns=True)
         self.table.overwrite_partitions(rows, partitions)
 
     def delete_templates(self, templates: Sequence[str]) -> list[str]:

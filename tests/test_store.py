@@ -65,10 +65,11 @@ def test_reading_by_time(store):
     assert_rows(store.latest(), [HISTORY[1], HISTORY[3]])
 
 
-def test_replacing_a_time_drops_its_vanished_keys_only(store, frame):
-    store.replace(NOW, frame([("b", NOW, 9)], f"{SPINE}, f int"))
-    store.replace(OLD, frame([], f"{SPINE}, f int"))
-    assert_rows(store.read(), [("b", NOW, 9, None), HISTORY[3]])
+def test_replacing_a_time_drops_vanished_keys_but_not_other_features(store, frame):
+    store.replace(NOW, frame([("b", NOW, 9), ("c", NOW, 3)], f"{SPINE}, f int"))
+    store.replace(NOW, frame([("b", NOW, 8)], f"{SPINE}, f int"))
+    store.replace(OLD, frame([], f"{SPINE}, f int, g int"))
+    assert_rows(store.read(), [("a", NOW, None, 10), ("b", NOW, 8, 20), HISTORY[3]])
 
 
 def test_a_store_keeps_the_grain_that_it_was_created_with(lake, frame):
