@@ -3,8 +3,9 @@
 Probes and events are sorted onto one timeline per key, and a running aggregate carries the events
 to the probes. The cost is linear in both inputs, where a range join's is their product.
 
-The timeline of a hot key is cut into hours that different tasks sort. Its events are first folded
-per instant, and each hour opens with one row that holds the fold of all earlier hours.
+The timeline of a hot key is cut into slices, an hour long by default, that different tasks sort.
+Its events are first folded per instant, and each slice opens with one row that holds the fold of
+all earlier slices.
 """
 
 from __future__ import annotations
@@ -17,9 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnwell.functions.sql import quote
-from tarnwell.functions.times import hour_number
+from tarnwell.functions.times import minute_number
 from tarnwell.operators.skew import HotKeys, find_hot_keys
 
+SLICE_MINUTES_SETTING = "spark.tarnwell.sliceMinutes"
+DEFAULT_SLICE_MINUTES = 60
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -157,26 +161,27 @@ def _sliced_timeline(
 ) -> DataFrame:
     key = hot.column
     merged = [fold.merge(F.col(slot)).alias(slot) for slot, fold in slots.items()]
-    hour = hour_number(F.col("_time"))
+    minutes = int(asked.sparkSession.conf.get(SLICE_MINUTES_SETTING, str(DEFAULT_SLICE_MINUTES)))
+    span = F.floor(minute_number(F.col("_time")) / minutes)
 
     instants = facts.where(hot.matches).groupBy(key, "_time").agg(*merged)
-    hours = (
+    slices = (
         instants.unionByName(asked.where(hot.matches), allowMissingColumns=True)
-        .groupBy(key, hour.alias("_slice"))
+        .groupBy(key, span.alias("_slice"))
         .agg(*merged)
     )
-    # One row per hour of a key's history, however many events it has.
+    # One row per slice of a key's history, however many events it has.
     earlier = (
         Window.partitionBy(key)
         .orderBy(direction("_slice"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    openings = hours.withColumns(
+    openings = slices.withColumns(
         {slot: fold.merge(F.col(slot)).over(earlier) for slot, fold in slots.items()}
     )
     return (
         asked.unionByName(facts.where(~hot.matches), allowMissingColumns=True)
         .unionByName(instants, allowMissingColumns=True)
-        .withColumn("_slice", hot.slice(hour))
+        .withColumn("_slice", hot.slice(span))
         .unionByName(openings, allowMissingColumns=True)
     )

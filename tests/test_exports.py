@@ -12,6 +12,7 @@ from tarnwell.errors import ExportFailed, InvalidSetting
 from tarnwell.exports.audiences import audience_members, deliver, upload_requests
 from tarnwell.exports.configured import Extract, export_document, export_requests
 from tarnwell.exports.metadata import export_catalog
+from tarnwell.sources.database import ENVIRONMENT_VARIABLES
 from tarnwell.sources.files import FILE_FORMATS
 from tests.comparison import assert_rows, at
 from tests.samples import PERSON, SPINE, failing
@@ -51,6 +52,12 @@ def test_rows_doubled_by_a_repeated_task_never_reach_the_table(serving, frame, m
     assert_rows(serving.read(), ROWS[2:])
 
 
+def test_the_connection_can_come_from_the_environment(spark, monkeypatch):
+    for variable, value in zip(ENVIRONMENT_VARIABLES, ("jdbc:x://host", "someone", "secret")):
+        monkeypatch.setenv(variable, value)
+    assert Database.from_environment(spark) == Database("jdbc:x://host", "someone", "secret")
+
+
 def test_credentials_are_not_printed():
     assert "secret" not in repr(Database("jdbc:x://host?password=secret", "secret-user", "secret"))
 

@@ -12,7 +12,9 @@ from tarnwell.operators.point_in_time import (
     point_in_time_join,
     spine_features,
 )
-from tarnwell.operators.timeline import as_of_join
+from tarnwell.operators.skew import HotKeys
+from tarnwell.operators.timeline import SLICE_MINUTES_SETTING, as_of_join
+from tarnwell.session import session_setting
 from tests.comparison import assert_rows, at
 from tests.samples import (
     BRUTE_FORCE,
@@ -54,6 +56,15 @@ def test_features_on_a_spine_match_brute_force(frame):
     assert_rows(result, [brute_force_row(events, *pair, aggregates, [1, 7]) for pair in spine])
 
 
+@pytest.mark.parametrize("minutes", ["1", "5000"])
+def test_the_length_of_slices_changes_no_result(spark, frame, minutes):
+    events, spine, aggregates = some_events(17), some_spine(18), list(BRUTE_FORCE)[:3]
+    inputs, hot = (frame(spine, SPINE), frame(events, EVENTS)), HotKeys("id", ("busy", "a"))
+    with session_setting(spark, SLICE_MINUTES_SETTING, minutes):
+        result = spine_features(*inputs, PERSON, "event_time", features_of(aggregates), ["2d"], hot)
+    assert_rows(result, [brute_force_row(events, *pair, aggregates, [2]) for pair in spine])
+
+
 @pytest.mark.usefixtures("either_route")
 def test_features_as_of_every_event_match_brute_force(frame):
     events, aggregates = some_events(16), list(BRUTE_FORCE)[:4]
