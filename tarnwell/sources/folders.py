@@ -46,6 +46,15 @@ class Folder:
         """Create an empty file, which is atomic and so can record that a step is done."""
         self._files.create((self / name)._handle, True).close()
 
+    def put(self, name: str, content: bytes) -> str:
+        """Write one small file and return its qualified path."""
+        stream = self._files.create((self / name)._handle, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return (self / name).qualified_path
+
     def move_to(self, destination: Folder) -> None:
         """Rename the folder to a path that is not taken."""
         if destination.exists() or not self._files.rename(self._handle, destination._handle):

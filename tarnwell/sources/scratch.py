@@ -9,10 +9,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tarnwell.errors import InvalidSetting
-from tarnwell.session import is_single_process, session_setting
+from tarnwell.session import in_session, is_single_process, session_setting, session_with
 from tarnwell.sources.folders import Folder
 
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,11 +35,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage by writing the rows to the checkpoint folder and reading them back.
 
     The result survives the loss of any executor. Being Parquet, it also has a known size for
-    join planning and can be read column by column.
+    join planning and can be read column by column. Spark frees the shuffle files of the step as
+    soon as it is written, so a long job needs disk for its largest step, not for all of them.
     """
     spark = rows.sparkSession
     path = Folder(spark, checkpoint_root(spark)).new_temporary(purpose).path
-    rows.write.mode("append").parquet(path)
+    in_session(rows, session_with(spark, {_FREE_SHUFFLE_FILES: "true"})).write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
