@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from tarnwell.llm.bpe import encode_documents
 from tarnwell.llm.chat import format_conversations, read_back
 from tarnwell.llm.decontamination import decontaminate
+from tarnwell.llm.line_dedup import remove_similar_lines
+from tarnwell.llm.near_duplicates import Similarity, near_duplicate_groups
 from tarnwell.llm.pieces import tokenizer_file
 from tarnwell.llm.quality import assess_quality
+from tarnwell.llm.scoring import MaskedModel
+from tarnwell.llm.substring_dedup import remove_repeated_passages
 from tarnwell.llm.token_files import TokenFiles
 from tarnwell.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tarnwell.sources.folders import Folder
@@ -39,6 +43,11 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 80% on two-word shingles."""
+    return near_duplicate_groups(_texts(spark, data_dir), Similarity(shingle_words=2, threshold_percent=80))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by the crawl's rules and else by its host's trust and distrust."""
     rules = literal_rows(spark, URL_RULES, "verdict string, host string, path string")
@@ -53,6 +62,24 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a masked window model on the whole corpus, and score every document with it."""
+    documents = _texts(spark, data_dir)
+    return MaskedModel.fit(documents).score(documents)
+
+
+def similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that each document loses to earlier ones with 80% of the same words, and what stays."""
+    return remove_similar_lines(_texts(spark, data_dir), threshold_percent=80).select(
+        "doc_id",
+        "n_lines",
+        F.size("removed_lines").cast("long").alias("n_removed"),
+        "removed_lines",
+        F.length("text").cast("long").alias("kept_chars"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and of which."""
     found = decontaminate(_texts(spark, data_dir), read_dataset(spark, data_dir, "benchmark"), window=10)
@@ -74,6 +101,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in recurring 35-word windows, with a digest of the others."""
+    cleaned = remove_repeated_passages(_texts(spark, data_dir), window=35)
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the masked text that can be read back."""
     seen = read_back(format_conversations(turns))

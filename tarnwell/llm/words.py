@@ -61,6 +61,14 @@ class Words:
         """A 64-bit hash of each distinct word, the same in every process."""
         return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary), np.uint64, len(self.vocabulary))
 
+    def vocabulary_endings(self) -> np.ndarray:
+        """The last two bytes of each distinct word, as one number."""
+        _, offsets, letters = self._dictionary.dictionary.buffers()
+        ends = np.frombuffer(offsets, np.int64, len(self._dictionary.dictionary) + 1)
+        data = np.frombuffer(letters or b"", np.uint8)
+        before_last = data[ends[1:] - 2] * (np.diff(ends) > 1)
+        return before_last.astype(np.uint64) << np.uint64(8) | data[ends[1:] - 1]
+
     @cached_property
     def text_of(self) -> np.ndarray:
         """The number of the text that each word belongs to."""
