@@ -66,7 +66,7 @@ def _lake(spark: SparkSession, options: Namespace) -> Lake:
 
 
 def _entity(text: str) -> Entity:
-    """One of the bank's entities by name, or any other as ``name:id_column[:id_type]``."""
+    """A bank entity by name, or any other as ``name:id_column[:id_type[:time_column[:time_type]]]``."""
     return ENTITIES.get(text) or Entity(*text.split(":"))
 
 

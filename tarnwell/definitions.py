@@ -10,7 +10,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from tarnwell.errors import FeatureConflict
+from tarnwell.errors import FeatureConflict, InvalidSetting
 from tarnwell.functions.times import TimeWindow
 
 WINDOW_PLACEHOLDER = "{time_window}"
@@ -20,12 +20,21 @@ FillValue = str | int | float | bool | None
 
 @dataclass(frozen=True)
 class Entity:
-    """The kind of thing that features describe. A feature row is keyed by id and as-of time."""
+    """The kind of thing that features describe. A feature row is keyed by id and as-of time.
+
+    ``time_type`` is ``timestamp_ntz``, or ``date`` for an entity that is only known day by day. Its
+    tables then refuse an as-of time that is not a midnight.
+    """
 
     name: str
     id_column: str
     id_type: str = "bigint"
     time_column: str = "timestamp"
+    time_type: str = "timestamp_ntz"
+
+    def __post_init__(self) -> None:
+        if self.time_type not in ("timestamp_ntz", "date"):
+            raise InvalidSetting(f"an entity's time is a timestamp_ntz or a date, not {self.time_type!r}")
 
     @property
     def key(self) -> list[str]:
@@ -33,7 +42,7 @@ class Entity:
 
     @property
     def key_schema(self) -> str:
-        return f"{self.id_column} {self.id_type} NOT NULL, {self.time_column} timestamp_ntz NOT NULL"
+        return f"{self.id_column} {self.id_type} NOT NULL, {self.time_column} {self.time_type} NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -65,7 +74,8 @@ class Feature:
     """A feature, or one per time window if its template holds ``{time_window}``.
 
     ``fill`` replaces missing values; ``None`` leaves them null. A feature without an aggregate
-    only describes a column that hand-written code computes.
+    only describes a column that hand-written code computes. ``stored_as`` is the template of the
+    column names, where the feature's own would not do as one.
     """
 
     template: str
@@ -74,13 +84,14 @@ class Feature:
     fill: FillValue = None
     category: str | None = None
     tags: Sequence[str] | None = ()
+    stored_as: str | None = None
 
     @property
     def is_windowed(self) -> bool:
         return WINDOW_PLACEHOLDER in self.template
 
     def name(self, window: TimeWindow | None) -> str:
-        return _with_window(self.template, window)
+        return _with_window(self.stored_as or self.template, window)
 
     def describe(self, window: TimeWindow | None) -> str | None:
         return self.description and _with_window(self.description, window)

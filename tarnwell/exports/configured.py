@@ -18,15 +18,17 @@ from functools import reduce
 from typing import Any
 from urllib.parse import quote as percent_encode
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnwell.definitions import Entity
-from tarnwell.errors import InvalidSetting
+from tarnwell.errors import InvalidSetting, TarnwellError
 from tarnwell.exports.serving import exportable_rows
 from tarnwell.functions.sql import all_of, column
 from tarnwell.operators.reshape import numeric_features, unfold
-from tarnwell.session import session_setting
+from tarnwell.session import in_session, session_with
 from tarnwell.sources.files import FILE_FORMATS, read_files, require_choice, write_files
 from tarnwell.sources.literals import literal_rows
 from tarnwell.sources.scratch import cached, collect_bounded, materialize
@@ -89,8 +91,8 @@ class Extract:
     def write(self, latest: DataFrame, entity: Entity, path: str) -> DataFrame:
         """Write the extract, and return it read back as rows of id, ``alias`` and ``value``."""
         if self._needs_exact_case(entity):
-            with session_setting(latest.sparkSession, "spark.sql.caseSensitive", "true"):
-                return materialize(self._write(latest, entity, path), "extract")
+            exact = in_session(latest, session_with(latest.sparkSession, {"spark.sql.caseSensitive": "true"}))
+            return in_session(materialize(self._write(exact, entity, path), "extract"), latest.sparkSession)
         return self._write(latest, entity, path)
 
     def _needs_exact_case(self, entity: Entity) -> bool:
@@ -146,20 +148,27 @@ def preview_requests(requests: DataFrame, history: DataFrame, entity: Entity) ->
 def export_requests(requests: DataFrame, history: DataFrame, entity: Entity, path: str) -> DataFrame:
     """Write each valid request to its own folder, and list the others in ``<path>/refused``.
 
-    The latest rows are found once for all requests. Returns what was written, as rows of
+    A request whose write fails is listed there too, keeps its earlier extract, and does not stop
+    the rest. The latest rows are found once for all requests. Returns what was written, as rows of
     ``export_name``, id, ``alias`` and ``value``.
     """
     spark = history.sparkSession
     extracts, refusals = parse_requests(requests, history, entity)
-    report = literal_rows(spark, refusals.items(), "export_name string, reason string")
-    write_files(report, "json", f"{path}/refused", "overwrite")
-
     columns = f"export_name string, {entity.id_column} {entity.id_type}, alias string, value double"
     written = [literal_rows(spark, [], columns)]
     with cached(exportable_rows(history, entity)) as latest:
+        # A store that cannot be read is no fault of one request, so that fails the whole job here.
+        latest.count()
         for name, extract in extracts.items():
-            rows = extract.write(latest, entity, f"{path}/export-{percent_encode(name, safe='')}")
-            written.append(rows.select(F.lit(name).alias("export_name"), "*"))
+            try:
+                rows = extract.write(latest, entity, f"{path}/export-{percent_encode(name, safe='')}")
+            except (PySparkException, Py4JJavaError, TarnwellError, OSError, UnicodeError) as error:
+                logger.exception("The export %r failed", name)
+                refusals[name] = f"the write failed with {type(error).__name__}"
+            else:
+                written.append(rows.select(F.lit(name).alias("export_name"), "*"))
+    report = literal_rows(spark, refusals.items(), "export_name string, reason string")
+    write_files(report, "json", f"{path}/refused", "overwrite")
     return reduce(DataFrame.unionByName, written)
 
 

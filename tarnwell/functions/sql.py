@@ -9,13 +9,21 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnwell.errors import InvalidSetting
+
 # The dollar sign is escaped because Spark substitutes ${...} in SQL text.
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 
 
 def quote(name: str) -> str:
-    """An identifier that is taken literally, dots and spaces included."""
-    return "`" + name.replace("`", "``") + "`"
+    """An identifier for SQL text that is taken literally, dots and spaces included.
+
+    Spark would substitute a variable even inside backquotes, so a name with ``${`` is refused.
+    ``column`` and ``pick`` take any name.
+    """
+    if "${" in name:
+        raise InvalidSetting(f"{name!r} cannot be used as a name in SQL")
+    return _backquoted(name)
 
 
 def text_sql(value: str | None) -> str:
@@ -25,15 +33,19 @@ def text_sql(value: str | None) -> str:
 
 def column(name: str) -> Column:
     """The top-level column with exactly this name."""
-    return F.col(quote(name))
+    return F.col(_backquoted(name))
 
 
 def pick(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """The columns with exactly these names, in this order."""
     names = list(names)
-    return rows if names == rows.columns else rows.selectExpr(*map(quote, names))
+    return rows if names == rows.columns else rows.select(*map(_backquoted, names))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
     return reduce(and_, conditions, F.lit(True))
+
+
+def _backquoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -7,6 +7,7 @@ or the start of a line as the whole of it.
 from __future__ import annotations
 
 import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from tarnwell.functions.sql import all_of
 from tarnwell.functions.strict_text import ISO_TIME, strict_cast
 
 _END_MARK = secrets.randbits(59)
+_OPENS_OBJECT = r"\A\s*\{"
+_UNREAD = f"_unread_{_END_MARK}"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TIMES = (T.DateType, T.TimestampNTZType)
 # The kinds of variant value that each family of declared types accepts.
 _ACCEPTED_KINDS = {
@@ -27,17 +31,36 @@ _ACCEPTED_KINDS = {
 }
 
 
-def with_json_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add the text as a variant if it is exactly one JSON object, else null."""
+def with_json_object(rows: DataFrame, text: Column, name: str, keys: Sequence[str]) -> DataFrame:
+    """Add the text as a variant that has at least its ``keys``, if it is exactly one JSON object.
+
+    Anything else gives null. Of a top-level key that is given twice, the last value counts. A key
+    that is repeated further down makes the text unreadable only if it lies below one of ``keys``.
+    """
     # The parser stops after the first value. Making the text the first element of a list forces
     # it to read on to the second, a random mark that the text cannot have supplied itself.
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")))
+    # A variant cannot hold a key twice, so such a text is read again, skipping the other keys.
+    wanted = T.StructType([T.StructField(key, T.VariantType()) for key in keys]).add(_UNREAD, "string")
+    part = F.from_json(text, wanted, _STANDARD_JSON | {"columnNameOfCorruptRecord": _UNREAD})
+    is_readable = json_entries(text).isNotNull() & part[_UNREAD].isNull()
+    mark = F.lit(_END_MARK).cast("variant")
+    reframed = F.when(is_readable, F.to_variant_object(F.array(F.to_variant_object(part), mark)))
+    either = F.when(text.rlike(_OPENS_OBJECT), F.coalesce(framed, reframed))
     # The optimizer would copy a projection into every filter that uses it, but not a generator.
-    parsed = rows.withColumn(name, F.explode(F.array(F.when(text.rlike(r"\A\s*\{"), framed))))
+    parsed = rows.withColumn(name, F.explode(F.array(either)))
     is_whole = F.try_variant_get(name, "$[1]", "bigint") == _END_MARK
     return parsed.withColumn(name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant")))
 
 
+def json_entries(text: Column) -> Column:
+    """Every top-level ``key`` and its ``value`` as text, if this is exactly one JSON object."""
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"mark":{_END_MARK}}}]'))
+    objects = F.array(F.from_json(framed, "array<map<string, string>>", _STANDARD_JSON))
+    whole = F.filter(objects, lambda pair: F.get(pair, 1)["mark"] == str(_END_MARK))
+    return F.when(text.rlike(_OPENS_OBJECT), F.map_entries(F.get(F.get(whole, 0), 0)))
+
+
 def json_field(document: Column, name: str) -> Column:
     """The variant under exactly this top-level name."""
     return F.try_variant_get(document, f'$["{name}"]', "variant")

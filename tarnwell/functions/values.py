@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 FLOATING_TYPES = ("float", "double")
 
-_BANDS_PER_E_FOLD = 512
-# More than the magnitude of the logarithm of the smallest double, so that bands keep their sign.
-_LOG_OFFSET = 750
-
 
 def is_finite(number: Column) -> Column:
     """False for NaN, which Spark orders above infinity, and for both infinities."""
@@ -28,10 +24,3 @@ def finite(number: Column) -> Column:
 def tidy(text: Column) -> Column:
     """The text in lower case without outer spaces, or null if nothing is left."""
     return F.nullif(F.lower(F.trim(text)), F.lit(""))
-
-
-def magnitude_band(number: Column) -> Column:
-    """Number the finite values in bands 0.2% wide. A greater value never has a lower band."""
-    value = number.cast("double")
-    band = F.floor((F.log(F.abs(value)) + _LOG_OFFSET) * _BANDS_PER_E_FOLD)
-    return F.when(value > 0, band).when(value < 0, -band).otherwise(0)

@@ -10,7 +10,8 @@ from __future__ import annotations
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
 
 
 def all_jobs() -> dict[str, Callable]:
@@ -25,6 +26,5 @@ def all_jobs() -> dict[str, Callable]:
 
 def expected_sql(job: Callable) -> str | None:
     """The DuckDB query that states what a job returns, if it has one."""
-    package = job.__module__.rpartition(".")[0]
-    statement = resources.files(package) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

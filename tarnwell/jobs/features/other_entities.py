@@ -79,7 +79,7 @@ def user_event_features(
     and ``k`` an unquoted 64-bit integer.
     """
     events = (
-        with_json_object(dataset(spark, data_dir, "events"), F.col("props"), "properties")
+        with_json_object(dataset(spark, data_dir, "events"), F.col("props"), "properties", ["k"])
         .withColumn("k", json_field(F.col("properties"), "k"))
         .withColumns({"k": json_value(F.col("k"), LongType()), "value": finite(F.col("value"))})
     )

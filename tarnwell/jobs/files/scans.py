@@ -49,12 +49,15 @@ def read_csv_inferred(spark: SparkSession, data_dir: str, *, lake: Lake | None =
     orders = dataset(spark, data_dir, "orders").select(
         "o_orderkey", "o_custkey", "o_totalprice", "o_orderdate"
     )
+    filled = orders.agg(*(F.count(name).alias(name) for name in orders.columns)).first()
     # A gzip file cannot be split, so there should be enough of them to occupy every core.
-    per_file = orders.count() // max(2, spark.sparkContext.defaultParallelism) + 1
+    per_file = filled.o_orderkey // max(2, spark.sparkContext.defaultParallelism) + 1
     write_files(orders, "csv", path, "overwrite", sep=";", compression="gzip", maxRecordsPerFile=per_file)
     inferred = read_files(spark, "csv", path, sep=";", inferSchema=True)
-    # Inference picks the narrowest type that fits, and text for a column without any value.
-    return inferred.select(*(F.col(field.name).cast(field.dataType) for field in orders.schema))
+    # Inference picks the narrowest integer type that fits, and text for a column without any value.
+    widened = {name: "bigint" for name, data_type in inferred.dtypes if data_type == "int"}
+    widened |= {name: data_type for name, data_type in orders.dtypes if not filled[name]}
+    return inferred.withColumns({name: F.col(name).cast(data_type) for name, data_type in widened.items()})
 
 
 def read_json_inferred(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnwell.definitions import Feature
-from tarnwell.functions.times import Calendar, Instant, parse_instant, parse_window, time_literal
+from tarnwell.functions.times import Calendar, Instant, in_range, parse_instant, parse_window, time_literal
 from tarnwell.jobs.bank import ACCOUNT, AS_OF, PAYMENTS, SPEND, TARGET_SHIFT, adopted_store, dataset
 from tarnwell.models.amounts import train_amount_model, with_next_value
 from tarnwell.models.classifiers import ablation_importance, train_classifier, with_probabilities
@@ -67,7 +68,7 @@ def feature_importance(
     """Rank the stored features by what a churn model loses on later months without each.
 
     Use it to choose features to delete. Returns each feature's ``rank``, its ``importance`` (the rise
-    in log loss without it) and ``keep``, which is true if there is a rise.
+    in log loss without it), its ``standard_error``, and ``keep`` if the rise is more than twice that.
     """
     examples, features = _churn_examples(spark, data_dir, test_until, as_of)
     is_training = F.col("timestamp") <= time_literal(train_until)
@@ -114,22 +115,18 @@ def next_product_model(
 
 
 def future_spend_model(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    lake: Lake | None = None,
-    as_of: str = AS_OF,
-    training_periods: int = 3,
+    spark: SparkSession, data_dir: str, *, lake: Lake | None = None, as_of: str = AS_OF
 ) -> DataFrame:
     """Learn next month's spend from earlier months' window features, and store the forecast.
 
-    Examples are snapshots 30 days apart, each with the spend that followed it. Returns a forecast in
-    cents for every account with a payment in the last 90 days.
+    Examples are snapshots 30 days apart, back to the earliest payment, each with the spend that
+    followed it. Returns a forecast in cents for every account with a payment in the last 90 days.
     """
-    lake, horizon = lake or Lake.sandbox(spark), parse_window(HORIZON)
-    first = parse_instant(as_of) - training_periods * horizon.length
-    calendar = Calendar.between(first, as_of, every=HORIZON)
+    lake, horizon, end = lake or Lake.sandbox(spark), parse_window(HORIZON), parse_instant(as_of)
     payments = dataset(spark, data_dir, "card_payments")
+    earlier = payments.where(in_range(F.col("event_time"), date.min, end))
+    earliest = earlier.agg(F.min("event_time")).first()[0] or end
+    calendar = Calendar.between(earliest + (end - earliest) % horizon.length, end, every=HORIZON)
     snapshots = calendar_features(payments, ACCOUNT, "event_time", calendar, [PAYMENTS, SPEND])
     features = snapshots.drop(*ACCOUNT.key).columns
 

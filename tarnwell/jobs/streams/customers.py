@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnwell.jobs.bank import ACCOUNT, SESSION_GAP_MINUTES, VISITOR, dataset
 from tarnwell.jobs.streams.feeds import replay_history
 from tarnwell.sources.lake import Lake
-from tarnwell.sources.partitions import by_hash, by_month
+from tarnwell.sources.partitions import buckets_of, by_hash, by_month
 from tarnwell.sources.schema import TableSchema
 from tarnwell.store.targets import TargetStore
 from tarnwell.streaming.batches import StreamRun
@@ -22,16 +22,18 @@ def stream_account_upsert(
     data_dir: str,
     *,
     lake: Lake | None = None,
-    buckets: int = 8,
+    bucket_rows: int = 100_000,
     batches: int = 3,
 ) -> DataFrame:
     """Keep account profiles current from changes that may come late or twice.
 
     The change with the greatest time, then update id, wins whole, nulls included. Returns the table,
     with a null update id for accounts that never changed. A batch rewrites the hash buckets that it
-    touches, so small batches call for many buckets.
+    touches; a new table gets one for every ``bucket_rows`` accounts.
     """
-    lake = lake or Lake.sandbox(spark)
+    lake, accounts = lake or Lake.sandbox(spark), dataset(spark, data_dir, "accounts")
+    stored = lake.table("silver.account_profiles").partition_columns()
+    buckets = buckets_of(stored) or accounts.count() // bucket_rows + 1
     schema = TableSchema(
         "account_id bigint, update_id bigint, segment string, consent boolean, "
         "changed_at timestamp_ntz",
@@ -39,7 +41,7 @@ def stream_account_upsert(
         partition_by=[by_hash("account_id", buckets)],
     )
     table = lake.table("silver.account_profiles", schema)
-    unchanged = dataset(spark, data_dir, "accounts").selectExpr(
+    unchanged = accounts.selectExpr(
         "account_id",
         "segment",
         "consent",
@@ -66,7 +68,7 @@ def stream_visit_sessions(
     sessions are included. Returns each session's start, last event and number of rows.
     """
     lake = lake or Lake.sandbox(spark)
-    table = lake.table("silver.sessions", sessions_schema(VISITOR, by_month("session_start")))
+    table = lake.table("silver.sessions", sessions_schema(VISITOR, "month"))
 
     def start(run: StreamRun, visits: DataFrame) -> StreamingQuery:
         return maintain_sessions(visits, table, "event_time", SESSION_GAP_MINUTES, run)
@@ -90,7 +92,7 @@ def stream_target_capture(
     Returns the targets table, with one ``offer_converted`` event per account and payment time.
     """
     lake = lake or Lake.sandbox(spark)
-    targets = TargetStore(lake, ACCOUNT)
+    targets = TargetStore(lake, ACCOUNT, grain="month")
     seen = lake.path_table("silver.offer_sightings", sightings_schema(ACCOUNT, by_month("timestamp")))
 
     def start(run: StreamRun, visits: DataFrame, payments: DataFrame) -> StreamingQuery:

@@ -8,16 +8,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnwell.errors import SchemaViolation
 from tarnwell.functions.times import time_literal
 from tarnwell.jobs.bank import SCHEMAS, dataset
 from tarnwell.operators.latest import latest_rows
-from tarnwell.plans.incremental import MonthlyLoad
+from tarnwell.plans.incremental import MonthlyLoad, PeriodHistory, monthly_batches
 from tarnwell.sources.folders import Folder
 from tarnwell.sources.lake import Lake
-from tarnwell.sources.partitions import by_month
+from tarnwell.sources.partitions import buckets_of, by_month
 from tarnwell.sources.schema import TableSchema, count_violations
-from tarnwell.sources.scratch import checkpoint_root
+from tarnwell.sources.scratch import checkpoint_root, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -72,15 +71,16 @@ def table_overwrite(
 def table_conform(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Offer raw payments to the table of settled ones, and count every way in which they misfit.
 
-    With any violation the write is refused and stores nothing.
+    The counting comes first. With any violation the write is refused and stores nothing.
     """
     payments = dataset(spark, data_dir, "card_payments")
     table = (lake or Lake.sandbox(spark)).table("silver.settled_payments", SETTLED_PAYMENTS)
-    try:
+    report = materialize(count_violations(payments, SETTLED_PAYMENTS), "violations")
+    if report.where("violations > 0").isEmpty():
         table.overwrite(payments)
-    except SchemaViolation as refusal:
-        logger.warning("%s was not written: %s", table.name, refusal)
-    return count_violations(payments, SETTLED_PAYMENTS)
+    else:
+        logger.warning("%s was not written, because rows break its schema", table.name)
+    return report
 
 
 def incremental_payment_load(
@@ -105,6 +105,24 @@ def incremental_payment_load(
     return resumed.table.read()
 
 
+def account_history_table(
+    spark: SparkSession, data_dir: str, *, lake: Lake | None = None, bucket_rows: int = 100_000
+) -> DataFrame:
+    """Keep the periods in which each account's segment and consent held, a month of arrivals at a time.
+
+    A late change may split, join or move stored periods, which never overlap or leave gaps. Returns
+    the table. A new one gets a hash bucket for every ``bucket_rows`` changes in the feed.
+    """
+    lake, feed = lake or Lake.sandbox(spark), dataset(spark, data_dir, "account_updates")
+    name, values = "silver.account_history", ["segment", "consent"]
+    stored = lake.table(f"{name}_changes").partition_columns()
+    buckets = buckets_of(stored) or feed.count() // bucket_rows + 1
+    history = PeriodHistory(lake, name, "account_id", "changed_at", "update_id", values, buckets)
+    for batch in [rows for _, rows in monthly_batches(feed, "arrived_at")] or [feed]:
+        history.apply(batch)
+    return history.read()
+
+
 def read_table_by_environment(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None
 ) -> DataFrame:

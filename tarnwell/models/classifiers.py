@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnwell.functions.sql import quote, text_sql
-from tarnwell.models.inputs import VECTOR, Scaling, encode
+from tarnwell.functions.sql import column, quote
+from tarnwell.models.inputs import TEXT_BUCKETS, VECTOR, Scaling, encode, hash_texts
 from tarnwell.sources.literals import literal_rows
 from tarnwell.sources.scratch import materialize
 
@@ -39,41 +42,48 @@ def ablation_importance(
 ) -> DataFrame:
     """Rank features by how much worse one joint model gets on held-out rows without each.
 
-    ``importance`` is the rise in mean log loss when the feature is replaced by its training mean,
-    and a feature is worth a ``keep`` if there is a rise. The model is linear, so every ablation is
-    a subtraction from its margin and one pass measures them all.
+    ``importance`` is the rise in mean log loss when the feature is replaced by its training mean. A
+    feature is worth a ``keep`` if that exceeds twice its ``standard_error``, which noise rarely does.
+    The model is linear, so every ablation is a subtraction from its margin and one pass measures all.
     """
     model, scaling, sources = _train(training, features, label, 2)
-    regression = model.stages[-1]
-    terms = defaultdict(list)
-    for feature, name, weight in zip(sources, scaling.columns, regression.coefficients.toArray()):
-        terms[feature].append(f"({float(weight)!r}D) * {name}")
-    parts = {f"_part{index}": F.expr(" + ".join(own)) for index, own in enumerate(terms.values())}
+    regression, terms = model.stages[-1], defaultdict(list)
+    numeric, hashed = np.split(regression.coefficients.toArray(), [len(scaling.columns)])
+    for name, weight in zip(scaling.columns, numeric.tolist()):
+        terms[sources[name]].append(F.col(name) * weight)
+    for name, weights in zip(scaling.buckets, hashed.reshape(-1, TEXT_BUCKETS).tolist()):
+        terms[sources[name]].append(F.from_json(F.lit(json.dumps(weights)), "array<double>")[F.col(name)])
+    parts = {f"_part{index}": sum(own) for index, own in enumerate(terms.values())}
+    # Rounding must not move the mean of a constant, whose ablation changes nothing.
+    clamped = (F.least(F.greatest(F.avg(part), F.min(part)), F.max(part)) for part in parts.values())
+    means = scaling.apply(training).agg(*clamped).first()
     margin = F.expr(" + ".join(parts)) + regression.intercept
 
-    def loss(logit: str) -> str:
-        return f"avg(log1p(exp(if(boolean({quote(label)}), -1, 1) * ({logit}))))"
+    def loss(logit: Column) -> Column:
+        return F.log1p(F.exp(F.when(column(label).cast("boolean"), -logit).otherwise(logit)))
 
-    gains = (
-        f"struct({loss('_margin')} - {loss(f'_margin - {part}')} AS gain, {text_sql(name)} AS name)"
-        for name, part in zip(terms, parts)
-    )
+    entries = []
+    for feature, part, mean in zip(terms, parts, means):
+        rise = loss(F.col("_margin") - (F.col(part) - (mean or 0.0))) - loss(F.col("_margin"))
+        error = F.try_divide(F.stddev(rise), F.sqrt(F.count(rise))).alias("error")
+        entries.append(F.struct(F.avg(-rise).alias("gain"), F.lit(feature).alias("name"), error))
     scored = scaling.apply(held_out).withColumns(parts).withColumn("_margin", margin)
     return (
-        scored.selectExpr(f"sort_array(array({', '.join(gains)})) AS ranking")
+        scored.select(F.sort_array(F.array(*entries)).alias("ranking"))
         .selectExpr("posexplode(ranking) AS (position, entry)")
         .selectExpr(
             "entry.name AS feature",
             "position + 1 AS rank",
             "0 - entry.gain AS importance",
-            "entry.gain < 0 AS keep",
+            "entry.error AS standard_error",
+            "nvl(0 - entry.gain > 2 * entry.error, false) AS keep",
         )
     )
 
 
 def _train(
     examples: DataFrame, features: Sequence[str], label: str, classes: int
-) -> tuple[PipelineModel, Scaling, list[str]]:
+) -> tuple[PipelineModel, Scaling, dict[str, str]]:
     """The model, its scaling, and the feature behind each of its inputs."""
     regression = LogisticRegression(
         featuresCol=VECTOR,
@@ -91,7 +101,8 @@ def _train(
         *map(quote, features), f"double({quote(label)}) AS _label", "1D AS _weight"
     )
     labelled = materialize(labelled, "training-examples")
-    inputs = encode(labelled, features)
-    scaling = Scaling.fit(labelled, list(inputs))
+    inputs, texts = encode(labelled, features), hash_texts(labelled, features)
+    buckets = {f"_bucket{index}": sql for index, sql in enumerate(texts.values())}
+    scaling = replace(Scaling.fit(labelled, list(inputs)), buckets=buckets)
     model = scaling.train(regression, labelled.unionByName(prior_rows, allowMissingColumns=True))
-    return model, scaling, list(inputs.values())
+    return model, scaling, dict(zip([*scaling.columns, *buckets], [*inputs.values(), *texts]))

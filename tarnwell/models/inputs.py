@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from tarnwell.functions.sql import quote, text_sql
+from tarnwell.functions.sql import quote
 from tarnwell.sources.lake import Lake
 
 VECTOR = "_inputs"
 
-# Text values beyond the most frequent ones share the model's baseline.
-_LEVELS_PER_TEXT = 20
+# Every value of a text is hashed to one of so many inputs, so no list of values is ever needed.
+TEXT_BUCKETS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -25,9 +25,11 @@ class Scaling:
     """SQL that turns each input into its z-score, with the training statistics written into it.
 
     A missing value becomes 0, the training mean, as does every value of a constant input.
+    ``buckets`` is the SQL of further inputs that name one of ``TEXT_BUCKETS`` categories.
     """
 
     expressions: Mapping[str, str]
+    buckets: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, rows: DataFrame, inputs: Sequence[str]) -> Scaling:
@@ -55,13 +57,18 @@ class Scaling:
     def train(self, estimator: Estimator, rows: DataFrame) -> PipelineModel:
         """Fit an estimator that reads ``VECTOR``. The result includes the scaling."""
         scaler = SQLTransformer(statement=f"SELECT {', '.join(self._selection)} FROM __THIS__")
-        assembler = VectorAssembler(inputCols=self.columns, outputCol=VECTOR)
-        model = estimator.fit(assembler.transform(self.apply(rows)))
-        return PipelineModel([scaler, assembler, model])
+        encoders, flags = [], [f"{name}_flags" for name in self.buckets]
+        if flags:
+            one_hot = OneHotEncoder(inputCols=list(self.buckets), outputCols=flags, dropLast=False)
+            largest = dict.fromkeys(self.buckets, F.lit(TEXT_BUCKETS - 1))
+            encoders.append(one_hot.fit(rows.sparkSession.range(1, numPartitions=1).withColumns(largest)))
+        encoders.append(VectorAssembler(inputCols=self.columns + flags, outputCol=VECTOR))
+        model = estimator.fit(PipelineModel(encoders).transform(self.apply(rows)))
+        return PipelineModel([scaler, *encoders, model])
 
     @property
     def _selection(self) -> list[str]:
-        return ["*", *(f"{sql} AS {name}" for name, sql in self.expressions.items())]
+        return ["*", *(f"{sql} AS {name}" for name, sql in {**self.expressions, **self.buckets}.items())]
 
 
 def is_known_sql(name: str) -> str:
@@ -78,7 +85,7 @@ def encode(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """Numeric SQL expressions that describe these features, each mapped to its feature.
 
     A number gives its signed logarithm, which tames long tails, and a flag for being unknown. A
-    boolean gives 0 or 1, and a text one flag per frequent value. Other types give nothing.
+    boolean gives 0 or 1. Other types give nothing; for texts, see ``hash_texts``.
     """
     inputs = {}
     for name in names:
@@ -88,24 +95,24 @@ def encode(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
             encoded = [f"if({known}, {logarithm}, NULL)", f"if({known}, 0D, 1D)"]
         elif isinstance(data_type, BooleanType):
             encoded = [f"double({value})"]
-        elif isinstance(data_type, StringType):
-            text = f"lower(trim({value}))"
-            encoded = [f"if({text} = {text_sql(level)}, 1D, 0D)" for level in _levels(rows, text)]
         else:
             encoded = []
         inputs.update(dict.fromkeys(encoded, name))
     return inputs
 
 
+def hash_texts(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """For each text among the features, the SQL of its bucket. Case and outer spaces do not count."""
+    return {
+        name: f"pmod(xxhash64(nvl(lower(trim({quote(name)})), '')), {TEXT_BUCKETS})"
+        for name in names
+        if isinstance(rows.schema[name].dataType, StringType)
+    }
+
+
 def save_model(model: PipelineModel, lake: Lake, name: str) -> None:
     model.write().overwrite().save(lake.path("models", name))
 
 
 def load_model(lake: Lake, name: str) -> PipelineModel:
     return PipelineModel.load(lake.path("models", name))
-
-
-def _levels(rows: DataFrame, text: str) -> list[str]:
-    counts = rows.selectExpr(f"{text} AS level").where("level != ''").groupBy("level").count()
-    frequent = counts.orderBy(F.desc("count"), "level").limit(_LEVELS_PER_TEXT)
-    return [row.level for row in frequent.collect()]

@@ -55,6 +55,17 @@ def merge_cells(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> D
     return joined.selectExpr(*map(quote, key), *(f"{cell(name)} AS {quote(name)}" for name in names))
 
 
+def merge_few_cells(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like ``merge_cells``, but only the stored rows with an incoming key take part in the merge.
+
+    The others pass through an anti-join, which needs no shuffle while the incoming keys are few.
+    """
+    contested, untouched = (stored.join(incoming, list(key), how) for how in ("left_semi", "left_anti"))
+    covers_all = set(incoming.columns) >= set(stored.columns)
+    merged = incoming if covers_all else merge_cells(contested, incoming, key)
+    return untouched.unionByName(merged, allowMissingColumns=True)
+
+
 def changed_rows(old: DataFrame, new: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
     """The keys that differ between two snapshots, with ``change_kind`` and the new values.
 

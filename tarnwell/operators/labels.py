@@ -20,16 +20,17 @@ def select_targets(
     entity: Entity,
     date_from: Instant,
     date_to: Instant,
-    target_id: str | None = None,
+    target_id: str | Sequence[str] | None = None,
 ) -> DataFrame:
-    """The label events in ``[date_from, date_to)``, of one target or of all."""
+    """The label events in ``[date_from, date_to)``, of one target, of several or of all."""
     chosen = targets.where(in_range(F.col(entity.time_column), date_from, date_to))
-    return chosen if target_id is None else chosen.where(F.col("target_id") == target_id)
+    wanted = [target_id] if isinstance(target_id, str) else target_id
+    return chosen if wanted is None else chosen.where(F.col("target_id").isin(*wanted))
 
 
 def target_spine(targets: DataFrame, entity: Entity, shift: str) -> DataFrame:
     """The distinct pairs of id and shifted time, so that repeated events multiply nothing."""
-    as_of = F.col(entity.time_column) + F.lit(parse_shift(shift))
+    as_of = F.col(entity.time_column).cast("timestamp_ntz") + F.lit(parse_shift(shift))
     return targets.select(entity.id_column, as_of.alias(entity.time_column)).dropna().distinct()
 
 
@@ -42,7 +43,7 @@ def features_before_targets(
     """
     key, moment = entity.key
     events = targets.select(key, F.col(moment).alias("target_time"), "target_id").distinct()
-    as_of = F.col("target_time") + F.lit(parse_shift(shift))
+    as_of = F.col("target_time").cast("timestamp_ntz") + F.lit(parse_shift(shift))
     columns = {moment: "feature_time", **{name: name for name in names}}
     hot = find_hot_keys(key, targets, history)
     return as_of_join(events, history, key, as_of, moment, columns, hot=hot)
@@ -56,7 +57,7 @@ def with_labels(
     ``flags`` maps boolean columns to the target ids that set them. ``next_target_at`` and
     ``next_target_id`` give the earliest event of any target, ties going to the smallest id.
     """
-    moment, target_id = F.col(entity.time_column), F.col("target_id")
+    moment, target_id = F.col(entity.time_column).cast("timestamp_ntz"), F.col("target_id")
     folds = {name: Fold(F.min, F.when(target_id == flag, moment)) for name, flag in flags.items()}
     folds["_next"] = Fold(F.min, F.struct(moment.alias("at"), target_id.alias("id")))
     found = fold_events(

@@ -23,13 +23,16 @@ from tarnwell.functions.times import (
     parse_windows,
 )
 from tarnwell.operators.rolling import EXTREMES, Rolling, is_additive
-from tarnwell.operators.skew import HotKeys, find_hot_keys
+from tarnwell.operators.skew import HotKeys, find_hot_keys, prune_to_keys
 from tarnwell.operators.windows import (
     aggregate_windows,
     require_aggregates,
     require_separate_times,
     window_flags,
 )
+from tarnwell.sources.scratch import materialize
+
+_MOST_PAIRED_TIMES = 32
 
 
 def point_in_time_join(
@@ -58,7 +61,7 @@ def point_in_time_join(
         return times.join(history, same_id & holds(moment), "left").drop("_id")
 
     if hot is None:
-        hot = find_hot_keys(key, events)
+        hot = find_hot_keys(key, spine, events)
     if not hot:
         return left_join(spine, events)
 
@@ -91,9 +94,10 @@ def spine_features(
 ) -> DataFrame:
     """One filled row of features per spine row.
 
-    Counts, and sums and means of integers, cost one sort however many as-of times an entity has.
-    With other aggregates, ordinary entities read a ``point_in_time_join``, which their size keeps
-    small. Hot ones need it only for aggregates that are not additive, extremes or distinct counts.
+    Counts, and sums, means and spreads of exact numbers, cost one sort however many as-of times an
+    entity has. Extremes and distinct counts cost a few more, so for these only an entity with many
+    as-of times or events takes the timeline; the others read their few pairs of time and event.
+    Any other aggregate needs those pairs for all entities, and a hot one's are spread by day.
     """
     spans, key = parse_windows(windows), entity.id_column
     require_aggregates(features)
@@ -103,12 +107,15 @@ def spine_features(
     if all(is_additive(feature.aggregate, events) for feature in features):
         return Rolling(events, entity, time_column, spans, hot).totals(spine, features)
 
-    ordinary = Rolling(events.where(~hot.matches), entity, time_column, spans, HotKeys(key))
-    rows = _from_pairs(spine.where(~hot.matches), ordinary, features)
-    if not hot:
-        return rows
-    busy = Rolling(events.where(hot.matches), entity, time_column, spans, hot)
-    return rows.unionByName(_by_kind(spine.where(hot.matches), busy, features))
+    # An entity's pairs are at most its events times its as-of times, so the latter are limited.
+    counted = spine.groupBy(key).count()
+    many = materialize(counted.where((F.col("count") > _MOST_PAIRED_TIMES) | hot.matches).select(key), "busy")
+    if many.isEmpty():
+        return _from_pairs(spine, Rolling(events, entity, time_column, spans, hot), features)
+    calm = Rolling(events.where(~hot.matches), entity, time_column, spans, HotKeys(key))
+    rows = _from_pairs(spine.join(many, key, "left_anti"), calm, features)
+    busy = Rolling(prune_to_keys(events, many, key), entity, time_column, spans, hot)
+    return rows.unionByName(_by_kind(spine.join(many, key, "left_semi"), busy, features))
 
 
 def per_event_features(

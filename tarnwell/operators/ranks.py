@@ -1,7 +1,8 @@
 """Exact ranks and quantiles of groups of any size.
 
 Rows are first counted per distinct value. Running counts over that histogram are taken within
-narrow bands of magnitude, and then across one summary row per band, so no task sorts a group.
+bands that are cut at its quantiles, and then across one summary row per band. So a group is shared
+by many tasks however closely its values lie together.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from tarnwell.definitions import Entity, Feature
 from tarnwell.functions.sql import quote
 from tarnwell.functions.times import DEFAULT_WINDOWS, Windows, parse_windows
-from tarnwell.functions.values import magnitude_band
-from tarnwell.operators.skew import HotKeys, find_hot_keys, spread_join
+from tarnwell.operators.skew import HotKeys, find_hot_keys, quantile_band, spread_join
+from tarnwell.sources.scratch import materialize
 
 
 def cumulative_counts(
@@ -33,7 +34,8 @@ def cumulative_counts(
     if hot is not None and not hot:
         return histogram.withColumns(_running_sums(counts, Window.partitionBy(*group).orderBy(value)))
 
-    band = F.coalesce(F.when(F.col(value).isNull(), -(2**62)), magnitude_band(F.col(value)))
+    histogram = materialize(histogram, "histogram")
+    band = quantile_band(histogram.where(hot.matches) if hot else histogram, value)
     banded = histogram.withColumns({"_band": hot.slice(band) if hot else band, "_side": F.lit(0)})
     summaries = (
         (banded.where(hot.matches) if hot else banded)

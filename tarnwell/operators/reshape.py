@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tarnwell.definitions import Entity, Feature
-from tarnwell.functions.sql import quote, text_sql
+from tarnwell.functions.sql import column, quote, text_sql
 from tarnwell.functions.times import DEFAULT_WINDOWS, Windows, parse_windows
 
 
@@ -24,8 +25,8 @@ def unfold(
     rows: DataFrame, keep: Sequence[str], names: Sequence[str], label: str = "feature"
 ) -> DataFrame:
     """One row per input row and named column, with the name and a double ``value``; nulls stay."""
-    cells = ", ".join(f"{text_sql(name)}, CAST({quote(name)} AS DOUBLE)" for name in names)
-    return rows.selectExpr(*map(quote, keep), f"stack({len(names)}, {cells}) AS ({label}, value)")
+    cells = (cell for name in names for cell in (F.lit(name), column(name).cast("double")))
+    return rows.select(*map(column, keep), F.stack(F.lit(len(names)), *cells).alias(label, "value"))
 
 
 def unfold_templates(

@@ -12,12 +12,12 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, IntegralType, LongType
 
 from tarnwell.definitions import Aggregate, Entity, Feature
 from tarnwell.errors import InvalidSetting
 from tarnwell.functions.sql import column, quote
 from tarnwell.functions.times import TimeWindow, day_number
-from tarnwell.functions.values import INTEGER_TYPES
 from tarnwell.operators.fill import fill_features
 from tarnwell.operators.skew import HotKeys, find_hot_keys, spread_join
 from tarnwell.operators.timeline import Fold, fold_events, with_next_time
@@ -25,15 +25,32 @@ from tarnwell.operators.windows import windowed_columns
 
 EXTREMES = {"min": F.min, "max": F.max}
 
+# Each measure of spread, from the sum of squared deviations and the number of values.
+_SPREADS = {
+    "var_pop": "{squares} / {count}",
+    "var_samp": "try_divide({squares}, {count} - 1)",
+    "stddev_pop": "sqrt({squares} / {count})",
+    "stddev_samp": "sqrt(try_divide({squares}, {count} - 1))",
+}
+_SPREADS |= {"variance": _SPREADS["var_samp"], "stddev": _SPREADS["stddev_samp"]}
+# Totals have 38 digits, of which Spark never rounds the first six decimals. That leaves room for
+# the sum of 10^10 values with the first number of digits, or of their squares with the second.
+_SUMMED_DIGITS, _SQUARED_DIGITS = 28, 14
+
 # Gives the SQL of a feature's unfinished value over a window.
 _ValueSql = Callable[[Feature, TimeWindow], str]
 
 
 def is_additive(aggregate: Aggregate, events: DataFrame) -> bool:
     """Whether subtracting running totals is exact, which it is not for floating point."""
-    if aggregate.function in ("sum", "avg"):
-        return events.selectExpr(aggregate.value).dtypes[0][1] in INTEGER_TYPES
-    return aggregate.function == "count"
+    if aggregate.function not in ("sum", "avg", *_SPREADS):
+        return aggregate.function == "count"
+    data_type = _value_type(aggregate, events)
+    if isinstance(data_type, DecimalType):
+        digits, scale = (_SQUARED_DIGITS, 3) if aggregate.function in _SPREADS else (_SUMMED_DIGITS, 6)
+        return data_type.precision <= digits and data_type.scale <= scale
+    is_too_wide = aggregate.function in _SPREADS and isinstance(data_type, LongType)
+    return isinstance(data_type, IntegralType) and not is_too_wide
 
 
 @dataclass(frozen=True)
@@ -205,7 +222,8 @@ class _Terms:
 
     def __init__(self, features: Sequence[Feature], events: DataFrame):
         if not all(is_additive(feature.aggregate, events) for feature in features):
-            raise InvalidSetting("these features must be counts, or sums or means of integers")
+            raise InvalidSetting("these features must be counts, or sums, means or spreads of exact numbers")
+        self._types = {feature.template: _value_type(feature.aggregate, events) for feature in features}
         terms = dict.fromkeys(term for feature in features for term in self._of(feature))
         self._slots = {term: f"_term{index}" for index, term in enumerate(terms)}
         self.features = features
@@ -215,26 +233,48 @@ class _Terms:
         """How to read off the features, given the SQL of a term's total over a window."""
 
         def value(feature: Feature, span: TimeWindow) -> str:
-            first, *count = (total(self._slots[term], span) for term in self._of(feature))
-            if not count:
-                return f"nvl({first}, 0)"
-            if feature.aggregate.function == "sum":
-                return f"if({count[0]} > 0, {first}, NULL)"
-            return f"try_divide({first}, {count[0]})"
+            function, data_type = feature.aggregate.function, self._types[feature.template]
+            first, *rest = (f"({total(self._slots[term], span)})" for term in self._of(feature))
+            if function in _SPREADS:
+                return _spread(function, first, *rest, scale=getattr(data_type, "scale", 0))
+            if not rest:
+                result = f"nvl({first}, 0)"
+            else:
+                result = f"if({rest[0]} > 0, {first}{'' if function == 'sum' else f' / {rest[0]}'}, NULL)"
+            if function == "count" or not isinstance(data_type, DecimalType):
+                return result
+            # The types that Spark's own sum and mean of a decimal have.
+            digits, decimals = (10, 0) if function == "sum" else (4, 4)
+            return f"CAST({result} AS decimal({data_type.precision + digits}, {data_type.scale + decimals}))"
 
         return value
 
-    @staticmethod
-    def _of(feature: Feature) -> list[str]:
-        aggregate = feature.aggregate
+    def _of(self, feature: Feature) -> list[str]:
+        aggregate, data_type = feature.aggregate, self._types[feature.template]
+        exact = data_type.simpleString() if isinstance(data_type, DecimalType) else "bigint"
         counts = f"if(({aggregate.where}) AND ({aggregate.value}) IS NOT NULL, 1L, NULL)"
-        amounts = f"if({aggregate.where}, CAST({aggregate.value} AS BIGINT), NULL)"
+        amounts = f"if({aggregate.where}, CAST({aggregate.value} AS {exact}), NULL)"
         if aggregate.function == "count":
             return [counts]
+        if aggregate.function in _SPREADS:
+            return [amounts, counts, f"1BD * {amounts} * {amounts}"]
         # A sum needs its count only to tell an empty window from one that adds up to 0.
         is_zero_when_empty = (aggregate.function, aggregate.finish, str(feature.fill)) == ("sum", "{}", "0")
         return [amounts] if is_zero_when_empty else [amounts, counts]
 
 
+def _value_type(aggregate: Aggregate, events: DataFrame) -> DataType:
+    return events.selectExpr(aggregate.value).schema[0].dataType
+
+
+def _spread(function: str, total: str, count: str, squares: str, scale: int) -> str:
+    """The large terms cancel in exact decimals around a mean that is rounded to the values' scale."""
+    mean = f"CAST(1BD * {total} / {count} AS decimal({_SQUARED_DIGITS}, {scale}))"
+    left_over = f"({total} - {mean} * {count})"
+    around_mean = f"{squares} - {mean} * ({total} + {left_over})"
+    deviations = f"greatest(double({around_mean}) - pow({left_over}, 2) / {count}, 0D)"
+    return f"if({count} > 0, {_SPREADS[function].format(squares=deviations, count=count)}, NULL)"
+
+
 def _signed(slot: str, span: TimeWindow) -> str:
     return f"CASE _days WHEN 0 THEN {slot} WHEN {span.days} THEN -{slot} END"

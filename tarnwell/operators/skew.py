@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarnwell.functions.sql import all_of, quote, text_sql
 from tarnwell.session import shuffle_width
 
 HOT_KEY_ROWS_SETTING = "spark.tarnwell.hotKeyRows"
@@ -70,26 +71,56 @@ def find_hot_keys(key: str, *inputs: DataFrame) -> HotKeys:
     return replace(found, values=tuple(row[0] for row in heaviest.collect()))
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
-    """Join distinct rows to a table that has one row per key, salting the hot keys.
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "inner", also: Column | None = None
+) -> DataFrame:
+    """Join distinct rows to a table that has one row per key, or a few, salting the hot keys.
 
     Adaptive execution cannot split a skewed join whose other side was just aggregated by the same
-    key, which is how such a table is usually made. ``how`` is ``inner`` or ``left``.
+    key, which is how such a table is usually made. ``how`` is ``inner`` or ``left``, and ``also``
+    is a further condition for a match.
     """
-    if not hot:
-        return rows.join(lookup, hot.column, how)
-    salts = min(_SALTS_PER_PARTITION * shuffle_width(rows.sparkSession), _MOST_SALTS)
-    salted = rows.withColumn("_salt", hot.slice(F.expr(f"pmod(xxhash64(*), {salts})")))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.slice(F.lit(salts - 1)))))
-    return salted.join(copied, [hot.column, "_salt"], how).drop("_salt")
-
-
-def prune_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    keys = [hot.column]
+    if hot:
+        salts = min(_SALTS_PER_PARTITION * shuffle_width(rows.sparkSession), _MOST_SALTS)
+        rows = rows.withColumn("_salt", hot.slice(F.expr(f"pmod(xxhash64(*), {salts})")))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.slice(F.lit(salts - 1)))))
+        keys.append("_salt")
+    if also is None:
+        return rows.join(lookup, keys, how).drop("_salt")
+    theirs = {name: f"_looked_up_{at}" for at, name in enumerate(keys)}
+    same = all_of(F.col(name) == F.col(other) for name, other in theirs.items())
+    return rows.join(lookup.withColumnsRenamed(theirs), same & also, how).drop("_salt", *theirs.values())
+
+
+def prune_to_keys(rows: DataFrame, wanted: DataFrame, key: str, key_count: int | None = None) -> DataFrame:
     """Drop rows whose key is not wanted, but only if that can be done without a shuffle.
 
-    It spares a later step the shuffle of irrelevant rows. If ``wanted`` is too large to broadcast,
-    the rows come back unchanged, so the later step must not rely on this.
+    It spares a later step the shuffle of irrelevant rows. If ``wanted`` has too many distinct keys
+    to broadcast, the rows come back unchanged, so the later step must not rely on this. A caller
+    that already has an estimate of their number passes it as ``key_count``.
     """
-    if wanted.count() > _MOST_BROADCAST_KEYS:
+    if key_count is None:
+        key_count = wanted.agg(F.approx_count_distinct(key)).first()[0]
+    if key_count > _MOST_BROADCAST_KEYS:
         return rows
-    return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
+    return rows.join(F.broadcast(wanted.select(key).distinct()), key, "left_semi")
+
+
+def quantile_band(rows: DataFrame, name: str) -> Column:
+    """Number the values of a numeric or time column in bands that hold about equally many rows.
+
+    A greater value never has a lower band, and null is in the first. The cuts are estimated, which
+    affects only how even the bands are.
+    """
+    data_type = rows.schema[name].dataType.simpleString()
+    steps = min(_SALTS_PER_PARTITION * shuffle_width(rows.sparkSession) - 1, _MOST_SALTS - 1).bit_length()
+    levels = ", ".join(f"{cut / 2**steps!r}D" for cut in range(1, 2**steps))
+    estimate = f"CAST(approx_percentile({quote(name)}, array({levels}), {4 * 2**steps}) AS array<string>)"
+    found = rows.selectExpr(estimate).first()[0]
+    if found is None:
+        return F.lit(0)
+    cuts = f"CAST(array({', '.join(map(text_sql, found))}) AS array<{data_type}>)"
+    strides = ", ".join(str(2**step) for step in reversed(range(steps)))
+    bisect = f"(_low, _stride) -> if({quote(name)} > {cuts}[_low + _stride - 1], _low + _stride, _low)"
+    return F.expr(f"aggregate(array({strides}), 0, {bisect})")

@@ -3,26 +3,22 @@
 Probes and events are sorted onto one timeline per key, and a running aggregate carries the events
 to the probes. The cost is linear in both inputs, where a range join's is their product.
 
-The timeline of a hot key is cut into slices, an hour long by default, that different tasks sort.
-Its events are first folded per instant, and each slice opens with one row that holds the fold of
-all earlier slices.
+The timeline of a hot key is cut into slices that different tasks sort. The cuts lie at quantiles
+of its rows' times, so a burst is spread like any other stretch. Its events are first folded per
+instant, and each slice opens with one row that holds the fold of all earlier slices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnwell.functions.sql import quote
-from tarnwell.functions.times import minute_number
-from tarnwell.operators.skew import HotKeys, find_hot_keys
-
-SLICE_MINUTES_SETTING = "spark.tarnwell.sliceMinutes"
-DEFAULT_SLICE_MINUTES = 60
+from tarnwell.operators.skew import HotKeys, find_hot_keys, quantile_band
+from tarnwell.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -67,12 +63,9 @@ def fold_events(
         hot = find_hot_keys(key, asked, facts)
 
     direction = F.desc_nulls_first if forward else F.asc_nulls_first
+    timeline, group = asked.unionByName(facts, allowMissingColumns=True), [key]
     if hot:
-        timeline = _sliced_timeline(asked, facts, slots, hot, direction)
-        group = [key, "_slice"]
-    else:
-        timeline = asked.unionByName(facts, allowMissingColumns=True)
-        group = [key]
+        timeline, group = _sliced(materialize(timeline, "timeline"), slots, hot, direction), [key, "_slice"]
 
     # Events have a null _probe, and opening rows have a null _time as well.
     among_ties = F.asc_nulls_first("_probe") if inclusive else F.asc_nulls_last("_probe")
@@ -116,30 +109,6 @@ def as_of_join(
     return found.withColumns(values).drop("_version")
 
 
-def as_of_join_events(
-    events: DataFrame,
-    versions: DataFrame,
-    event_time: str,
-    version_time: str,
-    columns: Mapping[str, str],
-    hot: HotKeys,
-) -> DataFrame:
-    """An ``as_of_join`` on ``hot.column`` for rows of which any number may share a key and time.
-
-    A hot key's instants are looked up once each and joined back. Rows without a key bypass it all.
-    """
-    key, moment = hot.column, F.col(event_time)
-    ordinary = events.where(F.col(key).isNotNull() & ~hot.matches)
-    look_up = partial(as_of_join, key=key, row_time=moment, version_time=version_time, columns=columns)
-    rows = look_up(ordinary, versions.where(~hot.matches), hot=HotKeys(key))
-    if hot:
-        busy = events.where(hot.matches)
-        instants = busy.select(key, event_time).distinct()
-        found = look_up(instants, versions.where(hot.matches), hot=hot)
-        rows = rows.unionByName(busy.join(found, [key, event_time], "left"))
-    return rows.unionByName(events.where(F.col(key).isNull()), allowMissingColumns=True)
-
-
 def with_next_time(rows: DataFrame, time_column: str, name: str, hot: HotKeys) -> DataFrame:
     """Add the next later time of the row's key, ``hot.column``, whose times are all different."""
     moment = F.col(time_column)
@@ -152,24 +121,29 @@ def with_next_time(rows: DataFrame, time_column: str, name: str, hot: HotKeys) -
     return ordinary.unionByName(folded)
 
 
-def _sliced_timeline(
-    asked: DataFrame,
-    facts: DataFrame,
-    slots: Mapping[str, Fold],
-    hot: HotKeys,
-    direction: Callable[[str], Column],
+def value_periods(changes: DataFrame, key: str, time_column: str, values: Sequence[str]) -> DataFrame:
+    """The spans in which each key's ``values`` stayed the same, from changes at distinct times.
+
+    The result has the key, ``valid_from``, ``valid_to`` and the values. Null equals only null.
+    """
+    hot, moment = find_hot_keys(key, changes), F.col("valid_from")
+    states = changes.select(key, F.col(time_column).alias("valid_from"), F.struct(*values).alias("_state"))
+    earlier = {"_state": "_before"}
+    paired = as_of_join(states, states, key, moment, "valid_from", earlier, inclusive=False, hot=hot)
+    openings = paired.where("NOT _state <=> _before").drop("_before")
+    closed = with_next_time(openings, "valid_from", "valid_to", hot)
+    return closed.select(key, "valid_from", "valid_to", "_state.*")
+
+
+def _sliced(
+    timeline: DataFrame, slots: Mapping[str, Fold], hot: HotKeys, direction: Callable[[str], Column]
 ) -> DataFrame:
-    key = hot.column
+    """Add ``_slice`` and the opening rows. The timeline is read several times, its sources only once."""
+    key, is_busy_event = hot.column, hot.matches & F.col("_probe").isNull()
     merged = [fold.merge(F.col(slot)).alias(slot) for slot, fold in slots.items()]
-    minutes = int(asked.sparkSession.conf.get(SLICE_MINUTES_SETTING, str(DEFAULT_SLICE_MINUTES)))
-    span = F.floor(minute_number(F.col("_time")) / minutes)
-
-    instants = facts.where(hot.matches).groupBy(key, "_time").agg(*merged)
-    slices = (
-        instants.unionByName(asked.where(hot.matches), allowMissingColumns=True)
-        .groupBy(key, span.alias("_slice"))
-        .agg(*merged)
-    )
+    sliced = timeline.withColumn("_slice", hot.slice(quantile_band(timeline.where(hot.matches), "_time")))
+    instants = sliced.where(is_busy_event).groupBy(key, "_slice", "_time").agg(*merged)
+    slices = sliced.where(hot.matches).groupBy(key, "_slice").agg(*merged)
     # One row per slice of a key's history, however many events it has.
     earlier = (
         Window.partitionBy(key)
@@ -180,8 +154,7 @@ def _sliced_timeline(
         {slot: fold.merge(F.col(slot)).over(earlier) for slot, fold in slots.items()}
     )
     return (
-        asked.unionByName(facts.where(~hot.matches), allowMissingColumns=True)
+        sliced.where(~is_busy_event)
         .unionByName(instants, allowMissingColumns=True)
-        .withColumn("_slice", hot.slice(span))
         .unionByName(openings, allowMissingColumns=True)
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,15 @@ from tarnwell.functions.times import (
     time_literal,
 )
 from tarnwell.operators.labels import select_targets, target_spine
-from tarnwell.operators.point_in_time import spine_features
-from tarnwell.operators.skew import find_hot_keys, prune_to_keys
-from tarnwell.operators.windows import calendar_features, snapshot_features
+from tarnwell.operators.point_in_time import point_in_time_join, spine_features
+from tarnwell.operators.skew import HotKeys, find_hot_keys, prune_to_keys
+from tarnwell.operators.windows import (
+    calendar_features,
+    snapshot_features,
+    window_flags,
+    with_calendar_windows,
+    with_windows,
+)
 from tarnwell.store.features import FeatureStore
 
 
@@ -47,6 +53,16 @@ class AsOf(ABC):
     ) -> DataFrame:
         """Trailing-window features of the events at these times."""
 
+    @abstractmethod
+    def windowed_rows(
+        self, events: DataFrame, entity: Entity, time_column: str, windows: Windows
+    ) -> DataFrame:
+        """Each event once for every as-of time whose widest window holds it.
+
+        A row has that time in the entity's time column, and a flag such as ``in_14d`` per window.
+        An as-of time that must have a row but sees no event gets one of nulls, in no window.
+        """
+
     @abstractmethod
     def stamp(self, attributes: DataFrame, entity: Entity) -> DataFrame:
         """Repeat one row of static attributes per id at these times."""
@@ -76,6 +92,11 @@ class Snapshot(AsOf):
     ) -> DataFrame:
         return snapshot_features(events, entity, time_column, self.moment, features, windows)
 
+    def windowed_rows(
+        self, events: DataFrame, entity: Entity, time_column: str, windows: Windows
+    ) -> DataFrame:
+        return with_windows(events, entity, time_column, self.moment, windows)
+
     def stamp(self, attributes: DataFrame, entity: Entity) -> DataFrame:
         return attributes.withColumn(entity.time_column, time_literal(self.moment))
 
@@ -103,6 +124,11 @@ class Backfill(AsOf):
     ) -> DataFrame:
         return calendar_features(events, entity, time_column, self.calendar, features, windows)
 
+    def windowed_rows(
+        self, events: DataFrame, entity: Entity, time_column: str, windows: Windows
+    ) -> DataFrame:
+        return with_calendar_windows(events, entity, time_column, self.calendar, windows)
+
     def stamp(self, attributes: DataFrame, entity: Entity) -> DataFrame:
         return attributes.withColumn(entity.time_column, F.explode(time_array(self.times)))
 
@@ -112,13 +138,16 @@ class Backfill(AsOf):
 
 @dataclass(frozen=True, eq=False)
 class BeforeTargets(AsOf):
-    """Each entity's own times: its label events in ``[date_from, date_to)``, moved by ``shift``."""
+    """Each entity's own times: its label events in ``[date_from, date_to)``, moved by ``shift``.
+
+    ``targets`` is usually ``TargetStore.events.read()``, and ``target_id`` names one target or several.
+    """
 
     targets: DataFrame
     date_from: Instant
     date_to: Instant
     shift: str = "-5d"
-    target_id: str | None = None
+    target_id: str | Sequence[str] | None = None
 
     def spine(self, entity: Entity) -> DataFrame:
         return target_spine(self._chosen(entity), entity, self.shift)
@@ -136,11 +165,17 @@ class BeforeTargets(AsOf):
         features: Sequence[Feature],
         windows: Windows,
     ) -> DataFrame:
-        chosen, history = self._chosen(entity), self.reachable(events, time_column, windows)
-        history = prune_to_keys(history, chosen, entity.id_column)
-        hot = find_hot_keys(entity.id_column, chosen, history)
+        history, hot = self._history(events, entity, time_column, windows)
         return spine_features(self.spine(entity), history, entity, time_column, features, windows, hot)
 
+    def windowed_rows(
+        self, events: DataFrame, entity: Entity, time_column: str, windows: Windows
+    ) -> DataFrame:
+        history, hot = self._history(events, entity, time_column, windows)
+        widest, flags = max(parse_windows(windows)), window_flags(entity, time_column, windows)
+        pairs = point_in_time_join(self.spine(entity), history, entity, time_column, widest, hot)
+        return pairs.withColumns({name: flag.eqNullSafe(True) for name, flag in flags.items()})
+
     def stamp(self, attributes: DataFrame, entity: Entity) -> DataFrame:
         return self.spine(entity).join(attributes, entity.id_column, "left")
 
@@ -150,3 +185,14 @@ class BeforeTargets(AsOf):
 
     def _chosen(self, entity: Entity) -> DataFrame:
         return select_targets(self.targets, entity, self.date_from, self.date_to, self.target_id)
+
+    def _history(
+        self, events: DataFrame, entity: Entity, time_column: str, windows: Windows
+    ) -> tuple[DataFrame, HotKeys]:
+        """The events that matter, bounded by the targets that really occur, and the hot entities."""
+        chosen, key = self._chosen(entity), entity.id_column
+        moment = F.col(entity.time_column).cast("timestamp_ntz")
+        first, last, ids = chosen.agg(F.min(moment), F.max(moment), F.approx_count_distinct(key)).first()
+        occurring = replace(self, date_from=first or self.date_to, date_to=last or self.date_to)
+        history = prune_to_keys(occurring.reachable(events, time_column, windows), chosen, key, ids)
+        return history, find_hot_keys(key, chosen, history)

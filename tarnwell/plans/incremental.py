@@ -2,29 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
 from tarnwell.definitions import Feature
 from tarnwell.functions.sql import column
-from tarnwell.functions.times import Calendar, TimeWindow, in_range, month_start, time_literal
+from tarnwell.functions.times import Calendar, Instant, TimeWindow, in_range, month_start, time_literal
 from tarnwell.operators.decay import decayed_scores
 from tarnwell.operators.latest import latest_rows
+from tarnwell.operators.timeline import value_periods
 from tarnwell.sources.folders import Folder
+from tarnwell.sources.lake import Lake
+from tarnwell.sources.partitions import Layout, by_hash, by_month
+from tarnwell.sources.schema import TableSchema
+from tarnwell.sources.scratch import cached
 from tarnwell.sources.tables import Table
 from tarnwell.store.features import FeatureStore
 
 
+def monthly_batches(
+    feed: DataFrame, arrival_column: str, first: Instant = date.min
+) -> Iterator[tuple[date, DataFrame]]:
+    """Each calendar month in which rows arrived, from ``first`` on and in order, with those rows."""
+    arrival = column(arrival_column)
+    pending = feed.where(arrival >= time_literal(first))
+    for month in sorted(row[0] for row in pending.select(month_start(arrival)).distinct().collect()):
+        yield month, feed.where(in_range(arrival, month, (month + timedelta(days=31)).replace(day=1)))
+
+
 @dataclass(frozen=True)
 class MonthlyLoad:
     """Keep a keyed table current from a feed of row versions, one month of arrivals at a time.
 
     Finished months are recorded under ``progress_path``. A new run starts with the last finished
     month again, because more rows may have arrived in it, and upserting it twice does no harm.
+
+    If the table is partitioned by month of arrival and keyed by an integer, a month's record also
+    holds its least and greatest key. A batch then opens only the months in whose range it has keys.
+    The load must be the only writer of those months.
     """
 
     table: Table
@@ -38,18 +59,83 @@ class MonthlyLoad:
     def batches(self, feed: DataFrame) -> Iterator[date]:
         """Load the pending months in order, yielding each once it is stored and recorded."""
         progress = Folder(feed.sparkSession, self.progress_path)
-        arrival = column(self.arrival_column)
-        resume_from = max(progress.names(), default=date.min.isoformat())
-        pending = feed.where(arrival >= time_literal(resume_from))
-        months = sorted(row[0] for row in pending.select(month_start(arrival)).distinct().collect())
-        for month in months:
-            following = (month + timedelta(days=31)).replace(day=1)
-            batch = feed.where(in_range(arrival, month, following))
+        records = [name.split("_") for name in progress.names()]
+        resume_from = max((record[0] for record in records), default=date.min)
+        for month, batch in monthly_batches(feed, self.arrival_column, resume_from):
             versions = latest_rows(batch, self.table.schema.key, [self.arrival_column])
-            self.table.upsert(versions, unique=True)
-            progress.mark(month.isoformat())
+            self.table.upsert(versions, stored_in=self._may_hold(batch, month, records), unique=True)
+            records.append([month.isoformat(), *map(str, self._key_range(month))])
+            progress.mark("_".join(records[-1]))
             yield month
 
+    @property
+    def _ranged_key(self) -> str | None:
+        schema, key = self.table.schema, self.table.schema.key[0]
+        is_monthly = list(schema.partition_by) == [by_month(self.arrival_column)]
+        return key if is_monthly and isinstance(schema.fields[key].dataType, IntegralType) else None
+
+    def _key_range(self, month: date) -> tuple[int, ...]:
+        if not (key := self._ranged_key):
+            return ()
+        return tuple(self.table.read_partitions({(month.isoformat(),)}).agg(F.min(key), F.max(key)).first())
+
+    def _may_hold(self, batch: DataFrame, month: date, records: list[list[str]]) -> str | None:
+        """A condition that rules out the finished months in whose key range the batch has nothing."""
+        ranges = [record for record in records if len(record) == 3 and record[0] < month.isoformat()]
+        if not (ranges and self._ranged_key):
+            return None
+        hits = (F.bool_or(column(self._ranged_key).between(int(low), int(high))) for _, low, high in ranges)
+        reached = {record[0] for record, hit in zip(ranges, batch.agg(*hits).first()) if hit}
+        passed_over = {(record[0],) for record in ranges if record[0] not in reached}
+        return f"NOT {Layout(self.table.schema.partition_by).among_sql(passed_over)}"
+
+
+@dataclass(frozen=True)
+class PeriodHistory:
+    """The periods in which each key's ``values`` held, kept from changes that may come late or twice.
+
+    A change that repeats its predecessor's values opens no period, but will if a late one falls
+    between them. So the table ``<identifier>_changes`` keeps every change that counts, and a batch
+    rebuilds from it the periods of the keys that it names. Both tables are partitioned by a hash of
+    the key, and both writes can be repeated.
+    """
+
+    lake: Lake
+    identifier: str
+    key: str
+    time_column: str
+    tie_break: str
+    values: Sequence[str]
+    buckets: int
+
+    def apply(self, batch: DataFrame) -> None:
+        """Add changes. Of those with one key and time, the greatest ``tie_break`` counts."""
+        instant = [self.key, self.time_column]
+        usable = batch.dropna(subset=instant).select(*instant, self.tie_break, *self.values)
+        changes = self._table(f"{self.identifier}_changes", usable.schema, instant)
+
+        def counting(*versions: DataFrame) -> DataFrame:
+            return latest_rows(reduce(DataFrame.unionByName, versions), instant, [self.tie_break])
+
+        def renewed(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+            return stored.join(named, self.key, "left_anti").unionByName(rebuilt)
+
+        with cached(usable.select(self.key).distinct()) as named:
+            touched = changes.partitions_of(named)
+            changes.merge(counting(usable), counting, partitions=touched, unique=True)
+            known = changes.read_partitions(touched).join(named, self.key, "left_semi")
+            rows = value_periods(known, self.key, self.time_column, self.values)
+            periods = self._table(self.identifier, rows.schema, [self.key, "valid_from"])
+            periods.merge(rows, renewed, partitions=touched, unique=True)
+
+    def read(self) -> DataFrame:
+        """The key, ``valid_from``, ``valid_to`` (excluded; null while it holds) and the values."""
+        stored = self.lake.table(self.identifier).read()
+        return stored.select(self.key, "valid_from", "valid_to", *self.values)
+
+    def _table(self, identifier: str, columns: StructType, key: list[str]) -> Table:
+        return self.lake.table(identifier, TableSchema(columns, key, [by_hash(self.key, self.buckets)]))
+
 
 @dataclass(frozen=True)
 class DecayingScore:

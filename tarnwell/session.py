@@ -1,10 +1,8 @@
-"""Spark sessions for the command line, and scoped changes to a session's settings."""
+"""Spark sessions for the command line, and copies of a session with other settings."""
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,10 +22,6 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# For each overridden setting of a session: its original value, and the values of the open blocks.
-_overrides: dict[tuple[SparkSession, str], tuple[str | None, list[str]]] = {}
-_overrides_lock = threading.Lock()
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -59,32 +53,3 @@ def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
     """The same rows, to be planned and run by another session of the application."""
     datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
     return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.queryExecution().analyzed()), spark)
-
-
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one setting for the duration of a block.
-
-    Blocks in different threads may overlap and end in any order; the last one to end restores the
-    original value.
-    """
-
-    def apply(current: str | None) -> None:
-        if current is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, current)
-
-    with _overrides_lock:
-        original, active = _overrides.get((spark, key)) or (spark.conf.get(key, None), [])
-        apply(value)
-        active.append(value)
-        _overrides[spark, key] = original, active
-    try:
-        yield
-    finally:
-        with _overrides_lock:
-            del active[-1 - active[::-1].index(value)]
-            if not active:
-                del _overrides[spark, key]
-            apply(active[-1] if active else original)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tarnwell.errors import AlreadyExists, NotFound
 from tarnwell.functions.sql import quote, text_sql
 from tarnwell.sources.folders import Folder
+from tarnwell.sources.partitions import PartitionId
 from tarnwell.sources.schema import TableSchema
 from tarnwell.sources.tables import Table
 
@@ -71,19 +72,19 @@ class CatalogTable(Table):
             raise NotFound(f"there is no table {self.name} at {self.path}")
         return self.spark.table(self._sql_name)
 
-    def _catch_up(self) -> None:
+    def _catch_up(self, partitions: set[PartitionId] | None = None) -> None:
         # An earlier run may have stopped after writing a partition but before registering it.
         if self._layout and self.partition_columns() == self._layout.names:
-            self._refresh(self._layout.names)
+            self._refresh(self._layout.names, partitions)
 
-    def _written(self, rows: DataFrame, replaced: bool = False) -> None:
+    def _written(self, rows: DataFrame, partitions: set[PartitionId] | None, replaced: bool = False) -> None:
         written = self._layout.with_derived(rows)
         if not self._is_registered():
             self._register(written.schema, self._layout.names)
         elif self.lake_format == "parquet":
-            self._update_entry(written, replaced)
+            self._update_entry(written, partitions, replaced)
 
-    def _update_entry(self, written: DataFrame, replaced: bool) -> None:
+    def _update_entry(self, written: DataFrame, partitions: set[PartitionId] | None, replaced: bool) -> None:
         known = dict(self.spark.table(self._sql_name).dtypes)
         if replaced and (
             known != dict(written.dtypes)
@@ -97,7 +98,7 @@ class CatalogTable(Table):
         if added.fields:
             columns = added.toNullable().toDDL()
             self.spark.sql(f"ALTER TABLE {self._sql_name} ADD COLUMNS ({columns})")
-        self._refresh(self._layout.names)
+        self._refresh(self._layout.names, partitions)
 
     def _register(self, columns: StructType, partition_names: list[str]) -> None:
         create_database(self.spark, self._database, self.path.rpartition("/")[0])
@@ -111,14 +112,25 @@ class CatalogTable(Table):
         self._is_ours = True
         self._refresh(partition_names)
 
-    def _refresh(self, partition_names: list[str]) -> None:
+    def _refresh(self, partition_names: list[str], touched: set[PartitionId] | None = None) -> None:
+        """Tell the catalog of the ``touched`` partitions. Finding them otherwise lists the whole table."""
         if partition_names and self.lake_format == "parquet":
-            self.spark.sql(f"REPAIR TABLE {self._sql_name} SYNC PARTITIONS")
-        else:
-            self.spark.catalog.refreshTable(self._sql_name)
+            if touched is None or any(None in values for values in touched):
+                self.spark.sql(f"REPAIR TABLE {self._sql_name} SYNC PARTITIONS")
+                return
+            written = [one for one in touched if (self._folder / self._layout.folder_of(one)).exists()]
+            if written:
+                specs = " ".join(_partition_spec(partition_names, values) for values in written)
+                self.spark.sql(f"ALTER TABLE {self._sql_name} ADD IF NOT EXISTS {specs}")
+        self.spark.catalog.refreshTable(self._sql_name)
 
 
 def create_database(spark: SparkSession, name: str, path: str) -> None:
     """Create a database at a path unless one of that name exists."""
     location = text_sql(Folder(spark, path).qualified_path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)} LOCATION {location}")
+
+
+def _partition_spec(names: list[str], values: PartitionId) -> str:
+    settings = ", ".join(f"{quote(name)} = {text_sql(value)}" for name, value in zip(names, values))
+    return f"PARTITION ({settings})"

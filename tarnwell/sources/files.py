@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tarnwell.errors import AlreadyExists, InvalidSetting
 from tarnwell.functions.sql import pick, quote
 from tarnwell.functions.strict_text import CSV_QUOTING
-from tarnwell.session import session_setting
+from tarnwell.session import in_session, session_with
 from tarnwell.sources.folders import Folder
 from tarnwell.sources.schema import guard, reporting_violations
 
@@ -63,13 +63,17 @@ def read_files(
     because a record may span lines; pass ``multiLine=False`` to split files whose records do not.
     """
     require_choice("the file format", file_format, FILE_FORMATS)
-    reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format]).options(**options)
+    options = _READ_OPTIONS[file_format] | options
+    reader = spark.read.format(file_format).options(**options)
     if schema is None and file_format == "parquet":
         return reader.load(path)
     if schema is None:
-        with session_setting(spark, "spark.sql.timestampType", "TIMESTAMP_NTZ"):
-            return reader.load(path)
+        inferring = session_with(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"})
+        return in_session(inferring.read.format(file_format).options(**options).load(path), spark)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if "columnNameOfCorruptRecord" not in options:
+        # A declared column that happens to have Spark's name for unreadable lines is ordinary data.
+        reader = reader.option("columnNameOfCorruptRecord", f"_{uuid.uuid4().hex}")
     return pick(reader.schema(fields).load(path), fields.names)
 
 
@@ -86,6 +90,9 @@ def write_files(
 
     ``append`` adds files, ``overwrite`` replaces the whole folder with all its subfolders,
     ``ignore`` does nothing if it exists and ``errorifexists`` then raises ``AlreadyExists``.
+
+    An overwrite is staged beside the folder, so it may read the folder and a failure leaves the old
+    files in place. They are kept afterwards too; see ``Folder.replace``.
     """
     require_choice("the file format", file_format, FILE_FORMATS)
     require_choice("the write mode", mode, WRITE_MODES)
@@ -101,9 +108,9 @@ def write_files(
         .options(**options)
     )
     folder = Folder(rows.sparkSession, path)
+    folder.recover()
     try:
-        if mode == "overwrite" and folder.exists() and _reads_from(rows, folder):
-            # A plain overwrite would delete the input before reading it.
+        if mode == "overwrite" and folder.exists():
             folder.replace(writer.save)
         else:
             writer.save(path)
@@ -111,18 +118,3 @@ def write_files(
         if error.getCondition() == "PATH_ALREADY_EXISTS":
             raise AlreadyExists(f"{path} already exists") from error
         raise
-
-
-def _reads_from(rows: DataFrame, folder: Folder) -> bool:
-    """Whether the rows come from files in the folder.
-
-    ``inputFiles`` would list every file of a large source, and none of one that is cached.
-    """
-    target = folder.qualified_path + "/"
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    for leaf in map(leaves.apply, range(leaves.size())):
-        if leaf.nodeName() == "LogicalRelation" and "location" in dir(leaf.relation()):
-            roots = leaf.relation().location().rootPaths().mkString("", "/\n", "/").splitlines()
-            if any(root.startswith(target) or target.startswith(root) for root in roots):
-                return True
-    return False

@@ -68,10 +68,10 @@ class Folder:
         rollback, until the storage's retention rule expires them. One writer at a time.
         """
         stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        staged = self._versions / (stamp + _STAGED)
+        staged = self.versions / (stamp + _STAGED)
         write(staged.path)
         if self.exists():
-            self.move_to(self._versions / (stamp + _REPLACED))
+            self.move_to(self.versions / (stamp + _REPLACED))
         try:
             staged.move_to(self)
         finally:
@@ -82,10 +82,10 @@ class Folder:
         """Put the old files back if a replacement stopped between its two renames."""
         if self.exists():
             return
-        versions = set(self._versions.names())
+        versions = set(self.versions.names())
         newest = max((name for name in versions if name.endswith(_REPLACED)), default="")
         if newest.replace(_REPLACED, _STAGED) in versions:
-            (self._versions / newest).move_to(self)
+            (self.versions / newest).move_to(self)
 
     def new_temporary(self, purpose: str) -> Folder:
         """Create a uniquely named subfolder that is removed when the application ends."""
@@ -95,5 +95,7 @@ class Folder:
         return made
 
     @property
-    def _versions(self) -> Folder:
-        return Folder(self.spark, f"{self.path}.versions")
+    def versions(self) -> Folder:
+        """Where replaced files are kept. Beside a partition's folder it is hidden from readers."""
+        parent, slash, name = self.path.rpartition("/")
+        return Folder(self.spark, f"{parent}{slash}{'.' if '=' in name else ''}{name}.versions")

@@ -12,15 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnwell.functions.sql import all_of, quote
-from tarnwell.functions.strict_json import json_field, json_fits, json_value, with_json_object
+from tarnwell.functions.strict_json import json_entries, json_field, json_fits, json_value, with_json_object
 from tarnwell.functions.strict_text import CSV_QUOTING, has_csv_fields, strict_cast
 from tarnwell.sources.folders import Folder
 from tarnwell.sources.literals import literal_rows
-from tarnwell.sources.partitions import by_column
+from tarnwell.sources.partitions import by_text
 from tarnwell.sources.schema import TableSchema
 
 _LINES = "file_name string, line string"
-QUARANTINE = TableSchema(f"{_LINES}, reason string", partition_by=[by_column("file_name")])
+QUARANTINE = TableSchema(f"{_LINES}, reason string", partition_by=[by_text("file_name")])
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -34,12 +34,21 @@ def land_lines(lines: DataFrame, path: str) -> DataFrame:
     Each name becomes a folder of parts, so no single task has to write a whole file.
     """
     spark = lines.sparkSession
-    writer = lines.select("file_name", "line").write.mode("overwrite").partitionBy("file_name")
+    # A folder cannot be named by an empty text, and a reader drops a byte order mark that opens a
+    # part. So a name gets a prefix, and a line that starts with the mark gets a backslash.
+    guarded = lines.select(
+        F.concat(F.lit("_"), "file_name").alias("file_name"),
+        F.regexp_replace("line", r"\A(?=\\*+\uFEFF)", r"\\").alias("line"),
+    )
+    writer = guarded.write.mode("overwrite").partitionBy("file_name")
     writer.option("partitionOverwriteMode", "static").text(path, lineSep="\n")
     if not any("=" in name for name in Folder(spark, path).names()):
         # There were no lines, and so there is no folder for Spark to take ``file_name`` from.
         return literal_rows(spark, [], _LINES)
-    return spark.read.schema(_LINES).text(path, lineSep="\n").select("file_name", "line")
+    return spark.read.schema(_LINES).text(path, lineSep="\n").select(
+        F.substr("file_name", F.lit(2)).alias("file_name"),
+        F.regexp_replace("line", r"\A\\(?=\\*+\uFEFF)", "").alias("line"),
+    )
 
 
 def parse_csv_lines(lines: DataFrame, schema: TableSchema) -> DataFrame:
@@ -50,8 +59,9 @@ def parse_csv_lines(lines: DataFrame, schema: TableSchema) -> DataFrame:
     """
     names = schema.fields.names
     line = F.col("line")
-    as_text = ", ".join(f"{quote(name)} string" for name in names)
-    fields = F.from_csv(line, as_text, {**CSV_QUOTING, "lineSep": "\n"})
+    # The parser drops a byte order mark that opens its input, so an empty field goes first.
+    as_text = ", ".join(f"{quote(name)} string" for name in ["_opening", *names])
+    fields = F.from_csv(F.concat(F.lit(","), line), as_text, {**CSV_QUOTING, "lineSep": "\n"})
     # The optimizer would copy a projection into every filter that uses it, but not a generator.
     split = lines.where(~line.isin("", ",".join(names))).withColumn(
         "_parsed", F.explode(F.array(fields))
@@ -68,7 +78,7 @@ def parse_json_lines(lines: DataFrame, schema: TableSchema) -> DataFrame:
     Empty lines are dropped, absent fields are null and undeclared ones are ignored. The reason is
     the first that applies of ``not_an_object``, ``bad_value`` and ``missing_required``.
     """
-    documents = with_json_object(lines.where("line != ''"), F.col("line"), "_parsed")
+    documents = with_json_object(lines.where("line != ''"), F.col("line"), "_parsed", schema.fields.names)
     document, slots = F.col("_parsed"), {f"_{field.name}_json": field for field in schema.fields}
     split = documents.withColumns({slot: json_field(document, f.name) for slot, f in slots.items()})
     values = [json_value(F.col(slot), field.dataType) for slot, field in slots.items()]
@@ -91,14 +101,9 @@ def count_json_fields(lines: DataFrame) -> DataFrame:
 
     No schema is built, so any number of field names works, as do names that differ only in case.
     """
-    documents = with_json_object(lines, F.col("line"), "_parsed")
-    fields = lines.sparkSession.tvf.variant_explode(F.col("_parsed").outer())
-    return (
-        documents.lateralJoin(fields)
-        .where("NOT is_variant_null(value)")
-        .groupBy(F.col("key").alias("field_name"))
-        .agg(F.count("*").alias("filled_lines"))
-    )
+    filled = F.filter(json_entries(F.col("line")), lambda entry: entry.value.isNotNull())
+    names = lines.select(F.explode(F.array_distinct(filled.key)).alias("field_name"))
+    return names.groupBy("field_name").agg(F.count("*").alias("filled_lines"))
 
 
 def _classify(

@@ -32,6 +32,11 @@ def by_column(column: str) -> Partition:
     return Partition(column, column)
 
 
+def by_text(column: str) -> Partition:
+    """A folder for each text. Unlike ``by_column``, this keeps an empty text apart from null."""
+    return Partition(f"{column}_text", column, f"concat('_', {quote(column)})", "string")
+
+
 def by_day(column: str) -> Partition:
     return Partition(f"{column}_day", column, f"CAST({quote(column)} AS DATE)", "date")
 
@@ -49,6 +54,20 @@ def by_hash(column: str, buckets: int) -> Partition:
     return Partition(f"{column}_bucket_of_{buckets}", column, bucket, "bigint")
 
 
+GRAINS = {"day": by_day, "month": by_month, "year": by_year}
+
+
+def grain_of(stored_columns: Sequence[str] | None, column: str) -> str | None:
+    """The period of ``column`` by which a table with these partition columns is divided, if any."""
+    return next((name for name, by in GRAINS.items() if stored_columns == [by(column).name]), None)
+
+
+def buckets_of(stored_columns: Sequence[str] | None) -> int | None:
+    """The number of hash buckets of a table with these partition columns, if it has any."""
+    counts = (name.rpartition("_bucket_of_")[2] for name in stored_columns or () if "_bucket_of_" in name)
+    return next(map(int, counts), None)
+
+
 class Layout:
     """A table's partition columns, outermost first. False if there are none."""
 

@@ -15,7 +15,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    NullType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from tarnwell.errors import SchemaViolation
 from tarnwell.functions.sql import pick, quote, text_sql
@@ -54,7 +62,8 @@ def count_violations(rows: DataFrame, schema: TableSchema) -> DataFrame:
     """Report ``(rule, column_name, violations)`` for every rule that applies, in one pass.
 
     The rules are ``missing_column``, ``extra_column``, ``null_required``, ``failed_cast`` for
-    columns that are not yet of their declared type, and ``duplicate_key`` (rows minus keys).
+    columns that are not yet of their declared type, and ``duplicate_key`` (rows minus keys). A cast
+    also fails if it would round a number or drop a time of day.
     """
     counts = dict.fromkeys(_column_findings(rows, schema), "1L")
     counts |= {check: f"count_if({sql})" for check, sql in _row_checks(rows, schema).items()}
@@ -159,11 +168,28 @@ def _row_checks(rows: DataFrame, schema: TableSchema) -> dict[tuple[str, str], s
         if field.name in rows.columns and schema.is_required(field)
     }
     for field in _retyped(rows, schema):
-        is_lost = f"{quote(field.name)} IS NOT NULL AND {_cast(field)} IS NULL"
-        checks["failed_cast", field.name] = is_lost
+        is_lost = f"{_cast(field)} IS NULL OR {_is_changed(field, rows.schema[field.name].dataType)}"
+        checks["failed_cast", field.name] = f"{quote(field.name)} IS NOT NULL AND ({is_lost})"
     return checks
 
 
+def _is_changed(field: StructField, source: DataType) -> str:
+    """SQL for whether a cast that succeeds gives another value, as when it drops a fraction."""
+    value, target = quote(field.name), field.dataType
+    # A value has many spellings, so text is compared by what it means and not by a cast back.
+    if isinstance(source, StringType) and isinstance(target, DateType):
+        return f"nvl(try_cast({value} AS timestamp_ntz) != CAST({_cast(field)} AS timestamp_ntz), false)"
+    if isinstance(source, StringType) and isinstance(target, DecimalType):
+        finest = f"decimal(38, {38 - target.precision + target.scale})"
+        return " OR ".join(f"try_cast({value} AS {wider}) != {_cast(field)}" for wider in (finest, "double"))
+    if isinstance(source, (StringType, NullType)) or isinstance(target, StringType):
+        return "false"
+    back = f"try_cast({_cast(field)} AS {source.simpleString()})"
+    if "map<" in source.simpleString():
+        return f"NOT to_json({back}) <=> to_json({value})"
+    return f"NOT {back} <=> {value}"
+
+
 def _retyped(rows: DataFrame, schema: TableSchema) -> list[StructField]:
     present = dict(rows.dtypes)
     return [

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tarnwell.errors import InvalidSetting
-from tarnwell.session import in_session, is_single_process, session_setting, session_with
+from tarnwell.session import in_session, is_single_process, session_with
 from tarnwell.sources.folders import Folder
 
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
@@ -52,8 +52,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
         return
     # By default a cache keeps every shuffle partition, however small, and each becomes a file.
-    with session_setting(rows.sparkSession, _MERGE_CACHED_PARTITIONS, "true"):
-        rows.persist()
+    in_session(rows, session_with(rows.sparkSession, {_MERGE_CACHED_PARTITIONS: "true"})).persist()
     try:
         yield rows
     finally:

@@ -47,7 +47,8 @@ class Table:
     """A table addressed by its path, with no catalog entry.
 
     ``lake_format`` is never switched silently: ``delta`` fails where its connector is missing.
-    Without a declared schema, the first write decides the columns.
+    Without a declared schema, the first write decides the columns. ``before_write`` is told which
+    partitions a write is about to change, or None if it may change any.
     """
 
     def __init__(
@@ -58,6 +59,7 @@ class Table:
         self.path = path
         self.lake_format = lake_format
         self.schema = schema
+        self.before_write: Callable[[set[PartitionId] | None], None] = lambda partitions: None
         self._folder = Folder(spark, path)
         self._layout = Layout(schema.partition_by if schema else ())
         self._key = list(schema.key) if schema else []
@@ -140,7 +142,7 @@ class Table:
             partitions = self.partitions_of(rows)
         fresh = rows.dropDuplicates(identity)
         if self.exists():
-            self._catch_up()
+            self._catch_up(partitions)
             stored = self.read() if partitions is None else self.read_partitions(partitions)
             equals = "=" if self._key else "<=>"
             same = " AND ".join(f"new.{name} {equals} old.{name}" for name in map(quote, identity))
@@ -165,19 +167,26 @@ class Table:
             self._replace_all(pick(stored, kept), gather=False)
 
     def upsert(
-        self, rows: DataFrame, *, delete: DataFrame | None = None, unique: bool = False
+        self,
+        rows: DataFrame,
+        *,
+        delete: DataFrame | None = None,
+        stored_in: str | None = None,
+        unique: bool = False,
     ) -> None:
         """Replace the rows with matching keys whole, insert the rest, and drop ``delete``'s keys.
 
         A source with null or repeated keys is refused. ``unique`` skips the search for repeats,
-        for rows that come straight from an aggregation on the key.
+        for rows that come straight from an aggregation on the key. ``stored_in``, a SQL condition
+        on partition columns, vouches that these keys are stored nowhere else, and so spares the
+        other partitions from being searched for them.
         """
 
         def replace_matches(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             kept = stored.join(self._keys_of(rows, delete), self._key, "left_anti")
             return kept.unionByName(incoming, allowMissingColumns=True)
 
-        self.merge(rows, replace_matches, other_keys=delete, unique=unique)
+        self.merge(rows, replace_matches, other_keys=delete, stored_in=stored_in, unique=unique)
 
     def merge(
         self,
@@ -186,6 +195,7 @@ class Table:
         *,
         other_keys: DataFrame | None = None,
         partitions: set[PartitionId] | None = None,
+        stored_in: str | None = None,
         unique: bool = False,
     ) -> None:
         """Store ``combine(stored, rows)`` in place of the partitions that the rows touch.
@@ -200,7 +210,7 @@ class Table:
         if not self.exists():
             self._add(incoming, partitions)
             return
-        self._catch_up()
+        self._catch_up(partitions)
         self.require_compatible(incoming)
         if partitions is not None:
             merged = combine(self.read_partitions(partitions), incoming)
@@ -208,7 +218,7 @@ class Table:
             return
         with cached(rows):
             if self._layout:
-                touched, at_risk = self._partitions_touched(rows, other_keys)
+                touched, at_risk = self._partitions_touched(rows, other_keys, stored_in)
                 merged = combine(self.read_partitions(touched), incoming)
                 self._replace_partitions(merged, touched, at_risk)
             else:
@@ -220,7 +230,7 @@ class Table:
         if not self.exists():
             self._add(incoming, partitions)
             return
-        self._catch_up()
+        self._catch_up(partitions)
         self.require_compatible(incoming)
         with cached(rows):
             self._replace_partitions(incoming, partitions, at_risk=partitions)
@@ -239,14 +249,14 @@ class Table:
         return keys if more is None else keys.union(pick(self._typed(more), self._key))
 
     def _partitions_touched(
-        self, rows: DataFrame, other_keys: DataFrame | None
+        self, rows: DataFrame, other_keys: DataFrame | None, stored_in: str | None
     ) -> tuple[set[PartitionId], set[PartitionId]]:
         """The partitions to rewrite, and those among them that may end up without rows."""
         roles = self._partition_ids(rows).selectExpr("*", "'gains' AS role")
         if not self._layout.follows_from(self._key):
             # A key may be moving between partitions, so look it up, reading key columns only.
             wanted = self._keys_of(rows, other_keys).selectExpr("*", "'loses' AS _role")
-            stored = self._partition_ids(self.read(), *self._key).join(wanted, self._key, "left")
+            stored = self._partition_ids(self.read(stored_in), *self._key).join(wanted, self._key, "left")
             roles = roles.union(stored.selectExpr("_partition", "nvl(_role, 'keeps')"))
         elif other_keys is not None:
             roles = roles.union(self._partition_ids(other_keys).selectExpr("*", "'loses'"))
@@ -299,22 +309,25 @@ class Table:
 
     @reporting_violations()
     def _add(self, rows: DataFrame, partitions: set[PartitionId] | None = None) -> None:
+        self.before_write(partitions)
         self._writer(rows, _are_many(partitions)).mode("append").option("mergeSchema", True).save(self.path)
-        self._written(rows)
+        self._written(rows, partitions)
 
     @reporting_violations()
     def _replace_all(self, rows: DataFrame, gather: bool = True) -> None:
+        self.before_write(None)
         writer = self._writer(rows, gather)
         if self.lake_format == "delta":
             writer.mode("overwrite").option("overwriteSchema", True).save(self.path)
         else:
             self._folder.replace(writer.save)
-        self._written(rows, replaced=True)
+        self._written(rows, None, replaced=True)
 
     @reporting_violations()
     def _replace_partitions(
         self, rows: DataFrame, partitions: set[PartitionId], at_risk: set[PartitionId]
     ) -> None:
+        self.before_write(partitions)
         writer = self._writer(rows, _are_many(partitions)).mode("overwrite")
         if self.lake_format == "delta":
             scope = self._layout.among_sql(partitions)
@@ -327,12 +340,12 @@ class Table:
             for values in emptied:
                 nothing = literal_rows(self.spark, [], rows.schema).drop(*self._layout.names)
                 nothing.write.parquet(f"{self.path}/{self._layout.folder_of(values)}", "overwrite")
-        self._written(rows)
+        self._written(rows, partitions)
 
-    def _catch_up(self) -> None:
-        """Called before a write that depends on seeing every stored row."""
+    def _catch_up(self, partitions: set[PartitionId] | None = None) -> None:
+        """Called before a write that depends on seeing every row of these partitions, or of all."""
 
-    def _written(self, rows: DataFrame, replaced: bool = False) -> None:
+    def _written(self, rows: DataFrame, partitions: set[PartitionId] | None, replaced: bool = False) -> None:
         """Called after files were written; a table without a catalog entry has nothing to do."""
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import math
 import re
@@ -21,7 +22,8 @@ logger = logging.getLogger(__name__)
 AGGREGATE_KINDS = ("count", "count_distinct", "sum", "avg", "min", "max")
 
 _NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
-_FITS_ANY_INTEGER_TYPE = re.compile(r"[+-]?[0-9]{1,2}")
+_UNUSUAL_IN_NAME = re.compile(r"[^a-z0-9_]")
+_WINDOW_LABEL = re.compile(r"[0-9]d")
 
 
 def declared_features(specs: DataFrame, entity: Entity, events: DataFrame) -> list[Feature]:
@@ -57,9 +59,21 @@ def _feature(spec: Row) -> Feature:
     fill = (spec.fill_value or "").strip()
     if not (_NUMBER.fullmatch(fill) and math.isfinite(float(fill))):
         fill = None
-    keeps_type = fill is None or _FITS_ANY_INTEGER_TYPE.fullmatch(fill)
-    finish = "{}" if keeps_type else "CAST({} AS DOUBLE)"
+    # The type follows from the aggregate alone, and can hold any fill, so editing one changes no column.
+    finish = "{}" if spec.agg_kind.startswith("count") else "CAST({} AS DOUBLE)"
     aggregate = Aggregate(spec.agg_kind, quote(spec.input_column), where, finish)
-    return Feature(
-        spec.feature_template, spec.description_template, aggregate, fill, spec.category, spec.tags
-    )
+    template, description = spec.feature_template, spec.description_template
+    return Feature(template, description, aggregate, fill, spec.category, spec.tags, _stored_as(template))
+
+
+def _stored_as(template: str) -> str | None:
+    """A column template that no other declaration has, if this one could be mistaken for another.
+
+    Spark ignores case in names and cannot take every character. The result depends on this template
+    alone, so adding a declaration never renames a stored column.
+    """
+    parts = template.split(WINDOW_PLACEHOLDER)
+    if not any(_UNUSUAL_IN_NAME.search(part) or _WINDOW_LABEL.search(part) for part in parts):
+        return None
+    plain = WINDOW_PLACEHOLDER.join(_UNUSUAL_IN_NAME.sub("_", part.lower()) for part in parts)
+    return f"{plain}_{hashlib.sha256(template.encode()).hexdigest()[:8]}"

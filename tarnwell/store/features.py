@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,21 +20,20 @@ from tarnwell.functions.times import (
     parse_windows,
     time_literal,
 )
-from tarnwell.operators.combine import merge_cells
-from tarnwell.operators.latest import latest_rows
+from tarnwell.operators.combine import merge_cells, merge_few_cells
 from tarnwell.sources.catalog_tables import CatalogTable
 from tarnwell.sources.files import require_choice
+from tarnwell.sources.folders import Folder
 from tarnwell.sources.lake import Lake
-from tarnwell.sources.partitions import PartitionId, by_day, by_month, by_year
-from tarnwell.sources.schema import TableSchema
+from tarnwell.sources.partitions import GRAINS, PartitionId, grain_of
+from tarnwell.sources.schema import TableSchema, conform
 from tarnwell.sources.scratch import collect_bounded
 from tarnwell.store import FEATURE_DATABASE
 from tarnwell.store.catalog import MOST_FEATURES, FeatureCatalog, Search, fill_from_catalog
+from tarnwell.store.latest import LatestRows
 
 logger = logging.getLogger(__name__)
 
-_GRAINS = {"day": by_day, "month": by_month, "year": by_year}
-
 
 class FeatureStore:
     """An entity's feature table together with the catalog that describes it.
@@ -48,10 +48,8 @@ class FeatureStore:
         self.entity = entity
         self.catalog = FeatureCatalog(lake)
         self._identifier = f"{FEATURE_DATABASE}.features_{entity.name}"
-        stored = lake.table(self._identifier).partition_columns()
-        existing = (name for name, by in _GRAINS.items() if stored == [by(entity.time_column).name])
-        self.grain = next(existing, grain)
-        self.table = self._table_by(self.grain)
+        self.grain = grain_of(lake.table(self._identifier).partition_columns(), entity.time_column) or grain
+        self.table, self._latest = self._tables_by(self.grain)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -72,8 +70,12 @@ class FeatureStore:
         return self.table.read(periods).where(moment.between(*map(time_literal, (first, last))))
 
     def latest(self) -> DataFrame:
-        """Each entity's whole row with the greatest as-of time."""
-        return latest_rows(self.read(), [self.entity.id_column], [self.entity.time_column])
+        """Each entity's whole row with the greatest as-of time.
+
+        These rows are kept in the lake, so only periods written since the last call are opened.
+        That relies on every write going through a ``FeatureStore``.
+        """
+        return self._latest.read()
 
     def times_with(self, name: str, times: Sequence[datetime]) -> set[datetime]:
         """Those of the as-of times at which the feature has been stored."""
@@ -82,16 +84,19 @@ class FeatureStore:
         stored = self.at(*times).where(F.col(name).isNotNull()).select(self.entity.time_column)
         return {row[0] for row in stored.distinct().collect()}
 
-    def merge(self, rows: DataFrame, times: Sequence[Instant] | None = None, unique: bool = False) -> None:
+    def merge(
+        self, rows: DataFrame, times: Sequence[Instant] | None = None, unique: bool = False, few: bool = False
+    ) -> None:
         """Store these cells: their values win even when null, and all other cells stay.
 
         Null or repeated keys, and a change of a stored feature's type, are refused. Given the
         rows' as-of ``times``, computing, checking and merging them is a single Spark query.
-        ``unique`` vouches that no key is repeated.
+        ``unique`` vouches that no key is repeated. ``few`` suits rows that are far fewer than the
+        stored ones of their periods, such as a stream's batch.
         """
         self.table.merge(
             rows,
-            lambda stored, incoming: merge_cells(stored, incoming, self.entity.key),
+            partial(merge_few_cells if few else merge_cells, key=self.entity.key),
             partitions=None if times is None else self._partitions(times),
             unique=unique,
         )
@@ -108,16 +113,18 @@ class FeatureStore:
         self.merge(rows, times)
         self.catalog.register(self.entity, columns, dict(rows.dtypes))
 
-    def replace(self, as_of: Instant, rows: DataFrame) -> None:
-        """Make these the only values of their features at one as-of time.
+    def replace(self, as_of: Instant | Sequence[Instant], rows: DataFrame) -> None:
+        """Make these the only values of their features at one as-of time, or at several.
 
         Unlike in a merge, a key that no longer occurs loses its values, and also its row unless
         that holds other features.
         """
-        partitions, key = self._partitions([as_of]), self.entity.key
+        times = [as_of] if isinstance(as_of, Instant) else as_of
+        partitions, key = self._partitions(times), self.entity.key
         if self.table.exists():
+            rows = conform(rows, self.table.schema, unique=True)
             self.table.require_compatible(rows)
-            stored, is_replaced = self.table.read_partitions(partitions), self._is_at([as_of])
+            stored, is_replaced = self.table.read_partitions(partitions), self._is_at(times)
             others = [name for name in stored.columns if name not in rows.columns]
             if others:
                 has_others = " OR ".join(f"{quote(name)} IS NOT NULL" for name in others)
@@ -144,22 +151,29 @@ class FeatureStore:
         """
         if not names:
             return
-        logger.warning("Deleting features of %s: %s", self.entity.name, ", ".join(names))
+        logger.warning(
+            "Deleting features of %s: %s. Their values stay readable in %s until that folder is expired",
+            self.entity.name,
+            ", ".join(names),
+            Folder(self.lake.spark, self.table.path).versions.path,
+        )
         if self.table.exists():
             self.table.drop_columns(names)
         self.catalog.remove(self.entity, names)
 
     def change_grain(self, grain: str) -> None:
         """Rewrite the table with other partitions, for example when monthly runs become daily."""
-        table = self._table_by(grain)
+        table, latest = self._tables_by(grain)
         table.overwrite(self.read())
-        self.table, self.grain = table, grain
+        self.table, self._latest, self.grain = table, latest, grain
 
-    def _table_by(self, grain: str) -> CatalogTable:
-        require_choice("the grain", grain, tuple(_GRAINS))
-        partition = _GRAINS[grain](self.entity.time_column)
+    def _tables_by(self, grain: str) -> tuple[CatalogTable, LatestRows]:
+        require_choice("the grain", grain, tuple(GRAINS))
+        partition = GRAINS[grain](self.entity.time_column)
         schema = TableSchema(self.entity.key_schema, self.entity.key, [partition], extensible=True)
-        return self.lake.table(self._identifier, schema)
+        table = self.lake.table(self._identifier, schema)
+        latest_path = self.lake.path(FEATURE_DATABASE, f"latest_{self.entity.name}")
+        return table, LatestRows(table, self.entity, latest_path)
 
     def _period(self, moment: Instant) -> str:
         day = parse_instant(moment).date()

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnwell.definitions import Entity
+from tarnwell.sources.files import require_choice
 from tarnwell.sources.lake import Lake
+from tarnwell.sources.partitions import GRAINS, grain_of
 from tarnwell.sources.schema import TableSchema
 from tarnwell.store import FEATURE_DATABASE
 
@@ -14,15 +16,25 @@ DICTIONARY = TableSchema("target_id string NOT NULL, description string", key=["
 
 
 class TargetStore:
-    """The tables ``events`` and ``dictionary``, in the catalog or addressed by path only."""
+    """The tables ``events`` and ``dictionary``, in the catalog or addressed by path only.
 
-    def __init__(self, lake: Lake, entity: Entity, in_catalog: bool = True):
+    With a ``grain``, a new events table is partitioned by that period, so that adding missing events
+    compares them with their own periods only. An existing table keeps its layout.
+    """
+
+    def __init__(self, lake: Lake, entity: Entity, in_catalog: bool = True, grain: str | None = None):
         open_table = lake.table if in_catalog else lake.path_table
-        schema = TableSchema(f"{entity.key_schema}, target_id string NOT NULL")
+        identifier = f"{FEATURE_DATABASE}.targets_{entity.name}"
+        stored = open_table(identifier).partition_columns()
+        grain = grain if stored is None else grain_of(stored, entity.time_column)
+        if grain is not None:
+            require_choice("the grain", grain, tuple(GRAINS))
+        layout = [GRAINS[grain](entity.time_column)] if grain else []
+        schema = TableSchema(f"{entity.key_schema}, target_id string NOT NULL", partition_by=layout)
         self.lake = lake
         self.entity = entity
         self.in_catalog = in_catalog
-        self.events = open_table(f"{FEATURE_DATABASE}.targets_{entity.name}", schema)
+        self.events = open_table(identifier, schema)
         self.dictionary = open_table(f"{FEATURE_DATABASE}.target_dictionary", DICTIONARY)
 
     def set_up(self, if_not_exists: bool = False) -> None:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnwell.definitions import Feature, expand
+from tarnwell.errors import InvalidSetting
 from tarnwell.functions.sql import column
 from tarnwell.functions.times import DEFAULT_WINDOWS, Calendar, Windows, parse_window, parse_windows
-from tarnwell.operators.windows import aggregate_windows, with_calendar_windows
+from tarnwell.operators.windows import aggregate_windows, require_aggregates, with_calendar_windows
 from tarnwell.sources.tables import Table
 from tarnwell.store.features import FeatureStore
 from tarnwell.streaming.batches import StreamRun
@@ -35,13 +36,17 @@ def maintain_window_features(
     """Keep the store's features at a calendar's times equal to those of a batch run.
 
     Events count however late they are. The state is one row per entity and time of the calendar.
+    An exact distinct count would need every value in that state, and is refused.
     """
+    require_aggregates(features)
+    if exact := [feature.template for feature in features if feature.aggregate.function == "count_distinct"]:
+        raise InvalidSetting(f"a stream cannot keep {', '.join(exact)} exactly; use approx_count_distinct")
     entity, spans = store.entity, parse_windows(windows)
     flagged = with_calendar_windows(stream, entity, time_column, calendar, spans)
     totals = aggregate_windows(flagged, entity, features, spans)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        store.merge(changed, unique=True)
+        store.merge(changed, unique=True, few=True)
         if batch_id == 0:
             store.catalog.register(entity, expand(features, spans), dict(changed.dtypes))
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tarnwell.session import session_setting, shuffle_width
+from tarnwell.session import in_session, session_with, shuffle_width
 from tarnwell.sources.files import write_files
 from tarnwell.sources.scratch import cached
 
@@ -42,6 +42,7 @@ class StreamRun:
 
         A stream runs in a copy of the session, which caches its own view of the tables and, if the
         stream has state, lacks adaptive execution. A global view takes each batch to the original.
+        The returned query is the handle to it; the original session does not list it.
         """
         spark, view = stream.sparkSession, f"batch_{uuid.uuid4().hex}"
         shared_name = f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"
@@ -54,13 +55,13 @@ class StreamRun:
             finally:
                 spark.catalog.dropGlobalTempView(view)
 
-        width = self.state_partitions or shuffle_width(spark)
-        with (
-            session_setting(spark, "spark.sql.shuffle.partitions", str(width)),
+        settings = {
+            "spark.sql.shuffle.partitions": str(self.state_partitions or shuffle_width(spark)),
             # A batch without data would only evict state, which the next batch does anyway.
-            session_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"),
-        ):
-            return self._writer(stream).outputMode("update").foreachBatch(hand_over).start()
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
+        own = in_session(stream, session_with(spark, settings))
+        return self._writer(own).outputMode("update").foreachBatch(hand_over).start()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -5,16 +5,17 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnwell.definitions import Entity
 from tarnwell.operators.labels import preceded_by
-from tarnwell.operators.skew import find_hot_keys, prune_to_keys
-from tarnwell.operators.timeline import as_of_join_events
+from tarnwell.operators.skew import find_hot_keys, prune_to_keys, spread_join
+from tarnwell.operators.timeline import with_next_time
 from tarnwell.sources.partitions import Partition
 from tarnwell.sources.schema import TableSchema
+from tarnwell.sources.scratch import materialize
 from tarnwell.sources.tables import Table
 from tarnwell.store.targets import TargetStore
 from tarnwell.streaming.batches import StreamRun, write_batch
@@ -29,14 +30,30 @@ def enrich_with_features(
     path: str,
     run: StreamRun,
 ) -> StreamingQuery:
-    """Append every event to a folder with the feature values that were current when it happened."""
-    key = entity.id_column
+    """Append every event to a folder with the feature values that were current when it happened.
+
+    The time until which each stored row holds is worked out once, when the stream starts. A batch
+    then reads only the rows that held during its own span of time, and meets them in one join.
+    """
+    key, moment = entity.id_column, F.col(time_column)
+    renamed = (F.col(name).alias(alias) for name, alias in columns.items())
+    versions = history.select(key, F.col(entity.time_column).alias("_from"), *renamed)
+    # In this order, the statistics of the files let a scan skip the rows that ended long ago.
+    ordered = with_next_time(versions, "_from", "_to", find_hot_keys(key, versions)).orderBy("_to")
+    ranges = materialize(ordered, "validity")
+
+    def holds_during(first: Column, last: Column) -> Column:
+        return (F.col("_from") <= last) & (F.col("_to").isNull() | (F.col("_to") > first))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        versions = prune_to_keys(history, batch, key)
-        hot = find_hot_keys(key, batch, history)
-        enriched = as_of_join_events(batch, versions, time_column, entity.time_column, columns, hot)
-        write_batch(enriched, path, batch_id)
+        is_placed = F.col(key).isNotNull() & moment.isNotNull()
+        events = batch.where(is_placed)
+        span = (bound(moment).cast("string") for bound in (F.min, F.max))
+        *bounds, ids = events.agg(*span, F.approx_count_distinct(key)).first()
+        held = ranges.where(holds_during(*(F.lit(bound).cast("timestamp_ntz") for bound in bounds)))
+        held, hot = prune_to_keys(held, events, key, ids), find_hot_keys(key, events)
+        found = spread_join(events, held, hot, "left", holds_during(moment, moment)).drop("_from", "_to")
+        write_batch(found.unionByName(batch.where(~is_placed), allowMissingColumns=True), path, batch_id)
 
     return run.for_each_batch(stream, handle)
 

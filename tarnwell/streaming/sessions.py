@@ -6,24 +6,28 @@ sessions is the state, and a batch changes only the sessions that its events tou
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnwell.definitions import Entity
 from tarnwell.operators.sessions import session_changes
 from tarnwell.sources.folders import Folder
-from tarnwell.sources.partitions import Partition, by_day
+from tarnwell.sources.partitions import GRAINS
 from tarnwell.sources.schema import TableSchema
 from tarnwell.sources.tables import Table
 from tarnwell.streaming.batches import StreamRun
 
 
-def sessions_schema(entity: Entity, partition: Partition = by_day("session_start")) -> TableSchema:
+def sessions_schema(entity: Entity, grain: str = "day") -> TableSchema:
+    """Sessions lie in the period in which they were last seen, however long ago they began."""
     return TableSchema(
         f"{entity.id_column} {entity.id_type}, session_start timestamp_ntz, "
         "last_seen timestamp_ntz, events bigint",
         key=[entity.id_column, "session_start"],
-        partition_by=[partition],
+        partition_by=[GRAINS[grain]("last_seen")],
     )
 
 
@@ -32,6 +36,9 @@ def maintain_sessions(
 ) -> StreamingQuery:
     """Keep a table with ``sessions_schema`` current, joining sessions that a late event bridges.
 
+    A session that ended before a batch's earliest event, less the gap, cannot change, so earlier
+    periods are not opened.
+
     Adding events to sessions is not idempotent, so a batch's changes are saved with the stream's
     progress before they are applied. A repeated batch applies the saved changes again.
     """
@@ -40,13 +47,18 @@ def maintain_sessions(
     table.create(if_not_exists=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = session_changes(table.read(), batch, key, time_column, gap_minutes)
+        earliest = F.min(time_column) - F.lit(timedelta(minutes=gap_minutes))
+        ((period,),) = table.partitions_of(batch.dropna().agg(earliest.alias("last_seen")))
+        if period is None:
+            return
+        within_reach = f"{table.schema.partition_by[0].name} >= '{period}'"
+        changes = session_changes(table.read(within_reach), batch, key, time_column, gap_minutes)
         marker = f"_batch_{batch_id}"
         if not (saved / marker).exists():
             changes.write.mode("overwrite").parquet(saved.path)
             saved.mark(marker)
         changes = spark.read.schema(changes.schema).parquet(saved.path)
         current = changes.where("NOT superseded").drop("superseded")
-        table.upsert(current, delete=changes.where("superseded"), unique=True)
+        table.upsert(current, delete=changes.where("superseded"), stored_in=within_reach, unique=True)
 
     return run.for_each_batch(stream.select(key, time_column), handle)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnwell.functions.sql import all_of, column
@@ -38,13 +39,17 @@ def append_once(
 def upsert_latest(
     stream: DataFrame, table: Table, order: Sequence[str], run: StreamRun
 ) -> StreamingQuery:
-    """Keep for each key the row with the greatest ``order`` columns, which the table stores too."""
+    """Keep for each key the row with the greatest ``order`` columns, which the table stores too.
+
+    A batch reads the partitions that it touches once, and leaves the others unopened.
+    """
     key = list(table.schema.key)
 
     def newer(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        # Only the stored rows that a change contests are shuffled and sorted.
-        contested, untouched = (stored.join(incoming, key, how) for how in ("left_semi", "left_anti"))
-        return untouched.unionByName(latest_rows(contested.unionByName(incoming), key, order))
+        version = F.struct(F.struct(*order).alias("rank"), F.struct(*stored.columns).alias("row"))
+        old, new = stored.select(*key, version.alias("_old")), incoming.select(*key, version.alias("_new"))
+        chosen = F.expr("if(_old IS NULL OR _new.rank >= _old.rank, _new.row, _old.row) AS row")
+        return old.join(new, key, "full").select(chosen).select("row.*")
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         table.merge(latest_rows(batch.dropna(subset=key), key, order), newer, unique=True)

@@ -8,9 +8,9 @@ import pytest
 
 from tarnwell import Lake, build_session
 from tarnwell.operators.skew import HOT_KEY_ROWS_SETTING
-from tarnwell.session import session_setting
 from tarnwell.sources.database import ENVIRONMENT_VARIABLES
 from tarnwell.sources.literals import literal_rows
+from tests.settings import session_setting
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +35,8 @@ def no_real_database(monkeypatch):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder of the bank's datasets at a scale factor."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], f"sf{scale}")
 
 

@@ -25,9 +25,9 @@ from tarnwell import (
 )
 from tarnwell.errors import FeatureConflict, SchemaViolation
 from tarnwell.plans.incremental import DecayingScore, MonthlyLoad
-from tarnwell.session import session_setting
 from tests.comparison import assert_rows, at, files_in
 from tests.samples import EVENTS, PERSON, SPINE, TOTAL, in_window, known, some_events
+from tests.settings import session_setting
 
 DAY_1, DAY_2 = at("2022-01-01"), at("2022-01-02")
 WEEK = ["7d"]

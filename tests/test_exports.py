@@ -42,8 +42,8 @@ def test_a_second_export_replaces_the_first_and_a_failed_one_does_not(serving, f
 def test_rows_doubled_by_a_repeated_task_never_reach_the_table(serving, frame, monkeypatch):
     load, copies = Database._load, iter([2, 1, 2, 2, 2])
 
-    def unreliable_load(database, rows, table):
-        load(database, rows.union(rows) if next(copies) == 2 else rows, table)
+    def unreliable_load(database, rows, *target):
+        load(database, rows.union(rows) if next(copies) == 2 else rows, *target)
 
     monkeypatch.setattr(Database, "_load", unreliable_load)
     serving.replace(frame(ROWS[2:], HISTORY))

@@ -7,10 +7,10 @@ import pytest
 
 from tarnwell import read_files, write_files
 from tarnwell.errors import AlreadyExists, InvalidSetting, SchemaViolation
-from tarnwell.session import session_setting
 from tarnwell.sources.files import FILE_FORMATS
 from tarnwell.sources.scratch import cached
 from tests.comparison import assert_rows, at, files_in
+from tests.settings import session_setting
 
 # Made up for the test: texts that CSV readers tend to damage.
 AWKWARD_TEXTS = [

@@ -135,3 +135,15 @@ def test_models_survive_having_nothing_to_learn_from(frame, examples):
 def test_identical_rows_form_one_cluster(frame):
     rows = frame([(0.1, 5)] * 7, "x double, n int")
     assert_rows(with_clusters(train_clusters(rows, ["x", "n"], 5), rows), [(0.1, 5, 0, 0.0)] * 7)
+
+
+def test_every_value_of_a_text_is_learned_and_noise_is_not_kept(spark):
+    rows = spark.range(0, 6000, 1, 2).selectExpr(
+        "id", "concat('level ', id % 30) AS text", "hash(id) % 100 AS noise", "id % 30 % 2 = 0 AS label"
+    )
+    scored = with_probabilities(train_classifier(rows, ["text", "noise"], "label"), rows)
+    assert scored.where("abs(probabilities[1] - double(label)) > 0.1").isEmpty()
+    ranking = ablation_importance(
+        rows.where("id < 3000"), rows.where("id >= 3000"), ["noise", "text"], "label"
+    )
+    assert_rows(ranking.select("feature", "rank", "keep"), [("text", 1, True), ("noise", 2, False)])

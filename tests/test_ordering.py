@@ -6,12 +6,11 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from tarnwell.functions.values import magnitude_band
 from tarnwell.operators.latest import latest_known, latest_rows, latest_sequences
 from tarnwell.operators.ranks import window_quantiles, with_share_below
 from tarnwell.operators.sessions import sessionize
+from tarnwell.operators.skew import quantile_band
 from tarnwell.operators.windows import with_windows
 from tests.comparison import assert_rows, at
 from tests.samples import EVENTS, PERSON, START, brute_force_sessions, in_window, known, some_events
@@ -38,8 +37,8 @@ def test_known_values_skip_null_and_nan(frame):
 def test_bands_never_fall_as_values_rise(frame):
     sizes = [5e-324, 1e-9, 0.999, 1.0, 1.001, 2.0**63, 1.7e308]
     values = sorted([0.0, *sizes, *(-size for size in sizes)])
-    banded = frame([(value,) for value in values], "x double").select(magnitude_band(F.col("x")))
-    bands = [row[0] for row in banded.collect()]
+    rows = frame([(value,) for value in [None, *values]], "x double")
+    bands = [row[0] for row in rows.select(quantile_band(rows, "x")).collect()]
     assert bands == sorted(bands) and len(set(bands)) > 10
 
 

@@ -1,10 +1,12 @@
 import random
+import statistics
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tarnwell import BeforeTargets
+from tarnwell import Aggregate, BeforeTargets
 from tarnwell.operators.labels import preceded_by, with_labels
 from tarnwell.operators.point_in_time import (
     features_as_known,
@@ -13,9 +15,8 @@ from tarnwell.operators.point_in_time import (
     spine_features,
 )
 from tarnwell.operators.skew import HotKeys
-from tarnwell.operators.timeline import SLICE_MINUTES_SETTING, as_of_join
-from tarnwell.session import session_setting
-from tests.comparison import assert_rows, at
+from tarnwell.operators.timeline import as_of_join
+from tests.comparison import assert_rows, at, plan_of
 from tests.samples import (
     BRUTE_FORCE,
     EVENTS,
@@ -30,6 +31,7 @@ from tests.samples import (
     some_spine,
     some_time,
 )
+from tests.settings import session_setting
 
 TARGETS = f"{SPINE}, target_id string"
 
@@ -56,11 +58,11 @@ def test_features_on_a_spine_match_brute_force(frame):
     assert_rows(result, [brute_force_row(events, *pair, aggregates, [1, 7]) for pair in spine])
 
 
-@pytest.mark.parametrize("minutes", ["1", "5000"])
-def test_the_length_of_slices_changes_no_result(spark, frame, minutes):
+@pytest.mark.parametrize("width", ["1", "40"])
+def test_the_number_of_slices_changes_no_result(spark, frame, width):
     events, spine, aggregates = some_events(17), some_spine(18), list(BRUTE_FORCE)[:3]
     inputs, hot = (frame(spine, SPINE), frame(events, EVENTS)), HotKeys("id", ("busy", "a"))
-    with session_setting(spark, SLICE_MINUTES_SETTING, minutes):
+    with session_setting(spark, "spark.sql.shuffle.partitions", width):
         result = spine_features(*inputs, PERSON, "event_time", features_of(aggregates), ["2d"], hot)
     assert_rows(result, [brute_force_row(events, *pair, aggregates, [2]) for pair in spine])
 
@@ -159,3 +161,18 @@ def test_effects_that_follow_a_cause_match_brute_force(frame, hours):
     ]
     result = preceded_by(frame(effects, EVENTS), frame(causes, EVENTS), "id", "event_time", hours)
     assert_rows(result, expected)
+
+
+def test_decimal_sums_means_and_spreads_are_exact_without_pairs(frame):
+    amounts = [Decimal("9999999999.99"), Decimal("9999999999.98"), Decimal("9999999999.96")]
+    rows = [("a", START + timedelta(hours=hour), amount) for hour, amount in enumerate(amounts)]
+    events = frame([("a", START - timedelta(days=9), -amounts[0]), *rows], EVENTS[:-3] + "decimal(12, 2)")
+    spine = frame([("a", START + timedelta(days=1)), ("b", START)], SPINE)
+    features = features_of(
+        [Aggregate(function, "amount") for function in ("sum", "avg", "stddev", "var_pop")]
+    )
+    result = spine_features(spine, events, PERSON, "event_time", features, ["2d"])
+    assert [kind for _, kind in result.dtypes[2:]] == ["decimal(22,2)", "decimal(16,6)", "double", "double"]
+    spreads = float(statistics.stdev(amounts)), float(statistics.pvariance(amounts))
+    assert_rows(result.drop(*PERSON.key), [(sum(amounts), round(sum(amounts) / 3, 6), *spreads), (None,) * 4])
+    assert "Join" not in plan_of(result)

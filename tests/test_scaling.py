@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from tarnwell import Calendar, FeatureStore, TableSchema
 from tarnwell.jobs import all_jobs
 from tarnwell.jobs.bank import ACCOUNT, AS_OF, PAYMENTS, SPEND, current_payments, dataset
+from tarnwell.operators.point_in_time import point_in_time_join
 from tarnwell.operators.ranks import cumulative_counts
 from tarnwell.operators.skew import find_hot_keys, spread_join
 from tarnwell.operators.timeline import Fold, fold_events, with_next_time
 from tarnwell.operators.windows import calendar_features, snapshot_features
-from tarnwell.session import session_setting
 from tarnwell.sources.schema import conform
 from tests.comparison import at, plan_of
 from tests.samples import PERSON, SPINE
+from tests.settings import session_setting
 
 
 @pytest.fixture
@@ -91,6 +92,22 @@ def test_no_task_receives_a_hot_key_whole(lopsided):
     assert max([largest_task_share(result) for result in results]) < 0.16
 
 
+def test_a_concentrated_feature_and_a_burst_are_spread_too(lopsided):
+    narrow = lopsided.selectExpr("0 AS k", "0.999D + value * 1e-9 AS value", "n")
+    assert largest_task_share(cumulative_counts(narrow, ["k"], "value", ["n"])) < 0.25
+    burst = lopsided.selectExpr(
+        "0 AS k", "TIMESTAMP_NTZ '2021-01-01' + value * INTERVAL 0.0001 SECOND AS t", "n"
+    )
+    folded = fold_events(burst, burst, "k", F.col("t"), F.col("t"), {"earlier": Fold(F.sum, F.col("n"))})
+    assert largest_task_share(folded) < 0.25
+
+
+def test_a_key_that_is_hot_only_in_the_spine_is_split(lopsided):
+    spine = lopsided.selectExpr("k AS account_id", "t AS timestamp")
+    events = lopsided.where("value % 900 = 0").selectExpr("k AS account_id", "t AS event_time", "n")
+    assert largest_task_share(point_in_time_join(spine, events, ACCOUNT, "event_time", "2d")) < 0.25
+
+
 @pytest.mark.parametrize(
     "name",
     [

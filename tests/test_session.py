@@ -1,22 +1,21 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tarnwell import Database
 from tarnwell.errors import InvalidSetting
-from tarnwell.session import session_setting
+from tarnwell.session import in_session, session_with
 from tarnwell.sources.scratch import checkpoint_root, collect_bounded
 
 KEY = "spark.tarnwell.example"
 
 
-def test_overlapping_overrides_leave_no_trace(spark):
-    first, second = session_setting(spark, KEY, "1"), session_setting(spark, KEY, "2")
-    first.__enter__()
-    with second:
-        first.__exit__(None, None, None)
-        assert spark.conf.get(KEY) == "2"
-    assert spark.conf.get(KEY, None) is None
+def test_a_copy_of_the_session_keeps_its_settings_to_itself(spark):
+    copy = session_with(spark, {KEY: "1", "spark.sql.caseSensitive": "true"})
+    assert in_session(spark.sql("SELECT 1 AS a, 2 AS A"), copy).select("A").collect() == [(2,)]
+    assert copy.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert spark.conf.get(KEY, None) is None and SparkSession.getActiveSession().conf.get(KEY, None) is None
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -184,7 +184,7 @@ def test_rows_written_just_before_a_stop_are_not_appended_again(lake, frame, mon
     schema = TableSchema(COLUMNS, ["k"], [by_column("k")])
     table = lake.table("silver.things", schema)
     table.append(frame(STORED[:1], COLUMNS))
-    monkeypatch.setattr(table, "_written", lambda rows: None)
+    monkeypatch.setattr(table, "_written", lambda rows, partitions: None)
     table.append_missing(frame(STORED, COLUMNS))
 
     restarted = lake.table("silver.things", schema)
