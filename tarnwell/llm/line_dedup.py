@@ -6,6 +6,9 @@ one: the prefix, length and positional filters of Xiao et al., "Efficient Simila
 Duplicate Detection" (2008). A parity bitmap of each line gives one more exact bound (Sandes et al.,
 2020). What passes is verified on the words themselves. No filter can lose a match.
 
+A line that is too long for its bitmap is halved by a hash of its words until the parts fit. If two
+lines match, then so does at least one pair of their parts, so the filters work on parts instead.
+
 A line goes as soon as one earlier match is known, so groups of similar lines are never expanded
 into all their pairs. Everything is a Spark expression.
 """
@@ -15,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +27,14 @@ from tarnwell.llm.blocks import lookup, pack, unpack
 from tarnwell.operators.skew import find_hot_keys, prune_to_keys, spread_join
 from tarnwell.sources.scratch import materialize
 
-# Words are counted in a table of counters, indexed by hash, that every task gets a copy of. Words
-# that share a counter look more common than they are, which costs time but never a match.
-_MOST_COUNTERS = 1 << 22
+# Words are counted in a table of counters, indexed by hash, that every task gets a copy of. The
+# filters take words that share a counter for equal, which can add a candidate but never lose one.
+_MOST_COUNTERS = 1 << 18
 _COUNTERS_PER_DOCUMENT = 16
 
+# The 128 bits of a bitmap tell apart sets of up to about this many words.
+_BITMAP_WORDS = 160
+
 # A line first meets about this many partners for each word of its prefix, and then ever more.
 _FIRST_PARTNERS, _PARTNER_GROWTH = 4, 8
 
@@ -41,10 +46,10 @@ _SHAPE = ("size", "low_bits", "high_bits")
 def remove_similar_lines(documents: DataFrame, threshold_percent: int = 80) -> DataFrame:
     """Drop from each text the lines that have an earlier match anywhere in the corpus.
 
-    Lines are parted by line feeds, and a line's set is its distinct words, parted by ASCII white
-    space. Two lines match if their Jaccard similarity is at least the threshold. Earlier means a
-    smaller ``doc_id``, or further up in the same text; the earlier line may itself be dropped. The
-    new columns are ``n_lines`` and ``removed_lines`` (their numbers, from 0).
+    Lines are parted by line feeds, and a line's set is its distinct words, parted by spaces, tabs
+    and carriage returns. Two lines match if their Jaccard similarity is at least the threshold.
+    Earlier means a smaller ``doc_id``, or further up in the same text; the earlier line may itself
+    be dropped. The new columns are ``n_lines`` and ``removed_lines`` (their numbers, from 0).
 
     Lines without words stay. A null text stays null and has no lines. A row without an id has no
     place in the order, and neither loses lines nor makes others lose them. Rows with one id and
@@ -103,52 +108,71 @@ def _lines_of(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(line, r"\s"), "")
+def _split(line: Column) -> Column:
+    """The words, and empty strings. Splitting at one character is much faster than at a pattern."""
+    spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    return F.split(spaced, " ")
 
 
-def _rarity_table(texts: DataFrame) -> tuple[Column, int]:
-    """An array with the logarithm of each counter's number of words, and its length."""
+def _token_table(texts: DataFrame) -> tuple[Column, int]:
+    """An array with a token for each counter, and its length. A rarer word has a smaller token."""
     counters = min(1 << (texts.count() * _COUNTERS_PER_DOCUMENT).bit_length(), _MOST_COUNTERS)
-    words = _lines_of(texts).select(F.explode(_words(F.col("line"))).alias("word"))
-    # Each counter is counted once more, so that the unused ones have an entry too.
+    words = _lines_of(texts).select(F.explode(F.split("line", " ")).alias("word"))
+    # Each counter is counted once more, so that the unused ones have a token too.
     hits = words.select(F.xxhash64("word").bitwiseAND(counters - 1)).union(texts.sparkSession.range(counters))
-    level = F.least(F.floor(3 * F.log2(F.count("*"))), F.lit(127))
-    entries = hits.toDF("counter").groupBy("counter").agg((F.col("counter") * 128 + level).cast("int").alias("entry"))
-    table = F.transform(F.sort_array(F.collect_list("entry")), lambda entry: entry.bitwiseAND(127).cast("tinyint"))
-    return materialize(entries.agg(table.alias("levels")), "word-rarity").scalar(), counters
+    token = F.floor(8 * F.log2(F.count("*"))) * counters + F.col("counter")
+    entries = hits.toDF("counter").groupBy("counter").agg((F.shiftleft("counter", 32) + token).alias("entry"))
+    table = "transform(sort_array(collect_list(entry)), entry -> int(entry & 2147483647)) AS tokens"
+    return materialize(entries.selectExpr(table), "word-tokens").scalar(), counters
 
 
 def _summaries(texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """One short row for each line: its place, size, bitmap and prefix, and a hash of its set."""
-    levels, counters = _rarity_table(texts)
-
-    def ranked(word_hash: Column) -> Column:
-        level = F.coalesce(F.get("levels", word_hash.bitwiseAND(counters - 1).cast("int")), F.lit(0).cast("tinyint"))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
-
-    def bitmap(half: int) -> Column:
-        bit = f"shiftleft(((token >> 6) & 1L) ^ {half}L, int(token & 63L))"
-        return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ {bit})")
-
-    tokens = F.transform(F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))), ranked)
-    ordered = _lines_of(texts).withColumn("levels", levels).select(*_PLACE, F.sort_array(tokens).alias("tokens"))
-    return ordered.select(
-        *_PLACE,
-        F.size("tokens").alias("size"),
-        bitmap(0).alias("low_bits"),
-        bitmap(1).alias("high_bits"),
-        F.xxhash64("tokens").alias("set_hash"),
-        F.slice("tokens", 1, jaccard.prefix_size(F.size("tokens")).cast("int")).alias("prefix"),
+    """One short row for each part of a line: place, hashes of the line, size, bitmap and prefix."""
+    table, counters = _token_table(texts)
+    hashes = "array_except(transform(words, word -> xxhash64(word)), array(xxhash64('')))"
+    tokens = f"transform({hashes}, hash -> coalesce(get(table, int(hash & {counters - 1})), 0))"
+    ordered = (
+        _lines_of(texts)
+        .withColumns({"table": table, "words": _split(F.col("line"))})
+        .selectExpr(*_PLACE, "xxhash64(line) AS hash", "crc32(line) AS crc", f"sort_array({tokens}) AS tokens")
+    )
+    # A shift goes by the last six bits of a token, and the seventh chooses the bitmap's half.
+    either, high = (
+        F.expr(f"aggregate(part, 0L, (bits, token) -> {flipped})")
+        for flipped in ("bits ^ shiftleft(1L, token)", "if(token & 64 = 0, bits, bits ^ shiftleft(1L, token))")
+    )
+    summaries = ordered.withColumn("part", F.explode(_parts(jaccard))).select(
+        *(*_PLACE, "hash", "crc"),
+        F.size("part").alias("size"),
+        either.alias("low_bits"),
+        high.alias("high_bits"),
+        F.slice("part", 1, jaccard.prefix_size(F.size("part")).cast("int")).alias("prefix"),
+        # The numbers are stored before anything refers to them, so a retried task is safe.
+        F.monotonically_increasing_id().alias("number"),
+    )
+    return summaries.withColumn("low_bits", F.expr("low_bits ^ high_bits"))
+
+
+def _parts(jaccard: _Jaccard) -> Column:
+    """The ``tokens`` halved as often as they need, and as often as any longer match of theirs does."""
+    own, longest = (
+        f"int(ceil(log2(greatest({size} / {_BITMAP_WORDS}, 1))))"
+        for size in ("size(tokens)", f"(size(tokens) * 100L div {jaccard.percent})")
     )
+    halves = ", ".join(f"filter(set, token -> getbit(token, bit) = {side})" for side in (0, 1))
+    halve = f"(sets, bit) -> flatten(transform(sets, set -> array({halves})))"
+    halved = f"if(depth = 0, array(tokens), aggregate(sequence(7, 6 + depth), array(tokens), {halve}))"
+    return F.expr(f"flatten(transform(sequence({own}, {longest}), depth -> {halved}))")
 
 
 def _later_copies(lines: DataFrame) -> DataFrame:
-    """The places of lines with the very set of an earlier one."""
-    keyed = lines.select(F.struct("set_hash", *_SHAPE).alias("words"), F.struct(*_PLACE).alias("place"))
-    groups = keyed.groupBy("words").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    firsts = groups.where("copies > 1").drop("copies")
-    return lookup(keyed, firsts, "words").where("place > first").select("place.*")
+    """The places of lines that are equal to an earlier one."""
+    keyed = lines.select("hash", "crc", F.struct(*_PLACE).alias("place"))
+    repeated = materialize(lines.groupBy("hash").count().where("count > 1").drop("count"), "repeated-lines")
+    copies = materialize(lookup(prune_to_keys(keyed, repeated, "hash"), repeated, "hash"), "line-copies")
+    copies = copies.select(F.struct("hash", "crc").alias("line"), "place")
+    firsts = materialize(copies.groupBy("line").agg(F.min("place").alias("first")), "first-lines")
+    return lookup(copies, firsts, "line").where("place > first").select("place.*")
 
 
 def _suspects(originals: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
@@ -159,15 +183,15 @@ def _suspects(originals: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> Data
     """
 
     def postings_of(rows: DataFrame) -> DataFrame:
-        return rows.select(*_PLACE, *_SHAPE, F.posexplode("prefix").alias("position", "token"))
+        # In the stored order of columns, both sides of the join below are one and the same shuffle.
+        return rows.select(*_SHAPE, "number", F.posexplode("prefix").alias("position", "token"))
 
     postings, hot = postings_of(originals), find_hot_keys("token", postings_of(lines))
     usual = postings.where(~hot.matches) if hot else postings
-    elsewhere = reduce(or_, (F.col(f"a.{name}") != F.col(f"b.{name}") for name in _PLACE))
-    condition = (F.col("a.token") == F.col("b.token")) & jaccard.may_match() & elsewhere
+    condition = F.expr("a.token = b.token") & jaccard.may_match() & F.expr("a.number != b.number")
     screened = usual.alias("a").join(usual.alias("b"), condition, "left_semi")
     kept = screened.union(postings.where(hot.matches)) if hot else screened
-    return kept.select(F.struct(*_PLACE).alias("place"), *_SHAPE, "position", "token").distinct()
+    return kept.join(lines.select("number", F.struct(*_PLACE).alias("place")), "number").drop("number").distinct()
 
 
 def _later_matches(suspects: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> Iterator[DataFrame]:
@@ -203,7 +227,9 @@ def _words_at(places: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = places.groupBy("place.doc_id", "place.version").agg(F.collect_set("place.line_no").alias("numbers"))
     holding = prune_to_keys(texts, wanted, "doc_id").join(wanted, ["doc_id", "version"])
     picked = F.transform("numbers", lambda at: F.struct(at.alias("line_no"), F.col("lines")[at].alias("line")))
-    found = holding.withColumn("lines", F.split("text", "\n")).select("doc_id", "version", F.inline(picked))
+    # The optimizer would copy a projection into the function above, but not a generator.
+    split = holding.withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
+    found = split.select("doc_id", "version", F.inline(picked))
     return found.distinct().select(
-        F.struct(*_PLACE).alias("place"), F.array_distinct(_words(F.col("line"))).alias("words")
+        F.struct(*_PLACE).alias("place"), F.array_except(_split(F.col("line")), F.array(F.lit(""))).alias("words")
     )

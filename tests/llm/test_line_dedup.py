@@ -1,9 +1,10 @@
 import random
+import re
 
 import pytest
 
 from tarnwell.llm.line_dedup import remove_similar_lines
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, edited, numbered, prose, words_of
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, edited, numbered, prose
 
 
 def brute_force(rows, percent):
@@ -11,7 +12,7 @@ def brute_force(rows, percent):
     for doc_id, text in sorted(rows):
         removed[doc_id] = []
         for number, line in enumerate((text or "").split("\n")):
-            if words := set(words_of(line)):
+            if words := set(re.findall(r"[^ \t\r]+", line)):
                 if any(100 * len(words & other) >= percent * len(words | other) for other in earlier):
                     removed[doc_id].append(number)
                 earlier.append(words)
