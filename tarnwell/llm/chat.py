@@ -31,14 +31,18 @@ class ChatTemplate:
     body: str = "<|im_sep|>"
     joint: str = "<|im_next|>"
     end: str = "</s>"
-    reserved: tuple[str, ...] = ("<s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|im_end|>", "<|endoftext|>")
+    reserved: tuple[str, ...] = (
+        "<s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|im_end|>", "<|endoftext|>"
+    )
 
     def __post_init__(self) -> None:
         markers = self._controls[:4]
         if any(len(control) < 2 or "\\" in control for control in self._controls):
             raise InvalidSetting("a control string has at least two characters, and no backslash")
         tails = [marker[at:] for marker in markers for at in range(len(marker))]
-        if sum(marker.startswith(tail) or tail.startswith(marker) for marker in markers for tail in tails) > 4:
+        if sum(
+            marker.startswith(tail) or tail.startswith(marker) for marker in markers for tail in tails
+        ) > 4:
             raise InvalidSetting("the four markers must not overlap each other or themselves")
 
     def escape(self, text: Column) -> Column:
@@ -82,11 +86,17 @@ def format_conversations(
             F.coalesce("text", F.lit("")).alias("text"),
         ).alias("entry"),
     )
-    segments = numbered.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list("entry")).alias("turns"))
+    segments = numbered.groupBy("conv_id", "segment").agg(
+        F.sort_array(F.collect_list("entry")).alias("turns")
+    )
     blocks = _with_neighbours(segments, numbered).withColumn("blocks", _merge_roles(F.col("turns"), template))
     pieces = blocks.select("conv_id", "segment", _pieces(template, trained_roles).alias("pieces"))
-    text = F.array_join(F.transform("pieces", lambda piece: F.concat(piece.before, piece.text, piece.after)), "")
-    return pieces.select("conv_id", "segment", text.alias("text"), _loss_spans(F.col("pieces")).alias("loss_spans"))
+    text = F.array_join(
+        F.transform("pieces", lambda piece: F.concat(piece.before, piece.text, piece.after)), ""
+    )
+    return pieces.select(
+        "conv_id", "segment", text.alias("text"), _loss_spans(F.col("pieces")).alias("loss_spans")
+    )
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -117,7 +127,9 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 def _with_neighbours(segments: DataFrame, numbered: DataFrame) -> DataFrame:
     """Add the roles just before and after each segment. The window sees one short row per segment."""
     place = F.struct("entry.turn", "entry.role")
-    edges = numbered.groupBy("conv_id", "segment").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    edges = numbered.groupBy("conv_id", "segment").agg(
+        F.min(place).alias("first"), F.max(place).alias("last")
+    )
     in_order = Window.partitionBy("conv_id").orderBy("segment")
     around = edges.select(
         F.struct("conv_id", "segment").alias("key"),

@@ -57,10 +57,13 @@ def decontaminate(
     blocks = _benchmark_blocks(benchmark, window, benchmark_block_bytes)
     phrases, earlier = next(blocks), None
     for following in blocks:
-        hits = _search(unsearched.drop("others"), phrases).where("n_hit > 0").select("row", "item_ids", "spans")
+        searched = _search(unsearched.drop("others"), phrases)
+        hits = searched.where("n_hit > 0").select("row", "item_ids", "spans")
         earlier = materialize(_merged(hits if earlier is None else hits.union(earlier)), "benchmark-hits")
         phrases = following
-    found = _search((unsearched if earlier is None else rows.join(earlier, "row", "left")).drop("row"), phrases)
+    found = _search(
+        (unsearched if earlier is None else rows.join(earlier, "row", "left")).drop("row"), phrases
+    )
     return unpack(found.withColumn("contaminated", F.col("n_hit") > 0), documents)
 
 
@@ -119,7 +122,13 @@ def _search(rows: DataFrame, phrases: _Phrases) -> DataFrame:
         items = [set(earlier or ()) for earlier in block.column("item_ids").to_pylist()]
         hit = _mark_occurrences(shard, shared.value, items) | shard.cover_lists(block.column("spans"))
         cleaned = shard.without(hit, block.column("text"))
-        return [cleaned, shard.counts, shard.totals(hit), [sorted(ids) for ids in items], shard.span_lists(hit)]
+        return [
+            cleaned,
+            shard.counts,
+            shard.totals(hit),
+            [sorted(ids) for ids in items],
+            shard.span_lists(hit),
+        ]
 
     carry = [name for name in rows.columns if name not in ("text", "item_ids", "spans")]
     return describe_texts(rows, describe, _FINDINGS, carry, _SHARD_BYTES)

@@ -134,12 +134,16 @@ def _summaries(texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
     ordered = (
         _lines_of(texts)
         .withColumns({"table": table, "words": _split(F.col("line"))})
-        .selectExpr(*_PLACE, "xxhash64(line) AS hash", "crc32(line) AS crc", f"sort_array({tokens}) AS tokens")
+        .selectExpr(
+            *_PLACE, "xxhash64(line) AS hash", "crc32(line) AS crc", f"sort_array({tokens}) AS tokens"
+        )
     )
     # A shift goes by the last six bits of a token, and the seventh chooses the bitmap's half.
     either, high = (
         F.expr(f"aggregate(part, 0L, (bits, token) -> {flipped})")
-        for flipped in ("bits ^ shiftleft(1L, token)", "if(token & 64 = 0, bits, bits ^ shiftleft(1L, token))")
+        for flipped in (
+            "bits ^ shiftleft(1L, token)", "if(token & 64 = 0, bits, bits ^ shiftleft(1L, token))"
+        )
     )
     summaries = ordered.withColumn("part", F.explode(_parts(jaccard))).select(
         *(*_PLACE, "hash", "crc"),
@@ -191,7 +195,9 @@ def _suspects(originals: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> Data
     condition = F.expr("a.token = b.token") & jaccard.may_match() & F.expr("a.number != b.number")
     screened = usual.alias("a").join(usual.alias("b"), condition, "left_semi")
     kept = screened.union(postings.where(hot.matches)) if hot else screened
-    return kept.join(lines.select("number", F.struct(*_PLACE).alias("place")), "number").drop("number").distinct()
+    return kept.join(
+        lines.select("number", F.struct(*_PLACE).alias("place")), "number"
+    ).drop("number").distinct()
 
 
 def _later_matches(suspects: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> Iterator[DataFrame]:
@@ -203,7 +209,9 @@ def _later_matches(suspects: DataFrame, texts: DataFrame, jaccard: _Jaccard) ->
     """
     lengths = suspects.groupBy("token").agg(F.count("*").alias("length"))
     turn = F.pmod(F.xxhash64("place"), F.lit(1 << 40)) / (1 << 40) * F.col("length")
-    queued = materialize(lookup(suspects, lengths, "token").withColumn("turn", turn).drop("length"), "line-queues")
+    queued = materialize(
+        lookup(suspects, lengths, "token").withColumn("turn", turn).drop("length"), "line-queues"
+    )
     last_turn = queued.agg(F.max("turn")).first()[0]
     if last_turn is None:
         return
@@ -212,7 +220,10 @@ def _later_matches(suspects: DataFrame, texts: DataFrame, jaccard: _Jaccard) ->
     undecided, start, end = queued, 0, _FIRST_PARTNERS
     while start <= last_turn:
         partners = queued.where((F.col("turn") >= start) & (F.col("turn") < end))
-        sides = (rows.select("token", F.struct("*").alias(side)) for side, rows in (("a", undecided), ("b", partners)))
+        sides = (
+            rows.select("token", F.struct("*").alias(side))
+            for side, rows in (("a", undecided), ("b", partners))
+        )
         met = spread_join(*sides, hot).where(jaccard.may_match() & (F.col("b.place") < F.col("a.place")))
         pairs = met.select(F.col("a.place").alias("place"), F.col("b.place").alias("earlier")).distinct()
         both = pairs.join(words, "place").join(words.toDF("earlier", "earlier_words"), "earlier")
@@ -224,12 +235,18 @@ def _later_matches(suspects: DataFrame, texts: DataFrame, jaccard: _Jaccard) ->
 
 
 def _words_at(places: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = places.groupBy("place.doc_id", "place.version").agg(F.collect_set("place.line_no").alias("numbers"))
+    wanted = places.groupBy("place.doc_id", "place.version").agg(
+        F.collect_set("place.line_no").alias("numbers")
+    )
     holding = prune_to_keys(texts, wanted, "doc_id").join(wanted, ["doc_id", "version"])
-    picked = F.transform("numbers", lambda at: F.struct(at.alias("line_no"), F.col("lines")[at].alias("line")))
+    picked = F.transform(
+        "numbers", lambda at: F.struct(at.alias("line_no"), F.col("lines")[at].alias("line"))
+    )
     # The optimizer would copy a projection into the function above, but not a generator.
     split = holding.withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
     found = split.select("doc_id", "version", F.inline(picked))
     return found.distinct().select(
-        F.struct(*_PLACE).alias("place"), F.array_except(_split(F.col("line")), F.array(F.lit(""))).alias("words")
+        F.struct(*_PLACE).alias("place"), F.array_except(
+            _split(F.col("line")), F.array(F.lit(""))
+        ).alias("words")
     )

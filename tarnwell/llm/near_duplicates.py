@@ -63,7 +63,9 @@ class Similarity:
     @property
     def least_estimate(self) -> float:
         threshold = self.threshold_percent / 100
-        return threshold - _STANDARD_ERRORS * math.sqrt(max(threshold * (1 - threshold), 0.16) / self.registers)
+        return threshold - _STANDARD_ERRORS * math.sqrt(
+            max(threshold * (1 - threshold), 0.16) / self.registers
+        )
 
 
 def near_duplicate_groups(
@@ -88,7 +90,9 @@ def near_duplicate_groups(
 
     circles = materialize(_circles(originals, similarity), "circles")
     involved = originals.join(circles, "doc_id", "left_semi")
-    with_texts = involved.join(prune_to_keys(texts, circles.select("doc_id").distinct(), "doc_id"), ["doc_id", "digest"])
+    with_texts = involved.join(
+        prune_to_keys(texts, circles.select("doc_id").distinct(), "doc_id"), ["doc_id", "digest"]
+    )
     candidates = materialize(with_texts.dropDuplicates(["doc_id", "digest"]).drop("digest"), "candidates")
 
     tiler = _Tiler(candidates, similarity, tile_shingles)
@@ -139,7 +143,9 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         sketches = sketch_sets(hashes, offsets, similarity.registers).astype("<u2")
         return [np.diff(offsets), [sketch.tobytes() for sketch in sketches]]
 
-    return describe_texts(texts, describe, "n_shingles long, sketch binary", ["doc_id", "digest"], _BLOCK_BYTES)
+    return describe_texts(
+        texts, describe, "n_shingles long, sketch binary", ["doc_id", "digest"], _BLOCK_BYTES
+    )
 
 
 def _exact_copies(digests: DataFrame) -> DataFrame:
@@ -151,7 +157,10 @@ def _exact_copies(digests: DataFrame) -> DataFrame:
 def _circles(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``circle`` of every shared bucket of each document, and the document's ``weight``."""
     width = 2 * similarity.band_rows
-    keys = [F.xxhash64(F.lit(band), F.substring("sketch", band * width + 1, width)) for band in range(similarity.bands)]
+    keys = [
+        F.xxhash64(F.lit(band), F.substring("sketch", band * width + 1, width))
+        for band in range(similarity.bands)
+    ]
     weight = (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
     banded = sketches.select("doc_id", weight, F.explode(F.array(*keys)).alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("circle"), F.max("doc_id").alias("last"))
@@ -183,15 +192,21 @@ class _Tiler:
         every = F.sequence(F.lit(0), F.col("parts") - 1)
         parts = F.when(F.col("doc_id") == F.col("circle"), every).otherwise(F.array("part"))
         dealt = members.withColumn("part", F.explode(parts))
-        return self._link(dealt.selectExpr("array(circle, part) AS tile", "doc_id", "doc_id AS label", "true AS asks"))
+        return self._link(
+            dealt.selectExpr("array(circle, part) AS tile", "doc_id", "doc_id AS label", "true AS asks")
+        )
 
     def across_parts(self, members: DataFrame, groups: DataFrame) -> DataFrame:
         """Let every part of the stragglers meet every other part. Connected circles merge first."""
         for column, name in (("circle", "circle"), ("doc_id", "label")):
             joined = lookup(members, groups.toDF(column, "group_id"), column, "left")
-            members = materialize(joined.withColumn(name, F.coalesce("group_id", column)).drop("group_id").distinct(), "crowds")
+            members = materialize(
+                joined.withColumn(name, F.coalesce("group_id", column)).drop("group_id").distinct(), "crowds"
+            )
         weights = members.groupBy("circle", "label").agg(F.sum("weight").alias("weight"))
-        largest = weights.groupBy("circle").agg(F.max(F.struct("weight", "label")).alias("main"), F.sum("weight").alias("all"))
+        largest = weights.groupBy("circle").agg(
+            F.max(F.struct("weight", "label")).alias("main"), F.sum("weight").alias("all")
+        )
         plans = largest.where("all > main.weight").select(
             "circle",
             F.col("main.label").alias("main"),
@@ -200,10 +215,14 @@ class _Tiler:
         )
         # The stragglers' parts are numbered first, and a tile is a pair of parts in ascending order.
         stray, spread = F.col("label") != F.col("main"), F.xxhash64("circle", "doc_id")
-        part = F.when(stray, F.pmod(spread, "stray_parts")).otherwise(F.col("stray_parts") + F.pmod(spread, "main_parts"))
+        part = F.when(stray, F.pmod(spread, "stray_parts")).otherwise(
+            F.col("stray_parts") + F.pmod(spread, "main_parts")
+        )
         partners = F.col("stray_parts") + F.when(stray, F.col("main_parts")).otherwise(0)
         dealt = lookup(members, plans, "circle").select(
-            "circle", "doc_id", "label", part.alias("part"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
+            "circle", "doc_id", "label", part.alias("part"), F.explode(
+                F.sequence(F.lit(0), partners - 1)
+            ).alias("partner")
         )
         tile = "array(circle, least(part, partner), greatest(part, partner)) AS tile"
         return self._link(dealt.selectExpr(tile, "doc_id", "label", "part <= partner AS asks"))

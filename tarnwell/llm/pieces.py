@@ -85,20 +85,27 @@ def cut_pieces(texts: Sequence[bytes], at_words: bool = True) -> tuple[pa.Array,
     opens[text_offsets] = True
     offsets = np.flatnonzero(opens)
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(joined)]
-    return pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers), np.searchsorted(offsets, text_offsets)
+    pieces = pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers)
+    return pieces, np.searchsorted(offsets, text_offsets)
 
 
 def packed_ids(ids: pa.ListArray, dtype: str = "<u4") -> pa.Array:
     """Each list of ids as the bytes of little-endian unsigned integers."""
     values = ids.values.to_numpy().astype(dtype)
-    buffers = [None, pa.py_buffer(ids.offsets.to_numpy().astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    buffers = [
+        None,
+        pa.py_buffer(ids.offsets.to_numpy().astype(np.int64) * values.itemsize),
+        pa.py_buffer(values),
+    ]
     return pa.Array.from_buffers(pa.large_binary(), len(ids), buffers)
 
 
 class PieceCache:
     """Encodes texts piece by piece, and remembers the ids of the ``capacity`` most used pieces."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], at_words: bool, capacity: int = 800_000):
+    def __init__(
+        self, encode: Callable[[list[str]], list[list[int]]], at_words: bool, capacity: int = 800_000
+    ):
         self._encode, self._at_words, self._capacity = encode, at_words, capacity
         self._pieces = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
@@ -131,9 +138,10 @@ class PieceCache:
         return ids
 
     def _forget_rare(self) -> None:
-        if len(self._pieces) <= self._capacity and self._pieces.nbytes <= self._capacity * _LONGEST_CACHED_PIECE:
+        if max(len(self._pieces), self._pieces.nbytes // _LONGEST_CACHED_PIECE) <= self._capacity:
             return
         short = np.flatnonzero(pc.binary_length(self._pieces).to_numpy() <= _LONGEST_CACHED_PIECE)
         kept = short[np.argsort(-self._uses[short], kind="stable")[: self._capacity * 3 // 4]]
+        self._pieces, self._ids = self._pieces.take(kept), self._ids.take(kept)
         # Halving the counts lets the cache follow a corpus whose vocabulary changes.
-        self._pieces, self._ids, self._uses = self._pieces.take(kept), self._ids.take(kept), self._uses[kept] / 2
+        self._uses = self._uses[kept] / 2

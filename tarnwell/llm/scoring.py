@@ -71,7 +71,9 @@ class MaskedModel:
         """
         texts = documents.select("text")
         partial_counts = map_batches(texts, _count_words, "word long, ending int, count long")
-        counts = materialize(partial_counts.groupBy("word", "ending").agg(F.sum("count").alias("count")), "words")
+        counts = materialize(
+            partial_counts.groupBy("word", "ending").agg(F.sum("count").alias("count")), "words"
+        )
         lexicon = texts.sparkSession.sparkContext.broadcast(_Lexicon(counts, training.broadcast_words))
         weights = WindowNetwork.untrained(_SHAPE, lexicon.value.class_counts, training.seed).weights
         share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(training.merges))
@@ -98,14 +100,18 @@ class MaskedModel:
                 batch = slice(start, start + _SCORING_BATCH)
                 logs[batch] += network.log_probabilities(contexts[batch], classes[batch])
             tail = np.flatnonzero(ranks < 0)
-            rare = lists_of(np.searchsorted(tail, words.bounds), words.vocabulary_hashes[words.ids[tail]].view(np.int64))
+            rare = lists_of(
+                np.searchsorted(tail, words.bounds), words.vocabulary_hashes[words.ids[tail]].view(np.int64)
+            )
             return [words.counts, np.bincount(words.text_of, logs, len(block)), rare]
 
         fields = "n_tokens long, known double, rare array<long>"
         described = describe_texts(documents.select("doc_id", "text"), describe, fields, ["doc_id"])
         # The row numbers are stored before anything refers to them, so a retried task is safe.
         scored = materialize(described.withColumn("row", F.monotonically_increasing_id()), "scores")
-        rare = lookup(scored.select("row", F.explode("rare").alias("word")), self.counts.where("count > 1"), "word")
+        rare = lookup(
+            scored.select("row", F.explode("rare").alias("word")), self.counts.where("count > 1"), "word"
+        )
         tails = rare.groupBy("row").agg(F.sum(F.log("count")).alias("tail"))
         total = F.col("known") + F.coalesce("tail", F.lit(0.0))
         perplexity = F.exp(-F.try_divide(total, F.col("n_tokens")))
@@ -169,7 +175,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield [words.vocabulary_hashes.view(np.int64), _endings(words), np.bincount(words.ids)]
 
 
-def _train_and_average(texts: DataFrame, lexicon: Broadcast, weights: np.ndarray, training: Training) -> np.ndarray:
+def _train_and_average(
+    texts: DataFrame, lexicon: Broadcast, weights: np.ndarray, training: Training
+) -> np.ndarray:
     """Spark sums the tasks' weights, so one model comes back however many tasks there are."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -183,7 +191,11 @@ def _train_and_average(texts: DataFrame, lexicon: Broadcast, weights: np.ndarray
                 optimiser.step(contexts.take(batch, axis=0), classes[batch])
             seen += len(order)
         if seen:
-            yield [np.arange(len(weights)), network.weights.astype(np.float64) * seen, np.full(len(weights), seen)]
+            yield [
+                np.arange(len(weights)),
+                network.weights.astype(np.float64) * seen,
+                np.full(len(weights), seen),
+            ]
 
     sums = map_batches(texts, train, "index int, weighted double, words long").groupBy("index")
     means = sums.agg((F.sum("weighted") / F.sum("words")).alias("mean")).toArrow()

@@ -56,7 +56,9 @@ def band_keys(sketches: np.ndarray, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def estimate_jaccard(sketch: np.ndarray, size: int, others: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+def estimate_jaccard(
+    sketch: np.ndarray, size: int, others: np.ndarray, other_sizes: np.ndarray
+) -> np.ndarray:
     """The maximum-likelihood Jaccard similarity of one set with each of several, given all sizes.
 
     The numbers of larger, smaller and equal registers are multinomial, with probabilities that

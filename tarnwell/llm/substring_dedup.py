@@ -61,15 +61,24 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, shard_words
     stretches = materialize(_suspect_stretches(rows.select(*_ROW, "text"), window), "stretches")
     passages = materialize(_passages(stretches, window), "passages")
     found = _locate(passages, stretches, window, shard_words)
-    spans = materialize(found.groupBy(*_ROW).agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeats")
+    spans = materialize(
+        found.groupBy(*_ROW).agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeats"
+    )
 
     def cut(block: pa.RecordBatch) -> Columns:
         words = Words(texts_of(block))
         removed = words.cover_lists(block.column("spans"))
-        return [words.without(removed, block.column("text")), words.counts, words.totals(removed), words.span_lists(removed)]
+        return [
+            words.without(removed, block.column("text")),
+            words.counts,
+            words.totals(removed),
+            words.span_lists(removed),
+        ]
 
     fields = f"text string, n_words long, n_removed long, spans {_SPANS}"
-    return unpack(describe_texts(rows.join(spans, _ROW, "left"), cut, fields, ["doc_id", "others"]), documents)
+    return unpack(
+        describe_texts(rows.join(spans, _ROW, "left"), cut, fields, ["doc_id", "others"]), documents
+    )
 
 
 def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,11 +120,19 @@ def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
 
     listed = materialize(describe_texts(texts, list_anchors, "anchors array<long>", ["text_hash"]), "anchors")
     entries = listed.select("text_hash", F.explode("anchors").alias("anchor"))
-    recurring = materialize(entries.groupBy("anchor").count().where("count > 1").drop("count"), "recurring-anchors")
-    by_text = lookup(entries, recurring, "anchor").groupBy("text_hash").agg(F.collect_set("anchor").alias("anchors"))
+    recurring = materialize(
+        entries.groupBy("anchor").count().where("count > 1").drop("count"), "recurring-anchors"
+    )
+    by_text = lookup(entries, recurring, "anchor").groupBy("text_hash").agg(
+        F.collect_set("anchor").alias("anchors")
+    )
     by_text = materialize(by_text, "suspect-texts")
-    suspects = spread_join(prune_to_keys(texts, by_text, "text_hash"), by_text, find_hot_keys("text_hash", listed))
-    stretches = map_batches(suspects, cut_out, "id_hash long, text_hash long, offset long, n_words long, text binary")
+    suspects = spread_join(
+        prune_to_keys(texts, by_text, "text_hash"), by_text, find_hot_keys("text_hash", listed)
+    )
+    stretches = map_batches(
+        suspects, cut_out, "id_hash long, text_hash long, offset long, n_words long, text binary"
+    )
     # The ids are stored with the rows before anything refers to them, so a retried task is safe.
     return stretches.withColumn("stretch", F.monotonically_increasing_id())
 
@@ -132,7 +149,10 @@ def _windows(stretches: DataFrame, window: int, with_context: bool) -> DataFrame
             words = Words(texts_of(block))
             starts = np.flatnonzero(words.fits(window))
             texts = words.text_of[starts]
-            columns = [block.column("stretch").to_numpy()[texts], words.window_hashes(window)[starts].view(np.int64)]
+            columns = [
+                block.column("stretch").to_numpy()[texts],
+                words.window_hashes(window)[starts].view(np.int64),
+            ]
             if with_context:
                 following = words.window_hashes(1).take(starts + window, mode="clip").view(np.int64)
                 following[starts + window == words.bounds[texts + 1]] = 0
@@ -158,7 +178,9 @@ def _passages(stretches: DataFrame, window: int) -> DataFrame:
     def join_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks_of(batches):
             words, lists = Words(texts_of(block)), block.column("recurring")
-            positions, counts, one_sequel = (field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten())
+            positions, counts, one_sequel = (
+                field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten()
+            )
             texts = np.repeat(np.arange(len(block)), lists.value_lengths().to_numpy())
             starts = words.bounds[texts] + positions
             # With one sequel that is no more frequent than itself, a window never occurs without it.
@@ -166,7 +188,12 @@ def _passages(stretches: DataFrame, window: int) -> DataFrame:
             opens = np.append(True, ~joined)
             firsts, ends = starts[opens], starts[np.roll(opens, -1)] + window
             hashes = words.window_hashes(window)[firsts].view(np.int64)
-            yield [block.column("stretch").take(texts[opens]), hashes, ends - firsts, words.excerpts(firsts, ends)]
+            yield [
+                block.column("stretch").take(texts[opens]),
+                hashes,
+                ends - firsts,
+                words.excerpts(firsts, ends),
+            ]
 
     holders = stretches.select("stretch", "text").join(owned, "stretch")
     return map_batches(holders, join_windows, "owner long, hash long, n_words long, text binary")
@@ -179,7 +206,9 @@ def _locate(passages: DataFrame, stretches: DataFrame, window: int, shard_words:
     # Passages from one stretch share a shard, so a copy of a document needs few automata.
     sharded = passages.withColumn("shard", F.pmod(F.xxhash64("owner"), F.lit(shards)))
     openings = prune_to_keys(_windows(stretches, window, False), passages, "hash").join(sharded, "hash")
-    routes = openings.select("stretch", "shard").distinct().join(stretches.select("stretch", "n_words"), "stretch")
+    routes = openings.select("stretch", "shard").distinct().join(
+        stretches.select("stretch", "n_words"), "stretch"
+    )
     routes = materialize(routes, "routes")
 
     # A passage that a third of the corpus repeats is compiled in many lanes, each with its share.
@@ -188,7 +217,9 @@ def _locate(passages: DataFrame, stretches: DataFrame, window: int, shard_words:
     compiled = sharded.join(widths, "shard").select(
         "shard", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"), "text"
     )
-    dealt = lookup(routes, widths, "shard").select("stretch", "shard", F.pmod(F.xxhash64("stretch"), "lanes").alias("lane"))
+    dealt = lookup(routes, widths, "shard").select(
+        "stretch", "shard", F.pmod(F.xxhash64("stretch"), "lanes").alias("lane")
+    )
     streamed = dealt.join(stretches, "stretch").select("shard", "lane", *_ROW, "offset", "text")
     paired = compiled.groupBy("shard", "lane").cogroup(streamed.groupBy("shard", "lane"))
     return paired.applyInArrow(_match, "id_hash long, text_hash long, start long, end long")
@@ -217,4 +248,6 @@ def _match(passages: pa.Table, stretches: pa.Table) -> pa.Table:
 
     rows = words.text_of[starts] - len(passages)
     shift = stretches["offset"].to_numpy()[rows] - words.bounds[rows + len(passages)]
-    return pa.table({name: stretches[name].take(rows) for name in _ROW} | {"start": starts + shift, "end": ends + shift})
+    return pa.table(
+        {name: stretches[name].take(rows) for name in _ROW} | {"start": starts + shift, "end": ends + shift}
+    )

@@ -46,7 +46,9 @@ class TokenFiles:
     spark: SparkSession
     path: str
 
-    def write(self, documents: DataFrame, tokenizer_path: str, end_id: int, file_bytes: int = 512 << 20) -> None:
+    def write(
+        self, documents: DataFrame, tokenizer_path: str, end_id: int, file_bytes: int = 512 << 20
+    ) -> None:
         """Encode every text with the tokenizers library, append ``end_id``, and store by ``doc_id``.
 
         A null text is stored as the end id alone, and invalid UTF-8 is read as U+FFFD. Rows that
@@ -59,12 +61,16 @@ class TokenFiles:
         location, definition = folder.qualified_path, Path(tokenizer_path).read_text(encoding="utf-8")
         encoder = self.spark.sparkContext.broadcast(_Encoder(definition, end_id))
         ordered = (
-            documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8("text").alias("text"))
+            documents.select(
+                F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8("text").alias("text")
+            )
             .where(F.col("doc_id").isNotNull())
             .repartitionByRange("doc_id")
             .sortWithinPartitions("doc_id", "text")
         )
-        written = map_batches(ordered, lambda rows: _write(rows, encoder.value, location, file_bytes), _MANIFEST)
+        written = map_batches(
+            ordered, lambda rows: _write(rows, encoder.value, location, file_bytes), _MANIFEST
+        )
         written.write.mode("append").parquet((folder / "manifest").path)
 
     def manifest(self) -> DataFrame:
@@ -79,7 +85,9 @@ class TokenFiles:
         little-endian unsigned 32-bit integers. A damaged frame fails the read.
         """
         listed = sorted(collect_bounded(self.manifest(), MOST_FILES, "token files"))
-        files = self.spark.sparkContext.broadcast(_Files(Folder(self.spark, self.path).qualified_path, listed))
+        files = self.spark.sparkContext.broadcast(
+            _Files(Folder(self.spark, self.path).qualified_path, listed)
+        )
         fields = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
         if wanted is None:
             numbers = self.spark.range(0, len(listed), 1, max(1, len(listed)))
@@ -93,7 +101,8 @@ class _Encoder:
 
     def __init__(self, definition: str, end_id: int):
         self._definition = definition
-        self.id_bytes = 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else 4
+        largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+        self.id_bytes = 2 if largest < 1 << 16 else 4
         self._end = end_id.to_bytes(self.id_bytes, "little")
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
@@ -115,7 +124,9 @@ class _Encoder:
         return PieceCache(encode, ends_tokens_at_words(self._definition))
 
 
-def _write(batches: Iterator[pa.RecordBatch], encoder: _Encoder, location: str, limit: int) -> Iterator[Columns]:
+def _write(
+    batches: Iterator[pa.RecordBatch], encoder: _Encoder, location: str, limit: int
+) -> Iterator[Columns]:
     files, folder = _file_system(location)
     task, documents = TaskContext.get().partitionId(), encoder.encode(batches)
     for number, first in enumerate(documents):

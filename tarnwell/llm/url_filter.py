@@ -67,7 +67,9 @@ def judge_urls(
     edges = host_edges(pages)
     if propagation.tie_subdomains:
         edges = edges.union(_subdomain_edges(seeds))
-    scored = lookup(ruled, propagate(edges, seeds, propagation), "host", "left").fillna(0.0, ["trust", "distrust"])
+    scored = lookup(
+        ruled, propagate(edges, seeds, propagation), "host", "left"
+    ).fillna(0.0, ["trust", "distrust"])
     suspect = (F.col("distrust") >= propagation.block_from) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("verdict", F.when(suspect, BLOCK).otherwise(ALLOW))
     return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
@@ -76,7 +78,9 @@ def judge_urls(
 def host_edges(pages: DataFrame) -> DataFrame:
     """A ``source`` and a ``target`` host for each other host that a page's anchors point to."""
     targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST)))
-    links = _with_host_and_path(pages).select(F.col("host").alias("source"), F.explode(targets).alias("target"))
+    links = _with_host_and_path(pages).select(
+        F.col("host").alias("source"), F.explode(targets).alias("target")
+    )
     return links.withColumn("target", _lower(F.col("target"))).where("source != '' AND source != target")
 
 
@@ -104,8 +108,12 @@ def propagate(edges: DataFrame, seeds: DataFrame, settings: Propagation = Propag
 
 def _flows(edges: DataFrame) -> DataFrame:
     """The share of a ``host``'s trust or distrust that goes to each ``neighbour``."""
-    ends = edges.selectExpr("stack(2, source, target, true, target, source, false) AS (host, neighbour, outward)")
-    degrees = ends.groupBy("host").agg(F.count_if("outward").alias("out"), F.count_if(~F.col("outward")).alias("in"))
+    ends = edges.selectExpr(
+        "stack(2, source, target, true, target, source, false) AS (host, neighbour, outward)"
+    )
+    degrees = ends.groupBy("host").agg(
+        F.count_if("outward").alias("out"), F.count_if(~F.col("outward")).alias("in")
+    )
     shares = lookup(ends, degrees, "host").select(
         "host",
         "neighbour",
@@ -126,7 +134,9 @@ def _with_rule(located: DataFrame, rules: DataFrame) -> DataFrame:
         "verdict", _lower(F.col("host")).alias("domain"), F.coalesce("path", F.lit("")).alias("path")
     )
     deepest, malformed = tidy.agg(
-        F.max(F.size(F.split("domain", r"\."))), F.bool_or(~F.coalesce(F.col("verdict").isin(ALLOW, BLOCK), F.lit(False)))
+        F.max(F.size(F.split("domain", r"\."))), F.bool_or(
+            ~F.coalesce(F.col("verdict").isin(ALLOW, BLOCK), F.lit(False))
+        )
     ).first()
     if malformed:
         raise InvalidSetting(f"a rule's verdict is {ALLOW} or {BLOCK}")
@@ -135,7 +145,9 @@ def _with_rule(located: DataFrame, rules: DataFrame) -> DataFrame:
     name = F.concat("domain", "path")
     ranked = F.struct(F.length(name).alias("length"), "verdict", name.alias("rule"), "path")
     by_domain = tidy.groupBy("domain").agg(F.collect_set(ranked).alias("rules"))
-    by_host = lookup(domains, by_domain, "domain").groupBy("host").agg(F.flatten(F.collect_list("rules")).alias("rules"))
+    by_host = lookup(domains, by_domain, "domain").groupBy("host").agg(
+        F.flatten(F.collect_list("rules")).alias("rules")
+    )
     best = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule.path)))
     fitted = lookup(located, by_host, "host", "left").withColumn("best", best)
     return fitted.select("page_id", "host", "path", "best.rule", "best.verdict")
@@ -154,8 +166,12 @@ def _seeds(ruled: DataFrame, blocked_words: tuple[str, ...]) -> DataFrame:
 
 def _subdomain_edges(hosts: DataFrame) -> DataFrame:
     """Both directions between a host and its parent, unless that is one label or part of an address."""
-    parents = hosts.select("host", F.regexp_extract("host", r"^[^.]+\.([^.]+\..*[^.\d])(?<!:)(?::\d+)?$", 1).alias("parent"))
-    return parents.where("parent != ''").selectExpr("stack(2, host, parent, parent, host) AS (source, target)")
+    parents = hosts.select(
+        "host", F.regexp_extract("host", r"^[^.]+\.([^.]+\..*[^.\d])(?<!:)(?::\d+)?$", 1).alias("parent")
+    )
+    return parents.where("parent != ''").selectExpr(
+        "stack(2, host, parent, parent, host) AS (source, target)"
+    )
 
 
 def _lower(text: Column) -> Column:

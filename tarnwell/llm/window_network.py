@@ -77,7 +77,9 @@ class WindowNetwork:
         feature_error = (self.inner.T @ hidden_error).reshape(-1, self.shape.embedding, len(classes))
         inputs = contexts.T.ravel()
         for column in range(self.shape.embedding):
-            slope.embeddings[:, column] = np.bincount(inputs, feature_error[:, column].ravel(), self.shape.inputs)
+            slope.embeddings[:, column] = np.bincount(
+                inputs, feature_error[:, column].ravel(), self.shape.inputs
+            )
         return slope.weights / len(classes)
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

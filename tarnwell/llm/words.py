@@ -103,7 +103,9 @@ class Words:
         """Each text's runs of marked words, counted from its own first word."""
         starts, ends = self.runs(marked)
         first = self.bounds[self.text_of[starts]]
-        spans = pa.StructArray.from_arrays([pa.array(starts - first), pa.array(ends - first)], ["start", "end"])
+        spans = pa.StructArray.from_arrays(
+            [pa.array(starts - first), pa.array(ends - first)], ["start", "end"]
+        )
         return lists_of(np.searchsorted(starts, self.bounds), spans)
 
     def cover_lists(self, spans: pa.ListArray) -> np.ndarray:
@@ -114,7 +116,9 @@ class Words:
 
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The original text of each span."""
-        return [self._joined[a:b] for a, b in zip(self._starts[starts].tolist(), self._ends[ends - 1].tolist())]
+        return [
+            self._joined[a:b] for a, b in zip(self._starts[starts].tolist(), self._ends[ends - 1].tolist())
+        ]
 
     def without(self, marked: np.ndarray, originals: pa.Array) -> pa.Array:
         """The texts less their marked words and what follows each up to the next word. Null stays null."""

@@ -36,7 +36,8 @@ def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
     changed = list(words)
     for _ in range(edits):
         at = rng.randrange(len(changed))
-        changed[at : at + rng.randrange(2)] = [f"x{rng.randrange(10**6)}"] * rng.randrange(len(changed) < 3, 2)
+        new = [f"x{rng.randrange(10**6)}"] * rng.randrange(len(changed) < 3, 2)
+        changed[at : at + rng.randrange(2)] = new
     return changed
 
 

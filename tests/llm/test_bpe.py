@@ -32,7 +32,9 @@ def codec(name):
 
 @both_tokenizers
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1, max_size=3))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1, max_size=3)
+)
 def test_any_text_encodes_and_decodes_as_the_library_does(name, texts):
     library, encoder, cached, decoder = codec(name)
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
@@ -45,7 +47,9 @@ def test_any_text_encodes_and_decodes_as_the_library_does(name, texts):
 @both_tokenizers
 def test_words_glued_from_tokens_need_backtracking(name):
     library, encoder, *_ = codec(name)
-    rng, tokens = random.Random(3), sorted(token.strip("Ġ").removesuffix("</w>") for token in library.get_vocab())
+    rng, tokens = random.Random(3), sorted(
+        token.strip("Ġ").removesuffix("</w>") for token in library.get_vocab()
+    )
     text = " ".join(["".join(rng.choices(tokens, k=3)) for _ in range(20_000)] + tokens)
     assert encoder.encode(text) == library.encode(text, add_special_tokens=False).ids
 
@@ -71,12 +75,14 @@ def test_documents_round_trip(frame, name):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert (arrays[doc_id].n_tokens, arrays[doc_id].ids) == (len(ids), ids)
         assert packed[doc_id].ids == np.array(ids, "<u4").tobytes()
-        assert decoded[doc_id].text == packed[doc_id].decoded == library.decode(ids, skip_special_tokens=False)
+        assert decoded[doc_id].text == library.decode(ids, skip_special_tokens=False)
+        assert packed[doc_id].decoded == decoded[doc_id].text
 
 
 def test_invalid_utf8_is_read_as_the_replacement_character(spark):
     broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS string) AS text")
-    assert encode_documents(broken, tokenizer_file(BYTE_TOKENIZER), round_trip=True).first().decoded == "a\ufffdb"
+    encoded = encode_documents(broken, tokenizer_file(BYTE_TOKENIZER), round_trip=True)
+    assert encoded.first().decoded == "a\ufffdb"
 
 
 def test_other_kinds_of_tokenizer_are_refused_or_not_cut():
@@ -84,4 +90,6 @@ def test_other_kinds_of_tokenizer_are_refused_or_not_cut():
     with pytest.raises(InvalidSetting, match="dropout"):
         BacktrackingEncoder(json.dumps(known | {"model": known["model"] | {"dropout": 0.1}}))
     assert not ends_tokens_at_words(json.dumps(known | {"normalizer": {"type": "Strip"}}))
-    assert not ends_tokens_at_words(json.dumps(known | {"pre_tokenizer": {"type": "ByteLevel", "use_regex": False}}))
+    assert not ends_tokens_at_words(
+        json.dumps(known | {"pre_tokenizer": {"type": "ByteLevel", "use_regex": False}})
+    )

@@ -11,14 +11,30 @@ from tests.comparison import plan_of
 from tests.llm.corpora import ODD_TEXTS, by_id
 
 TURNS = "conv_id long, turn long, role string, text string"
-FRAGMENTS = ["</s>", "<\\/s>", "<", "/s", ">", "\\", "[INST]", "<|im_start|>", "<|im_sep|>", "<|im_next|>", "😀", "$1"]
+FRAGMENTS = [
+    "</s>",
+    "<\\/s>",
+    "<",
+    "/s",
+    ">",
+    "\\",
+    "[INST]",
+    "<|im_start|>",
+    "<|im_sep|>",
+    "<|im_next|>",
+    "😀",
+    "$1",
+]
 
 
 @pytest.fixture(scope="module")
 def turns():
     rng, roles = random.Random(6), ["user", "assistant", "assistant", None, "tool<|im_sep|>", "<"]
     texts = [*ODD_TEXTS, "long " * 50_000, *("".join(rng.choices(FRAGMENTS, k=6)) for _ in range(400))]
-    rows = [(rng.choice([None, *range(8)]), rng.choice([None, *range(-4, 30)]), rng.choice(roles), t) for t in texts]
+    rows = [
+        (rng.choice([None, *range(8)]), rng.choice([None, *range(-4, 30)]), rng.choice(roles), t)
+        for t in texts
+    ]
     return rows + rows[-5:]
 
 
@@ -51,12 +67,15 @@ def test_turns_and_the_mask_read_back_exactly(frame, turns, segment_turns):
 
 def test_a_very_long_conversation_is_formatted_in_bounded_segments(spark):
     rows = spark.range(20_000).selectExpr("1L conv_id", "id turn", "'user' role", "'hi' text")
-    assert format_conversations(rows).selectExpr("count(*)", "max(length(text)) < 2000").first() == (157, True)
+    sizes = format_conversations(rows).selectExpr("count(*)", "max(length(text)) < 2000")
+    assert sizes.first() == (157, True)
 
 
 def test_no_turns_and_clashing_columns(frame):
     assert read_back(format_conversations(frame([], TURNS))).count() == 0
-    rows = frame([(1, 0, "assistant", "a")], TURNS).selectExpr("*", "1 segment", "2 turns", "3 entry", "4 key")
+    rows = frame([(1, 0, "assistant", "a")], TURNS).selectExpr(
+        "*", "1 segment", "2 turns", "3 entry", "4 key"
+    )
     assert read_back(format_conversations(rows)).first().loss_text == "a"
 
 

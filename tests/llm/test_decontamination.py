@@ -31,7 +31,10 @@ def brute_force(text, items, width):
     return words, hit, sorted(found)
 
 
-@given(st.lists(st.integers(1, 5), max_size=150), st.lists(st.integers(-1, 9).filter(bool), min_size=1, max_size=3))
+@given(
+    st.lists(st.integers(1, 5), max_size=150),
+    st.lists(st.integers(-1, 9).filter(bool), min_size=1, max_size=3),
+)
 def test_the_index_locates_every_occurrence(text, phrase):
     index = FMIndex(np.array(text, np.int64), sample_rate=5)
     (first,), (count,) = index.search(np.array(phrase), np.array([0]), np.array([len(phrase)]))
@@ -45,7 +48,12 @@ def test_hits_match_brute_force(frame, block_bytes):
     questions = [prose(rng, length) for length in (30, 25, 12, 10, 4)]
     items = [(9 + number, " ".join(words)) for number, words in enumerate([*questions, questions[0][5:20]])]
     items += [(20, None), (21, "?!"), (None, "Two-Words"), (22, "ÉCOLE"), items[0]]
-    texts = [*ODD_TEXTS, " ".join(questions[3][:6]), " ".join(questions[3][6:]), " ".join(questions[4] * 3000)]
+    texts = [
+        *ODD_TEXTS,
+        " ".join(questions[3][:6]),
+        " ".join(questions[3][6:]),
+        " ".join(questions[4] * 3000),
+    ]
     for _ in range(40):
         quotes = [question[rng.randrange(3) :][: rng.randint(8, 30)] for question in rng.sample(questions, 2)]
         parts = [*prose(rng, rng.randrange(9)), *quotes[0], *prose(rng, rng.randrange(2)), *quotes[1], "end"]
@@ -54,7 +62,9 @@ def test_hits_match_brute_force(frame, block_bytes):
     result = by_id(decontaminate(frame(rows, DOCUMENTS), frame(items, ITEMS), 10, block_bytes))
     for doc_id, text in rows:
         (words, hit, found), got = brute_force(text, items, 10), result[doc_id]
-        assert (got.n_words, got.n_hit, got.item_ids, got.contaminated) == (len(words), len(hit), found, bool(hit))
+        assert (got.n_words, got.n_hit, got.item_ids, got.contaminated) == (
+            len(words), len(hit), found, bool(hit)
+        )
         assert [at for start, end in got.spans for at in range(start, end)] == sorted(hit)
         assert terms(got.text) == [word for at, word in enumerate(words) if at not in hit]
         assert hit or got.text == text

@@ -20,7 +20,8 @@ def brute_force(rows, percent):
 
 
 def assert_matches_brute_force(frame, rows, percent):
-    result, expected = by_id(remove_similar_lines(frame(rows, DOCUMENTS), percent)), brute_force(rows, percent)
+    result = by_id(remove_similar_lines(frame(rows, DOCUMENTS), percent))
+    expected = brute_force(rows, percent)
     assert {doc_id: row.removed_lines for doc_id, row in result.items()} == expected
     for doc_id, text in rows:
         lines = [] if text is None else text.split("\n")
@@ -41,7 +42,9 @@ def test_removed_lines_match_brute_force(frame, percent):
     for length in (*range(3, 60), 400, 20_000):
         base = prose(rng, length, vocabulary=10**6)
         lines += [edited(rng, base, rng.randint(0, 1 + length // 4)) for _ in range(4)]
-    assert_matches_brute_force(frame, numbered([*ODD_TEXTS, *ODD_TEXTS, *documents_of(rng, lines)], 1), percent)
+    assert_matches_brute_force(
+        frame, numbered([*ODD_TEXTS, *ODD_TEXTS, *documents_of(rng, lines)], 1), percent
+    )
 
 
 def test_a_crowd_of_similar_lines_with_stragglers(frame, either_route):

@@ -20,7 +20,9 @@ def brute_force(rows, width):
         if shared and 100 * shared >= 80 * (len(left) + len(right) - shared) and b not in groups[a]:
             merged = groups[a] | groups[b]
             groups.update(dict.fromkeys(merged, merged))
-    return sorted((doc_id, len(sets[doc_id]), min(group), min(group) == doc_id) for doc_id, group in groups.items())
+    return sorted(
+        (doc_id, len(sets[doc_id]), min(group), min(group) == doc_id) for doc_id, group in groups.items()
+    )
 
 
 def sketch_of(elements, registers=240):
@@ -33,13 +35,17 @@ def test_sketches_merge_to_the_sketch_of_the_union():
     assert (merge_sketches(sketch_of(elements), sketch_of(elements[:0])) == sketch_of(elements)).all()
 
 
-@pytest.mark.parametrize("only_left, shared, only_right", [(10, 80, 10), (0, 4, 1), (500, 300, 200), (9, 0, 9)])
+@pytest.mark.parametrize(
+    "only_left, shared, only_right", [(10, 80, 10), (0, 4, 1), (500, 300, 200), (9, 0, 9)]
+)
 def test_the_likelihood_estimate_is_as_good_as_counting_equal_minima(only_left, shared, only_right):
     rng, total, estimates = np.random.default_rng(1), only_left + shared + only_right, []
     for _ in range(300):
         elements = rng.integers(0, 2**64, total, np.uint64)
         left, right = elements[: only_left + shared], elements[only_left:]
-        estimates += [*estimate_jaccard(sketch_of(left), len(left), sketch_of(right)[None], np.array([len(right)]))]
+        estimates += [
+            *estimate_jaccard(sketch_of(left), len(left), sketch_of(right)[None], np.array([len(right)]))
+        ]
     truth = shared / total
     assert abs(np.mean(estimates) - truth) < 0.006
     assert np.std(estimates) < 1.15 * np.sqrt(truth * (1 - truth) / 240) + 0.002

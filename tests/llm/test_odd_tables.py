@@ -17,7 +17,19 @@ from tests.comparison import assert_rows
 from tests.llm.corpora import DOCUMENTS
 
 ROWS = [(1, None), (2, ""), (3, "a b c"), (3, "a b c"), (4, "a b c"), (None, "x y"), (None, None)]
-CLASHING = ["kept", "N_Words", "others", "spans", "row", "version", "lines", "digest", "id_hash", "_2", "a.b`c"]
+CLASHING = [
+    "kept",
+    "N_Words",
+    "others",
+    "spans",
+    "row",
+    "version",
+    "lines",
+    "digest",
+    "id_hash",
+    "_2",
+    "a.b`c",
+]
 
 # For each operator, one column of its result for each of the rows.
 EXPECTED = {
@@ -66,4 +78,5 @@ def test_nulls_repeated_rows_and_clashing_columns(frame, operators, name):
     assert_rows([(row.doc_id, row[column]) for row in rows], [(row[0], v) for row, v in zip(ROWS, values)])
     assert len({field.lower() for field in result.columns}) == len(result.columns)
     if "text" in result.columns:
-        assert {row[extra] for row in rows for extra in ("others", "row", "version", "_2", "a.b`c")} == {"own"}
+        carried = ("others", "row", "version", "_2", "a.b`c")
+        assert {row[extra] for row in rows for extra in carried} == {"own"}

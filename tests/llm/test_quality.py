@@ -19,7 +19,9 @@ def shared_length(left, right):
 def covered(words, width):
     windows = [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
     counts = Counter(windows)
-    return len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(width)})
+    return len(
+        {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(width)}
+    )
 
 
 @given(st.lists(st.integers(1, 3), max_size=80))
@@ -44,7 +46,11 @@ def test_repeats_are_maximal_and_stay_within_their_text(texts):
 
 def test_measures_match_brute_force(frame):
     rng = random.Random(1)
-    texts = [*ODD_TEXTS, "a #b\n \n \na #b\na #b\r\n<*>|&%$", *(" ".join(prose(rng, 300, n)) for n in (3, 9, 900))]
+    texts = [
+        *ODD_TEXTS,
+        "a #b\n \n \na #b\na #b\r\n<*>|&%$",
+        *(" ".join(prose(rng, 300, n)) for n in (3, 9, 900)),
+    ]
     rows = numbered(texts)
     result = by_id(assess_quality(frame(rows, DOCUMENTS)))
     for doc_id, text in rows:

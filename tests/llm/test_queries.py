@@ -55,14 +55,17 @@ def test_the_token_files_hold_the_ids_of_the_library_in_order(spark, data_dir):
 def test_context_predicts_the_corpus_better_than_word_counts_alone(spark, data_dir):
     scores = queries.pseudo_likelihoods(spark, data_dir(0.01))
     words = "SELECT unnest(regexp_extract_all(lower(text), '[^\\x20\\x09-\\x0D]+')) AS word FROM documents"
-    counts = connect(data_dir(0.01)).sql(f"SELECT count(*) AS n FROM ({words}) GROUP BY word").fetchnumpy()["n"]
+    counted = connect(data_dir(0.01)).sql(f"SELECT count(*) AS n FROM ({words}) GROUP BY word")
+    counts = counted.fetchnumpy()["n"]
     tokens, total = scores.selectExpr("sum(n_tokens)", "sum(log_likelihood)").first()
     assert tokens == counts.sum() and total > counts @ np.log(counts / tokens)
 
 
 def test_every_page_gets_a_verdict_and_spam_hosts_are_blocked(spark, data_dir):
     verdicts = queries.url_verdicts(spark, data_dir(0.01)).collect()
-    assert_rows([row[:1] for row in verdicts], connect(data_dir(0.01)).sql("SELECT page_id FROM pages").fetchall())
+    assert_rows(
+        [row[:1] for row in verdicts], connect(data_dir(0.01)).sql("SELECT page_id FROM pages").fetchall()
+    )
     unruled = [row for row in verdicts if row.rule is None]
     assert {row.verdict for row in unruled if "spam" in row.host or "casino" in row.host} == {"block"}
     assert "allow" in {row.verdict for row in unruled}

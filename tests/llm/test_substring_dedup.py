@@ -15,13 +15,17 @@ def brute_force(rows, width):
     counts, expected = Counter(window for own in windows for window in own), []
     for (doc_id, _), words, own in zip(rows, texts, windows):
         removed = {at + step for at, window in enumerate(own) if counts[window] > 1 for step in range(width)}
-        expected.append((doc_id, len(words), len(removed), [w for at, w in enumerate(words) if at not in removed]))
+        expected.append(
+            (doc_id, len(words), len(removed), [w for at, w in enumerate(words) if at not in removed])
+        )
     return expected
 
 
 def assert_matches_brute_force(frame, rows, width, **options):
     result = remove_repeated_passages(frame(rows, DOCUMENTS), width, **options).collect()
-    assert_rows([(r.doc_id, r.n_words, r.n_removed, words_of(r.text)) for r in result], brute_force(rows, width))
+    assert_rows(
+        [(r.doc_id, r.n_words, r.n_removed, words_of(r.text)) for r in result], brute_force(rows, width)
+    )
     assert all(row.n_removed or (row.doc_id, row.text) in rows for row in result)
     assert all(row.n_removed == sum(end - start for start, end in row.spans) for row in result)
 
@@ -32,13 +36,18 @@ def test_removed_words_match_brute_force(frame, width):
     source, long = prose(rng, 400), prose(rng, 9000)
     texts = [long, long[1500:7000], ["ha"] * 5000, prose(rng, 900, vocabulary=3)]
     for period in (1, 2, 3, 17, 18, 19):
-        texts += [([f"p{period}-{extra}-{at}" for at in range(period)] * 99)[: width + period + extra] for extra in (-1, 0)]
+        texts += [
+            ([f"p{period}-{extra}-{at}" for at in range(period)] * 99)[: width + period + extra]
+            for extra in (-1, 0)
+        ]
     for _ in range(30):
         quoted = source[rng.randrange(400) :][: rng.randint(width - 1, width + 9)]
         texts.append(prose(rng, rng.randrange(40)) + quoted + prose(rng, rng.randrange(3)))
     rows = numbered([*ODD_TEXTS, *(rng.choice([" ", "\n", " \t"]).join(words) for words in texts)], seed=5)
     twice = " ".join(prose(rng, 50))
-    assert_matches_brute_force(frame, [*rows, (7, twice), (7, twice), (None, " ".join(long[:60])), (None, "x")], width)
+    assert_matches_brute_force(
+        frame, [*rows, (7, twice), (7, twice), (None, " ".join(long[:60])), (None, "x")], width
+    )
 
 
 def test_a_passage_in_most_documents_with_small_shards(frame, either_route):

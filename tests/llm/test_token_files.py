@@ -43,7 +43,9 @@ def test_every_document_reads_back_at_its_offset(stored):
 
 def test_plain_zstandard_reads_the_bare_stream_of_ids(stored):
     files, expected = stored
-    stream = b"".join((Path(files.path) / row.file).read_bytes() for row in sorted(files.manifest().collect()))
+    stream = b"".join(
+        (Path(files.path) / row.file).read_bytes() for row in sorted(files.manifest().collect())
+    )
     plain = zstandard.ZstdDecompressor().stream_reader(stream, read_across_frames=True).readall()
     assert np.frombuffer(plain, "<u2").tolist() == [token for *_, ids in expected for token in ids]
 
@@ -74,7 +76,8 @@ def test_any_damage_is_noticed_or_harmless():
     for damaged in [*flipped, intact[:-1], intact[1:], b""]:
         try:
             reader = FrameReader(pa.BufferReader(damaged))
-            assert (list(reader.read([0, 1])), reader.doc_ids.tolist(), reader.id_bytes) == (contents, [0, 1], 2)
+            assert (reader.doc_ids.tolist(), reader.id_bytes) == ([0, 1], 2)
+            assert list(reader.read([0, 1])) == contents
         except CorruptTokenFile:
             continue
 

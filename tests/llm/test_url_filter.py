@@ -32,15 +32,19 @@ def test_the_longest_fitting_rule_decides(frame):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    pages = frame([(at, url, None) for at, url in enumerate(cases)], PAGES).selectExpr("*", "1 host", "2 rule")
+    pages = frame([(at, url, None) for at, url in enumerate(cases)], PAGES)
     rules = frame([*URL_RULES, URL_RULES[0], ("block", None, "/"), ("allow", "net", "/fr/")], RULES)
-    assert [row[1:5] for row in sorted(judge_urls(pages, rules, (), LINKS_ONLY).collect())] == list(cases.values())
+    judged = judge_urls(pages.selectExpr("*", "1 host", "2 rule"), rules, (), LINKS_ONLY)
+    assert [row[1:5] for row in sorted(judged.collect())] == list(cases.values())
 
 
 def test_anchors_to_other_hosts_are_the_edges(frame):
     html = """<A class=x HREF = 'HTTP://B.org?q'>; <a href=//c.org>; <a href="/own">; <a href="http://a.org/">;
-        <img src="http://d.org/">; <link href="http://e.org/">; <a data-href="http://f.org/">; http://g.org/"""
-    edges = host_edges(frame([(1, "http://a.org/", html), (2, None, html), (3, "http://h.org/", None)], PAGES))
+        <img src="http://d.org/">; <link href="http://e.org/">;
+        <a data-href="http://f.org/">; http://g.org/"""
+    edges = host_edges(
+        frame([(1, "http://a.org/", html), (2, None, html), (3, "http://h.org/", None)], PAGES)
+    )
     assert sorted(edges.collect()) == [("a.org", "b.org"), ("a.org", "c.org")]
 
 
@@ -54,7 +58,9 @@ def test_scores_match_the_power_method(frame, either_route):
         for column, matrix in enumerate((links, links.T)):
             shares = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
             expected[:, column] = 0.15 * seeds[:, column] + 0.85 * expected[:, column] @ shares
-    given = frame([(at, *weights) for at, weights in enumerate(seeds)], "host long, trust double, distrust double")
+    given = frame(
+        [(at, *weights) for at, weights in enumerate(seeds)], "host long, trust double, distrust double"
+    )
     scores = by_id(propagate(frame([*edges, *edges], "source long, target long"), given, LINKS_ONLY))
     assert np.allclose([scores.get(at, (at, 0, 0))[1:] for at in range(size)], expected)
 
@@ -77,7 +83,9 @@ def test_linking_to_spam_discredits_a_host_but_being_linked_from_it_does_not(fra
 
 
 def test_subdomains_share_their_reputation(frame):
-    pages = frame([(1, "http://spam.farm.org/", ""), (2, "http://b.farm.org/", ""), (3, "http://c.org/", "")], PAGES)
+    pages = frame(
+        [(1, "http://spam.farm.org/", ""), (2, "http://b.farm.org/", ""), (3, "http://c.org/", "")], PAGES
+    )
     judged = judge_urls(pages, frame([], RULES), ("spam",), Propagation(passes=6))
     assert [row.verdict for row in sorted(judged.collect())] == ["block", "block", "allow"]
 
