@@ -54,15 +54,17 @@ def lookalike_scores(
     as_of: str = AS_OF,
     features: Sequence[str] = BEHAVIOUR,
     target_id: str = "loan_taken",
+    slack: float = 1.0,
 ) -> DataFrame:
     """Find for each account the most similar one that reached a target, to widen an audience.
 
     Accounts whose features are all finite are standardised. Returns each one that has not reached the
-    target with its nearest example and the Euclidean distance to it; smaller is more alike.
+    target with its nearest example and the Euclidean distance to it; smaller is more alike. A
+    ``slack`` such as 1.1 saves work by accepting an example that many times as far as the nearest.
     """
     moment = F.col("timestamp")
     snapshot = dataset(spark, data_dir, "stored_features").where(moment == time_literal(as_of))
     reached = dataset(spark, data_dir, "account_targets").where(
         (F.col("target_id") == target_id) & (moment < time_literal(as_of))
     )
-    return lookalikes(complete_rows(snapshot, features), reached, "account_id", features)
+    return lookalikes(complete_rows(snapshot, features), reached, "account_id", features, slack)

@@ -31,7 +31,9 @@ def with_clusters(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*map(quote, rows.columns), "cluster_id", distance)
 
 
-def lookalikes(rows: DataFrame, example_ids: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
+def lookalikes(
+    rows: DataFrame, example_ids: DataFrame, key: str, features: Sequence[str], slack: float = 1.0
+) -> DataFrame:
     """For every row that is not an example, the nearest example and the distance to it."""
     marks = example_ids.select(key).distinct().withColumn("_example", F.lit(True))
     marked = rows.select(key, *map(quote, features)).join(marks, key, "left")
@@ -39,7 +41,7 @@ def lookalikes(rows: DataFrame, example_ids: DataFrame, key: str, features: Sequ
     scaling = Scaling.fit(marked, _as_doubles(features))
     scaled = scaling.apply(marked)
     others, examples = scaled.where("_example IS NULL"), scaled.where("_example")
-    return nearest_examples(others, examples, key, scaling.columns)
+    return nearest_examples(others, examples, key, scaling.columns, slack=slack)
 
 
 def _as_doubles(features: Sequence[str]) -> list[str]:

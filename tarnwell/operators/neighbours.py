@@ -1,8 +1,9 @@
 """The exact nearest example of every point, for a few dimensions and any number of rows.
 
 Space is cut into cells at the medians of a sample of the examples. The distance to the sampled
-examples of its own cell bounds a point's search radius, and the point is sent to just the cells
-within that radius. Both sides are shuffled by cell; only the bounded sample is broadcast.
+examples of a near cell bounds a point's search radius, and the point is sent to just the cells
+whose examples' bounding box lies within that radius. Both sides are shuffled by cell; only the
+bounded sample and the boxes are broadcast.
 """
 
 from __future__ import annotations
@@ -58,22 +59,31 @@ class _Cells:
             node = node * 2 + (points[np.arange(len(points)), axis[node]] >= cut[node])
         return node
 
-    def candidates(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of point index and cell, for every cell that may hold the point's nearest."""
-        radius = ((self.scouts[self.home(points)] - points[:, None]) ** 2).sum(axis=2).min(axis=1)
-        index = np.arange(len(points))
-        node = np.zeros(len(points), dtype=np.int64)
-        gaps = np.zeros_like(points)
-        for axis, cut in zip(self.axes, self.cuts):
-            offset = points[index, axis[node]] - cut[node]
-            far_gaps = gaps.copy()
-            far_gaps[np.arange(len(index)), axis[node]] = offset**2
-            crosses = far_gaps.sum(axis=1) <= radius[index]
-            near = node * 2 + (offset >= 0)
-            node = np.concatenate([near, near[crosses] ^ 1])
-            index = np.concatenate([index, index[crosses]])
-            gaps = np.concatenate([gaps, far_gaps[crosses]])
-        return index, node
+    def candidates(
+        self, points: np.ndarray, boxes: np.ndarray, slack: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of point index and cell: its best scout's, and any that may be ``slack`` times nearer."""
+        levels = [boxes]
+        while len(levels) < len(self.axes):
+            levels.insert(0, np.minimum(levels[0][::2], levels[0][1::2]))
+        index, scouts = np.arange(len(points)), self.scouts[self.home(points)]
+        squared = ((scouts - points[:, None]) ** 2).sum(axis=2)
+        best, radius = scouts[index, squared.argmin(axis=1)], squared.min(axis=1)
+
+        asking, node = index, np.zeros(len(points), dtype=np.int64)
+        for level in levels[: len(self.axes)]:
+            asking, node = np.tile(asking, 2), np.concatenate([2 * node, 2 * node + 1])
+            # One scout of every node that is still open tightens the radius on the way down.
+            met = self.scouts[node * (len(boxes) // len(level)), 0]
+            squared = ((met - points[asking]) ** 2).sum(axis=1)
+            np.minimum.at(radius, asking, squared)
+            wins = squared == radius[asking]
+            best[asking[wins]] = met[wins]
+            within = _gaps(points[asking], level[node]) * slack**2 < radius[asking]
+            asking, node = asking[within], node[within]
+        own = self.home(best)
+        further = node != own[asking]
+        return np.concatenate([index, asking[further]]), np.concatenate([own, node[further]])
 
 
 def nearest_examples(
@@ -83,12 +93,14 @@ def nearest_examples(
     coordinates: Sequence[str],
     examples_per_cell: int = 512,
     points_per_task: int = 20_000,
+    slack: float = 1.0,
 ) -> DataFrame:
     """Per point: its key, the nearest ``example_id`` and the Euclidean ``distance`` to it.
 
     Coordinates must be finite. Examples at one place are reduced to the smallest id, and a cell
     that attracts more than ``points_per_task`` points is searched by several tasks. Without
-    examples there are no rows.
+    examples there are no rows. With a ``slack`` above 1, fewer cells are searched, and the example
+    found is at most that many times as far as the nearest.
     """
     axes = [f"x{index}" for index in range(len(coordinates))]
     located = [F.col(name).cast("double").alias(axis) for name, axis in zip(coordinates, axes)]
@@ -101,21 +113,21 @@ def nearest_examples(
 
     levels = min(_MOST_LEVELS, max(0, math.ceil(math.log2(place_count / examples_per_cell))))
     cells = _Cells.fit(_sample(places, axes, _SCOUTS_PER_CELL << levels, place_count), levels)
-    lanes = np.ones(len(cells.scouts), dtype=np.int64)
+    boxes, lanes = _boxes(places, cells, axes), np.ones(len(cells.scouts), dtype=np.int64)
     if point_count > points_per_task:
         size = min(_MOST_POINTS_SAMPLED, _POINTS_SAMPLED_PER_TASK * point_count // points_per_task)
         probe = _sample(points, axes, size, point_count)
-        load = np.bincount(cells.candidates(probe)[1], minlength=len(lanes))
+        load = np.bincount(cells.candidates(probe, boxes, slack)[1], minlength=len(lanes))
         lanes += load * point_count // (len(probe) * points_per_task)
-    shared = points.sparkSession.sparkContext.broadcast((vars(cells), lanes))
+    shared = points.sparkSession.sparkContext.broadcast((vars(cells), boxes, lanes))
 
     def routed(rows: DataFrame, to_candidates: bool) -> DataFrame:
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            arrays, lane_counts = shared.value
+            arrays, cell_boxes, lane_counts = shared.value
             layout = _Cells(**arrays)
             for batch in batches:
                 if to_candidates:
-                    index, cell = layout.candidates(_matrix(batch, axes))
+                    index, cell = layout.candidates(_matrix(batch, axes), cell_boxes, slack)
                     batch = batch.take(index)
                 else:
                     cell = layout.home(_matrix(batch, axes))
@@ -142,6 +154,28 @@ def nearest_examples(
     )
 
 
+def _boxes(places: DataFrame, cells: _Cells, axes: Sequence[str]) -> np.ndarray:
+    """For each cell, the least of its examples' coordinates and then of their negatives."""
+    names = [f"bound{index}" for index in range(2 * len(axes))]
+    cuts = _Cells(cells.axes, cells.cuts, cells.scouts[:0])
+    boxes = np.full((len(cells.scouts), len(names)), np.inf)
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = _matrix(batch, axes)
+            yield pa.record_batch([cuts.home(matrix), *matrix.T, *-matrix.T], names=["cell", *names])
+
+    bounds = places.mapInArrow(bound, ", ".join(["cell bigint", *(f"{name} double" for name in names)]))
+    least = bounds.groupBy("cell").agg(*(F.min(name).alias(name) for name in names)).toArrow()
+    boxes[least["cell"].to_numpy()] = _matrix(least, names)
+    return boxes
+
+
+def _gaps(points: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+    """The squared distance from each point to its box; infinite for a box without examples."""
+    return (np.maximum(boxes - np.hstack([points, -points]), 0) ** 2).sum(axis=1)
+
+
 def _sample(rows: DataFrame, axes: Sequence[str], size: int, count: int) -> np.ndarray:
     """At most ``size`` rows, and at least one."""
     sample = rows.sample(min(1.0, size / count), seed=0).limit(size).toArrow()

@@ -6,7 +6,6 @@ one row per task before the shuffle, so a very busy entity costs no more than an
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
@@ -171,40 +170,43 @@ def _within_reach(
 
 
 def _aggregate(flagged: DataFrame, key: list[str], outputs: list[FeatureColumn]) -> DataFrame:
-    plain, distinct = [], defaultdict(list)
+    plain, distinct = [], []
     for output in outputs:
         aggregate = output.feature.aggregate
         if aggregate.function == "count_distinct":
-            distinct[aggregate.value].append(output)
+            distinct.append(output)
         else:
             value = aggregate.finished(aggregate.call(output.window.flag))
             plain.append(F.expr(f"{value} AS {quote(output.name)}"))
     parts = [flagged.groupBy(*key).agg(*plain)] if plain else []
-    parts += [_count_distinct(flagged, key, *item) for item in distinct.items()]
+    parts += [_count_distinct(flagged, key, distinct)] if distinct else []
     return reduce(lambda left, right: left.join(right, key), parts)
 
 
-def _count_distinct(
-    flagged: DataFrame, key: list[str], value: str, outputs: list[FeatureColumn]
-) -> DataFrame:
-    """Exact distinct counts of one value under several windows and conditions.
+def _count_distinct(flagged: DataFrame, key: list[str], outputs: list[FeatureColumn]) -> DataFrame:
+    """Exact distinct counts of any values under several windows and conditions, from one scan.
 
     Spark would copy every event once per count. The windows are nested, so it is enough to know
-    the narrowest one in which each value was seen.
+    the narrowest one in which each value was seen, and an event is copied once per counted value.
     """
     spans = sorted({output.window for output in outputs})
     narrowest = f"CASE {' '.join(f'WHEN {span.flag} THEN {span.days}' for span in spans)} END"
-    conditions = dict.fromkeys(output.feature.aggregate.where for output in outputs)
-    slots = {where: f"_seen_{index}" for index, where in enumerate(conditions)}
+    aggregates = [output.feature.aggregate for output in outputs]
+    slots = {aggregate.where: f"_seen_{index}" for index, aggregate in enumerate(aggregates)}
+    values = {aggregate.value: f"_value_{index}" for index, aggregate in enumerate(aggregates)}
     sightings = (
         F.expr(Aggregate("min", narrowest, where).call()).alias(slot) for where, slot in slots.items()
     )
     counts = []
-    for output in outputs:
-        aggregate = output.feature.aggregate
-        count = Aggregate("count", "_value").call(f"{slots[aggregate.where]} <= {output.window.days}")
+    for output, aggregate in zip(outputs, aggregates):
+        is_seen = f"{slots[aggregate.where]} <= {output.window.days}"
+        count = Aggregate("count", values[aggregate.value]).call(is_seen)
         counts.append(F.expr(aggregate.finished(count)).alias(output.name))
-    seen = flagged.groupBy(*key, F.expr(value).alias("_value")).agg(*sightings)
+    copy = F.explode(F.lit(list(range(len(values))))) if len(values) > 1 else F.lit(0)
+    counted = (
+        F.expr(f"if(_copy = {at}, {value}, NULL) AS {values[value]}") for at, value in enumerate(values)
+    )
+    seen = flagged.withColumn("_copy", copy).groupBy(*key, *counted).agg(*sightings)
     return seen.groupBy(*key).agg(*counts)
 
 

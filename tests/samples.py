@@ -31,6 +31,7 @@ BRUTE_FORCE = {
     Aggregate("stddev", "amount"): lambda v: statistics.stdev(known(v)) if known(v)[1:] else None,
     Aggregate("count_distinct", "amount"): lambda values: len(set(known(values))),
     Aggregate("count_distinct", "amount", "amount < 0"): lambda v: len({x for x in known(v) if x < 0}),
+    Aggregate("count_distinct", "amount > 1"): lambda values: len({x > 1 for x in known(values)}),
 }
 
 

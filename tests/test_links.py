@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tarnwell.operators.components import linked_groups
-from tarnwell.operators.neighbours import nearest_examples
+from tarnwell.operators.neighbours import _Cells, nearest_examples
 from tests.comparison import assert_rows
 
 LINKS = "member bigint, device string"
@@ -58,3 +58,16 @@ def test_the_nearest_example_matches_brute_force(frame, example_count):
 def test_without_examples_there_are_no_neighbours(frame):
     found = nearest_examples(frame([(1, 0.0, 0.0, 0.0)], POINTS), frame([], POINTS), "id", "xyz")
     assert found.columns == ["id", "example_id", "distance"] and found.isEmpty()
+
+
+def test_points_far_from_clustered_examples_search_few_cells():
+    chance = np.random.default_rng(0)
+    examples = chance.normal(size=(8, 3)).repeat(4096, axis=0) + chance.normal(0, 0.02, (8 * 4096, 3))
+    points, cells = chance.normal(size=(200, 3)), _Cells.fit(chance.permutation(examples)[:8192], 10)
+    boxes, homes = np.full((1024, 6), np.inf), cells.home(examples)
+    np.minimum.at(boxes, homes, np.hstack([examples, -examples]))
+    asking, searched = cells.candidates(points, boxes, slack=1.1)
+    assert len(asking) < 6 * len(points)
+    for index, point in enumerate(points):
+        distances = np.linalg.norm(examples - point, axis=1)
+        assert distances[np.isin(homes, searched[asking == index])].min() <= 1.1 * distances.min()

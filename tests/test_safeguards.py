@@ -95,9 +95,8 @@ def test_a_typed_export_keeps_its_types_and_sets_misfits_aside(spark, lake, fram
     fitting.append((3, None, None, None, None))
     misfits = [(4, 32768, "ééé", None, None), (5, 0, "a", Decimal("1.25"), None)]
     rows = frame(fitting + misfits, "id long, small int, name string, price decimal(9, 2), day date")
-    database, table = replace(
-        Database.embedded(spark), properties={"batchsize": "2"}
-    ), lake.scoped_name("typed")
+    database = replace(Database.embedded(spark), properties={"batchsize": "2"})
+    table = lake.scoped_name("typed")
     for _ in range(2):
         export_typed(rows, database, table, types, lake.path("misfits"))
         stored = database.column_types(spark, table)
