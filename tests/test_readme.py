@@ -14,5 +14,5 @@ def test_the_examples_run(spark, data_dir, tmp_path):
     text = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     for example in re.findall(r"```python\n(.*?)```", text, flags=re.DOTALL):
         exec(example, names)
-    assert names["store"].read().columns[2:] == ["spend_14d", "spend_30d", "spend_90d"]
+    assert names["store"].read().columns[2:] == ["spend_14d", "spend_30d", "spend_90d", "busiest_day"]
     assert names["daily"].read().count() == names["serving"].read().count() > 0
