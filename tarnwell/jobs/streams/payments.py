@@ -17,7 +17,7 @@ from tarnwell.sources.schema import TableSchema
 from tarnwell.store.features import FeatureStore
 from tarnwell.streaming.aggregates import maintain_daily_totals, maintain_window_features
 from tarnwell.streaming.batches import StreamRun
-from tarnwell.streaming.joins import enrich_with_features
+from tarnwell.streaming.joins import enrich_with_features, validity_ranges
 from tarnwell.streaming.tables import append_once
 
 PAYMENT_VERSIONS = TableSchema(
@@ -129,10 +129,11 @@ def stream_feature_lookup(
     lake = lake or Lake.sandbox(spark)
     history, path = dataset(spark, data_dir, "stored_features"), lake.path("enriched", "payments")
     columns = {"timestamp": "feature_time", **{name: name for name in features}}
+    ranges = validity_ranges(history, ACCOUNT, columns)
 
     def start(run: StreamRun, payments: DataFrame) -> StreamingQuery:
         events = payments.drop("arrived_at")
-        return enrich_with_features(events, history, ACCOUNT, "event_time", columns, path, run)
+        return enrich_with_features(events, ranges, ACCOUNT, "event_time", path, run)
 
     feed = dataset(spark, data_dir, "card_payments").select(
         "payment_id", "account_id", "event_time", "arrived_at"

@@ -21,26 +21,27 @@ from tarnwell.store.targets import TargetStore
 from tarnwell.streaming.batches import StreamRun, write_batch
 
 
+def validity_ranges(history: DataFrame, entity: Entity, columns: Mapping[str, str]) -> DataFrame:
+    """Store each row of a feature history with the span in which it was current, for lookups.
+
+    ``columns`` maps the history's columns to their names in a lookup's result. The ranges serve any
+    number of batches and runs; prepare them again when the history has changed.
+    """
+    key, renamed = entity.id_column, (F.col(name).alias(alias) for name, alias in columns.items())
+    versions = history.select(key, F.col(entity.time_column).cast("timestamp_ntz").alias("_from"), *renamed)
+    # In this order, the statistics of the files let a scan skip the rows that ended long ago.
+    ordered = with_next_time(versions, "_from", "_to", find_hot_keys(key, versions)).orderBy("_to")
+    return materialize(ordered, "validity")
+
+
 def enrich_with_features(
-    stream: DataFrame,
-    history: DataFrame,
-    entity: Entity,
-    time_column: str,
-    columns: Mapping[str, str],
-    path: str,
-    run: StreamRun,
+    stream: DataFrame, ranges: DataFrame, entity: Entity, time_column: str, path: str, run: StreamRun
 ) -> StreamingQuery:
     """Append every event to a folder with the feature values that were current when it happened.
 
-    The time until which each stored row holds is worked out once, when the stream starts. A batch
-    then reads only the rows that held during its own span of time, and meets them in one join.
+    A batch reads only the ``validity_ranges`` that overlap its own span of time, in one join.
     """
     key, moment = entity.id_column, F.col(time_column)
-    renamed = (F.col(name).alias(alias) for name, alias in columns.items())
-    versions = history.select(key, F.col(entity.time_column).alias("_from"), *renamed)
-    # In this order, the statistics of the files let a scan skip the rows that ended long ago.
-    ordered = with_next_time(versions, "_from", "_to", find_hot_keys(key, versions)).orderBy("_to")
-    ranges = materialize(ordered, "validity")
 
     def holds_during(first: Column, last: Column) -> Column:
         return (F.col("_from") <= last) & (F.col("_to").isNull() | (F.col("_to") > first))

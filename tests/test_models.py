@@ -147,3 +147,16 @@ def test_every_value_of_a_text_is_learned_and_noise_is_not_kept(spark):
         rows.where("id < 3000"), rows.where("id >= 3000"), ["noise", "text"], "label"
     )
     assert_rows(ranking.select("feature", "rank", "keep"), [("text", 1, True), ("noise", 2, False)])
+
+
+def test_the_spend_model_learns_from_periods_long_ago(spark, tmp_path):
+    # Made up: accounts that spent steadily until a year ago, and one that has just begun.
+    steady = spark.range(600).selectExpr(
+        "id % 50 AS account_id",
+        "TIMESTAMP_NTZ '2020-01-01' + (id div 50) * INTERVAL 30 DAYS AS event_time",
+        "int(1000 * (1 + id % 50)) AS amount",
+    )
+    payments = steady.union(spark.sql("SELECT 99, TIMESTAMP_NTZ '2021-12-25', 20000"))
+    payments.write.parquet(str(tmp_path / "card_payments.parquet"))
+    (forecast,) = predictions.future_spend_model(spark, str(tmp_path)).collect()
+    assert 10_000 < forecast.predicted_spend < 30_000

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tarnwell import Calendar, FeatureStore, TableSchema, TargetStore, by_day, by_hash
 from tarnwell.streaming.aggregates import maintain_daily_totals, maintain_window_features
 from tarnwell.streaming.batches import StreamRun
-from tarnwell.streaming.joins import capture_targets, enrich_with_features, sightings_schema
+from tarnwell.streaming.joins import capture_targets, enrich_with_features, sightings_schema, validity_ranges
 from tarnwell.streaming.replay import Feed, replay
 from tarnwell.streaming.sessions import maintain_sessions, sessions_schema
 from tarnwell.streaming.tables import append_once, upsert_latest
@@ -142,7 +142,7 @@ def test_late_events_bridge_sessions_across_partitions(lake, play):
 @pytest.mark.usefixtures("either_route")
 def test_every_event_is_enriched_once(spark, lake, frame, play):
     history = frame([("a", START, 1), ("a", after(days=1), None)], f"{SPINE}, f int")
-    columns, path = {"timestamp": "found", "f": "f"}, lake.path("enriched")
+    ranges, path = validity_ranges(history, PERSON, {"timestamp": "found", "f": "f"}), lake.path("enriched")
     expected = [
         ("a", after(microseconds=-1), 0, None, None),
         ("a", START, 0, START, 1),
@@ -153,7 +153,7 @@ def test_every_event_is_enriched_once(spark, lake, frame, play):
     ]
 
     def start(stream, run):
-        return enrich_with_features(stream, history, PERSON, "event_time", columns, path, run)
+        return enrich_with_features(stream, ranges, PERSON, "event_time", path, run)
 
     play([[row[:3] for row in expected[offset::2]] for offset in range(2)], EVENTS, start)
     assert_rows(spark.read.parquet(path).drop("batch_id"), expected)
