@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +19,14 @@ _DEFAULTS = {
     ),
     # Recording a Python call site per column dominates the planning of wide feature tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One build compiles more than the default 100 classes, so its next run would find none of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_copies: WeakKeyDictionary[SparkSession, dict[tuple, SparkSession]] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,11 +47,19 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A copy of the session with other settings, which concurrent jobs of the original never see."""
-    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for key, value in settings.items():
-        copy.conf.set(key, value)
-    return copy
+    """A copy of the session with other settings, which concurrent jobs of the original never see.
+
+    Executors compile code and start Python workers anew for every session, so a copy is used again
+    for as long as the original's own settings stay the same. Callers must not change it.
+    """
+    copies = _copies.setdefault(spark, {})
+    purpose = (spark._jsparkSession.conf().getAll().toString(), *sorted(settings.items()))
+    if purpose not in copies:
+        copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        for key, value in settings.items():
+            copy.conf.set(key, value)
+        copies[purpose] = copy
+    return copies[purpose]
 
 
 def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:

@@ -7,6 +7,7 @@ from tarnwell import Database
 from tarnwell.errors import InvalidSetting
 from tarnwell.session import in_session, session_with
 from tarnwell.sources.scratch import checkpoint_root, collect_bounded
+from tests.settings import session_setting
 
 KEY = "spark.tarnwell.example"
 
@@ -18,6 +19,13 @@ def test_a_copy_of_the_session_keeps_its_settings_to_itself(spark):
     assert spark.conf.get(KEY, None) is None and SparkSession.getActiveSession().conf.get(KEY, None) is None
 
 
+def test_a_copy_is_reused_until_the_original_changes(spark):
+    copy = session_with(spark, {KEY: "1"})
+    assert session_with(spark, {KEY: "1"}) is copy
+    with session_setting(spark, "spark.sql.shuffle.partitions", "3"):
+        assert session_with(spark, {KEY: "1"}).conf.get("spark.sql.shuffle.partitions") == "3"
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_machine_local_stand_ins(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
