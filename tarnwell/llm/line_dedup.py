@@ -15,7 +15,6 @@ into all their pairs. Everything is a Spark expression.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -36,7 +35,7 @@ _COUNTERS_PER_DOCUMENT = 16
 _BITMAP_WORDS = 160
 
 # A line first meets about this many partners for each word of its prefix, and then ever more.
-_FIRST_PARTNERS, _PARTNER_GROWTH = 4, 8
+_FIRST_PARTNERS, _PARTNER_GROWTH = 4, 12
 
 # A line's place in the corpus. The hash of the text tells apart rows that share an id.
 _PLACE = ("doc_id", "version", "line_no")
@@ -63,12 +62,12 @@ def remove_similar_lines(documents: DataFrame, threshold_percent: int = 80) -> D
 
     lines = materialize(_summaries(texts, jaccard), "lines").where("size > 0")
     copies = materialize(_later_copies(lines), "copied-lines")
-    originals = lines.join(copies, list(_PLACE), "left_anti")
-    suspects = materialize(_suspects(originals, lines, jaccard), "suspect-lines")
-    removed = reduce(DataFrame.union, _later_matches(suspects, texts, jaccard), copies)
+    originals = materialize(lines.drop("hash", "crc").join(copies, list(_PLACE), "left_anti"), "originals")
+    suspects = materialize(_suspects(originals, jaccard), "suspect-lines")
+    removed = copies.union(_later_matches(suspects, texts, jaccard).select("place.*"))
 
     numbers = removed.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("removed_lines"))
-    marked = rows.join(numbers, ["doc_id", "version"], "left").withColumn("lines", F.split("text", "\n"))
+    marked = _with_lines(rows.join(numbers, ["doc_id", "version"], "left"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     shortened = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
     result = marked.select(
@@ -95,19 +94,26 @@ class _Jaccard:
 
     def may_match(self) -> Column:
         """Whether lines ``a`` and ``b`` can match if the word that joined them is the first they share."""
-        a, b = ({name: F.col(f"{side}.{name}") for name in (*_SHAPE, "position")} for side in "ab")
-        both_sizes = a["size"] + b["size"]
+        both_sizes = F.expr("a.size + b.size")
         # At position 0 this is the length filter, and further on the positional one.
-        remaining = F.least(a["size"] - a["position"], b["size"] - b["position"])
-        # Each differing bit stands for a word that only one of the lines has.
-        differing = sum(F.bit_count(a[bits].bitwiseXOR(b[bits])) for bits in ("low_bits", "high_bits"))
-        return self.is_enough(remaining, both_sizes) & self.is_enough(both_sizes - differing, 2 * both_sizes)
+        has_room = self.is_enough(F.expr("least(a.size - a.position, b.size - b.position)"), both_sizes)
+        return has_room & self.is_enough(both_sizes - _differing_bits(), 2 * both_sizes)
+
+
+def _differing_bits() -> Column:
+    """Each bit in which the bitmaps of ``a`` and ``b`` differ stands for a word that only one has."""
+    return F.expr("bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)")
 
 
 def _lines_of(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
+def _with_lines(rows: DataFrame) -> DataFrame:
+    # The optimizer would copy a projection into the functions that index it, but not a generator.
+    return rows.withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
+
+
 def _split(line: Column) -> Column:
     """The words, and empty strings. Splitting at one character is much faster than at a pattern."""
     spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
@@ -139,12 +145,9 @@ def _summaries(texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
         )
     )
     # A shift goes by the last six bits of a token, and the seventh chooses the bitmap's half.
-    either, high = (
-        F.expr(f"aggregate(part, 0L, (bits, token) -> {flipped})")
-        for flipped in (
-            "bits ^ shiftleft(1L, token)", "if(token & 64 = 0, bits, bits ^ shiftleft(1L, token))"
-        )
-    )
+    flip = "bits ^ shiftleft(1L, token)"
+    either = F.expr(f"aggregate(part, 0L, (bits, token) -> {flip})")
+    high = F.expr(f"aggregate(part, 0L, (bits, token) -> if(token & 64 = 0, bits, {flip}))")
     summaries = ordered.withColumn("part", F.explode(_parts(jaccard))).select(
         *(*_PLACE, "hash", "crc"),
         F.size("part").alias("size"),
@@ -166,7 +169,8 @@ def _parts(jaccard: _Jaccard) -> Column:
     halves = ", ".join(f"filter(set, token -> getbit(token, bit) = {side})" for side in (0, 1))
     halve = f"(sets, bit) -> flatten(transform(sets, set -> array({halves})))"
     halved = f"if(depth = 0, array(tokens), aggregate(sequence(7, 6 + depth), array(tokens), {halve}))"
-    return F.expr(f"flatten(transform(sequence({own}, {longest}), depth -> {halved}))")
+    parts = f"flatten(transform(sequence({own}, {longest}), depth -> {halved}))"
+    return F.expr(f"if({longest} = 0, array(tokens), {parts})")
 
 
 def _later_copies(lines: DataFrame) -> DataFrame:
@@ -179,59 +183,56 @@ def _later_copies(lines: DataFrame) -> DataFrame:
     return lookup(copies, firsts, "line").where("place > first").select("place.*")
 
 
-def _suspects(originals: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
+def _suspects(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The prefix words at which a line passes the filters with any other. Most lines have none.
 
     The semi-join stops at the first such line. A word in too many prefixes for one task is not
     screened here, but goes on whole to the search, which spreads it.
     """
-
-    def postings_of(rows: DataFrame) -> DataFrame:
-        # In the stored order of columns, both sides of the join below are one and the same shuffle.
-        return rows.select(*_SHAPE, "number", F.posexplode("prefix").alias("position", "token"))
-
-    postings, hot = postings_of(originals), find_hot_keys("token", postings_of(lines))
+    # In the stored order of columns, both sides of the join below are one and the same shuffle.
+    postings = lines.select(*_SHAPE, "number", F.posexplode("prefix").alias("position", "token"))
+    hot = find_hot_keys("token", postings)
     usual = postings.where(~hot.matches) if hot else postings
     condition = F.expr("a.token = b.token") & jaccard.may_match() & F.expr("a.number != b.number")
     screened = usual.alias("a").join(usual.alias("b"), condition, "left_semi")
     kept = screened.union(postings.where(hot.matches)) if hot else screened
-    return kept.join(
-        lines.select("number", F.struct(*_PLACE).alias("place")), "number"
-    ).drop("number").distinct()
+    places = lines.select("number", F.struct(*_PLACE).alias("place"))
+    return kept.join(places, "number").drop("number").distinct()
 
 
-def _later_matches(suspects: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> Iterator[DataFrame]:
-    """The places of the suspects that have a verified earlier match, pass by pass.
+def _later_matches(suspects: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """The places of the suspects that have a verified earlier match.
 
     The lines that share a prefix word stand in a random queue. Each pass compares the lines that
-    are still undecided with the next, longer stretch of it, until the queue is used up. In a group
-    of similar lines nearly all are decided early, so each pass costs about the size of the group.
+    are still undecided with the next, longer stretch of it, and verifies the likeliest partner of
+    each. In a group of similar lines nearly all are decided early, so a pass costs about the size
+    of the group. The other partners of lines that stay undecided are verified at the end.
     """
-    lengths = suspects.groupBy("token").agg(F.count("*").alias("length"))
-    turn = F.pmod(F.xxhash64("place"), F.lit(1 << 40)) / (1 << 40) * F.col("length")
-    queued = materialize(
-        lookup(suspects, lengths, "token").withColumn("turn", turn).drop("length"), "line-queues"
-    )
-    last_turn = queued.agg(F.max("turn")).first()[0]
-    if last_turn is None:
-        return
+    lengths = materialize(suspects.groupBy("token").agg(F.count("*").alias("length")), "queue-lengths")
+    longest, matched = lengths.agg(F.max("length")).first()[0], suspects.select("place").limit(0)
+    if longest is None:
+        return matched
+    hot, turn = find_hot_keys("token", suspects), F.expr("pmod(xxhash64(place), length)")
+    queued = materialize(spread_join(suspects, lengths, hot).withColumn("turn", turn), "line-queues")
     words = materialize(_words_at(queued.select("place"), texts), "suspect-words")
-    hot = find_hot_keys("token", queued)
-    undecided, start, end = queued, 0, _FIRST_PARTNERS
-    while start <= last_turn:
-        partners = queued.where((F.col("turn") >= start) & (F.col("turn") < end))
-        sides = (
-            rows.select("token", F.struct("*").alias(side))
-            for side, rows in (("a", undecided), ("b", partners))
-        )
-        met = spread_join(*sides, hot).where(jaccard.may_match() & (F.col("b.place") < F.col("a.place")))
-        pairs = met.select(F.col("a.place").alias("place"), F.col("b.place").alias("earlier")).distinct()
+
+    def verified(pairs: DataFrame) -> DataFrame:
         both = pairs.join(words, "place").join(words.toDF("earlier", "earlier_words"), "earlier")
         overlap = F.size(F.array_intersect("words", "earlier_words"))
-        verified = both.where(jaccard.is_enough(overlap, F.size("words") + F.size("earlier_words")))
-        matched = materialize(verified.select("place").distinct(), "matched-lines")
-        yield matched.select("place.*")
-        undecided, start, end = undecided.join(matched, "place", "left_anti"), end, end * _PARTNER_GROWTH
+        similar = both.where(jaccard.is_enough(overlap, F.size("words") + F.size("earlier_words")))
+        return materialize(similar.select("place"), "matched-lines")
+
+    candidates, start, end = [], 0, _FIRST_PARTNERS
+    while start < longest:
+        undecided = queued.join(matched, "place", "left_anti").selectExpr("token", "struct(*) AS a")
+        partners = queued.where(F.col("turn").between(start, end - 1)).selectExpr("token", "struct(*) AS b")
+        met = spread_join(undecided, partners, hot).where(jaccard.may_match() & F.expr("b.place < a.place"))
+        pairs = met.select("a.place", F.col("b.place").alias("earlier"), _differing_bits().alias("distance"))
+        candidates.append(materialize(pairs.distinct(), "line-pairs"))
+        likeliest = candidates[-1].groupBy("place").agg(F.min_by("earlier", "distance").alias("earlier"))
+        matched = matched.union(verified(likeliest))
+        start, end = end, end * _PARTNER_GROWTH
+    return matched.union(verified(reduce(DataFrame.union, candidates).join(matched, "place", "left_anti")))
 
 
 def _words_at(places: DataFrame, texts: DataFrame) -> DataFrame:
@@ -242,11 +243,6 @@ def _words_at(places: DataFrame, texts: DataFrame) -> DataFrame:
     picked = F.transform(
         "numbers", lambda at: F.struct(at.alias("line_no"), F.col("lines")[at].alias("line"))
     )
-    # The optimizer would copy a projection into the function above, but not a generator.
-    split = holding.withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
-    found = split.select("doc_id", "version", F.inline(picked))
-    return found.distinct().select(
-        F.struct(*_PLACE).alias("place"), F.array_except(
-            _split(F.col("line")), F.array(F.lit(""))
-        ).alias("words")
-    )
+    found = _with_lines(holding).select("doc_id", "version", F.inline(picked))
+    words = F.array_except(_split(F.col("line")), F.array(F.lit("")))
+    return found.distinct().select(F.struct(*_PLACE).alias("place"), words.alias("words"))
