@@ -1,8 +1,8 @@
 """Groups of near-duplicate documents, found by banding SetSketch registers.
 
 1. Every text is sketched, and one document stands for all that have the same text.
-2. Documents that agree in a band share a bucket. All buckets with the same smallest document make
-   up its circle, so near copies that agree in many bands are brought together only once.
+2. Documents that agree in a band share a bucket. Buckets are gathered into circles around their
+   smallest documents, so near copies that agree in many bands are brought together only once.
 3. A circle is cut into tiles of bounded size. In a tile, documents that agree in a band and are not
    yet known to be connected are estimated by likelihood, and then verified on their full sets.
 4. If a circle had several tiles, its documents outside the largest group found so far meet all its
@@ -32,6 +32,8 @@ from tarnwell.operators.skew import prune_to_keys
 from tarnwell.sources.scratch import materialize
 
 _BLOCK_BYTES = 1 << 18
+# The digest tells apart rows that share an id.
+_TEXT = ["doc_id", "digest"]
 # What a document weighs in a tile besides its shingles, so that a tile of short ones is bounded too.
 _DOCUMENT_WEIGHT = 512
 # An estimate rules a pair out only if it is this many standard errors below the threshold.
@@ -85,15 +87,12 @@ def near_duplicate_groups(
     sketches = materialize(_sketches(texts, similarity), "sketches")
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     copies = materialize(_exact_copies(linkable.select("doc_id", "digest")), "exact-copies")
-    originals = linkable.join(copies, ["doc_id", "digest"], "left_anti").dropDuplicates(["doc_id", "digest"])
-    originals = materialize(originals, "distinct-sketches")
+    originals = materialize(linkable.join(copies, _TEXT, "left_anti").dropDuplicates(_TEXT), "originals")
 
     circles = materialize(_circles(originals, similarity), "circles")
     involved = originals.join(circles, "doc_id", "left_semi")
-    with_texts = involved.join(
-        prune_to_keys(texts, circles.select("doc_id").distinct(), "doc_id"), ["doc_id", "digest"]
-    )
-    candidates = materialize(with_texts.dropDuplicates(["doc_id", "digest"]).drop("digest"), "candidates")
+    with_texts = involved.join(prune_to_keys(texts, circles, "doc_id"), _TEXT)
+    candidates = materialize(with_texts.dropDuplicates(_TEXT).drop("digest"), "candidates")
 
     tiler = _Tiler(candidates, similarity, tile_shingles)
     members = materialize(tiler.with_parts(circles, "circle"), "circle-members")
@@ -106,7 +105,10 @@ def near_duplicate_groups(
 
     component = F.coalesce("group_id", "doc_id")
     return lookup(sketches.select("doc_id", "n_shingles"), groups, "doc_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+        "doc_id",
+        "n_shingles",
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 
@@ -151,21 +153,27 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _exact_copies(digests: DataFrame) -> DataFrame:
     """Each document with the text of a smaller one, and the smallest such ``other``."""
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("last"))
-    return lookup(digests, firsts.where("other < last").drop("last"), "digest").where("doc_id != other")
+    repeated = materialize(firsts.where("other < last").drop("last"), "repeated-texts")
+    return lookup(digests, repeated, "digest").where("doc_id != other")
 
 
 def _circles(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``circle`` of every shared bucket of each document, and the document's ``weight``."""
+    """The ``circle`` of every shared bucket of each document, and the document's ``weight``.
+
+    A bucket is led by its smallest document, and belongs to the smallest leader of that one. Just
+    one such step is taken, so that chains of chance collisions do not grow into one great circle.
+    """
     width = 2 * similarity.band_rows
-    keys = [
-        F.xxhash64(F.lit(band), F.substring("sketch", band * width + 1, width))
-        for band in range(similarity.bands)
-    ]
+    bands = (F.substring("sketch", band * width + 1, width) for band in range(similarity.bands))
+    keys = F.array(*(F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)))
     weight = (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
-    banded = sketches.select("doc_id", weight, F.explode(F.array(*keys)).alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("circle"), F.max("doc_id").alias("last"))
-    shared = materialize(buckets.where("circle < last").drop("last"), "shared-buckets")
-    return lookup(prune_to_keys(banded, shared, "bucket"), shared, "bucket").drop("bucket").distinct()
+    banded = sketches.select("doc_id", weight, F.explode(keys).alias("bucket"))
+    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+    shared = materialize(buckets.where("leader < last").drop("last"), "shared-buckets")
+    led = lookup(prune_to_keys(banded, shared, "bucket"), shared, "bucket").drop("bucket").distinct()
+    led = materialize(led, "leaders")
+    smallest = materialize(led.groupBy("doc_id").agg(F.min("leader")).toDF("leader", "circle"), "leaders")
+    return lookup(led, smallest, "leader").drop("leader").distinct()
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -192,37 +200,33 @@ class _Tiler:
         every = F.sequence(F.lit(0), F.col("parts") - 1)
         parts = F.when(F.col("doc_id") == F.col("circle"), every).otherwise(F.array("part"))
         dealt = members.withColumn("part", F.explode(parts))
-        return self._link(
-            dealt.selectExpr("array(circle, part) AS tile", "doc_id", "doc_id AS label", "true AS asks")
-        )
+        return self._link(dealt.selectExpr("array(circle, part) tile", "doc_id", "doc_id label", "true asks"))
 
     def across_parts(self, members: DataFrame, groups: DataFrame) -> DataFrame:
         """Let every part of the stragglers meet every other part. Connected circles merge first."""
         for column, name in (("circle", "circle"), ("doc_id", "label")):
             joined = lookup(members, groups.toDF(column, "group_id"), column, "left")
-            members = materialize(
-                joined.withColumn(name, F.coalesce("group_id", column)).drop("group_id").distinct(), "crowds"
+            relabelled = joined.withColumn(name, F.coalesce("group_id", column)).drop("group_id")
+            members = materialize(relabelled.distinct(), "crowds")
+        plans = (
+            members.groupBy("circle", "label")
+            .agg(F.sum("weight").alias("weight"))
+            .groupBy("circle")
+            .agg(F.max(F.struct("weight", "label")).alias("largest"), F.sum("weight").alias("total"))
+            .where("total > largest.weight")
+            .selectExpr(
+                "circle",
+                "largest.label AS main",
+                f"ceil(largest.weight / {self.tile_shingles}) AS main_parts",
+                f"ceil((total - largest.weight) / {self.tile_shingles}) AS stray_parts",
             )
-        weights = members.groupBy("circle", "label").agg(F.sum("weight").alias("weight"))
-        largest = weights.groupBy("circle").agg(
-            F.max(F.struct("weight", "label")).alias("main"), F.sum("weight").alias("all")
-        )
-        plans = largest.where("all > main.weight").select(
-            "circle",
-            F.col("main.label").alias("main"),
-            F.ceil(F.col("main.weight") / self.tile_shingles).alias("main_parts"),
-            F.ceil((F.col("all") - F.col("main.weight")) / self.tile_shingles).alias("stray_parts"),
         )
         # The stragglers' parts are numbered first, and a tile is a pair of parts in ascending order.
-        stray, spread = F.col("label") != F.col("main"), F.xxhash64("circle", "doc_id")
-        part = F.when(stray, F.pmod(spread, "stray_parts")).otherwise(
-            F.col("stray_parts") + F.pmod(spread, "main_parts")
-        )
-        partners = F.col("stray_parts") + F.when(stray, F.col("main_parts")).otherwise(0)
-        dealt = lookup(members, plans, "circle").select(
-            "circle", "doc_id", "label", part.alias("part"), F.explode(
-                F.sequence(F.lit(0), partners - 1)
-            ).alias("partner")
+        spread = "xxhash64(circle, doc_id)"
+        dealt = lookup(members, materialize(plans, "tile-plans"), "circle").selectExpr(
+            *("circle", "doc_id", "label"),
+            f"if(label = main, stray_parts + pmod({spread}, main_parts), pmod({spread}, stray_parts)) part",
+            "explode(sequence(0, stray_parts + if(label = main, 0, main_parts) - 1)) partner",
         )
         tile = "array(circle, least(part, partner), greatest(part, partner)) AS tile"
         return self._link(dealt.selectExpr(tile, "doc_id", "label", "part <= partner AS asks"))
