@@ -35,8 +35,8 @@ from tarnwell.sources.scratch import materialize
 
 # Stretches overlap so that every window lies in exactly one. Cutting them bounds a passage too.
 _WINDOWS_PER_STRETCH = 2048
-# A shard's stretches are shared among tasks once they hold this many times its words.
-_STREAMED_PER_COMPILED = 2
+# A shard's stretches are shared among tasks once they hold this many times the usual number of words.
+_LANE_FACTOR = 3
 # Shards are hashed to partitions, so it takes several each to even them out.
 _SHARDS_PER_PARTITION = 4
 # Hashes of a row's id and of its text. Unlike the id, they are never null and tell rows apart.
@@ -68,12 +68,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, shard_words
     def cut(block: pa.RecordBatch) -> Columns:
         words = Words(texts_of(block))
         removed = words.cover_lists(block.column("spans"))
-        return [
-            words.without(removed, block.column("text")),
-            words.counts,
-            words.totals(removed),
-            words.span_lists(removed),
-        ]
+        cleaned = words.without(removed, block.column("text"))
+        return [cleaned, words.counts, words.totals(removed), words.span_lists(removed)]
 
     fields = f"text string, n_words long, n_removed long, spans {_SPANS}"
     return unpack(
@@ -118,8 +114,9 @@ def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
             keys = (block.column(name).take(words.text_of[firsts]) for name in _ROW)
             yield [*keys, offsets[opens], ends - firsts, words.excerpts(firsts, ends)]
 
-    listed = materialize(describe_texts(texts, list_anchors, "anchors array<long>", ["text_hash"]), "anchors")
-    entries = listed.select("text_hash", F.explode("anchors").alias("anchor"))
+    listed = materialize(describe_texts(texts, list_anchors, "anchors array<long>", _ROW), "anchors")
+    # The id's hash is there so that the copies of one text get different salts.
+    entries = listed.select(*_ROW, F.explode("anchors").alias("anchor"))
     recurring = materialize(
         entries.groupBy("anchor").count().where("count > 1").drop("count"), "recurring-anchors"
     )
@@ -178,14 +175,12 @@ def _passages(stretches: DataFrame, window: int) -> DataFrame:
     def join_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks_of(batches):
             words, lists = Words(texts_of(block)), block.column("recurring")
-            positions, counts, one_sequel = (
-                field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten()
-            )
+            positions, counts, one_sequel = map(np.asarray, lists.flatten().flatten())
             texts = np.repeat(np.arange(len(block)), lists.value_lengths().to_numpy())
             starts = words.bounds[texts] + positions
             # With one sequel that is no more frequent than itself, a window never occurs without it.
-            joined = (np.diff(positions) == 1) & (np.diff(texts) == 0) & (np.diff(counts) == 0) & one_sequel[:-1]
-            opens = np.append(True, ~joined)
+            inseparable = one_sequel[:-1] & (np.diff(counts) == 0)
+            opens = np.append(True, ~inseparable | (np.diff(positions) != 1) | (np.diff(texts) != 0))
             firsts, ends = starts[opens], starts[np.roll(opens, -1)] + window
             hashes = words.window_hashes(window)[firsts].view(np.int64)
             yield [
@@ -212,14 +207,13 @@ def _locate(passages: DataFrame, stretches: DataFrame, window: int, shard_words:
     routes = materialize(routes, "routes")
 
     # A passage that a third of the corpus repeats is compiled in many lanes, each with its share.
-    lanes = F.ceil(F.sum("n_words") / (shard_words * _STREAMED_PER_COMPILED)).alias("lanes")
-    widths = materialize(routes.groupBy("shard").agg(lanes), "lanes")
-    compiled = sharded.join(widths, "shard").select(
-        "shard", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"), "text"
-    )
-    dealt = lookup(routes, widths, "shard").select(
-        "stretch", "shard", F.pmod(F.xxhash64("stretch"), "lanes").alias("lane")
+    usual = min((routes.agg(F.sum("n_words")).first()[0] or 1) / shards, shard_words)
+    lanes = F.least(F.ceil(F.sum("n_words") / (usual * _LANE_FACTOR)), F.count("*"))
+    widths = materialize(routes.groupBy("shard").agg(lanes.alias("lanes")), "lanes")
+    compiled = sharded.join(widths, "shard").selectExpr(
+        "shard", "explode(sequence(0, lanes - 1)) lane", "text"
     )
+    dealt = lookup(routes, widths, "shard").selectExpr("stretch", "shard", "pmod(hash(stretch), lanes) lane")
     streamed = dealt.join(stretches, "stretch").select("shard", "lane", *_ROW, "offset", "text")
     paired = compiled.groupBy("shard", "lane").cogroup(streamed.groupBy("shard", "lane"))
     return paired.applyInArrow(_match, "id_hash long, text_hash long, start long, end long")
@@ -248,6 +242,5 @@ def _match(passages: pa.Table, stretches: pa.Table) -> pa.Table:
 
     rows = words.text_of[starts] - len(passages)
     shift = stretches["offset"].to_numpy()[rows] - words.bounds[rows + len(passages)]
-    return pa.table(
-        {name: stretches[name].take(rows) for name in _ROW} | {"start": starts + shift, "end": ends + shift}
-    )
+    keys = {name: stretches[name].take(rows) for name in _ROW}
+    return pa.table(keys | {"start": starts + shift, "end": ends + shift})
