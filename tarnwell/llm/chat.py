@@ -40,9 +40,8 @@ class ChatTemplate:
         if any(len(control) < 2 or "\\" in control for control in self._controls):
             raise InvalidSetting("a control string has at least two characters, and no backslash")
         tails = [marker[at:] for marker in markers for at in range(len(marker))]
-        if sum(
-            marker.startswith(tail) or tail.startswith(marker) for marker in markers for tail in tails
-        ) > 4:
+        meetings = sum(one.startswith(tail) or tail.startswith(one) for one in markers for tail in tails)
+        if meetings > len(markers):
             raise InvalidSetting("the four markers must not overlap each other or themselves")
 
     def escape(self, text: Column) -> Column:
@@ -77,20 +76,18 @@ def format_conversations(
     A null text or role is empty. Turns without a number come last, ties are ordered by role and
     text, and a repeated row is a repeated turn. Rows without a ``conv_id`` form one conversation.
     """
+    segment = F.coalesce(F.expr(f"turn div {segment_turns:d}"), F.lit(2**63 - 1))
     numbered = turns.select(
-        "conv_id",
-        F.coalesce(F.expr(f"turn div {segment_turns:d}"), F.lit(2**63 - 1)).alias("segment"),
+        F.struct("conv_id", segment.alias("segment")).alias("key"),
         F.struct(
             F.coalesce("turn", F.lit(0)).alias("turn"),
             F.coalesce("role", F.lit("")).alias("role"),
             F.coalesce("text", F.lit("")).alias("text"),
         ).alias("entry"),
     )
-    segments = numbered.groupBy("conv_id", "segment").agg(
-        F.sort_array(F.collect_list("entry")).alias("turns")
-    )
+    segments = numbered.groupBy("key").agg(F.sort_array(F.collect_list("entry")).alias("turns"))
     blocks = _with_neighbours(segments, numbered).withColumn("blocks", _merge_roles(F.col("turns"), template))
-    pieces = blocks.select("conv_id", "segment", _pieces(template, trained_roles).alias("pieces"))
+    pieces = blocks.select("key.*", _pieces(template, trained_roles).alias("pieces"))
     text = F.array_join(
         F.transform("pieces", lambda piece: F.concat(piece.before, piece.text, piece.after)), ""
     )
@@ -109,7 +106,9 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     part = F.struct("segment", "text", F.array_join(F.transform(masked, template.unescape), "").alias("loss"))
     whole = formatted.groupBy("conv_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
     joined = whole.select(
-        "conv_id", F.array_join("parts.text", "").alias("text"), F.array_join("parts.loss", "").alias("loss_text")
+        "conv_id",
+        F.array_join("parts.text", "").alias("text"),
+        F.array_join("parts.loss", "").alias("loss_text"),
     )
 
     def turns_of(block: Column) -> Column:
@@ -127,17 +126,14 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 def _with_neighbours(segments: DataFrame, numbered: DataFrame) -> DataFrame:
     """Add the roles just before and after each segment. The window sees one short row per segment."""
     place = F.struct("entry.turn", "entry.role")
-    edges = numbered.groupBy("conv_id", "segment").agg(
-        F.min(place).alias("first"), F.max(place).alias("last")
-    )
-    in_order = Window.partitionBy("conv_id").orderBy("segment")
+    edges = numbered.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    in_order = Window.partitionBy("key.conv_id").orderBy("key.segment")
     around = edges.select(
-        F.struct("conv_id", "segment").alias("key"),
+        "key",
         F.lag("last.role").over(in_order).alias("role_before"),
         F.lead("first.role").over(in_order).alias("role_after"),
     )
-    keyed = segments.withColumn("key", F.struct("conv_id", "segment"))
-    return keyed.join(around.dropna("all", subset=["role_before", "role_after"]), "key", "left")
+    return segments.join(around.dropna("all", subset=["role_before", "role_after"]), "key", "left")
 
 
 def _merge_roles(turns: Column, template: ChatTemplate) -> Column:
