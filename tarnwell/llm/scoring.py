@@ -100,9 +100,8 @@ class MaskedModel:
                 batch = slice(start, start + _SCORING_BATCH)
                 logs[batch] += network.log_probabilities(contexts[batch], classes[batch])
             tail = np.flatnonzero(ranks < 0)
-            rare = lists_of(
-                np.searchsorted(tail, words.bounds), words.vocabulary_hashes[words.ids[tail]].view(np.int64)
-            )
+            hashes = words.vocabulary_hashes[words.ids[tail]].view(np.int64)
+            rare = lists_of(np.searchsorted(tail, words.bounds), hashes)
             return [words.counts, np.bincount(words.text_of, logs, len(block)), rare]
 
         fields = "n_tokens long, known double, rare array<long>"
@@ -124,7 +123,7 @@ class _Lexicon:
     """The ranks and counts of the commonest words, and the total count of each class."""
 
     def __init__(self, counts: DataFrame, size: int):
-        head = counts.orderBy(F.desc("count"), "word").limit(max(size, _WORD_INPUTS)).toArrow()
+        head = _commonest(counts, max(size, _WORD_INPUTS))
         hashes, endings, head_counts = (head[name].to_numpy() for name in ("word", "ending", "count"))
         by_hash = np.argsort(hashes)
         # The extra last entries answer for words outside the head, whose rank is -1.
@@ -160,6 +159,16 @@ class _Lexicon:
         return self._log_counts[ranks] - np.log(totals)[classes]
 
 
+def _commonest(counts: DataFrame, size: int) -> pa.Table:
+    """A histogram first finds how common they are, so that not every task sends ``size`` words."""
+    level = F.floor(16 * F.log2("count"))
+    least = found = 0
+    for least, words in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        if (found := found + words) >= size:
+            break
+    return counts.where(level >= least).orderBy(F.desc("count"), "word").limit(size).toArrow()
+
+
 def _endings(words: Words) -> np.ndarray:
     """The ending of each distinct word."""
     return (combine_hashes(words.vocabulary_endings(), np.uint64(0)) % np.uint64(_ENDINGS)).astype(np.int32)
