@@ -58,7 +58,8 @@ class ChatTemplate:
     def _first_characters(self) -> str:
         """Matches the first character of a control string that may have backslashes in it."""
         anywhere = "|".join(r"\\*+".join(map(_literal, control)) for control in self._controls)
-        return f"(?=[{_literal(''.join(sorted({control[0] for control in self._controls})))}])(?={anywhere})(?s:.)"
+        openers = _literal("".join(sorted({control[0] for control in self._controls})))
+        return f"(?=[{openers}])(?={anywhere})(?s:.)"
 
 
 def format_conversations(

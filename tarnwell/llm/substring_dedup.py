@@ -27,7 +27,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnwell.errors import InvalidSetting
-from tarnwell.llm.blocks import Columns, blocks_of, describe_texts, lookup, map_batches, pack, texts_of, unpack
+from tarnwell.llm.blocks import (
+    Columns,
+    blocks_of,
+    describe_texts,
+    lookup,
+    map_batches,
+    pack,
+    texts_of,
+    unpack,
+)
 from tarnwell.llm.words import Words, lists_of
 from tarnwell.operators.skew import find_hot_keys, prune_to_keys, spread_join
 from tarnwell.session import shuffle_width
@@ -120,10 +129,8 @@ def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
     recurring = materialize(
         entries.groupBy("anchor").count().where("count > 1").drop("count"), "recurring-anchors"
     )
-    by_text = lookup(entries, recurring, "anchor").groupBy("text_hash").agg(
-        F.collect_set("anchor").alias("anchors")
-    )
-    by_text = materialize(by_text, "suspect-texts")
+    grouped = lookup(entries, recurring, "anchor").groupBy("text_hash")
+    by_text = materialize(grouped.agg(F.collect_set("anchor").alias("anchors")), "suspect-texts")
     suspects = spread_join(
         prune_to_keys(texts, by_text, "text_hash"), by_text, find_hot_keys("text_hash", listed)
     )
@@ -201,10 +208,8 @@ def _locate(passages: DataFrame, stretches: DataFrame, window: int, shard_words:
     # Passages from one stretch share a shard, so a copy of a document needs few automata.
     sharded = passages.withColumn("shard", F.pmod(F.xxhash64("owner"), F.lit(shards)))
     openings = prune_to_keys(_windows(stretches, window, False), passages, "hash").join(sharded, "hash")
-    routes = openings.select("stretch", "shard").distinct().join(
-        stretches.select("stretch", "n_words"), "stretch"
-    )
-    routes = materialize(routes, "routes")
+    visits = openings.select("stretch", "shard").distinct()
+    routes = materialize(visits.join(stretches.select("stretch", "n_words"), "stretch"), "routes")
 
     # A passage that a third of the corpus repeats is compiled in many lanes, each with its share.
     usual = min((routes.agg(F.sum("n_words")).first()[0] or 1) / shards, shard_words)

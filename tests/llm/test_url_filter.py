@@ -39,8 +39,8 @@ def test_the_longest_fitting_rule_decides(frame):
 
 
 def test_anchors_to_other_hosts_are_the_edges(frame):
-    html = """<A class=x HREF = 'HTTP://B.org?q'>; <a href=//c.org>; <a href="/own">; <a href="http://a.org/">;
-        <img src="http://d.org/">; <link href="http://e.org/">;
+    html = """<A class=x HREF = 'HTTP://B.org?q'>; <a href=//c.org>; <a href="/own">;
+        <a href="http://a.org/">; <img src="http://d.org/">; <link href="http://e.org/">;
         <a data-href="http://f.org/">; http://g.org/"""
     edges = host_edges(
         frame([(1, "http://a.org/", html), (2, None, html), (3, "http://h.org/", None)], PAGES)
