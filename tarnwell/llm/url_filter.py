@@ -23,6 +23,7 @@ ALLOW, BLOCK = "allow", "block"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_PARENT = r"^[^.]+\.([^.]+\.[^:]*[^.:\d])(?::\d+)?$"
 _LINKED_HOST = r"""<[aA]\s(?i:(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#\s"'<>]+))"""
 
 
@@ -67,9 +68,8 @@ def judge_urls(
     edges = host_edges(pages)
     if propagation.tie_subdomains:
         edges = edges.union(_subdomain_edges(seeds))
-    scored = lookup(
-        ruled, propagate(edges, seeds, propagation), "host", "left"
-    ).fillna(0.0, ["trust", "distrust"])
+    scores = propagate(edges, seeds, propagation)
+    scored = lookup(ruled, scores, "host", "left").fillna(0.0, ["trust", "distrust"])
     suspect = (F.col("distrust") >= propagation.block_from) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("verdict", F.when(suspect, BLOCK).otherwise(ALLOW))
     return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
@@ -133,11 +133,8 @@ def _with_rule(located: DataFrame, rules: DataFrame) -> DataFrame:
     tidy = rules.where("host != ''").select(
         "verdict", _lower(F.col("host")).alias("domain"), F.coalesce("path", F.lit("")).alias("path")
     )
-    deepest, malformed = tidy.agg(
-        F.max(F.size(F.split("domain", r"\."))), F.bool_or(
-            ~F.coalesce(F.col("verdict").isin(ALLOW, BLOCK), F.lit(False))
-        )
-    ).first()
+    is_malformed = F.col("verdict").isNull() | ~F.col("verdict").isin(ALLOW, BLOCK)
+    deepest, malformed = tidy.agg(F.max(F.size(F.split("domain", r"\."))), F.bool_or(is_malformed)).first()
     if malformed:
         raise InvalidSetting(f"a rule's verdict is {ALLOW} or {BLOCK}")
     suffixes = F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, (deepest or 1) + 1)))
@@ -145,9 +142,8 @@ def _with_rule(located: DataFrame, rules: DataFrame) -> DataFrame:
     name = F.concat("domain", "path")
     ranked = F.struct(F.length(name).alias("length"), "verdict", name.alias("rule"), "path")
     by_domain = tidy.groupBy("domain").agg(F.collect_set(ranked).alias("rules"))
-    by_host = lookup(domains, by_domain, "domain").groupBy("host").agg(
-        F.flatten(F.collect_list("rules")).alias("rules")
-    )
+    met = lookup(domains, materialize(by_domain, "domain-rules"), "domain")
+    by_host = materialize(met.groupBy("host").agg(F.expr("flatten(collect_list(rules)) rules")), "host-rules")
     best = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule.path)))
     fitted = lookup(located, by_host, "host", "left").withColumn("best", best)
     return fitted.select("page_id", "host", "path", "best.rule", "best.verdict")
@@ -166,12 +162,8 @@ def _seeds(ruled: DataFrame, blocked_words: tuple[str, ...]) -> DataFrame:
 
 def _subdomain_edges(hosts: DataFrame) -> DataFrame:
     """Both directions between a host and its parent, unless that is one label or part of an address."""
-    parents = hosts.select(
-        "host", F.regexp_extract("host", r"^[^.]+\.([^.]+\..*[^.\d])(?<!:)(?::\d+)?$", 1).alias("parent")
-    )
-    return parents.where("parent != ''").selectExpr(
-        "stack(2, host, parent, parent, host) AS (source, target)"
-    )
+    parents = hosts.select("host", F.regexp_extract("host", _PARENT, 1).alias("parent")).where("parent != ''")
+    return parents.selectExpr("stack(2, host, parent, parent, host) AS (source, target)")
 
 
 def _lower(text: Column) -> Column:
