@@ -26,10 +26,11 @@ from tarnwell.llm.blocks import lookup, pack, unpack
 from tarnwell.operators.skew import find_hot_keys, prune_to_keys, spread_join
 from tarnwell.sources.scratch import materialize
 
-# Words are counted in a table of counters, indexed by hash, that every task gets a copy of. The
-# filters take words that share a counter for equal, which can add a candidate but never lose one.
-_MOST_COUNTERS = 1 << 18
-_COUNTERS_PER_DOCUMENT = 16
+# Words are counted in a table of counters, indexed by hash, that every task gets a copy of.
+_COUNTERS = 1 << 16
+# A word's token is its counter's rarity, then this many more bits of its hash. The filters take
+# words with one token for equal, which can add a candidate but never lose one.
+_TOKEN_HASH_BITS = 23
 
 # The 128 bits of a bitmap tell apart sets of up to about this many words.
 _BITMAP_WORDS = 160
@@ -120,26 +121,25 @@ def _split(line: Column) -> Column:
     return F.split(spaced, " ")
 
 
-def _token_table(texts: DataFrame) -> tuple[Column, int]:
-    """An array with a token for each counter, and its length. A rarer word has a smaller token."""
-    counters = min(1 << (texts.count() * _COUNTERS_PER_DOCUMENT).bit_length(), _MOST_COUNTERS)
+def _rarity_table(texts: DataFrame) -> Column:
+    """For each counter, the logarithm of its number of words, as the high bits of a token."""
     words = _lines_of(texts).select(F.explode(F.split("line", " ")).alias("word"))
-    # Each counter is counted once more, so that the unused ones have a token too.
-    hits = words.select(F.xxhash64("word").bitwiseAND(counters - 1)).union(texts.sparkSession.range(counters))
-    token = F.floor(8 * F.log2(F.count("*"))) * counters + F.col("counter")
-    entries = hits.toDF("counter").groupBy("counter").agg((F.shiftleft("counter", 32) + token).alias("entry"))
-    table = "transform(sort_array(collect_list(entry)), entry -> int(entry & 2147483647)) AS tokens"
-    return materialize(entries.selectExpr(table), "word-tokens").scalar(), counters
+    hits = words.select(F.xxhash64("word").bitwiseAND(_COUNTERS - 1).alias("counter"))
+    # Each counter is counted once more, so that the unused ones have an entry too.
+    counts = hits.union(texts.sparkSession.range(_COUNTERS)).groupBy("counter").count()
+    entries = "sort_array(collect_list(counter * 256 + least(floor(8 * log2(count)), 255)))"
+    table = f"transform({entries}, entry -> shiftleft(int(entry & 255), {_TOKEN_HASH_BITS})) AS levels"
+    return materialize(counts.selectExpr(table), "word-rarity").scalar()
 
 
 def _summaries(texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """One short row for each part of a line: place, hashes of the line, size, bitmap and prefix."""
-    table, counters = _token_table(texts)
     hashes = "array_except(transform(words, word -> xxhash64(word)), array(xxhash64('')))"
-    tokens = f"transform({hashes}, hash -> coalesce(get(table, int(hash & {counters - 1})), 0))"
+    rarity = f"coalesce(get(rarity, int(hash & {_COUNTERS - 1})), 0)"
+    tokens = f"transform({hashes}, hash -> {rarity} | int(shiftrightunsigned(hash, {64 - _TOKEN_HASH_BITS})))"
     ordered = (
         _lines_of(texts)
-        .withColumns({"table": table, "words": _split(F.col("line"))})
+        .withColumns({"rarity": _rarity_table(texts), "words": _split(F.col("line"))})
         .selectExpr(
             *_PLACE, "xxhash64(line) AS hash", "crc32(line) AS crc", f"sort_array({tokens}) AS tokens"
         )
@@ -214,35 +214,39 @@ def _later_matches(suspects: DataFrame, texts: DataFrame, jaccard: _Jaccard) ->
         return matched
     hot, turn = find_hot_keys("token", suspects), F.expr("pmod(xxhash64(place), length)")
     queued = materialize(spread_join(suspects, lengths, hot).withColumn("turn", turn), "line-queues")
-    words = materialize(_words_at(queued.select("place"), texts), "suspect-words")
+    words = materialize(_words_at(queued, texts), "suspect-words")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(words, "place").join(words.toDF("earlier", "earlier_words"), "earlier")
+    def verified(pairs: DataFrame, start: int = 0) -> DataFrame:
+        known = words.where(F.col("length") > start).drop("length")
+        both = pairs.join(known, "place").join(known.toDF("earlier", "earlier_words"), "earlier")
         overlap = F.size(F.array_intersect("words", "earlier_words"))
         similar = both.where(jaccard.is_enough(overlap, F.size("words") + F.size("earlier_words")))
         return materialize(similar.select("place"), "matched-lines")
 
     candidates, start, end = [], 0, _FIRST_PARTNERS
     while start < longest:
-        undecided = queued.join(matched, "place", "left_anti").selectExpr("token", "struct(*) AS a")
+        waiting = queued.where(F.col("length") > start)
+        undecided = waiting.join(matched, "place", "left_anti").selectExpr("token", "struct(*) AS a")
         partners = queued.where(F.col("turn").between(start, end - 1)).selectExpr("token", "struct(*) AS b")
         met = spread_join(undecided, partners, hot).where(jaccard.may_match() & F.expr("b.place < a.place"))
         pairs = met.select("a.place", F.col("b.place").alias("earlier"), _differing_bits().alias("distance"))
         candidates.append(materialize(pairs.distinct(), "line-pairs"))
         likeliest = candidates[-1].groupBy("place").agg(F.min_by("earlier", "distance").alias("earlier"))
-        matched = matched.union(verified(likeliest))
+        matched = matched.union(verified(likeliest, start))
         start, end = end, end * _PARTNER_GROWTH
     return matched.union(verified(reduce(DataFrame.union, candidates).join(matched, "place", "left_anti")))
 
 
-def _words_at(places: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = places.groupBy("place.doc_id", "place.version").agg(
-        F.collect_set("place.line_no").alias("numbers")
+def _words_at(queued: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``words`` at each queued ``place``, and the ``length`` of the longest queue that it is in."""
+    lines = queued.select("place.*", "length").groupBy(*_PLACE).agg(F.max("length").alias("length"))
+    wanted = lines.groupBy("doc_id", "version").agg(F.expr("collect_list(struct(line_no, length)) AS picks"))
+    holding = prune_to_keys(texts, queued.select("place.doc_id"), "doc_id")
+    found = _with_lines(holding.join(wanted, ["doc_id", "version"])).selectExpr(
+        "doc_id", "version", "inline(transform(picks, at -> struct(at AS pick, lines[at.line_no] AS line)))"
     )
-    holding = prune_to_keys(texts, wanted, "doc_id").join(wanted, ["doc_id", "version"])
-    picked = F.transform(
-        "numbers", lambda at: F.struct(at.alias("line_no"), F.col("lines")[at].alias("line"))
+    return found.distinct().select(
+        F.struct("doc_id", "version", "pick.line_no").alias("place"),
+        F.array_except(_split(F.col("line")), F.array(F.lit(""))).alias("words"),
+        "pick.length",
     )
-    found = _with_lines(holding).select("doc_id", "version", F.inline(picked))
-    words = F.array_except(_split(F.col("line")), F.array(F.lit("")))
-    return found.distinct().select(F.struct(*_PLACE).alias("place"), words.alias("words"))
