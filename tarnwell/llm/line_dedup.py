@@ -35,6 +35,9 @@ _TOKEN_HASH_BITS = 23
 # The 128 bits of a bitmap tell apart sets of up to about this many words.
 _BITMAP_WORDS = 160
 
+# Narrower classes of line sizes mean fewer comparisons, but put a line into more of them.
+_SIZE_CLASS_RATIO = 1.6
+
 # A line first meets about this many partners for each word of its prefix, and then ever more.
 _FIRST_PARTNERS, _PARTNER_GROWTH = 4, 12
 
@@ -98,7 +101,16 @@ class _Jaccard:
         both_sizes = F.expr("a.size + b.size")
         # At position 0 this is the length filter, and further on the positional one.
         has_room = self.is_enough(F.expr("least(a.size - a.position, b.size - b.position)"), both_sizes)
-        return has_room & self.is_enough(both_sizes - _differing_bits(), 2 * both_sizes)
+        return self.is_enough(both_sizes - _differing_bits(), 2 * both_sizes) & has_room
+
+    def size_classes(self) -> Column:
+        """The classes that the larger line's size can have, if a pair first meets at this ``position``.
+
+        As part of a join's key they apply the length and positional filters before pairs are formed.
+        """
+        largest = f"greatest(size, (size - position) * {100 + self.percent}L div {self.percent} - size)"
+        first, last = (f"int(log({_SIZE_CLASS_RATIO}, {size}))" for size in ("size", largest))
+        return F.expr(f"sequence({first}, {last})")
 
 
 def _differing_bits() -> Column:
@@ -193,8 +205,13 @@ def _suspects(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     postings = lines.select(*_SHAPE, "number", F.posexplode("prefix").alias("position", "token"))
     hot = find_hot_keys("token", postings)
     usual = postings.where(~hot.matches) if hot else postings
-    condition = F.expr("a.token = b.token") & jaccard.may_match() & F.expr("a.number != b.number")
-    screened = usual.alias("a").join(usual.alias("b"), condition, "left_semi")
+    # One integer key is sorted by radix, which two keys are not.
+    keyed = usual.withColumn("class", F.explode(jaccard.size_classes())).selectExpr(
+        *_SHAPE, "number", "position", "shiftleft(bigint(class), 32) | token AS key"
+    )
+    condition = F.expr("a.key = b.key") & jaccard.may_match() & F.expr("a.number != b.number")
+    screened = keyed.alias("a").join(keyed.alias("b"), condition, "left_semi")
+    screened = screened.withColumn("token", F.expr(f"int(key & {(1 << 32) - 1})")).drop("key")
     kept = screened.union(postings.where(hot.matches)) if hot else screened
     places = lines.select("number", F.struct(*_PLACE).alias("place"))
     return kept.join(places, "number").drop("number").distinct()

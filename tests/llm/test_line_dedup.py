@@ -59,3 +59,15 @@ def test_the_threshold_is_inclusive_and_a_removed_line_still_counts(frame):
     rows = [(1, "a b c d\n\n\nd c b a e\nb c d e\nb c d"), (None, "a b c d"), (0, "p q"), (0, "p q")]
     result = remove_similar_lines(frame(rows, DOCUMENTS)).orderBy("doc_id")
     assert [row.text for row in result.collect()] == ["a b c d", "p q", "p q", "a b c d\n\n\nb c d"]
+
+
+def test_pairs_at_the_threshold_meet_whatever_their_sizes(frame):
+    # Made-up pairs that share just enough words. The others are rarer, so they fill the prefixes.
+    lines = []
+    for shared in range(4, 140, 4):
+        for own in range(shared // 4 + 1):
+            words = [f"w{shared}-{own}-{at}" for at in range(shared + shared // 4)]
+            lines += [words[: shared + own], words[:shared] + words[shared + own :]]
+    rows = [(at, " ".join(words)) for at, words in enumerate(lines)]
+    emptied = remove_similar_lines(frame(rows, DOCUMENTS)).where("text = ''")
+    assert sorted(row.doc_id for row in emptied.collect()) == list(range(1, len(rows), 2))
