@@ -133,6 +133,10 @@ def _split(line: Column) -> Column:
     return F.split(spaced, " ")
 
 
+def _word_set(line: str) -> Column:
+    return F.array_except(_split(F.col(line)), F.array(F.lit("")))
+
+
 def _rarity_table(texts: DataFrame) -> Column:
     """For each counter, the logarithm of its number of words, as the high bits of a token."""
     words = _lines_of(texts).select(F.explode(F.split("line", " ")).alias("word"))
@@ -231,13 +235,15 @@ def _later_matches(suspects: DataFrame, texts: DataFrame, jaccard: _Jaccard) ->
         return matched
     hot, turn = find_hot_keys("token", suspects), F.expr("pmod(xxhash64(place), length)")
     queued = materialize(spread_join(suspects, lengths, hot).withColumn("turn", turn), "line-queues")
-    words = materialize(_words_at(queued, texts), "suspect-words")
+    lines = materialize(_lines_at(queued, texts), "suspect-texts")
 
     def verified(pairs: DataFrame, start: int = 0) -> DataFrame:
-        known = words.where(F.col("length") > start).drop("length")
-        both = pairs.join(known, "place").join(known.toDF("earlier", "earlier_words"), "earlier")
-        overlap = F.size(F.array_intersect("words", "earlier_words"))
-        similar = both.where(jaccard.is_enough(overlap, F.size("words") + F.size("earlier_words")))
+        known = lines.where(F.col("length") > start).drop("length")
+        both = pairs.join(known, "place").join(known.toDF("earlier", "earlier_line"), "earlier")
+        sets = F.struct(_word_set("line").alias("own"), _word_set("earlier_line").alias("other"))
+        overlap = F.size(F.array_intersect("own", "other"))
+        split = both.select("place", F.inline(F.array(sets)))
+        similar = split.where(jaccard.is_enough(overlap, F.size("own") + F.size("other")))
         return materialize(similar.select("place"), "matched-lines")
 
     candidates, start, end = [], 0, _FIRST_PARTNERS
@@ -254,16 +260,13 @@ def _later_matches(suspects: DataFrame, texts: DataFrame, jaccard: _Jaccard) ->
     return matched.union(verified(reduce(DataFrame.union, candidates).join(matched, "place", "left_anti")))
 
 
-def _words_at(queued: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``words`` at each queued ``place``, and the ``length`` of the longest queue that it is in."""
+def _lines_at(queued: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``line`` at each queued ``place``, and the ``length`` of the longest queue that it is in."""
     lines = queued.select("place.*", "length").groupBy(*_PLACE).agg(F.max("length").alias("length"))
     wanted = lines.groupBy("doc_id", "version").agg(F.expr("collect_list(struct(line_no, length)) AS picks"))
     holding = prune_to_keys(texts, queued.select("place.doc_id"), "doc_id")
     found = _with_lines(holding.join(wanted, ["doc_id", "version"])).selectExpr(
         "doc_id", "version", "inline(transform(picks, at -> struct(at AS pick, lines[at.line_no] AS line)))"
     )
-    return found.distinct().select(
-        F.struct("doc_id", "version", "pick.line_no").alias("place"),
-        F.array_except(_split(F.col("line")), F.array(F.lit(""))).alias("words"),
-        "pick.length",
-    )
+    place = F.struct("doc_id", "version", "pick.line_no").alias("place")
+    return found.distinct().select(place, "line", "pick.length")
