@@ -2,7 +2,9 @@
 
 Each task cuts its documents into shards and builds an FM-index of each. Every window of every
 benchmark item is searched backwards through it, the matching rows are located by sampled suffix
-positions, and their spans are merged. Words are compared by exact ids, never by hashes.
+positions, and their spans are merged. Words are compared by exact ids, never by hashes. No window
+can hold a word that the benchmark lacks, so the index is spared the stretches between such words
+that are too short for one.
 
 The benchmark travels to the documents in blocks of a checked size. With one block, which is the
 usual case, there is one pass over the corpus and no shuffle. Each further block adds a pass.
@@ -27,7 +29,7 @@ from tarnwell.sources.scratch import materialize
 
 _SHARD_BYTES = 2 << 20
 _ITEM_OVERHEAD_BYTES = 64
-# The index reserves 0 for its end. Documents are parted by 1, and words count from 2.
+# The index reserves 0 for its end. Stretches are parted by 1, and the benchmark's words count from 2.
 _SEPARATOR, _FIRST_WORD = 1, 2
 
 _SPANS = "array<struct<start: long, end: long>>"
@@ -88,12 +90,19 @@ class _Phrases:
         vocabulary = {word: number for number, word in enumerate(words.vocabulary)}
         return cls(vocabulary, words.ids, starts, ends, owners, [item_id for item_id, _ in items])
 
-    def symbols_in(self, shard: Words) -> np.ndarray:
-        """The items' words as the shard's symbols, and -1 for those that it lacks."""
+    def stretches_of(self, shard: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of the shard's stretches that can hold a window, and their positions.
+
+        A position counts the words of the shard, and a separator after each text.
+        """
         own = np.fromiter(map(self.vocabulary.get, shard.vocabulary, repeat(-1)), np.int64)
-        symbols, shared = np.full(len(self.vocabulary), -1), np.flatnonzero(own >= 0)
-        symbols[own[shared]] = shared + _FIRST_WORD
-        return symbols[self.words]
+        known = np.where(own < 0, _SEPARATOR, own + _FIRST_WORD)
+        symbols = np.insert(known[shard.ids], shard.bounds[1:], _SEPARATOR)
+        ends = np.flatnonzero(symbols == _SEPARATOR) + 1
+        lengths = np.diff(ends, prepend=0)
+        fits = lengths > (self.ends - self.starts).min(initial=len(symbols))
+        positions = ranges_of(ends[fits] - lengths[fits], lengths[fits])
+        return symbols[positions], positions
 
 
 def _benchmark_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[_Phrases]:
@@ -136,8 +145,9 @@ def _search(rows: DataFrame, phrases: _Phrases) -> DataFrame:
 
 def _mark_occurrences(shard: Words, phrases: _Phrases, items: list[set[str]]) -> np.ndarray:
     """Which words lie in an occurrence of a phrase. Each text's set of ``items`` is extended."""
-    index = FMIndex(np.insert(shard.ids + _FIRST_WORD, shard.bounds[1:], _SEPARATOR))
-    first_rows, counts = index.search(phrases.symbols_in(shard), phrases.starts, phrases.ends)
+    symbols, indexed = phrases.stretches_of(shard)
+    index = FMIndex(symbols)
+    first_rows, counts = index.search(phrases.words + _FIRST_WORD, phrases.starts, phrases.ends)
     # Equal phrases have equal rows and lengths, and are located once for all their items.
     owners: dict[tuple[int, int, int], set[str]] = {}
     found = np.stack([first_rows, counts, phrases.ends - phrases.starts, phrases.items])[:, counts > 0]
@@ -145,7 +155,7 @@ def _mark_occurrences(shard: Words, phrases: _Phrases, items: list[set[str]]) ->
         owners.setdefault((first_row, count, length), set()).add(phrases.item_ids[item])
     first_rows, counts, lengths = np.array(list(owners), np.int64).reshape(-1, 3).T
 
-    positions = index.locate(ranges_of(first_rows, counts))
+    positions = indexed[index.locate(ranges_of(first_rows, counts))]
     texts = np.searchsorted(shard.bounds + np.arange(len(shard.bounds)), positions, side="right") - 1
     for names, where in zip(owners.values(), np.split(texts, np.cumsum(counts))):
         for text in set(where.tolist()):

@@ -6,6 +6,11 @@ one: the prefix, length and positional filters of Xiao et al., "Efficient Simila
 Duplicate Detection" (2008). A parity bitmap of each line gives one more exact bound (Sandes et al.,
 2020). What passes is verified on the words themselves. No filter can lose a match.
 
+In a large corpus even a line's rarest words are in many other lines, and the pairs that share one
+grow with its square. Such a word is joined together with the next word in the line's order, as in
+Xiao et al., "Ed-Join" (2008). A word that only one of two lines has can part one shared word from
+its successor, so similar lines also share such a pair, within a prefix at most twice as long.
+
 A line that is too long for its bitmap is halved by a hash of its words until the parts fit. If two
 lines match, then so does at least one pair of their parts, so the filters work on parts instead.
 
@@ -15,15 +20,17 @@ into all their pairs. Everything is a Spark expression.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnwell.errors import InvalidSetting
 from tarnwell.llm.blocks import lookup, pack, unpack
-from tarnwell.operators.skew import find_hot_keys, prune_to_keys, spread_join
+from tarnwell.operators.skew import find_hot_keys, prune_to_keys
+from tarnwell.session import shuffle_width
 from tarnwell.sources.scratch import materialize
 
 # Words are counted in a table of counters, indexed by hash, that every task gets a copy of.
@@ -31,6 +38,9 @@ _COUNTERS = 1 << 16
 # A word's token is its counter's rarity, then this many more bits of its hash. The filters take
 # words with one token for equal, which can add a candidate but never lose one.
 _TOKEN_HASH_BITS = 23
+_LEVELS_PER_DOUBLING, _TOP_LEVEL = 8, 254
+# A join key is a token, then this many bits for a class of sizes or for the next token.
+_KEY_TAIL_BITS = 16
 
 # The 128 bits of a bitmap tell apart sets of up to about this many words.
 _BITMAP_WORDS = 160
@@ -38,21 +48,31 @@ _BITMAP_WORDS = 160
 # Narrower classes of line sizes mean fewer comparisons, but put a line into more of them.
 _SIZE_CLASS_RATIO = 1.6
 
-# A line first meets about this many partners for each word of its prefix, and then ever more.
+# Keys are joined share by share if there are more than this many to a word, which bounds the disk.
+_KEYS_PER_WORD = 0.3
+
+# After the earliest line of each queue, a line meets about this many more, and then ever more.
 _FIRST_PARTNERS, _PARTNER_GROWTH = 4, 12
+# All remaining meetings take place at once when they are no more than this many for each queued line.
+_LAST_MEETINGS = 24
+# A long queue is cut into tiles of about this many lines a side.
+_TILE_LINES = 256
 
 # A line's place in the corpus. The hash of the text tells apart rows that share an id.
 _PLACE = ("doc_id", "version", "line_no")
 _SHAPE = ("size", "low_bits", "high_bits")
 
 
-def remove_similar_lines(documents: DataFrame, threshold_percent: int = 80) -> DataFrame:
+def remove_similar_lines(
+    documents: DataFrame, threshold_percent: int = 80, rare_below: int = 2048
+) -> DataFrame:
     """Drop from each text the lines that have an earlier match anywhere in the corpus.
 
     Lines are parted by line feeds, and a line's set is its distinct words, parted by spaces, tabs
     and carriage returns. Two lines match if their Jaccard similarity is at least the threshold.
     Earlier means a smaller ``doc_id``, or further up in the same text; the earlier line may itself
     be dropped. The new columns are ``n_lines`` and ``removed_lines`` (their numbers, from 0).
+    Words counted fewer than ``rare_below`` times are joined singly; that does not change results.
 
     Lines without words stay. A null text stays null and has no lines. A row without an id has no
     place in the order, and neither loses lines nor makes others lose them. Rows with one id and
@@ -60,20 +80,18 @@ def remove_similar_lines(documents: DataFrame, threshold_percent: int = 80) -> D
     """
     if not 0 < threshold_percent <= 100:
         raise InvalidSetting("the threshold is a percentage above 0")
-    jaccard = _Jaccard(threshold_percent)
+    jaccard = _Jaccard(threshold_percent, rare_below)
     rows = pack(documents).withColumn("version", F.hash("text"))
     texts = rows.where(F.col("doc_id").isNotNull()).select("doc_id", "version", "text")
 
-    lines = materialize(_summaries(texts, jaccard), "lines").where("size > 0")
-    copies = materialize(_later_copies(lines), "copied-lines")
-    originals = materialize(lines.drop("hash", "crc").join(copies, list(_PLACE), "left_anti"), "originals")
-    suspects = materialize(_suspects(originals, jaccard), "suspect-lines")
-    removed = copies.union(_later_matches(suspects, texts, jaccard).select("place.*"))
+    copies = materialize(_later_copies(texts), "copied-lines")
+    numbered = "inline(transform(staying, at -> struct(at AS line_no, lines[at] AS line)))"
+    originals = _without(texts, copies).selectExpr("doc_id", "version", numbered)
+    lines = materialize(_summaries(originals, _rarity_table(texts), jaccard), "lines").where("size > 0")
+    suspects = materialize(_suspects(lines, jaccard), "suspect-lines")
 
-    numbers = removed.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("removed_lines"))
-    marked = _with_lines(rows.join(numbers, ["doc_id", "version"], "left"))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
-    shortened = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
+    marked = _without(rows, copies.union(_later_matches(suspects, texts, jaccard).select("place.*")))
+    shortened = F.array_join(F.transform("staying", lambda number: F.col("lines")[number]), "\n")
     result = marked.select(
         "doc_id",
         F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(shortened).alias("text"),
@@ -89,20 +107,38 @@ class _Jaccard:
     """The bounds that a threshold implies, in integer arithmetic."""
 
     percent: int
+    rare_below: int
 
-    def prefix_size(self, size: Column) -> Column:
-        return F.floor(size.cast("long") * (100 - self.percent) / 100) + 1
+    @property
+    def first_paired(self) -> int:
+        """The least token that is joined with its successor. Lines only half alike may share no pair."""
+        level = int(_LEVELS_PER_DOUBLING * math.log2(max(self.rare_below, 1)))
+        return (level if self.percent > 50 and level <= _TOP_LEVEL else _TOP_LEVEL + 1) << _TOKEN_HASH_BITS
+
+    def prefix_size(self, tokens: str) -> Column:
+        """How many of the ordered tokens give keys. A word that a match lacks spoils one, or two pairs."""
+        singles, pairs = (f"int(size({tokens}) * {n * (100 - self.percent)}L div 100 + 1)" for n in (1, 2))
+        marked = f"sort_array(array_append(slice({tokens}, 1, {singles}), {self.first_paired}))"
+        rare = f"int(array_position({marked}, {self.first_paired}) - 1)"
+        return F.expr(f"greatest({singles}, {pairs} - {rare})")
 
     def is_enough(self, overlap: Column, both_sizes: Column) -> Column:
         return overlap.cast("long") * (100 + self.percent) >= both_sizes.cast("long") * self.percent
 
     def may_match(self) -> Column:
-        """Whether lines ``a`` and ``b`` can match if the word that joined them is the first they share."""
+        """Whether lines ``a`` and ``b`` can match, by their bitmaps and the length filter."""
         both_sizes = F.expr("a.size + b.size")
-        # At position 0 this is the length filter, and further on the positional one.
-        has_room = self.is_enough(F.expr("least(a.size - a.position, b.size - b.position)"), both_sizes)
+        has_room = self.is_enough(F.expr("least(a.size, b.size)"), both_sizes)
         return self.is_enough(both_sizes - _differing_bits(), 2 * both_sizes) & has_room
 
+    def has_words_left(self) -> Column:
+        """The positional filter: whether ``a`` and ``b`` can match if their key is the first they share."""
+        # Each shared word before the first shared pair is followed by a word that is not shared.
+        parted = "least(a.position, b.position, (a.position + b.position) div 3)"
+        before = f"if(a.key < {self.first_paired << _KEY_TAIL_BITS}L, 0, {parted})"
+        most = F.expr(f"{before} + least(a.size - a.position, b.size - b.position)")
+        return self.is_enough(most, F.expr("a.size + b.size"))
+
     def size_classes(self) -> Column:
         """The classes that the larger line's size can have, if a pair first meets at this ``position``.
 
@@ -127,6 +163,14 @@ def _with_lines(rows: DataFrame) -> DataFrame:
     return rows.withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
 
 
+def _without(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Add each text's ``lines``, the numbers of its ``removed_lines`` if any, and of those ``staying``."""
+    numbers = places.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("removed_lines"))
+    every = F.sequence(F.lit(0), F.size("lines") - 1)
+    marked = _with_lines(rows.join(numbers, ["doc_id", "version"], "left"))
+    return marked.withColumn("staying", F.coalesce(F.array_except(every, "removed_lines"), every))
+
+
 def _split(line: Column) -> Column:
     """The words, and empty strings. Splitting at one character is much faster than at a pattern."""
     spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
@@ -139,134 +183,187 @@ def _word_set(line: str) -> Column:
 
 def _rarity_table(texts: DataFrame) -> Column:
     """For each counter, the logarithm of its number of words, as the high bits of a token."""
-    words = _lines_of(texts).select(F.explode(F.split("line", " ")).alias("word"))
-    hits = words.select(F.xxhash64("word").bitwiseAND(_COUNTERS - 1).alias("counter"))
+    words = _lines_of(texts).select(F.explode(_split(F.col("line"))).alias("word"))
+    hits = words.groupBy(F.xxhash64("word").bitwiseAND(_COUNTERS - 1).alias("counter")).count()
     # Each counter is counted once more, so that the unused ones have an entry too.
-    counts = hits.union(texts.sparkSession.range(_COUNTERS)).groupBy("counter").count()
-    entries = "sort_array(collect_list(counter * 256 + least(floor(8 * log2(count)), 255)))"
+    once = texts.sparkSession.range(0, _COUNTERS, numPartitions=1).withColumn("count", F.lit(1))
+    counts = hits.union(once).groupBy("counter").agg(F.sum("count").alias("count"))
+    level = f"least(floor({_LEVELS_PER_DOUBLING} * log2(count)), {_TOP_LEVEL})"
+    entries = f"sort_array(collect_list(counter * 256 + {level}))"
     table = f"transform({entries}, entry -> shiftleft(int(entry & 255), {_TOKEN_HASH_BITS})) AS levels"
     return materialize(counts.selectExpr(table), "word-rarity").scalar()
 
 
-def _summaries(texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """One short row for each part of a line: place, hashes of the line, size, bitmap and prefix."""
+def _summaries(lines: DataFrame, rarity_table: Column, jaccard: _Jaccard) -> DataFrame:
+    """One short row for each part of a line: place, size, bitmap and prefix.
+
+    The prefix holds the ``n_keys`` tokens that give keys, and the successor of the last.
+    """
     hashes = "array_except(transform(words, word -> xxhash64(word)), array(xxhash64('')))"
-    rarity = f"coalesce(get(rarity, int(hash & {_COUNTERS - 1})), 0)"
-    tokens = f"transform({hashes}, hash -> {rarity} | int(shiftrightunsigned(hash, {64 - _TOKEN_HASH_BITS})))"
+    rarity = f"coalesce(get(rarity, int(word & {_COUNTERS - 1})), 0)"
+    tokens = f"transform(hashes, word -> {rarity} | int(shiftrightunsigned(word, {64 - _TOKEN_HASH_BITS})))"
     ordered = (
-        _lines_of(texts)
-        .withColumns({"rarity": _rarity_table(texts), "words": _split(F.col("line"))})
-        .selectExpr(
-            *_PLACE, "xxhash64(line) AS hash", "crc32(line) AS crc", f"sort_array({tokens}) AS tokens"
-        )
+        lines.withColumn("words", _split(F.col("line")))
+        .selectExpr(*_PLACE, f"{hashes} AS hashes")
+        .withColumn("rarity", rarity_table)
+        # Being used twice, the hashes stay a compiled step of their own.
+        .selectExpr(*_PLACE, "size(hashes) AS n_words", f"sort_array({tokens}) AS tokens")
     )
+    parts = ordered.withColumn("part", F.explode(_parts(jaccard)))
     # A shift goes by the last six bits of a token, and the seventh chooses the bitmap's half.
-    flip = "bits ^ shiftleft(1L, token)"
-    either = F.expr(f"aggregate(part, 0L, (bits, token) -> {flip})")
-    high = F.expr(f"aggregate(part, 0L, (bits, token) -> if(token & 64 = 0, bits, {flip}))")
-    summaries = ordered.withColumn("part", F.explode(_parts(jaccard))).select(
-        *(*_PLACE, "hash", "crc"),
+    summaries = parts.withColumn("n_keys", jaccard.prefix_size("part")).select(
+        *(*_PLACE, "n_keys"),
         F.size("part").alias("size"),
-        either.alias("low_bits"),
-        high.alias("high_bits"),
-        F.slice("part", 1, jaccard.prefix_size(F.size("part")).cast("int")).alias("prefix"),
+        _parity("shiftleft(1L, {token})").alias("low_bits"),
+        _parity("shiftleft(bigint(getbit({token}, 6)), {token})").alias("high_bits"),
+        F.expr("slice(array_append(part, 0), 1, n_keys + 1) AS prefix"),
         # The numbers are stored before anything refers to them, so a retried task is safe.
         F.monotonically_increasing_id().alias("number"),
     )
     return summaries.withColumn("low_bits", F.expr("low_bits ^ high_bits"))
 
 
+def _parity(bit: str) -> Column:
+    """The exclusive or of the SQL template ``bit`` over each ``{token}`` of a ``part``."""
+    return F.expr(f"aggregate(part, 0L, (bits, token) -> bits ^ {bit.format(token='token')})")
+
+
 def _parts(jaccard: _Jaccard) -> Column:
     """The ``tokens`` halved as often as they need, and as often as any longer match of theirs does."""
     own, longest = (
         f"int(ceil(log2(greatest({size} / {_BITMAP_WORDS}, 1))))"
-        for size in ("size(tokens)", f"(size(tokens) * 100L div {jaccard.percent})")
+        for size in ("n_words", f"(n_words * 100L div {jaccard.percent})")
     )
     halves = ", ".join(f"filter(set, token -> getbit(token, bit) = {side})" for side in (0, 1))
     halve = f"(sets, bit) -> flatten(transform(sets, set -> array({halves})))"
     halved = f"if(depth = 0, array(tokens), aggregate(sequence(7, 6 + depth), array(tokens), {halve}))"
     parts = f"flatten(transform(sequence({own}, {longest}), depth -> {halved}))"
-    return F.expr(f"if({longest} = 0, array(tokens), {parts})")
+    return F.expr(f"if(n_words <= {_BITMAP_WORDS * jaccard.percent // 100}, array(tokens), {parts})")
 
 
-def _later_copies(lines: DataFrame) -> DataFrame:
-    """The places of lines that are equal to an earlier one."""
-    keyed = lines.select("hash", "crc", F.struct(*_PLACE).alias("place"))
-    repeated = materialize(lines.groupBy("hash").count().where("count > 1").drop("count"), "repeated-lines")
-    copies = materialize(lookup(prune_to_keys(keyed, repeated, "hash"), repeated, "hash"), "line-copies")
-    copies = copies.select(F.struct("hash", "crc").alias("line"), "place")
-    firsts = materialize(copies.groupBy("line").agg(F.min("place").alias("first")), "first-lines")
-    return lookup(copies, firsts, "line").where("place > first").select("place.*")
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """The places of lines with words that are equal to an earlier one, found without splitting them.
+
+    A very common line is dealt to many tasks. The first in each is left for the join to find.
+    """
+    worded = _lines_of(texts).where(F.ltrim("line", F.lit(" \t\r")) != "")
+    lines = materialize(worded.selectExpr(*_PLACE, "xxhash64(line) hash", "crc32(line) crc"), "line-hashes")
+    hot = find_hot_keys("hash", lines)
+    salts = [hot.slice(F.pmod(F.xxhash64(*_PLACE), F.lit(shuffle_width(lines.sparkSession))))] if hot else []
+    equal = Window.partitionBy("hash", "crc", *salts).orderBy(*_PLACE)
+    return lines.withColumn("rank", F.rank().over(equal)).where("rank > 1").select(*_PLACE)
+
+
+def _postings(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """Each line under every ``key`` of its prefix: a rare word and a size class, or two other words."""
+    words = lines.select("*", F.posexplode(F.slice("prefix", 1, F.col("n_keys"))).alias("position", "token"))
+    successor = F.expr(f"array(prefix[position + 1] & {(1 << _KEY_TAIL_BITS) - 1})")
+    tails = F.when(F.col("token") < jaccard.first_paired, jaccard.size_classes()).otherwise(successor)
+    # One integer key is sorted by radix, which two keys are not.
+    key = f"shiftleft(bigint(token), {_KEY_TAIL_BITS}) | tail AS key"
+    # In the stored order of columns, both sides of a join with itself are one and the same shuffle.
+    return words.withColumn("tail", F.explode(tails)).selectExpr(*_SHAPE, "number", "position", key)
 
 
 def _suspects(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """The prefix words at which a line passes the filters with any other. Most lines have none.
+    """The lines that pass the filters with any other, in one ``queue`` for each key. Most pass none.
 
-    The semi-join stops at the first such line. A word in too many prefixes for one task is not
-    screened here, but goes on whole to the search, which spreads it.
+    The semi-join stops at the first such line, and keys that are left with the same lines share a
+    queue. A key of too many lines for one task is not screened here, but goes on whole to the
+    search, which spreads it.
     """
-    # In the stored order of columns, both sides of the join below are one and the same shuffle.
-    postings = lines.select(*_SHAPE, "number", F.posexplode("prefix").alias("position", "token"))
-    hot = find_hot_keys("token", postings)
+    postings = _postings(lines, jaccard)
+    hot = find_hot_keys("key", postings)
     usual = postings.where(~hot.matches) if hot else postings
-    # One integer key is sorted by radix, which two keys are not.
-    keyed = usual.withColumn("class", F.explode(jaccard.size_classes())).selectExpr(
-        *_SHAPE, "number", "position", "shiftleft(bigint(class), 32) | token AS key"
-    )
-    condition = F.expr("a.key = b.key") & jaccard.may_match() & F.expr("a.number != b.number")
-    screened = keyed.alias("a").join(keyed.alias("b"), condition, "left_semi")
-    screened = screened.withColumn("token", F.expr(f"int(key & {(1 << 32) - 1})")).drop("key")
-    kept = screened.union(postings.where(hot.matches)) if hot else screened
-    places = lines.select("number", F.struct(*_PLACE).alias("place"))
+    passes = jaccard.may_match() & F.expr("a.number != b.number") & jaccard.has_words_left()
+    shares = lines.agg(F.ceil(F.sum("n_keys") / F.sum("size") / _KEYS_PER_WORD)).first()[0] or 1
+    members = F.bit_xor(F.xxhash64("number")).over(Window.partitionBy("key"))
+
+    def screen(share: int) -> DataFrame:
+        keyed = usual.where(F.pmod(F.xxhash64("key"), F.lit(shares)) == share)
+        screened = keyed.alias("a").join(keyed.alias("b"), F.expr("a.key = b.key") & passes, "left_semi")
+        return materialize(screened.select(members.alias("queue"), "number").distinct(), "screened-lines")
+
+    unscreened = [postings.where(hot.matches).select("key", "number")] if hot else []
+    kept = reduce(DataFrame.union, [*map(screen, range(shares)), *unscreened])
+    places = prune_to_keys(lines, kept, "number").select("number", F.struct(*_PLACE).alias("place"), *_SHAPE)
     return kept.join(places, "number").drop("number").distinct()
 
 
 def _later_matches(suspects: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The places of the suspects that have a verified earlier match.
 
-    The lines that share a prefix word stand in a random queue. Each pass compares the lines that
-    are still undecided with the next, longer stretch of it, and verifies the likeliest partner of
-    each. In a group of similar lines nearly all are decided early, so a pass costs about the size
-    of the group. The other partners of lines that stay undecided are verified at the end.
+    The lines of a queue first meet the earliest of them, and then stand in it in a random order.
+    Each pass compares the lines that are still undecided with the next, longer stretch of it, and
+    verifies the likeliest partner of each. In a group of similar lines nearly all are decided early,
+    so a pass costs about the size of the group. Once few meetings remain, the undecided lines are
+    verified against all their other partners.
     """
-    lengths = materialize(suspects.groupBy("token").agg(F.count("*").alias("length")), "queue-lengths")
-    longest, matched = lengths.agg(F.max("length")).first()[0], suspects.select("place").limit(0)
-    if longest is None:
-        return matched
-    hot, turn = find_hot_keys("token", suspects), F.expr("pmod(xxhash64(place), length)")
-    queued = materialize(spread_join(suspects, lengths, hot).withColumn("turn", turn), "line-queues")
+    line = F.struct("place", *_SHAPE)
+    heads = suspects.groupBy("queue").agg(F.count("*").alias("length"), F.min(line).alias("b"))
+    turn = F.expr("pmod(xxhash64(place), length)")
+    queues = lookup(suspects, heads, "queue").withColumns({"a": line, "turn": turn})
+    is_later, passes = F.expr("b.place < a.place"), jaccard.may_match()
+    queued = queues.select(
+        *("queue", "a.*", "length", "turn", is_later.alias("is_later"), _differing_bits().alias("distance")),
+        F.when(is_later & passes, F.col("b.place")).alias("earlier"),
+    )
+    queued = materialize(queued, "line-queues")
     lines = materialize(_lines_at(queued, texts), "suspect-texts")
 
-    def verified(pairs: DataFrame, start: int = 0) -> DataFrame:
-        known = lines.where(F.col("length") > start).drop("length")
-        both = pairs.join(known, "place").join(known.toDF("earlier", "earlier_line"), "earlier")
+    def verified(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(lines, "place").join(lines.toDF("earlier", "earlier_line"), "earlier")
         sets = F.struct(_word_set("line").alias("own"), _word_set("earlier_line").alias("other"))
         overlap = F.size(F.array_intersect("own", "other"))
         split = both.select("place", F.inline(F.array(sets)))
         similar = split.where(jaccard.is_enough(overlap, F.size("own") + F.size("other")))
         return materialize(similar.select("place"), "matched-lines")
 
-    candidates, start, end = [], 0, _FIRST_PARTNERS
-    while start < longest:
-        waiting = queued.where(F.col("length") > start)
-        undecided = waiting.join(matched, "place", "left_anti").selectExpr("token", "struct(*) AS a")
-        partners = queued.where(F.col("turn").between(start, end - 1)).selectExpr("token", "struct(*) AS b")
-        met = spread_join(undecided, partners, hot).where(jaccard.may_match() & F.expr("b.place < a.place"))
-        pairs = met.select("a.place", F.col("b.place").alias("earlier"), _differing_bits().alias("distance"))
-        candidates.append(materialize(pairs.distinct(), "line-pairs"))
-        likeliest = candidates[-1].groupBy("place").agg(F.min_by("earlier", "distance").alias("earlier"))
-        matched = matched.union(verified(likeliest, start))
+    pairs = queued.where("earlier IS NOT NULL").select("place", "earlier", "distance")
+    undecided, few = queued.where("is_later"), queued.count() * _LAST_MEETINGS
+    candidates, matched, start, end = [], [], 0, _FIRST_PARTNERS
+    while True:
+        matched.append(verified(pairs.groupBy("place").agg(F.min_by("earlier", "distance").alias("earlier"))))
+        waiting = undecided.where(F.col("length") > start).join(matched[-1], "place", "left_anti")
+        undecided = materialize(waiting, "undecided-lines")
+        longest, rest = undecided.agg(F.max("length"), F.sum(F.col("length") - start)).first()
+        if rest is None or rest <= few:
+            break
+        pairs = materialize(_meetings(undecided, queued, start, end, jaccard).distinct(), "line-pairs")
+        candidates.append(pairs)
         start, end = end, end * _PARTNER_GROWTH
-    return matched.union(verified(reduce(DataFrame.union, candidates).join(matched, "place", "left_anti")))
+
+    decided = reduce(DataFrame.union, matched)
+    last = [reduce(DataFrame.union, candidates).join(decided, "place", "left_anti")] if candidates else []
+    if rest:
+        last.append(_meetings(undecided, queued, start, longest, jaccard))
+    return decided.union(verified(reduce(DataFrame.union, last).distinct())) if last else decided
+
+
+def _meetings(undecided: DataFrame, queued: DataFrame, start: int, end: int, jaccard: _Jaccard) -> DataFrame:
+    """Each undecided ``place`` with the ``earlier`` ones of a stretch of turns that pass the filters.
+
+    The longer the stretch, the fewer tiles each partner goes to, so its copies stay about as many
+    as the lines of the queue.
+    """
+    line = f"struct(place, {', '.join(_SHAPE)})"
+    bands = f"((length - 1) div {max(end, _TILE_LINES)} + 1)"
+    blocks = f"sequence({start // _TILE_LINES}, (least(length, {end}) - 1) div {_TILE_LINES})"
+    askers = undecided.selectExpr("queue", f"turn % {bands} band", f"explode({blocks}) block", f"{line} a")
+    partners = queued.where(F.col("turn").between(start, end - 1)).selectExpr(
+        "queue", f"explode(sequence(0, {bands} - 1)) band", f"turn div {_TILE_LINES} block", f"{line} b"
+    )
+    tiles = askers.join(partners, ["queue", "band", "block"])
+    met = tiles.where(jaccard.may_match() & F.expr("b.place < a.place"))
+    return met.select("a.place", F.col("b.place").alias("earlier"), _differing_bits().alias("distance"))
 
 
 def _lines_at(queued: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``line`` at each queued ``place``, and the ``length`` of the longest queue that it is in."""
-    lines = queued.select("place.*", "length").groupBy(*_PLACE).agg(F.max("length").alias("length"))
-    wanted = lines.groupBy("doc_id", "version").agg(F.expr("collect_list(struct(line_no, length)) AS picks"))
-    holding = prune_to_keys(texts, queued.select("place.doc_id"), "doc_id")
+    """The ``line`` at each queued ``place``."""
+    places = queued.select("place.*")
+    wanted = places.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("picks"))
+    holding = prune_to_keys(texts, places, "doc_id")
     found = _with_lines(holding.join(wanted, ["doc_id", "version"])).selectExpr(
-        "doc_id", "version", "inline(transform(picks, at -> struct(at AS pick, lines[at.line_no] AS line)))"
+        "doc_id", "version", "inline(transform(picks, at -> struct(at AS line_no, lines[at] AS line)))"
     )
-    place = F.struct("doc_id", "version", "pick.line_no").alias("place")
-    return found.distinct().select(place, "line", "pick.length")
+    return found.distinct().select(F.struct(*_PLACE).alias("place"), "line")

@@ -6,8 +6,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tarnwell.llm.decontamination import decontaminate
+from tarnwell.llm.decontamination import _Phrases, decontaminate
 from tarnwell.llm.fm_index import FMIndex
+from tarnwell.llm.words import Words
 from tests.comparison import plan_of
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, lower_ascii, numbered, prose
 
@@ -74,3 +75,9 @@ def test_an_empty_benchmark_changes_nothing_and_nothing_is_shuffled(frame):
     result = decontaminate(frame(numbered(ODD_TEXTS), DOCUMENTS), frame([], ITEMS))
     assert [(row.text, row.n_hit) for row in result.collect()] == [(text, 0) for text in ODD_TEXTS]
     assert "Exchange" not in plan_of(result)
+
+
+def test_only_stretches_that_can_hold_a_window_are_indexed():
+    phrases = _Phrases.of([("1", b"a b c d")], window=3)
+    _, positions = phrases.stretches_of(Words([b"a b x c b a y d", b"a b", b"b c d"]))
+    assert positions.tolist() == [3, 4, 5, 6, 12, 13, 14, 15]

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from tarnwell.llm import line_dedup
 from tarnwell.llm.line_dedup import remove_similar_lines
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, edited, numbered, prose
 
@@ -19,8 +20,8 @@ def brute_force(rows, percent):
     return removed
 
 
-def assert_matches_brute_force(frame, rows, percent):
-    result = by_id(remove_similar_lines(frame(rows, DOCUMENTS), percent))
+def assert_matches_brute_force(frame, rows, percent, **settings):
+    result = by_id(remove_similar_lines(frame(rows, DOCUMENTS), percent, **settings))
     expected = brute_force(rows, percent)
     assert {doc_id: row.removed_lines for doc_id, row in result.items()} == expected
     for doc_id, text in rows:
@@ -71,3 +72,24 @@ def test_pairs_at_the_threshold_meet_whatever_their_sizes(frame):
     rows = [(at, " ".join(words)) for at, words in enumerate(lines)]
     emptied = remove_similar_lines(frame(rows, DOCUMENTS)).where("text = ''")
     assert sorted(row.doc_id for row in emptied.collect()) == list(range(1, len(rows), 2))
+
+
+@pytest.mark.parametrize("percent, rare_below", [(80, 0), (60, 40)])
+def test_joining_on_pairs_of_words_loses_no_match(frame, monkeypatch, percent, rare_below):
+    monkeypatch.setattr(line_dedup, "_TILE_LINES", 8)
+    rng = random.Random(percent)
+    lines = [prose(rng, rng.randint(0, 9), vocabulary=12) for _ in range(300)]
+    for length in [*range(1, 30)] * 10 + [130, 170, 400]:
+        base = prose(rng, length)
+        lines += [base[rng.randint(0, length // 5) :] + prose(rng, rng.randrange(3)) for _ in range(3)]
+    rows = numbered(documents_of(rng, lines), 3)
+    assert_matches_brute_force(frame, rows, percent, rare_below=rare_below)
+
+
+def test_unlike_lines_rarely_meet_when_no_word_is_rare(frame):
+    rng, words = random.Random(5), [f"w{number}" for number in range(1000)]
+    rows = [(at, 0, " ".join(rng.sample(words, 30))) for at in range(3000)]
+    texts, jaccard = frame(rows, "doc_id long, version int, text string"), line_dedup._Jaccard(80, 16)
+    lines = line_dedup._summaries(line_dedup._lines_of(texts), line_dedup._rarity_table(texts), jaccard)
+    sizes = line_dedup._postings(lines, jaccard).groupBy("key").count().collect()
+    assert sum(size * (size - 1) for _, size in sizes) < 20 * len(rows)
