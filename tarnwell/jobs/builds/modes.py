@@ -80,8 +80,8 @@ def handwritten_group_build(
     a store of its own, and all three are returned with their ``mode``.
     """
     lake, targets = lake or Lake.sandbox(spark), dataset(spark, data_dir, "account_targets")
-    payments = dataset(spark, data_dir, "card_payments")
-    group = FeatureGroup.handwritten(payments, "event_time", [PEAK_DAY, REPEAT_MERCHANTS], _shopping_habits)
+    payments, habits = dataset(spark, data_dir, "card_payments"), [PEAK_DAY, REPEAT_MERCHANTS]
+    group = FeatureGroup.handwritten(payments, "event_time", habits, _shopping_habits, by_entity=True)
     modes = {
         "snapshot": (Snapshot(as_of), "day"),
         "backfill": (Backfill(Calendar.between(backfill_from, as_of)), "month"),
