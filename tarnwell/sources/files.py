@@ -42,6 +42,8 @@ _READ_OPTIONS = {
     "json": {},
     "parquet": {"mergeSchema": True},
 }
+# One task must read the whole of a CSV file, so a file ends after this many values.
+_CSV_VALUES_PER_FILE = 2_000_000
 
 
 def require_choice(what: str, value: str, choices: Sequence[str]) -> None:
@@ -93,6 +95,9 @@ def write_files(
 
     An overwrite is staged beside the folder, so it may read the folder and a failure leaves the old
     files in place. They are kept afterwards too; see ``Folder.replace``.
+
+    CSV is cut into files of at most two million values, unless ``maxRecordsPerFile`` is given here
+    or set for the session.
     """
     require_choice("the file format", file_format, FILE_FORMATS)
     require_choice("the write mode", mode, WRITE_MODES)
@@ -100,11 +105,14 @@ def write_files(
         first, *others = (name for name in rows.columns if name not in partition_by)
         if not others:
             rows = guard(rows, {"a lone null would be an empty line": f"{quote(first)} IS NULL"})
+    defaults = _WRITE_OPTIONS[file_format]
+    if file_format == "csv" and int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")) <= 0:
+        defaults = defaults | {"maxRecordsPerFile": _CSV_VALUES_PER_FILE // max(len(rows.columns), 1)}
     writer = (
         rows.write.format(file_format)
         .mode(mode)
         .partitionBy(*partition_by)
-        .options(partitionOverwriteMode="static", **_WRITE_OPTIONS[file_format])
+        .options(partitionOverwriteMode="static", **defaults)
         .options(**options)
     )
     folder = Folder(rows.sparkSession, path)

@@ -113,3 +113,19 @@ def test_inference_recognises_numbers_and_unshifted_times(spark, frame, tmp_path
 def test_unknown_formats_and_modes_are_refused(frame, tmp_path, file_format, mode):
     with pytest.raises(InvalidSetting):
         write_files(frame([], "n int"), file_format, str(tmp_path / "out"), mode)
+
+
+def test_one_task_cuts_many_csv_rows_into_files_that_can_be_read_side_by_side(spark, tmp_path):
+    rows = spark.range(0, 100_001, numPartitions=1).selectExpr("id", *(f"'' c{n}" for n in range(19)))
+    write_files(rows, "csv", str(tmp_path / "out"), "append")
+    assert sorted(text.count(b"\n") - 1 for text in files_in(tmp_path / "out").values()) == [1, 100_000]
+    found = read_files(spark, "csv", str(tmp_path / "out"), rows.schema)
+    assert found.count() == 100_001 and rows.exceptAll(found).isEmpty()
+
+
+def test_a_chosen_number_of_rows_for_each_csv_file_holds(spark, tmp_path):
+    rows = spark.range(0, 6, numPartitions=1)
+    write_files(rows, "csv", str(tmp_path / "option"), "append", maxRecordsPerFile=3)
+    with session_setting(spark, "spark.sql.files.maxRecordsPerFile", "2"):
+        write_files(rows, "csv", str(tmp_path / "session"), "append")
+    assert [len(files_in(tmp_path / name)) for name in ("option", "session")] == [2, 3]
