@@ -44,6 +44,8 @@ _KEY_TAIL_BITS = 16
 
 # The 128 bits of a bitmap tell apart sets of up to about this many words.
 _BITMAP_WORDS = 160
+# Spark interprets loops over arrays, so a bitmap's first words are spelled out, in runs, to be compiled.
+_SPELLED_WORDS, _SPELLED_RUN = 96, 16
 
 # Narrower classes of line sizes mean fewer comparisons, but put a line into more of them.
 _SIZE_CLASS_RATIO = 1.6
@@ -174,7 +176,7 @@ def _without(rows: DataFrame, places: DataFrame) -> DataFrame:
 def _split(line: Column) -> Column:
     """The words, and empty strings. Splitting at one character is much faster than at a pattern."""
     spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    return F.split(spaced, " ")
+    return F.split(F.when(line.contains("\t") | line.contains("\r"), spaced).otherwise(line), " ")
 
 
 def _word_set(line: str) -> Column:
@@ -225,7 +227,12 @@ def _summaries(lines: DataFrame, rarity_table: Column, jaccard: _Jaccard) -> Dat
 
 def _parity(bit: str) -> Column:
     """The exclusive or of the SQL template ``bit`` over each ``{token}`` of a ``part``."""
-    return F.expr(f"aggregate(part, 0L, (bits, token) -> bits ^ {bit.format(token='token')})")
+    rest = f"slice(part, {_SPELLED_WORDS + 1}, size(part))"
+    runs = {_SPELLED_WORDS: f"aggregate({rest}, 0L, (bits, token) -> bits ^ {bit.format(token='token')})"}
+    for start in range(0, _SPELLED_WORDS, _SPELLED_RUN):
+        bits = (bit.format(token=f"get(part, {at})") for at in range(start, start + _SPELLED_RUN))
+        runs[start] = " ^ ".join(f"coalesce({one}, 0L)" for one in bits)
+    return F.expr(" ^ ".join(f"if(size(part) > {start}, {run}, 0L)" for start, run in runs.items()))
 
 
 def _parts(jaccard: _Jaccard) -> Column:
