@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tarnwell.errors import InvalidSetting
 from tarnwell.llm.blocks import lookup, pack, unpack
-from tarnwell.operators.skew import find_hot_keys, prune_to_keys
+from tarnwell.operators.skew import HotKeys, find_hot_derived_keys, prune_to_keys
 from tarnwell.session import shuffle_width
 from tarnwell.sources.scratch import materialize
 
@@ -59,6 +59,8 @@ _FIRST_PARTNERS, _PARTNER_GROWTH = 4, 12
 _LAST_MEETINGS = 24
 # A long queue is cut into tiles of about this many lines a side.
 _TILE_LINES = 256
+# Where passes are needed, each line gets a second, wide bitmap of this many longs.
+_WIDE_LONGS = 16
 
 # A line's place in the corpus. The hash of the text tells apart rows that share an id.
 _PLACE = ("doc_id", "version", "line_no")
@@ -86,11 +88,10 @@ def remove_similar_lines(
     rows = pack(documents).withColumn("version", F.hash("text"))
     texts = rows.where(F.col("doc_id").isNotNull()).select("doc_id", "version", "text")
 
-    copies = materialize(_later_copies(texts), "copied-lines")
-    numbered = "inline(transform(staying, at -> struct(at AS line_no, lines[at] AS line)))"
-    originals = _without(texts, copies).selectExpr("doc_id", "version", numbered)
-    lines = materialize(_summaries(originals, _rarity_table(texts), jaccard), "lines").where("size > 0")
-    suspects = materialize(_suspects(lines, jaccard), "suspect-lines")
+    common = find_hot_derived_keys("hash", texts, lambda some: _with_hashes(_lines_of(some)))
+    lines = _stored(_summaries(_lines_of(texts), _rarity_table(texts), jaccard, common), "lines")
+    copies = lines.where("is_copy").select(*_PLACE)
+    suspects = _stored(_suspects(lines.where("NOT is_copy"), jaccard), "suspect-lines")
 
     marked = _without(rows, copies.union(_later_matches(suspects, texts, jaccard).select("place.*")))
     shortened = F.array_join(F.transform("staying", lambda number: F.col("lines")[number]), "\n")
@@ -106,7 +107,11 @@ def remove_similar_lines(
 
 @dataclass(frozen=True)
 class _Jaccard:
-    """The bounds that a threshold implies, in integer arithmetic."""
+    """The bounds that a threshold implies, in whole numbers.
+
+    What is computed for each pair uses doubles. They hold these numbers exactly, and Spark does not
+    check them for overflow, which would cost more than the comparison itself.
+    """
 
     percent: int
     rare_below: int
@@ -125,14 +130,20 @@ class _Jaccard:
         return F.expr(f"greatest({singles}, {pairs} - {rare})")
 
     def is_enough(self, overlap: Column, both_sizes: Column) -> Column:
-        return overlap.cast("long") * (100 + self.percent) >= both_sizes.cast("long") * self.percent
+        return overlap.cast("double") * (100 + self.percent) >= both_sizes.cast("double") * self.percent
 
     def may_match(self) -> Column:
         """Whether lines ``a`` and ``b`` can match, by their bitmaps and the length filter."""
-        both_sizes = F.expr("a.size + b.size")
+        both_sizes = F.expr("double(a.size) + b.size")
         has_room = self.is_enough(F.expr("least(a.size, b.size)"), both_sizes)
         return self.is_enough(both_sizes - _differing_bits(), 2 * both_sizes) & has_room
 
+    def may_match_whole(self) -> Column:
+        """Whether the whole lines of ``a`` and ``b`` can match, by their ``wide`` bitmaps."""
+        both_sizes = F.expr("double(a.wide.size) + b.wide.size")
+        counts = (f"double(bit_count(a.wide.bits_{at} ^ b.wide.bits_{at}))" for at in range(_WIDE_LONGS))
+        return self.is_enough(both_sizes - F.expr(" + ".join(counts)), 2 * both_sizes)
+
     def has_words_left(self) -> Column:
         """The positional filter: whether ``a`` and ``b`` can match if their key is the first they share."""
         # Each shared word before the first shared pair is followed by a word that is not shared.
@@ -147,19 +158,28 @@ class _Jaccard:
         As part of a join's key they apply the length and positional filters before pairs are formed.
         """
         largest = f"greatest(size, (size - position) * {100 + self.percent}L div {self.percent} - size)"
-        first, last = (f"int(log({_SIZE_CLASS_RATIO}, {size}))" for size in ("size", largest))
+        first, last = (f"int(ln({size}) / ln({_SIZE_CLASS_RATIO}))" for size in ("size", largest))
         return F.expr(f"sequence({first}, {last})")
 
 
 def _differing_bits() -> Column:
     """Each bit in which the bitmaps of ``a`` and ``b`` differ stands for a word that only one has."""
-    return F.expr("bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)")
+    return F.expr("double(bit_count(a.low_bits ^ b.low_bits)) + bit_count(a.high_bits ^ b.high_bits)")
+
+
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    # Hashes and bitmaps seldom repeat, so Parquet would build dictionaries of them only to give them up.
+    return materialize(rows, purpose, {"parquet.enable.dictionary": "false"})
 
 
 def _lines_of(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
+def _with_hashes(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({"hash": F.xxhash64("line"), "crc": F.crc32("line")})
+
+
 def _with_lines(rows: DataFrame) -> DataFrame:
     # The optimizer would copy a projection into the functions that index it, but not a generator.
     return rows.withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
@@ -193,36 +213,48 @@ def _rarity_table(texts: DataFrame) -> Column:
     level = f"least(floor({_LEVELS_PER_DOUBLING} * log2(count)), {_TOP_LEVEL})"
     entries = f"sort_array(collect_list(counter * 256 + {level}))"
     table = f"transform({entries}, entry -> shiftleft(int(entry & 255), {_TOKEN_HASH_BITS})) AS levels"
-    return materialize(counts.selectExpr(table), "word-rarity").scalar()
+    return _stored(counts.selectExpr(table), "word-rarity").scalar()
 
 
-def _summaries(lines: DataFrame, rarity_table: Column, jaccard: _Jaccard) -> DataFrame:
-    """One short row for each part of a line: place, size, bitmap and prefix.
+def _summaries(
+    lines: DataFrame, rarity_table: Column, jaccard: _Jaccard, common: HotKeys | None = None
+) -> DataFrame:
+    """One short row for each part of a line that has words: place, size, bitmap and prefix.
 
-    The prefix holds the ``n_keys`` tokens that give keys, and the successor of the last.
+    The prefix holds the ``n_keys`` tokens that give keys, and the successor of the last. A line that
+    ``is_copy`` of an earlier one needs no join and has no prefix. Lines with a ``common`` hash are
+    dealt to many tasks, and the first in each is left for the join to find.
     """
     hashes = "array_except(transform(words, word -> xxhash64(word)), array(xxhash64('')))"
     rarity = f"coalesce(get(rarity, int(word & {_COUNTERS - 1})), 0)"
     tokens = f"transform(hashes, word -> {rarity} | int(shiftrightunsigned(word, {64 - _TOKEN_HASH_BITS})))"
+    carried = (*_PLACE, "hash", "crc")
     ordered = (
-        lines.withColumn("words", _split(F.col("line")))
-        .selectExpr(*_PLACE, f"{hashes} AS hashes")
-        .withColumn("rarity", rarity_table)
-        # Being used twice, the hashes stay a compiled step of their own.
-        .selectExpr(*_PLACE, "size(hashes) AS n_words", f"sort_array({tokens}) AS tokens")
+        _with_hashes(lines)
+        .withColumn("words", _split(F.col("line")))
+        .selectExpr(*carried, f"{hashes} AS hashes")
+        # Being used twice, the hashes stay a compiled step of their own. The table must come after
+        # that step: as one of its columns, it would be copied whole into the row of every line.
+        .withColumns({"n_words": F.size("hashes"), "rarity": rarity_table})
+        .selectExpr(*carried, "n_words", f"sort_array({tokens}) AS tokens")
     )
-    parts = ordered.withColumn("part", F.explode(_parts(jaccard)))
+    parts = ordered.withColumn("part", F.explode(_parts(jaccard))).where("size(part) > 0")
     # A shift goes by the last six bits of a token, and the seventh chooses the bitmap's half.
     summaries = parts.withColumn("n_keys", jaccard.prefix_size("part")).select(
-        *(*_PLACE, "n_keys"),
+        *(*carried, "n_keys"),
         F.size("part").alias("size"),
-        _parity("shiftleft(1L, {token})").alias("low_bits"),
+        _parity("shiftleft(1L, {token})").alias("both_halves"),
         _parity("shiftleft(bigint(getbit({token}, 6)), {token})").alias("high_bits"),
         F.expr("slice(array_append(part, 0), 1, n_keys + 1) AS prefix"),
+    )
+    salt = F.pmod(F.xxhash64(*_PLACE), F.lit(shuffle_width(lines.sparkSession)))
+    equal = Window.partitionBy("hash", "crc", *([common.slice(salt)] if common else [])).orderBy(*_PLACE)
+    return summaries.withColumn("is_copy", F.rank().over(equal) > 1).selectExpr(
+        *(*_PLACE, "is_copy", "n_keys", "size", "both_halves ^ high_bits AS low_bits", "high_bits"),
+        "if(is_copy, NULL, prefix) AS prefix",
         # The numbers are stored before anything refers to them, so a retried task is safe.
-        F.monotonically_increasing_id().alias("number"),
+        "monotonically_increasing_id() AS number",
     )
-    return summaries.withColumn("low_bits", F.expr("low_bits ^ high_bits"))
 
 
 def _parity(bit: str) -> Column:
@@ -248,19 +280,6 @@ def _parts(jaccard: _Jaccard) -> Column:
     return F.expr(f"if(n_words <= {_BITMAP_WORDS * jaccard.percent // 100}, array(tokens), {parts})")
 
 
-def _later_copies(texts: DataFrame) -> DataFrame:
-    """The places of lines with words that are equal to an earlier one, found without splitting them.
-
-    A very common line is dealt to many tasks. The first in each is left for the join to find.
-    """
-    worded = _lines_of(texts).where(F.ltrim("line", F.lit(" \t\r")) != "")
-    lines = materialize(worded.selectExpr(*_PLACE, "xxhash64(line) hash", "crc32(line) crc"), "line-hashes")
-    hot = find_hot_keys("hash", lines)
-    salts = [hot.slice(F.pmod(F.xxhash64(*_PLACE), F.lit(shuffle_width(lines.sparkSession))))] if hot else []
-    equal = Window.partitionBy("hash", "crc", *salts).orderBy(*_PLACE)
-    return lines.withColumn("rank", F.rank().over(equal)).where("rank > 1").select(*_PLACE)
-
-
 def _postings(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """Each line under every ``key`` of its prefix: a rare word and a size class, or two other words."""
     words = lines.select("*", F.posexplode(F.slice("prefix", 1, F.col("n_keys"))).alias("position", "token"))
@@ -280,7 +299,7 @@ def _suspects(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     search, which spreads it.
     """
     postings = _postings(lines, jaccard)
-    hot = find_hot_keys("key", postings)
+    hot = find_hot_derived_keys("key", lines, lambda some: _postings(some, jaccard))
     usual = postings.where(~hot.matches) if hot else postings
     passes = jaccard.may_match() & F.expr("a.number != b.number") & jaccard.has_words_left()
     shares = lines.agg(F.ceil(F.sum("n_keys") / F.sum("size") / _KEYS_PER_WORD)).first()[0] or 1
@@ -289,7 +308,7 @@ def _suspects(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     def screen(share: int) -> DataFrame:
         keyed = usual.where(F.pmod(F.xxhash64("key"), F.lit(shares)) == share)
         screened = keyed.alias("a").join(keyed.alias("b"), F.expr("a.key = b.key") & passes, "left_semi")
-        return materialize(screened.select(members.alias("queue"), "number").distinct(), "screened-lines")
+        return _stored(screened.select(members.alias("queue"), "number").distinct(), "screened-lines")
 
     unscreened = [postings.where(hot.matches).select("key", "number")] if hot else []
     kept = reduce(DataFrame.union, [*map(screen, range(shares)), *unscreened])
@@ -305,6 +324,9 @@ def _later_matches(suspects: DataFrame, texts: DataFrame, jaccard: _Jaccard) ->
     verifies the likeliest partner of each. In a group of similar lines nearly all are decided early,
     so a pass costs about the size of the group. Once few meetings remain, the undecided lines are
     verified against all their other partners.
+
+    A line that just misses a large group stays undecided, and its short bitmap lets a fixed share
+    of the group through. So the passes also compare wide bitmaps, which stop nearly all of those.
     """
     line = F.struct("place", *_SHAPE)
     heads = suspects.groupBy("queue").agg(F.count("*").alias("length"), F.min(line).alias("b"))
@@ -315,8 +337,8 @@ def _later_matches(suspects: DataFrame, texts: DataFrame, jaccard: _Jaccard) ->
         *("queue", "a.*", "length", "turn", is_later.alias("is_later"), _differing_bits().alias("distance")),
         F.when(is_later & passes, F.col("b.place")).alias("earlier"),
     )
-    queued = materialize(queued, "line-queues")
-    lines = materialize(_lines_at(queued, texts), "suspect-texts")
+    queued = _stored(queued, "line-queues")
+    lines = _stored(_lines_at(queued, texts), "suspect-texts")
 
     def verified(pairs: DataFrame) -> DataFrame:
         both = pairs.join(lines, "place").join(lines.toDF("earlier", "earlier_line"), "earlier")
@@ -324,7 +346,7 @@ def _later_matches(suspects: DataFrame, texts: DataFrame, jaccard: _Jaccard) ->
         overlap = F.size(F.array_intersect("own", "other"))
         split = both.select("place", F.inline(F.array(sets)))
         similar = split.where(jaccard.is_enough(overlap, F.size("own") + F.size("other")))
-        return materialize(similar.select("place"), "matched-lines")
+        return _stored(similar.select("place"), "matched-lines")
 
     pairs = queued.where("earlier IS NOT NULL").select("place", "earlier", "distance")
     undecided, few = queued.where("is_later"), queued.count() * _LAST_MEETINGS
@@ -332,11 +354,14 @@ def _later_matches(suspects: DataFrame, texts: DataFrame, jaccard: _Jaccard) ->
     while True:
         matched.append(verified(pairs.groupBy("place").agg(F.min_by("earlier", "distance").alias("earlier"))))
         waiting = undecided.where(F.col("length") > start).join(matched[-1], "place", "left_anti")
-        undecided = materialize(waiting, "undecided-lines")
+        undecided = _stored(waiting, "undecided-lines")
         longest, rest = undecided.agg(F.max("length"), F.sum(F.col("length") - start)).first()
         if rest is None or rest <= few:
             break
-        pairs = materialize(_meetings(undecided, queued, start, end, jaccard).distinct(), "line-pairs")
+        if start == 0:
+            wide = _stored(_wide_bitmaps(lines), "wide-bitmaps")
+            queued, undecided = (_stored(rows.join(wide, "place"), "widened") for rows in (queued, undecided))
+        pairs = _stored(_meetings(undecided, queued, start, end, jaccard).distinct(), "line-pairs")
         candidates.append(pairs)
         start, end = end, end * _PARTNER_GROWTH
 
@@ -353,18 +378,28 @@ def _meetings(undecided: DataFrame, queued: DataFrame, start: int, end: int, jac
     The longer the stretch, the fewer tiles each partner goes to, so its copies stay about as many
     as the lines of the queue.
     """
-    line = f"struct(place, {', '.join(_SHAPE)})"
+    shape, passes = _SHAPE, jaccard.may_match() & F.expr("b.place < a.place")
+    if "wide" in queued.columns:
+        shape, passes = (*shape, "wide"), passes & jaccard.may_match_whole()
+    line = f"struct(place, {', '.join(shape)})"
     bands = f"((length - 1) div {max(end, _TILE_LINES)} + 1)"
     blocks = f"sequence({start // _TILE_LINES}, (least(length, {end}) - 1) div {_TILE_LINES})"
     askers = undecided.selectExpr("queue", f"turn % {bands} band", f"explode({blocks}) block", f"{line} a")
     partners = queued.where(F.col("turn").between(start, end - 1)).selectExpr(
         "queue", f"explode(sequence(0, {bands} - 1)) band", f"turn div {_TILE_LINES} block", f"{line} b"
     )
-    tiles = askers.join(partners, ["queue", "band", "block"])
-    met = tiles.where(jaccard.may_match() & F.expr("b.place < a.place"))
+    met = askers.join(partners, ["queue", "band", "block"]).where(passes)
     return met.select("a.place", F.col("b.place").alias("earlier"), _differing_bits().alias("distance"))
 
 
+def _wide_bitmaps(lines: DataFrame) -> DataFrame:
+    """For each ``place``, the size and parity bitmap of its whole line, by another hash than the tokens'."""
+    words = lines.select("place", F.explode(_word_set("line")).alias("word"))
+    bits = words.selectExpr("place", f"pmod(hash(word), {64 * _WIDE_LONGS}) AS bit")
+    longs = (f"bit_xor(if(bit div 64 = {at}, shiftleft(1L, bit), 0)) bits_{at}" for at in range(_WIDE_LONGS))
+    return bits.groupBy("place").agg(F.expr(f"struct(count(*) size, {', '.join(longs)}) AS wide"))
+
+
 def _lines_at(queued: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``line`` at each queued ``place``."""
     places = queued.select("place.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
@@ -58,13 +59,17 @@ class HotKeys:
 def find_hot_keys(key: str, *inputs: DataFrame) -> HotKeys:
     """Estimate from a sample of the key column which keys exceed ``spark.tarnwell.hotKeyRows``."""
     keys = reduce(DataFrame.union, (rows.select(key) for rows in inputs))
-    found = HotKeys(key, composite=isinstance(keys.schema[0].dataType, StructType))
-    threshold = int(keys.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    return find_hot_derived_keys(key, keys.where(F.col(key).isNotNull()), lambda rows: rows)
+
+
+def find_hot_derived_keys(key: str, rows: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> HotKeys:
+    """The same estimate for keys that ``derive`` makes of each row. Only those it looks at are made."""
+    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
+    keys = derive(rows.sample(fraction, seed=0)).select(key)
+    found = HotKeys(key, composite=isinstance(keys.schema[0].dataType, StructType))
     heaviest = (
-        keys.where(F.col(key).isNotNull())
-        .sample(fraction, seed=0)
-        .groupBy(found.identity)
+        keys.groupBy(found.identity)
         .agg(F.count("*").alias("_sampled"))
         .where(F.col("_sampled") >= threshold * fraction)
         .orderBy(F.desc("_sampled"))

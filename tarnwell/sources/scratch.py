@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -31,16 +31,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Cut the lineage by writing the rows to the checkpoint folder and reading them back.
 
     The result survives the loss of any executor. Being Parquet, it also has a known size for
     join planning and can be read column by column. Spark frees the shuffle files of the step as
     soon as it is written, so a long job needs disk for its largest step, not for all of them.
+    ``options`` are those of Spark's Parquet writer.
     """
     spark = rows.sparkSession
     path = Folder(spark, checkpoint_root(spark)).new_temporary(purpose).path
-    in_session(rows, session_with(spark, {_FREE_SHUFFLE_FILES: "true"})).write.mode("append").parquet(path)
+    writer = in_session(rows, session_with(spark, {_FREE_SHUFFLE_FILES: "true"})).write
+    writer.options(**options or {}).mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

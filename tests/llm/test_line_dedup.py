@@ -93,3 +93,27 @@ def test_unlike_lines_rarely_meet_when_no_word_is_rare(frame):
     lines = line_dedup._summaries(line_dedup._lines_of(texts), line_dedup._rarity_table(texts), jaccard)
     sizes = line_dedup._postings(lines, jaccard).groupBy("key").count().collect()
     assert sum(size * (size - 1) for _, size in sizes) < 20 * len(rows)
+
+
+def test_the_rarity_table_is_not_copied_into_the_row_of_each_line(frame):
+    texts = frame([(1, 0, "a b\nb c")], "doc_id long, version int, text string")
+    jaccard = line_dedup._Jaccard(80, 16)
+    lines = line_dedup._summaries(line_dedup._lines_of(texts), line_dedup._rarity_table(texts), jaccard)
+    assert " AS rarity#" not in lines._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_lines_that_just_miss_each_other_are_seldom_paired(frame, monkeypatch):
+    # A made-up crowd in which any two lines share 38 of 48 words, and some true matches of its lines.
+    shared = [f"w{at}" for at in range(38)]
+    lines = [shared + [f"x{number}-{at}" for at in range(5)] for number in range(300)]
+    lines += [words[1:] for words in lines[:20]]
+    meetings, paired = line_dedup._meetings, []
+
+    def counted(*arguments):
+        pairs = meetings(*arguments)
+        paired.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(line_dedup, "_meetings", counted)
+    assert_matches_brute_force(frame, numbered([" ".join(words) for words in [*lines, shared]]), 80)
+    assert 0 < sum(paired) < 10 * len(lines)
